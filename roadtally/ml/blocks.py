@@ -1,0 +1,148 @@
+"""Fit many tree models in one Spark job, on blocks of rows of bounded size.
+
+Spark ML passes over the table once per level of every boosted tree. A search of 20 draws, five folds and three
+targets would make some 180,000 passes. Here the rows are shuffled once into blocks, and each task fits its share of
+the models to its block. Every row takes part, and no task holds much more than ``ROWS_PER_BLOCK`` rows.
+"""
+
+import math
+import zlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any, Self
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadtally.functions.literals import look_up
+from roadtally.ml.growing import NODE, TreeSettings, grow_ensemble, predict
+from roadtally.ml.preparation import Medians, Sample, filled_sql
+from roadtally.ml.trees import family
+from roadtally.sources.schemas import Schema, ddl
+from roadtally.sources.scratch import materialize
+
+ROWS_PER_BLOCK = 20_000
+TASKS_PER_CORE = 3
+TREES_PER_CHORE = 25
+
+
+@dataclass(frozen=True)
+class BlockTreeModel:
+    """An ensemble grown on a single block. The block's size bounds its nodes, so they can be broadcast."""
+
+    model_type: str
+    medians: Medians
+    parts: DataFrame
+
+    @cached_property
+    def nodes(self) -> np.ndarray:
+        """All trees as one run of nodes."""
+        return np.frombuffer(b"".join(row.nodes for row in sorted(self.parts.collect())), NODE)
+
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the forecast as a column."""
+        shared = rows.sparkSession.sparkContext.broadcast(self.nodes)
+
+        @F.pandas_udf("double")
+        def forecast(inputs: pd.DataFrame) -> pd.Series:
+            return pd.Series(predict(shared.value, inputs.to_numpy()))
+
+        return rows.withColumn(output, forecast(F.expr(f"struct({', '.join(filled_sql(self.medians).values())})")))
+
+    def importances(self) -> dict[str, float]:
+        """Each input's share of the reduction in squared error."""
+        gains = np.bincount(self.nodes["input"], self.nodes["gain"], len(self.medians))
+        return dict(zip(self.medians, (gains / (gains.sum() or 1)).tolist()))
+
+    def save(self, path: str) -> dict[str, Any]:
+        """Write the trees to ``path`` and describe the rest."""
+        self.parts.write.parquet(path)
+        return {"model_type": self.model_type, "medians": self.medians}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> Self:
+        """The model that :meth:`save` wrote."""
+        return cls(parts=spark.read.parquet(path), **description)
+
+
+def held_out_errors(
+    rows: DataFrame, folds: dict[tuple, Sample], candidates: Sequence[TreeSettings], blocks: int, seed: int
+) -> DataFrame:
+    """Per ``target``, ``candidate`` (its position) and ``fold``: the ``mae`` over all rows with that ``own_fold``.
+
+    A row is forecast by a model fitted to the other folds' rows of its block. With one block that is ordinary
+    cross-validation. With more it measures block-sized models, which err a little more than one of the whole table.
+    """
+    chores: dict[str, list] = {}
+    for (target, fold), sample in folds.items():
+        chores.setdefault(target, []).extend((fold, sample.medians, *numbered) for numbered in enumerate(candidates))
+
+    def validate(block: pd.DataFrame, fold: int, medians: dict, number: int, settings: TreeSettings) -> Iterator[tuple]:
+        inputs, actual = block[list(medians)].fillna(medians).to_numpy(), block["actual"].to_numpy()
+        held_out = block["own_fold"].to_numpy() == fold
+        if held_out.any() and not held_out.all():
+            random = np.random.default_rng([seed, fold, zlib.crc32(repr(settings).encode())])
+            nodes = grow_ensemble(inputs[~held_out], actual[~held_out], settings, random)
+            yield number, fold, np.abs(actual[held_out] - predict(nodes, inputs[held_out])).sum(), held_out.sum()
+
+    columns = {"candidate": "int", "fold": "int", "error": "double", "n": "bigint"}
+    errors = _on_blocks(rows, blocks, chores, validate, columns)
+    return errors.groupBy("target", "candidate", "fold").agg(F.expr("sum(error) / sum(n) AS mae"))
+
+
+def fit_on_one_block(
+    rows: DataFrame, samples: dict[tuple, Sample], wanted: Sequence[tuple[str, TreeSettings]], seed: int
+) -> dict[tuple[str, TreeSettings], BlockTreeModel]:
+    """Fit each wanted target and setting to examples that fit in one block. A forest's trees are shared out."""
+    chores: dict[str, list] = {}
+    for number, (target, settings) in enumerate(wanted):
+        if samples[target,].n_rows > ROWS_PER_BLOCK:
+            raise ValueError(f"{target} has more than {ROWS_PER_BLOCK} rows; fit it with fit_trees")
+        share = settings.n_estimators if settings.boosted else TREES_PER_CHORE
+        chores.setdefault(target, []).extend(
+            (number, samples[target,].medians, settings, first, min(share, settings.n_estimators - first))
+            for first in range(0, settings.n_estimators, share)
+        )
+
+    def grow(block: pd.DataFrame, number: int, medians: dict, settings: TreeSettings, first: int, trees: int):
+        inputs, actual = block[list(medians)].fillna(medians).to_numpy(), block["actual"].to_numpy()
+        nodes = grow_ensemble(inputs, actual, settings, np.random.default_rng([seed, first]), trees)
+        yield number, first, nodes.tobytes()
+
+    parts = materialize(_on_blocks(rows, 1, chores, grow, {"model": "int", "first_tree": "int", "nodes": "binary"}))
+    return {
+        (target, settings): BlockTreeModel(
+            family(settings), samples[target,].medians, parts.where(f"model = {number}").select("first_tree", "nodes")
+        )
+        for number, (target, settings) in enumerate(wanted)
+    }
+
+
+def _on_blocks(
+    rows: DataFrame, blocks: int, chores: Mapping[str, list[tuple]], work: Callable[..., Iterator], columns: Schema
+) -> DataFrame:
+    """Call ``work(block, *chore)`` for each block of each target's rows and each of that target's chores.
+
+    With fewer blocks than cores, each block is copied to several tasks that divide its chores between them.
+    """
+    targets = list(chores)
+    slots = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    copies = min(math.ceil(slots / (len(targets) * blocks)), max(map(len, chores.values())))
+
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("station_id")
+        target, copy = block["target"].iloc[0], block["task"].iloc[0] % copies
+        results = [(target, *result) for chore in chores[target][copy::copies] for result in work(block, *chore)]
+        return pd.DataFrame(results, columns=["target", *columns])
+
+    first_block = look_up("target", {target: number * blocks for number, target in enumerate(targets)})
+    first_task = ((first_block + F.pmod(F.hash("station_id"), F.lit(blocks))) * copies).cast("int")
+    return (
+        rows.withColumn("task", F.explode(F.sequence(first_task, first_task + (copies - 1))))
+        .repartitionById(len(targets) * blocks * copies, "task")
+        .groupBy("task")
+        .applyInPandas(run, ddl({"target": "string"} | columns))
+    )

@@ -1,0 +1,169 @@
+"""What one task of the parameter search does: grow regression trees on its block of rows.
+
+The trees follow the same rules as Spark ML's (quantile bins, variance reduction, Poisson bootstrap, a first boosted
+tree at full weight), so a setting means the same here and there.
+"""
+
+import math
+import sys
+from dataclasses import asdict, dataclass
+
+import numpy as np
+from pyspark import cloudpickle
+
+# This module travels with the job, so executors need numpy but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The deepest tree that Spark ML grows; it stands for unlimited depth.
+DEEPEST = 30
+
+# Trees are grown together, level by level, in groups that hold about this many rows in all.
+_ROWS_PER_GROUP = 30_000
+
+# Trees are runs of nodes. ``step`` leads to the left child, the right one follows it, and a leaf has step 0.
+# Values are scaled so that a forecast is the plain sum of one leaf per tree, which lets runs be concatenated.
+NODE = np.dtype(
+    [("root", "?"), ("input", "u1"), ("threshold", "<f8"), ("step", "<i4"), ("value", "<f8"), ("gain", "<f4")]
+)
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """Settings of a forest or, with a ``learning_rate``, of boosted trees. ``None`` depth is unlimited."""
+
+    n_estimators: int
+    max_depth: int | None
+    min_samples_leaf: int = 1
+    max_features: str | None = None
+    learning_rate: float | None = None
+    subsample: float | None = None
+
+    @property
+    def boosted(self) -> bool:
+        """Whether the trees correct each other instead of voting."""
+        return self.learning_rate is not None
+
+    @property
+    def bins(self) -> int:
+        """Into how many ranges an input is cut. Boosted trees have few nodes and can afford more."""
+        return 128 if self.boosted else 32
+
+    def as_params(self) -> dict:
+        """The settings that apply to this kind of model, for the run log."""
+        return {name: value for name, value in asdict(self).items() if value is not None or name == "max_depth"}
+
+    def inputs_per_split(self, inputs: int) -> int:
+        """How many randomly chosen inputs a split may choose from."""
+        if self.max_features is None:
+            return inputs
+        return math.ceil(math.sqrt(inputs) if self.max_features == "sqrt" else float(self.max_features) * inputs)
+
+
+def grow_ensemble(
+    inputs: np.ndarray, actual: np.ndarray, settings: TreeSettings, random: np.random.Generator, trees: int = 0
+) -> np.ndarray:
+    """The nodes of a whole ensemble or, with ``trees``, of that many of a forest's trees."""
+    edges = np.quantile(inputs, np.arange(1, settings.bins + 1) / settings.bins, axis=0).T
+    binned = np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, inputs.T)]).astype(np.uint8)
+    rows, runs = len(actual), []
+    if settings.boosted:
+        residual = actual.copy()
+        for _ in range(settings.n_estimators):
+            chosen = random.random((1, rows)) < (settings.subsample or 1)
+            nodes = _grow(binned, edges, residual, chosen, settings, random)
+            nodes["value"] *= settings.learning_rate if runs else 1
+            residual -= predict(nodes, inputs)
+            runs.append(nodes)
+    else:
+        trees, group = trees or settings.n_estimators, max(1, _ROWS_PER_GROUP // rows)
+        for first in range(0, trees, group):
+            nodes = _grow(binned, edges, actual, random.poisson(1, (min(group, trees - first), rows)), settings, random)
+            nodes["value"] /= settings.n_estimators
+            runs.append(nodes)
+    return np.concatenate(runs)
+
+
+def predict(nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """The sum over all trees of the leaf that each row reaches."""
+    step, tested, threshold, value = (nodes[name].copy() for name in ("step", "input", "threshold", "value"))
+    cells, row_starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
+    roots, total = np.flatnonzero(nodes["root"]), np.zeros(len(inputs))
+    group = max(1, _ROWS_PER_GROUP // max(1, len(inputs)))
+    for first in range(0, len(roots), group):
+        at = np.repeat(roots[first : first + group, None], len(inputs), axis=1)
+        while (moves := step.take(at)).any():
+            at += moves + (cells.take(row_starts + tested.take(at)) > threshold.take(at))
+        total += value.take(at).sum(axis=0)
+    return total
+
+
+def _grow(
+    binned: np.ndarray,
+    edges: np.ndarray,
+    actual: np.ndarray,
+    weights: np.ndarray,
+    settings: TreeSettings,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """One tree for each line of ``weights``, which says how often the tree sees each row."""
+    weights[~weights.any(axis=1)] = 1
+    node, row = np.nonzero(weights)
+    weight, count, levels = weights[node, row].astype(float), len(weights), []
+    while count:
+        level = np.zeros(count, NODE)
+        size = np.bincount(node, weight, count)
+        mean = np.bincount(node, weight * actual[row], count) / size
+        level["root"], level["threshold"], level["value"] = not levels, np.inf, mean
+        levels.append(level)
+        divisible = size >= 2 * settings.min_samples_leaf
+        if len(levels) > (settings.max_depth or DEEPEST) or not divisible.any():
+            break
+
+        inside = divisible[node]
+        node, row, weight = node[inside], row[inside], weight[inside]
+        slot = (np.cumsum(divisible) - 1)[node]
+        excess = weight * (actual[row] - mean[node])
+        tested, cut, gain = _best_splits(binned, row, slot, weight, excess, size[divisible], settings, random)
+
+        splits = gain > 1e-9
+        parents = np.flatnonzero(divisible)[splits]
+        level["input"][parents], level["gain"][parents] = tested[splits], gain[splits]
+        level["threshold"][parents] = edges[tested[splits], cut[splits]]
+        level["step"][parents] = count - parents + 2 * np.arange(len(parents))
+
+        goes_right = binned[row, tested[slot]] > cut[slot]
+        inside = splits[slot]
+        node, row, weight = (2 * (np.cumsum(splits) - 1)[slot] + goes_right)[inside], row[inside], weight[inside]
+        count = 2 * len(parents)
+    return np.concatenate(levels)
+
+
+def _best_splits(
+    binned: np.ndarray,
+    row: np.ndarray,
+    node: np.ndarray,
+    weight: np.ndarray,
+    excess: np.ndarray,
+    size: np.ndarray,
+    settings: TreeSettings,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node, the input and last left bin that reduce the squared error most, and by how much."""
+    nodes, inputs, bins = len(size), binned.shape[1], settings.bins
+    width = settings.inputs_per_split(inputs)
+    if width < inputs:
+        tried = random.random((nodes, inputs)).argsort(axis=1)[:, :width]
+        cells = binned.ravel().take(tried.take(node, axis=0) + (row * inputs)[:, None])
+    else:
+        tried, cells = np.broadcast_to(np.arange(inputs), (nodes, inputs)), binned.take(row, axis=0)
+    keys = (np.arange(0, nodes * width * bins, bins).reshape(nodes, width).take(node, axis=0) + cells).ravel()
+
+    def left_of_each_cut(amount: np.ndarray) -> np.ndarray:
+        histogram = np.bincount(keys, np.repeat(amount, width), nodes * width * bins)
+        return histogram.reshape(-1, bins).cumsum(axis=1).reshape(nodes, -1)
+
+    left, leaf = left_of_each_cut(weight), settings.min_samples_leaf
+    balance = left * (size[:, None] - left)
+    score = np.square(left_of_each_cut(excess)) * (balance >= (leaf * (size - leaf))[:, None]) / np.maximum(balance, 1)
+    best, each = score.argmax(axis=1), np.arange(nodes)
+    return tried[each, best // bins], best % bins, score[each, best] * size
