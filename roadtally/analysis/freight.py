@@ -8,7 +8,7 @@ from roadtally.functions.numbers import percent
 from roadtally.functions.stations import busyness
 from roadtally.operators.joins import join_lookup
 from roadtally.operators.reshape import metrics_side_by_side, month_by_month
-from roadtally.operators.running import Running, with_running
+from roadtally.operators.running import OrderedGroups, Running
 from roadtally.sources.scratch import materialize
 
 HEAVY_METRICS = {"hv": "ADT HV", "hgv": "ADT HGV"}
@@ -70,13 +70,12 @@ def corridors(classes: DataFrame) -> DataFrame:
         )
     )
     # A rank is one more than the number of roads with a higher share, so only the distinct shares need ordering.
-    ranks = with_running(
-        roads.groupBy("hgv_pct").count(),
-        keys=[],
-        order=["hgv_pct"],
-        segment=F.floor("hgv_pct"),
-        higher=Running("sum", F.col("count"), ahead=True),
-    ).selectExpr("hgv_pct", "coalesce(higher, 0) + 1 AS freight_rank")
+    shares = roads.groupBy("hgv_pct").count()
+    ranks = (
+        OrderedGroups.measure(shares, [], ["hgv_pct"], F.floor("hgv_pct"))
+        .with_running(shares, higher=Running("sum", F.col("count"), ahead=True))
+        .selectExpr("hgv_pct", "coalesce(higher, 0) + 1 AS freight_rank")
+    )
     return join_lookup(roads, materialize(ranks), ["hgv_pct"], spread_by=["road"]).select(
         "road", "n_stations", "n_station_months", "hgv_pct", "freight_rank", "top_station_id"
     )

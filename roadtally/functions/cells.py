@@ -3,25 +3,35 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadtally.functions.literals import sql_literal
+
 # Every white space character of Latin-1, the no-break space included.
 WHITE_SPACE = " \t\n\v\f\r\x85\xa0"
 
+_READING = sql_literal(r"\A[+-]?[0-9]+(\.[0-9]+)?\z")
+_STATION_NUMBER = sql_literal(r"\A[0-9]{1,18}\z")
+
+
+def trim_cell_sql(cell: str) -> str:
+    """SQL text of :func:`trim_cell`, for use inside a lambda."""
+    return f"btrim({cell}, {sql_literal(WHITE_SPACE)})"
+
 
-def trim_cell(cell: Column) -> Column:
+def trim_cell(cell: str) -> Column:
     """The cell without white space at either end."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    return F.expr(trim_cell_sql(cell))
 
 
-def parse_reading(cell: Column) -> Column:
+def parse_reading(cell: str) -> Column:
     """A trimmed cell such as ``12,345`` as a number.
 
     Only commas separate thousands. Anything else (``7 100``, ``7'100``, ``7,100*``, ``1e3``, ``n/a``) is null,
     because guessing would turn a misprint into a plausible reading.
     """
-    digits = F.replace(cell, F.lit(","))
-    return F.when(digits.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z"), digits.cast("double"))
+    digits = f"replace({cell}, ',')"
+    return F.expr(f"if({digits} RLIKE {_READING}, double({digits}), NULL)")
 
 
-def parse_station_number(cell: Column) -> Column:
+def parse_station_number(cell: str) -> Column:
     """A trimmed cell of 1 to 18 digits, such as ``064``, as a station id; null for anything else."""
-    return F.when(cell.rlike(r"\A[0-9]{1,18}\z"), cell.cast("bigint"))
+    return F.expr(f"if({cell} RLIKE {_STATION_NUMBER}, bigint({cell}), NULL)")

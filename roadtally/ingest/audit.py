@@ -29,6 +29,22 @@ def header_findings(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def preview(lines: DataFrame) -> DataFrame:
+    """Per file and cell, the header's ``title`` and the first data line's ``first_value``, as printed."""
+    is_header = f"line_no = {parsing.BULLETIN_HEADER_LINE}"
+    return (
+        parsing.leading_cells(lines)
+        .selectExpr("file_id", "kind", "line_no", "posexplode(cells) AS (position, cell)")
+        .where("cell IS NOT NULL")
+        .groupBy("file_id", "kind", F.expr("position + 1 AS cell_no"))
+        .agg(
+            F.expr(f"max(cell) FILTER (WHERE {is_header}) AS title"),
+            F.expr(f"max(cell) FILTER (WHERE NOT {is_header}) AS first_value"),
+        )
+        .where(f"title IS NOT NULL OR cell_no <= {parsing.FIXED_CELLS}")
+    )
+
+
 def rejected_cells(lines: DataFrame) -> DataFrame:
     """One row per line dropped for its station number, and per value that was printed but cannot be read.
 
@@ -41,8 +57,7 @@ def rejected_cells(lines: DataFrame) -> DataFrame:
         "if(station_id IS NULL, 'bad_station_number', 'bad_value') AS reason",
         f"explode(if(station_id IS NULL, map('station_id', number), map({values}))) AS (column_name, cell_text)",
     )
-    text = F.col("cell_text")
-    unreadable = ~text.isin("", "-") & parse_reading(text).isNull()
+    unreadable = ~F.col("cell_text").isin("", "-") & parse_reading("cell_text").isNull()
     return cells.where(F.expr("column_name = 'station_id'") | unreadable).select(
         "file_id", "line_no", "column_name", "reason", "cell_text"
     )

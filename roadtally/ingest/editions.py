@@ -1,17 +1,15 @@
 """Offices send several editions of a bulletin. Decide which rows count, and show what each edition changed."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.months import month_values
-from roadtally.functions.times import time_slot
+from roadtally.functions.times import minute
 from roadtally.ingest.parsing import PROVENANCE
 from roadtally.operators.joins import join_lookup
 from roadtally.operators.latest import latest_rows
 from roadtally.operators.reshape import month_by_month
-from roadtally.operators.running import Running, with_running
+from roadtally.operators.running import OrderedGroups, Running
 from roadtally.sources.schemas import BULLETIN
 from roadtally.sources.scratch import materialize
 
@@ -51,13 +49,10 @@ def changes(files: DataFrame, rows: DataFrame) -> DataFrame:
     """
     series = rows.select("file_id", *ROW_KEY, "line_no", month_values().alias("months"))
     series = materialize(latest_rows(series, ["file_id", *ROW_KEY], ["line_no"]))
-    editions = with_running(
-        files.select("file_id", "office", "delivered_at").join(series.select("file_id").distinct(), "file_id"),
-        keys=["office"],
-        order=["delivered_at", "file_id"],
-        segment=time_slot("delivered_at", timedelta(minutes=1)),
-        before=Running("nearest", F.col("file_id")),
-        after=Running("nearest", F.col("file_id"), ahead=True),
+    editions = files.select("file_id", "office", "delivered_at").join(series.select("file_id").distinct(), "file_id")
+    offices = OrderedGroups.measure(files, ["office"], ["delivered_at", "file_id"], minute("delivered_at"))
+    editions = offices.with_running(
+        editions, before=Running("nearest", F.col("file_id")), after=Running("nearest", F.col("file_id"), ahead=True)
     )
 
     # A row takes part in two comparisons: as the new side of its own edition and as the old side of the next.

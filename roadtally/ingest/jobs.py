@@ -34,6 +34,12 @@ def bulletin_header_check(spark: SparkSession, input_dir: str) -> DataFrame:
     return audit.header_findings(files, deliveries.lines(files))
 
 
+def bulletin_preview(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show each bulletin's header cell by cell, beside its first data line, to see why a file loads oddly."""
+    deliveries = Deliveries(spark, input_dir)
+    return audit.preview(deliveries.lines(deliveries.of_kind(*loading.BULLETIN_TABLES)))
+
+
 def bulletin_quarantine(spark: SparkSession, input_dir: str, destination: str | None = None) -> DataFrame:
     """Replace the quarantine table: the lines and values that loading drops or nulls, with the reason."""
     deliveries = Deliveries(spark, input_dir)

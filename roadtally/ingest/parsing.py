@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.domain import MONTH_NAMES, VALUE_COLUMNS
-from roadtally.functions.cells import parse_reading, parse_station_number, trim_cell
-from roadtally.functions.literals import sql_list
-from roadtally.operators.running import Running, with_running
+from roadtally.functions.cells import parse_reading, parse_station_number, trim_cell, trim_cell_sql
+from roadtally.functions.literals import sql_literal
+from roadtally.operators.running import OrderedGroups, Running
+from roadtally.sources.schemas import ddl
 
 ENCODING = "ISO-8859-1"
 BULLETIN_HEADER_LINE = 6
@@ -41,7 +42,7 @@ LINES_PER_SEGMENT = 65_536
 
 def bulletin_rows(lines: DataFrame) -> DataFrame:
     """One row per station and metric line, with its file's ``kind`` and its provenance; repeats stay."""
-    readings = [parse_reading(F.col(column)).alias(column) for column in VALUE_COLUMNS]
+    readings = [parse_reading(column).alias(column) for column in VALUE_COLUMNS]
     return (
         metric_lines(lines)
         .where("station_id IS NOT NULL")
@@ -51,34 +52,34 @@ def bulletin_rows(lines: DataFrame) -> DataFrame:
 
 def metric_lines(lines: DataFrame) -> DataFrame:
     """The data lines that name a metric, with the value columns still as text and bad station numbers kept."""
-    body = _split_cells(lines.where(F.col("line_no") >= BULLETIN_HEADER_LINE), _header_width(lines))
-    filled = _fill_blocks(body, BULLETIN_HEADER_LINE, BULLETIN_BLOCK_CELLS, header=_value_cells())
-    texts = {column: F.expr(f"element_at(cells, header[{index}])") for index, column in enumerate(VALUE_COLUMNS)}
-    texts["metric_type"] = _cell(METRIC_CELL)
+    filled = _data_lines(lines, BULLETIN_HEADER_LINE, _header_width(lines), BULLETIN_BLOCK_CELLS, _value_cells())
+    texts = {column: f"element_at(cells, header[{index}])" for index, column in enumerate(VALUE_COLUMNS)}
+    texts["metric_type"] = f"element_at(cells, {METRIC_CELL})"
     return filled.withColumns({name: trim_cell(text) for name, text in texts.items()}).where("metric_type != ''")
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """Each bulletin's header line: its ``cells``, and ``value_cells``, the cell number of each value column."""
     header_lines = lines.where(F.col("line_no") == BULLETIN_HEADER_LINE)
-    return _split_cells(header_lines, _header_width(lines)).withColumn("value_cells", _value_cells())
+    return _with_cells(header_lines, _header_width(lines)).withColumn("value_cells", _value_cells())
+
+
+def leading_cells(lines: DataFrame) -> DataFrame:
+    """The header line and the line after it, each with its ``cells``."""
+    leading = lines.where(F.col("line_no").between(BULLETIN_HEADER_LINE, BULLETIN_HEADER_LINE + 1))
+    return _with_cells(leading, _header_width(lines))
 
 
 def note_rows(lines: DataFrame) -> DataFrame:
     """One row per note line. Dates stay text, and a note with a bad station number is kept with a null id."""
-    body = _split_cells(lines.where(F.col("line_no") >= NOTES_HEADER_LINE), FIXED_CELLS)
-    own = [trim_cell(F.coalesce(_cell(number), F.lit(""))).alias(name) for name, number in NOTE_CELLS.items()]
+    own = [trim_cell(f"coalesce(element_at(cells, {number}), '')").alias(name) for name, number in NOTE_CELLS.items()]
     return (
-        _fill_blocks(body, NOTES_HEADER_LINE, NOTES_BLOCK_CELLS, header=F.lit(True))
+        _data_lines(lines, NOTES_HEADER_LINE, FIXED_CELLS, NOTES_BLOCK_CELLS, header=F.lit(True))
         .select("file_id", "station_id", "station_name", *own)
         .where("notes != ''")
     )
 
 
-def _cell(number: int) -> Column:
-    return F.expr(f"element_at(cells, {number})")
-
-
 def _header_width(lines: DataFrame) -> int:
     """Enough cells for the widest header. Cells to the right of a header have no meaning."""
     header_lines = lines.where(F.col("line_no") == BULLETIN_HEADER_LINE)
@@ -86,42 +87,47 @@ def _header_width(lines: DataFrame) -> int:
     return max((commas or 0) + 1, FIXED_CELLS)
 
 
-def _split_cells(lines: DataFrame, width: int) -> DataFrame:
-    """Replace ``line_bytes`` by ``cells``, read with an all-text schema; empty and absent cells are null."""
-    schema = ", ".join(f"cell_{number} string" for number in range(1, width + 1))
+def _with_cells(lines: DataFrame, width: int, where: str = "true") -> DataFrame:
+    """Add ``cells``, read with an all-text schema. Empty and absent cells are null, as are all cells unless ``where``.
+
+    ``inline`` unpacks the record in a step of its own; otherwise filters on single cells would each parse it again.
+    """
+    names = [f"cell_{number}" for number in range(1, width + 1)]
+    schema = ddl(dict.fromkeys(names, "string"))
     record = F.from_csv(F.decode("line_bytes", ENCODING), schema, {"escape": '"', "mode": "PERMISSIVE"})
-    return lines.withColumn("record", record).selectExpr("* EXCEPT (line_bytes, record)", "array(record.*) AS cells")
+    unpacked = lines.select("*", F.inline_outer(F.array(F.when(F.expr(where), record))))
+    return unpacked.selectExpr(*lines.columns, f"array({', '.join(names)}) AS cells")
 
 
 def _value_cells() -> Column:
     """For each value column, the number of the leftmost header cell that names it, or null."""
-    titles = F.transform("cells", lambda cell, index: F.when(index >= FIXED_CELLS, trim_cell(cell)))
-
-    def locate(pattern: Column) -> Column:
-        found = F.array_position(F.transform(titles, lambda title: F.rlike(title, pattern)), True)
-        return F.nullifzero(found.cast("int"))
-
-    return F.transform(F.expr(f"array({sql_list(HEADER_PATTERNS)})"), locate)
+    names_it = f"(cell, index) -> index >= {FIXED_CELLS} AND {trim_cell_sql('cell')} RLIKE"
+    places = (
+        f"nullif(int(array_position(transform(cells, {names_it} {sql_literal(pattern)}), true)), 0)"
+        for pattern in HEADER_PATTERNS
+    )
+    return F.expr(f"array({', '.join(places)})")
 
 
-def _fill_blocks(body: DataFrame, header_line: int, block_cells: Mapping[str, int], header: Column) -> DataFrame:
-    """The data lines of files with a header, each with its block's cells and its ``station_id``.
+def _data_lines(
+    lines: DataFrame, header_line: int, width: int, block_cells: Mapping[str, int], header: Column
+) -> DataFrame:
+    """The data lines of files with a header, each with its ``cells``, its block's cells and its ``station_id``.
 
     ``header`` is evaluated on the header line and handed down the file like a block cell, which spares a join on
-    the file. A file is filled in segments, so a very large one is shared between tasks.
+    the file. Lines are shuffled as they are; only those that may start a block are split beforehand.
     """
-    is_data = F.col("line_no") > header_line
-    own = {name: F.when(is_data, _cell(number)) for name, number in block_cells.items()}
-    filled = with_running(
-        body,
-        keys=["file_id"],
-        order=["line_no"],
-        segment=F.expr(f"line_no div {LINES_PER_SEGMENT}"),
-        header=Running("nearest", F.when(~is_data, header)),
-        **{name: Running("nearest", cell) for name, cell in own.items()},
+    body = lines.where(F.col("line_no") >= header_line)
+    files = OrderedGroups.measure(body, ["file_id"], ["line_no"], F.expr(f"line_no div {LINES_PER_SEGMENT}"))
+    continues_block = f"startswith(line_bytes, binary('{',' * max(block_cells.values())}'))"
+    own = {name: f"if(line_no > {header_line}, element_at(cells, {cell}), NULL)" for name, cell in block_cells.items()}
+    handed_down = files.with_running(
+        _with_cells(body, width, where=f"line_no = {header_line} OR NOT {continues_block}"),
+        header=Running("nearest", F.when(F.col("line_no") == header_line, header)),
+        **{name: Running("nearest", F.expr(cell)) for name, cell in own.items()},
     )
     return (
-        filled.where("header IS NOT NULL")
-        .withColumns({name: trim_cell(F.coalesce(cell, name)) for name, cell in own.items()})
-        .withColumn("station_id", parse_station_number(F.col("number")))
+        _with_cells(handed_down.drop("cells").where("header IS NOT NULL"), width)
+        .withColumns({name: trim_cell(f"coalesce({cell}, {name})") for name, cell in own.items()})
+        .withColumn("station_id", parse_station_number("number"))
     )

@@ -14,7 +14,7 @@ from roadtally.ml.blocks import BlockTreeModel
 from roadtally.ml.bundle import Bundle
 from roadtally.ml.growing import TreeSettings
 from roadtally.ml.linear import fit_linear
-from roadtally.ml.preparation import FOLDS, describe_samples, examples, outside_each_fold
+from roadtally.ml.preparation import FOLDS, fold_samples, target_samples
 from roadtally.ml.trees import DEFAULT_SETTINGS, TreeModel, fit_trees
 from roadtally.operators.layout import in_fixed_order
 from roadtally.operators.reshape import stacked
@@ -34,19 +34,19 @@ def fit_families(
     seed: int = DEFAULTS.seed,
 ) -> dict[str, Bundle]:
     """An untuned bundle for each model type. Each target is fitted to all stations that have it."""
-    spark, rows = features.sparkSession, examples(features, targets)
-    samples = describe_samples(rows, ["target"])
+    samples = target_samples(features, targets)
     models = {model_type: {} for model_type in model_types}
     if LINEAR in models:
-        models[LINEAR] = {target: model for (target,), model in fit_linear(rows, ["target"], samples).items()}
+        models[LINEAR] = fit_linear(features, samples)
+
+    chores = [(model_type, target) for model_type in model_types if model_type != LINEAR for target in samples]
+    laid_out = in_fixed_order(features, "station_id") if chores else features
 
     def fit(chore: tuple[str, str]) -> TreeModel:
         model_type, target = chore
-        laid_out = in_fixed_order(examples(features, [target]), "station_id")
-        return fit_trees(laid_out, samples[target,].medians, settings[model_type], seed)
+        return fit_trees(laid_out, samples[target], settings[model_type], seed)
 
-    chores = [(model_type, target) for model_type in model_types if model_type != LINEAR for (target,) in samples]
-    for (model_type, target), model in concurrently(spark, fit, chores).items():
+    for (model_type, target), model in concurrently(features.sparkSession, fit, chores).items():
         models[model_type][target] = model
     return {model_type: Bundle(by_target) for model_type, by_target in models.items()}
 
@@ -65,13 +65,13 @@ def compared_errors(bundles: Mapping[str, Bundle], features: DataFrame) -> DataF
 def linear_fold_errors(features: DataFrame) -> DataFrame:
     """The linear baseline's errors on each fold, with medians and coefficients from the other four folds only."""
     keys = ["target", "fold"]
-    training = outside_each_fold(examples(features), F.expr(STATION_FOLD))
-    samples = describe_samples(training, keys)
-    models = fit_linear(training, keys, samples)
+    features = features.selectExpr("*", f"{STATION_FOLD} AS fold")
+    samples = fold_samples(features, TARGETS)
+    models = fit_linear(features, samples)
 
     def held_out(fold: int) -> DataFrame:
         bundle = Bundle({target: model for (target, number), model in models.items() if number == fold})
-        return bundle.forecasts(features.selectExpr("*", f"{STATION_FOLD} AS fold").where(f"fold = {fold}"), "fold")
+        return bundle.forecasts(features.where(f"fold = {fold}"), "fold")
 
     sizes = ({"target": target, "fold": fold, "n_train": sample.n_rows} for (target, fold), sample in samples.items())
     return (
@@ -85,9 +85,10 @@ def holdout_comparison(features: DataFrame, settings: Mapping[str, TreeSettings]
     """All families' errors on the held-out fifth. The winner has the best mean R², the simpler one on a tie."""
     training = features.where(f"NOT {IS_HELD_OUT}")
     figures = compared_errors(fit_families(training, MODEL_TYPES, settings=settings), features.where(IS_HELD_OUT))
+    sizes = training.unpivot([], TARGETS, "target", "actual").dropna().groupBy("target").count()
     winner = F.max_by("model_type", F.struct("mean_r2", simplicity())).over(Window.partitionBy())
     return (
-        figures.join(examples(training).groupBy("target").count(), "target")
+        figures.join(sizes, "target")
         .selectExpr("target", "model_type", "count AS n_train", "n_stations AS n_test", "mae", "rmse", "r2")
         .withColumn("mean_r2", F.avg("r2").over(Window.partitionBy("model_type")))
         .withColumn("is_winner", F.col("model_type") == winner)

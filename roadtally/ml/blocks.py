@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.literals import look_up
-from roadtally.ml.growing import NODE, TreeSettings, grow_ensemble, predict
+from roadtally.ml.growing import NODE, TreeSettings, filled, grow_ensemble, predict
 from roadtally.ml.preparation import Medians, Sample, filled_sql
 from roadtally.ml.trees import family
 from roadtally.sources.schemas import Schema, ddl
@@ -69,80 +68,76 @@ class BlockTreeModel:
 
 
 def held_out_errors(
-    rows: DataFrame, folds: dict[tuple, Sample], candidates: Sequence[TreeSettings], blocks: int, seed: int
+    features: DataFrame,
+    folds: Mapping[tuple[str, int], Sample],
+    candidates: Sequence[TreeSettings],
+    blocks: int,
+    seed: int,
 ) -> DataFrame:
-    """Per ``target``, ``candidate`` (its position) and ``fold``: the ``mae`` over all rows with that ``own_fold``.
+    """Per ``target``, ``candidate`` (its position) and ``fold``: the ``mae`` over all stations of that fold.
 
-    A row is forecast by a model fitted to the other folds' rows of its block. With one block that is ordinary
+    A station is forecast by a model fitted to the other folds' stations of its block. With one block that is ordinary
     cross-validation. With more it measures block-sized models, which err a little more than one of the whole table.
     """
-    chores: dict[str, list] = {}
-    for (target, fold), sample in folds.items():
-        chores.setdefault(target, []).extend((fold, sample.medians, *numbered) for numbered in enumerate(candidates))
 
-    def validate(block: pd.DataFrame, fold: int, medians: dict, number: int, settings: TreeSettings) -> Iterator[tuple]:
-        inputs, actual = block[list(medians)].fillna(medians).to_numpy(), block["actual"].to_numpy()
-        held_out = block["own_fold"].to_numpy() == fold
+    def validate(block: pd.DataFrame, target: str, fold: int, medians: dict, number: int) -> Iterator[tuple]:
+        block, settings = block.dropna(subset=target), candidates[number]
+        inputs, actual = filled(block, medians), block[target].to_numpy()
+        held_out = block["fold"].to_numpy() == fold
         if held_out.any() and not held_out.all():
             random = np.random.default_rng([seed, fold, zlib.crc32(repr(settings).encode())])
             nodes = grow_ensemble(inputs[~held_out], actual[~held_out], settings, random)
-            yield number, fold, np.abs(actual[held_out] - predict(nodes, inputs[held_out])).sum(), held_out.sum()
+            misses = np.abs(actual[held_out] - predict(nodes, inputs[held_out]))
+            yield target, number, fold, misses.sum(), len(misses)
 
-    columns = {"candidate": "int", "fold": "int", "error": "double", "n": "bigint"}
-    errors = _on_blocks(rows, blocks, chores, validate, columns)
+    chores = [(*key, sample.medians, number) for number in range(len(candidates)) for key, sample in folds.items()]
+    columns = {"target": "string", "candidate": "int", "fold": "int", "error": "double", "n": "bigint"}
+    errors = _on_blocks(features, blocks, chores, validate, columns)
     return errors.groupBy("target", "candidate", "fold").agg(F.expr("sum(error) / sum(n) AS mae"))
 
 
-def fit_on_one_block(
-    rows: DataFrame, samples: dict[tuple, Sample], wanted: Sequence[tuple[str, TreeSettings]], seed: int
-) -> dict[tuple[str, TreeSettings], BlockTreeModel]:
-    """Fit each wanted target and setting to examples that fit in one block. A forest's trees are shared out."""
-    chores: dict[str, list] = {}
-    for number, (target, settings) in enumerate(wanted):
-        if samples[target,].n_rows > ROWS_PER_BLOCK:
-            raise ValueError(f"{target} has more than {ROWS_PER_BLOCK} rows; fit it with fit_trees")
+def fit_on_one_block(features: DataFrame, wanted: Sequence[tuple[Sample, TreeSettings]], seed: int) -> list[BlockTreeModel]:
+    """Fit each setting to all stations that have its sample's target. A forest's trees are shared between tasks."""
+    chores = []
+    for number, (sample, settings) in enumerate(wanted):
+        if sample.n_rows > ROWS_PER_BLOCK:
+            raise ValueError(f"{sample.target} has more than {ROWS_PER_BLOCK} rows; fit it with fit_trees")
         share = settings.n_estimators if settings.boosted else TREES_PER_CHORE
-        chores.setdefault(target, []).extend(
-            (number, samples[target,].medians, settings, first, min(share, settings.n_estimators - first))
-            for first in range(0, settings.n_estimators, share)
-        )
+        for first in range(0, settings.n_estimators, share):
+            trees = range(first, min(first + share, settings.n_estimators))
+            chores.append((number, sample.target, sample.medians, settings, trees))
 
-    def grow(block: pd.DataFrame, number: int, medians: dict, settings: TreeSettings, first: int, trees: int):
-        inputs, actual = block[list(medians)].fillna(medians).to_numpy(), block["actual"].to_numpy()
-        nodes = grow_ensemble(inputs, actual, settings, np.random.default_rng([seed, first]), trees)
-        yield number, first, nodes.tobytes()
+    def grow(block: pd.DataFrame, number: int, target: str, medians: dict, settings: TreeSettings, trees: range):
+        block, random = block.dropna(subset=target), np.random.default_rng([seed, trees.start])
+        nodes = grow_ensemble(filled(block, medians), block[target].to_numpy(), settings, random, len(trees))
+        yield number, trees.start, nodes.tobytes()
 
-    parts = materialize(_on_blocks(rows, 1, chores, grow, {"model": "int", "first_tree": "int", "nodes": "binary"}))
-    return {
-        (target, settings): BlockTreeModel(
-            family(settings), samples[target,].medians, parts.where(f"model = {number}").select("first_tree", "nodes")
-        )
-        for number, (target, settings) in enumerate(wanted)
-    }
+    parts = materialize(_on_blocks(features, 1, chores, grow, {"model": "int", "first_tree": "int", "nodes": "binary"}))
+    return [
+        BlockTreeModel(family(settings), sample.medians, parts.where(f"model = {number}").drop("model"))
+        for number, (sample, settings) in enumerate(wanted)
+    ]
 
 
 def _on_blocks(
-    rows: DataFrame, blocks: int, chores: Mapping[str, list[tuple]], work: Callable[..., Iterator], columns: Schema
+    features: DataFrame, blocks: int, chores: Sequence[tuple], work: Callable[..., Iterator], columns: Schema
 ) -> DataFrame:
-    """Call ``work(block, *chore)`` for each block of each target's rows and each of that target's chores.
+    """The rows that ``work(block, *chore)`` yields for every block of stations and every chore.
 
-    With fewer blocks than cores, each block is copied to several tasks that divide its chores between them.
+    With fewer blocks than cores, each block is copied to several tasks that divide the chores between them.
     """
-    targets = list(chores)
-    slots = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    copies = min(math.ceil(slots / (len(targets) * blocks)), max(map(len, chores.values())))
+    slots = TASKS_PER_CORE * features.sparkSession.sparkContext.defaultParallelism
+    copies = min(math.ceil(slots / blocks), len(chores))
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("station_id")
-        target, copy = block["target"].iloc[0], block["task"].iloc[0] % copies
-        results = [(target, *result) for chore in chores[target][copy::copies] for result in work(block, *chore)]
-        return pd.DataFrame(results, columns=["target", *columns])
+        own_chores = chores[block["task"].iloc[0] % copies :: copies]
+        return pd.DataFrame([row for chore in own_chores for row in work(block, *chore)], columns=list(columns))
 
-    first_block = look_up("target", {target: number * blocks for number, target in enumerate(targets)})
-    first_task = ((first_block + F.pmod(F.hash("station_id"), F.lit(blocks))) * copies).cast("int")
+    first_task = f"pmod(hash(station_id), {blocks}) * {copies}"
     return (
-        rows.withColumn("task", F.explode(F.sequence(first_task, first_task + (copies - 1))))
-        .repartitionById(len(targets) * blocks * copies, "task")
+        features.selectExpr("*", f"explode(sequence({first_task}, {first_task} + {copies - 1})) AS task")
+        .repartitionById(blocks * copies, "task")
         .groupBy("task")
-        .applyInPandas(run, ddl({"target": "string"} | columns))
+        .applyInPandas(run, ddl(columns))
     )

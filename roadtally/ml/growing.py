@@ -9,9 +9,10 @@ import sys
 from dataclasses import asdict, dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 
-# This module travels with the job, so executors need numpy but not this package.
+# This module travels with the job, so executors need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The deepest tree that Spark ML grows; it stands for unlimited depth.
@@ -59,6 +60,12 @@ class TreeSettings:
         return math.ceil(math.sqrt(inputs) if self.max_features == "sqrt" else float(self.max_features) * inputs)
 
 
+def filled(block: pd.DataFrame, medians: dict[str, float]) -> np.ndarray:
+    """The inputs that have a median as a matrix, with the median in place of missing values."""
+    inputs = block[list(medians)].to_numpy(float)
+    return np.ascontiguousarray(np.where(np.isnan(inputs), list(medians.values()), inputs))
+
+
 def grow_ensemble(
     inputs: np.ndarray, actual: np.ndarray, settings: TreeSettings, random: np.random.Generator, trees: int = 0
 ) -> np.ndarray:
@@ -156,14 +163,23 @@ def _best_splits(
         cells = binned.ravel().take(tried.take(node, axis=0) + (row * inputs)[:, None])
     else:
         tried, cells = np.broadcast_to(np.arange(inputs), (nodes, inputs)), binned.take(row, axis=0)
-    keys = (np.arange(0, nodes * width * bins, bins).reshape(nodes, width).take(node, axis=0) + cells).ravel()
-
-    def left_of_each_cut(amount: np.ndarray) -> np.ndarray:
-        histogram = np.bincount(keys, np.repeat(amount, width), nodes * width * bins)
-        return histogram.reshape(-1, bins).cumsum(axis=1).reshape(nodes, -1)
-
-    left, leaf = left_of_each_cut(weight), settings.min_samples_leaf
-    balance = left * (size[:, None] - left)
-    score = np.square(left_of_each_cut(excess)) * (balance >= (leaf * (size - leaf))[:, None]) / np.maximum(balance, 1)
-    best, each = score.argmax(axis=1), np.arange(nodes)
-    return tried[each, best // bins], best % bins, score[each, best] * size
+    keys = np.arange(0, nodes * width * bins, bins).reshape(nodes, width).take(node, axis=0)
+    keys += cells
+
+    # One histogram carries both sums: the whole part counts rows, the fraction is their scaled-down excess.
+    scale = 4 * np.bincount(node, np.abs(excess), nodes) + 1e-9
+    histogram = np.bincount(keys.ravel(), np.repeat(weight + excess / scale[node], width))
+    filled = np.flatnonzero(histogram != 0)
+    starts = np.searchsorted(filled, np.arange(0, nodes * width * bins + 1, bins))
+    sums = histogram.take(filled)
+    sums[starts[1:] - 1] -= np.repeat(size, width)
+    sums = sums.cumsum()
+
+    per_node = np.diff(starts[::width])
+    left = np.rint(sums)
+    right = np.repeat(size, per_node) - left
+    score = np.square(sums - left) * (np.minimum(left, right) >= settings.min_samples_leaf) / (left * right + 1e-9)
+    top = np.maximum.reduceat(score, starts[:-1:width])
+    tied = np.flatnonzero(score == np.repeat(top, per_node))
+    best = filled[tied[np.searchsorted(tied, starts[:-1:width])]]
+    return tried.ravel()[best // bins], best % bins, top * size * scale * scale

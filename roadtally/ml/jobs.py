@@ -110,8 +110,8 @@ def random_search_cv(
     """Score random forest and boosting settings for one target by cross-validation; refit and save both winners."""
     if target not in TARGETS:
         raise ValueError(f"target must be one of {', '.join(TARGETS)}, not {target!r}")
-    rows = preparation.examples(_features(spark, data_dir), [target])
-    tuning = search.Search(rows, preparation.describe_samples(rows, ["target"]))
+    features = _features(spark, data_dir)
+    tuning = search.Search(features, preparation.target_samples(features, [target]))
     trials = tuning.trials(draws)
     refitted = tuning.refit(search.winners(trials))
     warehouse = Warehouse.open(spark, destination)

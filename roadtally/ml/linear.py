@@ -6,17 +6,18 @@ equations are solved from those sums. Spark ML's solver is not used because the
 one of the tied fits, whereas the pseudo-inverse always gives the one with the smallest coefficients.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar, Self
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.domain import LINEAR
-from roadtally.functions.literals import sql_list, sql_literal
-from roadtally.marts.features import INPUTS
+from roadtally.functions.literals import sql_literal
+from roadtally.marts.features import INPUTS, TARGETS
 from roadtally.ml.preparation import Medians, Sample, filled_sql
 
 # Directions in which the standardised inputs vary less than this, relative to the main one, count as collinear.
@@ -54,44 +55,36 @@ class LinearModel:
         return cls(**description)
 
 
-def fit_linear(rows: DataFrame, keys: Sequence[str], samples: dict[tuple, Sample]) -> dict[tuple, LinearModel]:
-    """One model for each of the ``samples``, the groups of the examples by ``keys``."""
-    if not samples:
-        return {}
-    sums = _product_sums(rows, keys, samples)
-    return {key: _solve(sums[number], sample) for number, (key, sample) in enumerate(samples.items())}
+def fit_linear[Key](features: DataFrame, samples: Mapping[Key, Sample]) -> dict[Key, LinearModel]:
+    """One model for each of the samples."""
+    sums = _product_sums(features, list(samples.values())) if samples else []
+    return {key: _solve(products, sample) for products, (key, sample) in zip(sums, samples.items())}
 
 
-def _product_sums(rows: DataFrame, keys: Sequence[str], samples: dict[tuple, Sample]) -> np.ndarray:
-    """Per sample, the sum of ``z zᵀ``, where ``z`` is 1, the inputs and the actual, the last two less their medians.
+def _product_sums(features: DataFrame, samples: Sequence[Sample]) -> np.ndarray:
+    """Per sample, the sum of ``z zᵀ``, where ``z`` is 1, the inputs and the target, the last two less their medians.
 
     Subtracting the median keeps the sums small enough to be centred without losing digits, and makes a filled
-    input exactly zero.
+    input exactly zero. Each task multiplies its own rows and passes on one small matrix per sample.
     """
-    columns = [*INPUTS, "actual"]
-    which = " ".join(
-        f"WHEN {' AND '.join(f'{name} = {sql_literal(value)}' for name, value in zip(keys, key))} THEN {number}"
-        for number, key in enumerate(samples)
-    )
-    origins = ", ".join(
-        f"array({sql_list([*(sample.medians.get(name, 0.0) for name in INPUTS), sample.median_actual])})"
-        for sample in samples.values()
-    )
-    shifted = ", ".join(f"coalesce({name} - origin[{index}], 0D)" for index, name in enumerate(columns))
-    width = len(columns) + 1
-    summed = (
-        rows.selectExpr(*columns, f"CASE {which} END AS sample")
-        .where("sample IS NOT NULL")
-        .selectExpr("*", f"array({origins})[sample] AS origin")
-        .selectExpr("sample", f"array(1D, {shifted}) AS z")
-        .selectExpr("sample", "z", "posexplode(z) AS (line, factor)")
-        .groupBy("sample", "line")
-        .agg(F.expr(f"array({', '.join(f'sum(factor * z[{index}])' for index in range(width))}) AS sums"))
-    )
-    sums = np.zeros((len(samples), width, width))
-    for row in summed.collect():
-        sums[row.sample, row.line] = row.sums
-    return sums
+    origins = [
+        {name: sample.medians.get(name, 0.0) for name in INPUTS} | {sample.target: sample.median_target}
+        for sample in samples
+    ]
+    shape = (len(samples), len(INPUTS) + 2, len(INPUTS) + 2)
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            for number, origin in enumerate(origins):
+                shifted = batch.loc[batch[f"in_{number}"], list(origin)].to_numpy(float) - list(origin.values())
+                z = np.column_stack([np.ones(len(shifted)), np.nan_to_num(shifted)])
+                sums[number] += z.T @ z
+        yield pd.DataFrame({"cell": np.arange(sums.size), "part": sums.ravel()})
+
+    members = (f"({sample.condition}) IS TRUE AS in_{number}" for number, sample in enumerate(samples))
+    parts = features.selectExpr(*INPUTS, *TARGETS, *members).mapInPandas(multiply, "cell bigint, part double")
+    return np.reshape([total for _, total in sorted(parts.groupBy("cell").sum("part").collect())], shape)
 
 
 def _solve(sums: np.ndarray, sample: Sample) -> LinearModel:
@@ -108,5 +101,5 @@ def _solve(sums: np.ndarray, sample: Sample) -> LinearModel:
         means={name: sample.medians[name] + offset for name, offset in zip(names, offsets[varying].tolist())},
         deviations=dict(zip(names, deviations.tolist())),
         coefficients=dict(zip(names, coefficients.tolist())),
-        intercept=sample.median_actual + float(offsets[-1]),
+        intercept=sample.median_target + float(offsets[-1]),
     )

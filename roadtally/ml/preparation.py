@@ -1,59 +1,62 @@
 """Training rows, and the statistics that fill and scale their inputs."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.literals import sql_literal
+from roadtally.functions.literals import sql_list, sql_literal
 from roadtally.marts.features import INPUTS, TARGETS
-from roadtally.operators.joins import join_lookup
 from roadtally.operators.quantiles import exact_quantiles
-from roadtally.sources.scratch import materialize
 
 MIN_TRAINING_ROWS = 10
 FOLDS = 5
+_MEDIAN = {"median": 0.5}
 
 type Medians = dict[str, float]
 
 
 @dataclass(frozen=True)
 class Sample:
-    """What is known of one model's training rows. An input that is null on all of them has no median."""
+    """One model's training rows: the stations that meet ``condition``. An input null on all of them has no median."""
 
+    target: str
+    condition: str
     n_rows: int
     medians: Medians
-    median_actual: float
+    median_target: float
 
 
-def examples(features: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
-    """A row per station and known target: ``station_id``, ``target``, ``actual`` and the inputs as doubles."""
-    inputs = (f"double({name}) AS {name}" for name in INPUTS)
-    return features.selectExpr("station_id", _unpivot(targets, "target, actual"), *inputs).where("actual IS NOT NULL")
+def target_samples(features: DataFrame, targets: Sequence[str] = TARGETS) -> dict[str, Sample]:
+    """For each target with enough rows, all stations that have it."""
+    return _describe(features, {target: (target, "true") for target in targets}, MIN_TRAINING_ROWS)
 
 
-def outside_each_fold(rows: DataFrame, own_fold: Column) -> DataFrame:
-    """The training rows of every ``fold``: each row once for each fold but its own."""
-    return rows.selectExpr("*", f"explode(sequence(0, {FOLDS - 1})) AS fold").where(F.col("fold") != own_fold)
+def fold_samples(
+    features: DataFrame, targets: Sequence[str], min_rows: int = MIN_TRAINING_ROWS
+) -> dict[tuple[str, int], Sample]:
+    """For each target and fold with enough rows, the stations that have the target and another ``fold``."""
+    wanted = {(target, fold): (target, f"fold != {fold}") for target in targets for fold in range(FOLDS)}
+    return _describe(features, wanted, min_rows)
 
 
-def describe_samples(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_TRAINING_ROWS) -> dict[tuple, Sample]:
-    """Size and exact medians of each group of examples with enough rows. The groups are models, so they are few."""
-    values = rows.selectExpr(*keys, _unpivot([*INPUTS, "actual"], "feature, value"))
-    groups = defaultdict(dict)
-    for row in exact_quantiles(values, [*keys, "feature"], "value", median=0.5).collect():
-        groups[tuple(row[key] for key in keys)][row.feature] = row
-    return {
-        key: Sample(
-            n_rows=found["actual"].n_values,
-            medians={name: found[name].median for name in INPUTS if name in found},
-            median_actual=found["actual"].median,
-        )
-        for key, found in sorted(groups.items())
-        if found["actual"].n_values >= min_rows
-    }
+def _describe[Key](features: DataFrame, wanted: Mapping[Key, tuple[str, str]], min_rows: int) -> dict[Key, Sample]:
+    """Sizes and exact medians of all samples at once. What is collected is one row per sample and column."""
+    conditions = [f"{target} IS NOT NULL AND {condition}" for target, condition in wanted.values()]
+    targets = sorted({target for target, _ in wanted.values()})
+    found = defaultdict(dict)
+    for row in exact_quantiles(_values(features, [*INPUTS, *targets]), ["feature"], "value", _MEDIAN, conditions).collect():
+        found[row.subset][row.feature] = row
+
+    samples = {}
+    for subset, (key, (target, _)) in enumerate(wanted.items()):
+        columns = found[subset]
+        if columns and columns[target].n_values >= min_rows:
+            medians = {name: columns[name].median for name in INPUTS if name in columns}
+            samples[key] = Sample(target, conditions[subset], columns[target].n_values, medians, columns[target].median)
+    return samples
 
 
 def filled_sql(medians: Medians) -> dict[str, str]:
@@ -63,31 +66,33 @@ def filled_sql(medians: Medians) -> dict[str, str]:
 
 def input_statistics(features: DataFrame) -> DataFrame:
     """Per ``feature`` with any value: its ``median``, and its ``mean`` and population ``deviation`` once filled."""
-    values = _input_values(features)
-    medians = materialize(exact_quantiles(values, ["feature"], "value", median=0.5).drop("n_values"))
+    values = _values(features, INPUTS)
+    one_row_per_input = exact_quantiles(values, ["feature"], "value", _MEDIAN).select("feature", "median")
     filled = F.coalesce("value", "median")
     return (
-        join_lookup(values, medians, ["feature"], spread_by=["station_id"])
+        values.join(F.broadcast(one_row_per_input), "feature")
         .groupBy("feature", "median")
         .agg(F.avg(filled).alias("mean"), F.stddev_pop(filled - F.col("median")).alias("deviation"))
     )
 
 
 def standardised_inputs(features: DataFrame, statistics: DataFrame) -> DataFrame:
-    """A row per station and input, filled and scaled with :func:`input_statistics` of these or of earlier rows."""
-    return join_lookup(_input_values(features), statistics, ["feature"], spread_by=["station_id"]).selectExpr(
-        "station_id",
-        "feature",
-        "value IS NULL AS was_missing",
-        "coalesce(value, median) AS filled_value",
-        "coalesce(try_divide(coalesce(value, median) - mean, deviation), 0D) AS scaled_value",
+    """A row per station and input, filled and scaled with the at most 17 rows of :func:`input_statistics`."""
+    return (
+        _values(features, INPUTS)
+        .join(F.broadcast(statistics), "feature")
+        .selectExpr(
+            "station_id",
+            "feature",
+            "value IS NULL AS was_missing",
+            "coalesce(value, median) AS filled_value",
+            "coalesce(try_divide(coalesce(value, median) - mean, deviation), 0D) AS scaled_value",
+        )
     )
 
 
-def _input_values(features: DataFrame) -> DataFrame:
-    return features.selectExpr("station_id", _unpivot(INPUTS, "feature, value"))
-
-
-def _unpivot(columns: Sequence[str], names: str) -> str:
-    pairs = ", ".join(f"'{name}', double({name})" for name in columns)
-    return f"stack({len(columns)}, {pairs}) AS ({names})"
+def _values(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row once for each of the columns, with its name as ``feature`` and its content as ``value``."""
+    values = ", ".join(f"double({name})" for name in columns)
+    numbered = features.selectExpr("*", f"posexplode(array({values})) AS (position, value)")
+    return numbered.selectExpr("*", f"array({sql_list(columns)})[position] AS feature")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadtally.domain import BOOSTING, FOREST
 from roadtally.ml.growing import DEEPEST, TreeSettings
-from roadtally.ml.preparation import Medians, filled_sql
+from roadtally.ml.preparation import Medians, Sample, filled_sql
 
 DEFAULT_SETTINGS = {
     FOREST: TreeSettings(n_estimators=200, max_depth=8, min_samples_leaf=3),
@@ -54,11 +54,11 @@ class TreeModel:
         return cls(ensemble=reader.read().session(spark).load(path), **description)
 
 
-def fit_trees(rows: DataFrame, medians: Medians, settings: TreeSettings, seed: int) -> TreeModel:
-    """Fit one ensemble to the examples of one target. Lay them out with ``in_fixed_order`` for a repeatable fit."""
+def fit_trees(features: DataFrame, sample: Sample, settings: TreeSettings, seed: int) -> TreeModel:
+    """Fit one ensemble to a sample. Lay the features out with ``in_fixed_order`` for a repeatable fit."""
     shared = {
         "featuresCol": VECTOR,
-        "labelCol": "actual",
+        "labelCol": sample.target,
         "maxDepth": settings.max_depth or DEEPEST,
         "minInstancesPerNode": settings.min_samples_leaf,
         "featureSubsetStrategy": settings.max_features or "all",
@@ -71,7 +71,8 @@ def fit_trees(rows: DataFrame, medians: Medians, settings: TreeSettings, seed: i
         estimator = GBTRegressor(maxIter=settings.n_estimators, stepSize=settings.learning_rate / 2, **shared)
     else:
         estimator = RandomForestRegressor(numTrees=settings.n_estimators, **shared)
-    return TreeModel(family(settings), medians, estimator.fit(assembled(rows, medians)))
+    rows = assembled(features.where(sample.condition), sample.medians)
+    return TreeModel(family(settings), sample.medians, estimator.fit(rows))
 
 
 def assembled(rows: DataFrame, medians: Medians) -> DataFrame:

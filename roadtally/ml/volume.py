@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from roadtally.functions.literals import look_up
 from roadtally.marts.features import TARGETS
 from roadtally.ml.baselines import IS_HELD_OUT
-from roadtally.ml.preparation import describe_samples
+from roadtally.ml.preparation import target_samples
 from roadtally.ml.trees import VECTOR, assembled
 from roadtally.operators.layout import in_fixed_order
 from roadtally.operators.quantiles import values_at_ranks
@@ -27,7 +27,7 @@ def volume_classes(features: DataFrame, seed: int = DEFAULTS.seed) -> DataFrame:
     """
     stations = features.selectExpr("*", f"{' + '.join(TARGETS)} AS actual", f"{IS_HELD_OUT} AS is_test")
     is_training = "actual IS NOT NULL AND NOT is_test"
-    sample = describe_samples(stations.where(is_training), []).get(())
+    sample = target_samples(stations.where(is_training), ["actual"]).get("actual")
     if sample is None:
         return small_frame(features.sparkSession, [], _RESULT)
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.operators.joins import join_lookup
 from roadtally.sources.scratch import materialize
 
 
@@ -18,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     parents = materialize(links.groupBy("node").agg(F.min("neighbour").alias("parent")))
     while True:
         above = parents.selectExpr("node AS parent", "parent AS grandparent")
-        family = join_lookup(parents.selectExpr("node AS neighbour", "parent"), above, ["parent"], ["neighbour"])
+        family = parents.selectExpr("node AS neighbour", "parent").join(above, "parent")
         offers = (
             links.join(family, "neighbour")
             .groupBy("node")

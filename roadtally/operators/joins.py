@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.operators.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from roadtally.sources.scratch import materialize
 
-# Session settings and their defaults: the largest lookup that is broadcast, and the rows of one key per task.
-BROADCAST_BYTES = "spark.roadtally.join.broadcastBytes", 32 * 1024 * 1024
-ROWS_PER_TASK = "spark.roadtally.join.rowsPerTask", 2_000_000
-
 # A key outside the most frequent 10,000 holds under a ten-thousandth of the rows and is joined unsalted.
 SALTED_KEYS = 10_000
 
@@ -25,11 +22,11 @@ def join_lookup(
     Adaptive execution cannot be relied on for this: it leaves a skewed join alone when a neighbouring aggregation
     shares the join's partitioning, and it is off in stateful streams.
     """
-    if _size_in_bytes(lookup) <= _setting(facts, *BROADCAST_BYTES):
+    if _size_in_bytes(lookup) <= BROADCAST_BYTES.of(facts):
         return facts.join(F.broadcast(lookup), list(on), how)
 
     frequent = facts.groupBy(*on).count().orderBy(F.desc("count")).limit(SALTED_KEYS)
-    needed = F.ceil(F.col("count") / _setting(facts, *ROWS_PER_TASK))
+    needed = F.ceil(F.col("count") / ROWS_PER_TASK.of(facts))
     splits = F.broadcast(materialize(frequent.select(*on, needed.alias("_tasks"))))
     tasks = F.coalesce("_tasks", F.lit(1))
     salted = facts.join(splits, list(on), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), tasks))
@@ -37,10 +34,6 @@ def join_lookup(
     return salted.drop("_tasks").join(copies.drop("_tasks"), [*on, "_salt"], how).drop("_salt")
 
 
-def _setting(frame: DataFrame, key: str, default: int) -> int:
-    return int(frame.sparkSession.conf.get(key, str(default)))
-
-
 def _size_in_bytes(frame: DataFrame) -> int:
     """The frame's size as JSON, which counts long strings and arrays and exceeds its size in memory."""
     return frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*))) + 32), 0)").collect()[0][0]

@@ -14,56 +14,62 @@ from roadtally.functions.literals import sql_literal
 from roadtally.operators.joins import join_lookup
 from roadtally.sources.scratch import materialize
 
-# Buckets are about 0.1 % wide, so all finite doubles together fill fewer than 1.5 million of them.
-_BUCKET = "floor(asinh(_value) * 1024)"
+# Buckets are about 0.2 % wide, so all finite doubles together fill fewer than a million of them.
+_BUCKET = "floor(asinh(_value) * 512)"
 
+ALL_ROWS = ("true",)
 
-def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]) -> DataFrame:
-    """Per group, ``n_values`` and the values found at some ranks of the ascending order.
+
+def values_at_ranks(
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str], subsets: Sequence[str] = ALL_ROWS
+) -> DataFrame:
+    """Per group and ``subset`` with any values: ``n_values`` and the values at some ranks of the ascending order.
 
     Args:
         rows: The input, read twice. Null values and null keys are ignored.
         keys: The group's columns; may be empty.
         value: A numeric column.
         ranks: For each output column, its rank from 1 as a SQL expression over ``n_values``.
+        subsets: Conditions on the rows, numbered from 0. They may overlap and still share the two passes.
     """
     bucket_keys = [*keys, "_bucket"]
-    values = (
-        rows.selectExpr(*keys, f"{value} AS _value")
-        .where("_value IS NOT NULL")
-        .selectExpr("*", f"{_BUCKET} AS _bucket")
-    )
-    wanted_here = " OR ".join(f"({rank}) BETWEEN _below + 1 AND _below + count" for rank in ranks.values())
-    group = Window.partitionBy(*keys)
-    below_bucket = F.sum("count").over(group.orderBy("_bucket")) - F.col("count")
+    values = rows.selectExpr(*keys, f"{value} AS _value", f"array({', '.join(subsets)}) AS _member")
+    values = values.where("_value IS NOT NULL").selectExpr("*", f"{_BUCKET} AS _bucket")
+    holds = {name: f"({rank}) BETWEEN _below + 1 AND _below + count" for name, rank in ranks.items()}
+
+    counts = [f"_count_{subset}" for subset in range(len(subsets))]
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    tallies = (f"struct({n}, sum({n}) OVER ({group} ORDER BY _bucket) - {n}, sum({n}) OVER ({group}))" for n in counts)
+    tally_type = "struct<count: bigint, _below: bigint, n_values: bigint>"
     buckets = (
         values.groupBy(*bucket_keys)
-        .count()
-        .withColumns({"n_values": F.sum("count").over(group), "_below": below_bucket})
-        .where(wanted_here)
+        .agg(*(F.expr(f"count_if(_member[{subset}]) AS {name}") for subset, name in enumerate(counts)))
+        .selectExpr(*bucket_keys, f"array({', '.join(f'CAST({tally} AS {tally_type})' for tally in tallies)}) AS tallies")
+        .selectExpr(*bucket_keys, "posexplode(tallies) AS (subset, tally)")
+        .select(*bucket_keys, "subset", "tally.*")
+        .where(" OR ".join(holds.values()))
         .drop("count")
     )
 
-    below_value = F.sum("count").over(Window.partitionBy(*bucket_keys).orderBy("_value")) + F.expr("_below - count")
-    picks = (
-        F.expr(f"max(_value) FILTER (WHERE ({rank}) BETWEEN _below + 1 AND _below + count) AS {name}")
-        for name, rank in ranks.items()
-    )
+    in_bucket = Window.partitionBy(*bucket_keys, "subset").orderBy("_value")
     return (
         join_lookup(values, materialize(buckets), bucket_keys, spread_by=["_value"])
-        .groupBy(*bucket_keys, "n_values", "_below", "_value")
+        .where("_member[subset]")
+        .groupBy(*bucket_keys, "subset", "n_values", "_below", "_value")
         .count()
-        .withColumn("_below", below_value)
-        .groupBy(*keys, "n_values")
-        .agg(*picks)
+        .withColumn("_below", F.sum("count").over(in_bucket) + F.expr("_below - count"))
+        .groupBy(*keys, "subset", "n_values")
+        .agg(*(F.expr(f"max(_value) FILTER (WHERE {condition}) AS {name}") for name, condition in holds.items()))
     )
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **shares: float) -> DataFrame:
-    """Per group, ``n_values`` and the named quantiles, interpolated linearly between neighbouring values."""
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], subsets: Sequence[str] = ALL_ROWS
+) -> DataFrame:
+    """Per group and ``subset``: ``n_values`` and the named quantiles, interpolated between neighbouring values."""
     ranks, quantiles = {}, []
     for name, share in shares.items():
         position = f"{sql_literal(float(share))} * (n_values - 1)"
         ranks |= {f"{name}_low": f"floor({position}) + 1", f"{name}_high": f"ceil({position}) + 1"}
         quantiles.append(f"{name}_low + ({position} - floor({position})) * ({name}_high - {name}_low) AS {name}")
-    return values_at_ranks(rows, keys, value, ranks).selectExpr(*keys, "n_values", *quantiles)
+    return values_at_ranks(rows, keys, value, ranks, subsets).selectExpr(*keys, "subset", "n_values", *quantiles)

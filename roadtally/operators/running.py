@@ -1,17 +1,22 @@
-"""Running aggregates over ordered groups that may be too large for one task.
+"""Running aggregates over ordered groups, some of which may be too large for one task.
 
-A window partitioned by the group alone sorts the whole group in one task. Here each group is cut into segments
-along its order. Every segment is summarised in one row, a window over those summaries tells each segment what
-came before it, and that is fed into the segment's own window as one extra leading row.
+A window partitioned by the group sorts each group in one task. That is the best plan for ordinary groups, so they
+get it. A large group is instead cut into segments along its order. Every segment is summarised in one row, a window
+over those summaries tells each segment what came before it, and that is fed into the segment's own window as one
+extra leading row.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from roadtally.operators.joins import join_lookup
+from roadtally.operators.limits import ROWS_PER_TASK
+from roadtally.sources.scratch import materialize
+
 _FOLDS = {"sum": F.sum, "min": F.min, "nearest": lambda column: F.last(column, ignorenulls=True)}
 
 
@@ -40,30 +45,56 @@ class Running:
         return _FOLDS[self.fold](column).over(passed)
 
 
-def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column, **outputs: Running
-) -> DataFrame:
-    """Add or replace the named columns with running aggregates per group of ``keys``.
+@dataclass(frozen=True)
+class OrderedGroups:
+    """How rows are grouped and ordered, and which groups are large.
 
-    Args:
-        rows: The input. It is read twice, so materialise it first if it is costly.
+    Attributes:
         keys: The group's columns; may be empty, and null is a key like any other.
         order: Columns that order a group's rows without ties.
-        segment: An expression that never decreases along ``order``, such as the minute of a timestamp. No task
-            sorts more than one segment's rows, or one row for each of a group's segments.
+        segment: A whole number that never decreases along ``order``, such as the minute of a timestamp. Of a large
+            group, no task sorts more than one segment's rows, or one row for each segment.
+        large: The hashed keys of the large groups; ``None`` if there are none.
     """
-    rows = rows.withColumns({"_segment": segment} | {name: output.value for name, output in outputs.items()})
-    summaries = rows.groupBy(*keys, "_segment").agg(
-        *(output.of_segment(name, order).alias(name) for name, output in outputs.items())
-    )
-    group, within_segment = Window.partitionBy(*keys), Window.partitionBy(*keys, "_segment")
-    carried_in = summaries.withColumns(
-        {name: output.over(name, group, ["_segment"]) for name, output in outputs.items()} | {"_carry": F.lit(True)}
-    )
-    carry_first = F.desc_nulls_last("_carry")
-    return (
-        rows.unionByName(carried_in, allowMissingColumns=True)
-        .withColumns({name: output.over(name, within_segment, order, carry_first) for name, output in outputs.items()})
-        .where("_carry IS NULL")
-        .drop("_segment", "_carry")
-    )
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    segment: Column
+    large: DataFrame | None
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column) -> Self:
+        """Count the rows of each group, reading only the keys. The result serves any subset of these rows too."""
+        sizes = rows.groupBy(_hashed(keys).alias("_group")).count()
+        large = materialize(sizes.where(F.col("count") > ROWS_PER_TASK.of(rows)).selectExpr("_group", "true AS _large"))
+        return cls(keys, order, segment, None if large.isEmpty() else large)
+
+    def with_running(self, rows: DataFrame, **outputs: Running) -> DataFrame:
+        """Add or replace the named columns with running aggregates. With large groups, ``rows`` is read twice."""
+
+        def running(group: WindowSpec, order: Sequence[str], *leading: Column) -> dict[str, Column]:
+            return {name: output.over(name, group, order, *leading) for name, output in outputs.items()}
+
+        values = {name: output.value for name, output in outputs.items()}
+        group, segment = Window.partitionBy(*self.keys), Window.partitionBy(*self.keys, "_segment")
+        if self.large is None:
+            return rows.withColumns(values).withColumns(running(group, self.order))
+
+        flagged = join_lookup(rows.withColumn("_group", _hashed(self.keys)), self.large, ["_group"], self.order, "left")
+        rows = flagged.withColumns({"_segment": F.when(F.col("_large"), self.segment)} | values)
+        carried_in = (
+            rows.where("_large")
+            .groupBy(*self.keys, "_segment")
+            .agg(*(output.of_segment(name, self.order).alias(name) for name, output in outputs.items()))
+            .withColumns(running(group, ["_segment"]) | {"_carry": F.lit(True)})
+        )
+        return (
+            rows.unionByName(carried_in, allowMissingColumns=True)
+            .withColumns(running(segment, self.order, F.desc_nulls_last("_carry")))
+            .where("_carry IS NULL")
+            .drop("_group", "_large", "_segment", "_carry")
+        )
+
+
+def _hashed(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)

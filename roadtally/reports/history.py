@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from roadtally.domain import MONTHS
 from roadtally.functions.months import month_name, season
 from roadtally.functions.stations import busyness
-from roadtally.operators.joins import join_lookup
 from roadtally.operators.quantiles import exact_quantiles
 from roadtally.settings import DEFAULTS
 from roadtally.sources.scratch import materialize
@@ -125,8 +124,9 @@ def box_outliers(readings: DataFrame) -> DataFrame:
 
 
 def _with_fences(readings: DataFrame) -> DataFrame:
+    """The regional readings beside their canton's box. There is one box per regional canton, so six at most."""
     values = materialize(_regional(readings).select("station_id", "month_num", "canton", "adt_value"))
-    boxes = exact_quantiles(values, ["canton"], "adt_value", q1=0.25, median=0.5, q3=0.75).selectExpr(
+    boxes = exact_quantiles(values, ["canton"], "adt_value", {"q1": 0.25, "median": 0.5, "q3": 0.75}).selectExpr(
         "*", f"q1 - {FENCE_DISTANCE}D * (q3 - q1) AS low_fence", f"q3 + {FENCE_DISTANCE}D * (q3 - q1) AS high_fence"
     )
-    return join_lookup(values, materialize(boxes), ["canton"], spread_by=["station_id"])
+    return values.join(F.broadcast(boxes), "canton")

@@ -45,7 +45,9 @@ class Deliveries:
         Pass a stream reader to get the files as they arrive. No file content is read.
         """
         if has_table(self.spark, self.folder, REGISTER):
-            return stream_table(stream, self.folder, REGISTER) if stream else read_table(self.spark, self.folder, REGISTER)
+            if stream:
+                return stream_table(stream, self.folder, REGISTER)
+            return read_table(self.spark, self.folder, REGISTER)
         if not files.exists(self.spark, self.folder):
             raise MissingDeliveryError(f"the input folder {self.folder} does not exist")
         reader = stream or self.spark.read

@@ -50,5 +50,11 @@ class VersionedFolder:
         files.write_text(self.spark, f"{path}/{COMMIT_FILE}", json.dumps(details, indent=2))
         return Version(path, details)
 
+    def superseded(self) -> list[str]:
+        """The subfolders before the current version, except those that it names as its ``parts``."""
+        current = self.latest()
+        earlier = [path for path in files.matching(self.spark, f"{self.path}/v*") if current and path < current.path]
+        return [path for path in earlier if path.rpartition("/")[2] not in current.details.get("parts", [])]
+
     def _committed(self) -> list[str]:
         return [marker.rpartition("/")[0] for marker in files.matching(self.spark, f"{self.path}/v*/{COMMIT_FILE}")]

@@ -1,6 +1,9 @@
 """The destination of all jobs: ``schema.table`` names kept as versioned folders and listed in Spark's catalog."""
 
 import logging
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -12,7 +15,7 @@ from roadtally.sources import files
 from roadtally.sources.schemas import check_schema
 from roadtally.sources.scratch import scratch_folder
 from roadtally.sources.tables import read_table, table_path
-from roadtally.sources.versions import Version, VersionedFolder
+from roadtally.sources.versions import COMMIT_FILE, Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +25,8 @@ _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ig
 _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": "false"}}
 _READ_OPTIONS = {"csv": _CSV | {"multiLine": "true", "nullValue": "\uffff"}}
 
+_CATALOG_LOCK = threading.Lock()
+
 
 class MissingTableError(LookupError):
     """A job needs something that an earlier stage has not written."""
@@ -53,6 +58,15 @@ class Warehouse:
         """The versions of ``schema.name``."""
         return VersionedFolder(self.spark, f"{self.root}/{name.replace('.', '/')}")
 
+    def names(self) -> list[str]:
+        """Everything that has a complete version: tables, views, model bundles and the build journal."""
+        markers = files.matching(self.spark, f"{self.root}/*/*/v*/{COMMIT_FILE}")
+        return sorted({".".join(marker.split("/")[-4:-2]) for marker in markers})
+
+    def superseded_paths(self) -> list[str]:
+        """Older versions that nothing current refers to. They are never deleted here, as a reader may be using them."""
+        return [path for name in self.names() for path in self.folder(name).superseded()]
+
     def exists(self, name: str) -> bool:
         """Whether a complete version has been written."""
         return self.folder(name).latest() is not None
@@ -123,10 +137,14 @@ class Warehouse:
         query = details["query"]
         for placeholder, table in details["inputs"].items():
             query = query.replace(f"{{{placeholder}}}", self.register(table))
-        entry = self._free_catalog_entry(name)
-        self.spark.sql(f"CREATE VIEW {entry} AS {query}")
+        with self._vacated_entry(name) as entry:
+            self.spark.sql(f"CREATE VIEW {entry} AS {query}")
         return entry
 
+    def register_all(self) -> list[str]:
+        """List every table and view in this session's catalog."""
+        return [self.register(name) for name in self.names() if {"format", "query"} & self.current(name).details.keys()]
+
     def _is_read_in_place(self, name: str) -> bool:
         return self.raw_dir is not None and name.startswith("raw.")
 
@@ -142,18 +160,20 @@ class Warehouse:
         return self.spark.read.load(version.path, details["format"], StructType.fromJson(details["schema"]), **options)
 
     def _list_table(self, name: str, path: str, file_format: str, schema: StructType) -> str:
-        entry = self._free_catalog_entry(name)
-        self.spark.catalog.createTable(entry, path, file_format, schema, **_READ_OPTIONS.get(file_format, {}))
+        with self._vacated_entry(name) as entry:
+            self.spark.catalog.createTable(entry, path, file_format, schema, **_READ_OPTIONS.get(file_format, {}))
         return entry
 
-    def _free_catalog_entry(self, name: str) -> str:
-        """Create the schema if absent and withdraw the name's old entry, which leaves its files alone."""
+    @contextmanager
+    def _vacated_entry(self, name: str) -> Iterator[str]:
+        """Create the schema if absent and withdraw the name's old catalog entry, which leaves its files alone."""
         schema, entry = name.partition(".")[0], f"{self.catalog_prefix}{name}"
         location = sql_literal(f"{self.root}/{schema}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.catalog_prefix}{schema} LOCATION {location}")
-        if self.spark.catalog.tableExists(entry):
-            kind = self.spark.catalog.getTable(entry).tableType
-            if kind == "MANAGED":
-                raise FileExistsError(f"{entry} is a managed table; taking over its name would delete its data")
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {entry}")
-        return entry
+        with _CATALOG_LOCK:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.catalog_prefix}{schema} LOCATION {location}")
+            if self.spark.catalog.tableExists(entry):
+                kind = self.spark.catalog.getTable(entry).tableType
+                if kind == "MANAGED":
+                    raise FileExistsError(f"{entry} is a managed table; taking over its name would delete its data")
+                self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {entry}")
+            yield entry
