@@ -34,15 +34,13 @@ class VersionedFolder:
 
     def latest(self) -> Version | None:
         """The newest committed version, if there is one."""
-        committed = self._committed()
-        if not committed:
-            return None
-        return Version(committed[-1], json.loads(files.read_text(self.spark, f"{committed[-1]}/{COMMIT_FILE}")))
+        path = self._latest_path()
+        return Version(path, json.loads(files.read_text(self.spark, f"{path}/{COMMIT_FILE}"))) if path else None
 
     def next_path(self) -> str:
         """A path for the next version. The random suffix keeps it clear of what a failed attempt left behind."""
-        committed = self._committed()
-        last = int(committed[-1].rpartition("/v")[2].partition("-")[0]) if committed else 0
+        path = self._latest_path()
+        last = int(path.rpartition("/v")[2].partition("-")[0]) if path else 0
         return f"{self.path}/v{last + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, path: str, details: dict[str, Any]) -> Version:
@@ -56,5 +54,6 @@ class VersionedFolder:
         earlier = [path for path in files.matching(self.spark, f"{self.path}/v*") if current and path < current.path]
         return [path for path in earlier if path.rpartition("/")[2] not in current.details.get("parts", [])]
 
-    def _committed(self) -> list[str]:
-        return [marker.rpartition("/")[0] for marker in files.matching(self.spark, f"{self.path}/v*/{COMMIT_FILE}")]
+    def _latest_path(self) -> str | None:
+        newest_first = reversed(files.matching(self.spark, f"{self.path}/v*"))
+        return next((path for path in newest_first if files.exists(self.spark, f"{path}/{COMMIT_FILE}")), None)

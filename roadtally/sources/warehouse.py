@@ -4,7 +4,7 @@ import logging
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,8 +117,8 @@ class Warehouse:
 
     def publish_view(self, name: str, query: str, inputs: dict[str, str], **details: Any) -> DataFrame:
         """Replace a table by a view. ``inputs`` maps each ``{placeholder}`` of the query to a warehouse table."""
-        folder = self.folder(name)
-        version = Version(folder.next_path(), details | {"query": query, "inputs": inputs})
+        folder, raw_dir = self.folder(name), self.raw_dir and files.qualified(self.spark, self.raw_dir)
+        version = Version(folder.next_path(), details | {"query": query, "inputs": inputs, "raw_dir": raw_dir})
         view = self._load(version)
         check_schema(name, view)
         folder.commit(version.path, version.details)
@@ -134,9 +134,9 @@ class Warehouse:
         details = version.details
         if "query" not in details:
             return self._list_table(name, version.path, details["format"], StructType.fromJson(details["schema"]))
-        query = details["query"]
+        query, source = details["query"], replace(self, raw_dir=details["raw_dir"])
         for placeholder, table in details["inputs"].items():
-            query = query.replace(f"{{{placeholder}}}", self.register(table))
+            query = query.replace(f"{{{placeholder}}}", source.register(table))
         with self._vacated_entry(name) as entry:
             self.spark.sql(f"CREATE VIEW {entry} AS {query}")
         return entry
@@ -154,7 +154,8 @@ class Warehouse:
     def _load(self, version: Version) -> DataFrame:
         details = version.details
         if "query" in details:
-            inputs = {key: self.read(table) for key, table in details["inputs"].items()}
+            source = replace(self, raw_dir=details["raw_dir"])
+            inputs = {key: source.read(table) for key, table in details["inputs"].items()}
             return self.spark.sql(details["query"], **inputs)
         options = _READ_OPTIONS.get(details["format"], {})
         return self.spark.read.load(version.path, details["format"], StructType.fromJson(details["schema"]), **options)

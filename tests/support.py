@@ -1,5 +1,7 @@
 """Comparing results with each other and with DuckDB."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -60,3 +62,10 @@ def by_key(frame: DataFrame, *keys: str) -> dict:
     keyed = {row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in rows}
     assert len(keyed) == len(rows), f"{keys} is not unique"
     return keyed
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
