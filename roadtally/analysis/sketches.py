@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.domain import MONTH_COLUMNS
 from roadtally.functions.months import month_values
 from roadtally.functions.times import utc_date
 
@@ -17,7 +18,8 @@ def traffic_quantiles(annual: DataFrame) -> DataFrame:
     """Five quantiles of the monthly values of each canton and metric."""
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        annual.dropDuplicates(["station_id", "metric_type"])
+        annual.select("station_id", "metric_type", "canton", *MONTH_COLUMNS)
+        .distinct()
         .select("canton", "metric_type", F.explode(month_values()).alias("value"))
         .where("value IS NOT NULL")
         .groupBy("canton", "metric_type")

@@ -1,7 +1,4 @@
-"""Cleaning of the text cells of a bulletin."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Cleaning of the text cells of a bulletin, as SQL text so that it can be applied inside array functions."""
 
 from roadtally.functions.literals import sql_literal
 
@@ -12,26 +9,21 @@ _READING = sql_literal(r"\A[+-]?[0-9]+(\.[0-9]+)?\z")
 _STATION_NUMBER = sql_literal(r"\A[0-9]{1,18}\z")
 
 
-def trim_cell_sql(cell: str) -> str:
-    """SQL text of :func:`trim_cell`, for use inside a lambda."""
-    return f"btrim({cell}, {sql_literal(WHITE_SPACE)})"
-
-
-def trim_cell(cell: str) -> Column:
+def trimmed_sql(cell: str) -> str:
     """The cell without white space at either end."""
-    return F.expr(trim_cell_sql(cell))
+    return f"btrim({cell}, {sql_literal(WHITE_SPACE)})"
 
 
-def parse_reading(cell: str) -> Column:
+def reading_sql(cell: str) -> str:
     """A trimmed cell such as ``12,345`` as a number.
 
     Only commas separate thousands. Anything else (``7 100``, ``7'100``, ``7,100*``, ``1e3``, ``n/a``) is null,
     because guessing would turn a misprint into a plausible reading.
     """
     digits = f"replace({cell}, ',')"
-    return F.expr(f"if({digits} RLIKE {_READING}, double({digits}), NULL)")
+    return f"if({digits} RLIKE {_READING}, double({digits}), NULL)"
 
 
-def parse_station_number(cell: str) -> Column:
+def station_number_sql(cell: str) -> str:
     """A trimmed cell of 1 to 18 digits, such as ``064``, as a station id; null for anything else."""
-    return F.expr(f"if({cell} RLIKE {_STATION_NUMBER}, bigint({cell}), NULL)")
+    return f"if({cell} RLIKE {_STATION_NUMBER}, bigint({cell}), NULL)"

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.domain import VALUE_COLUMNS
-from roadtally.functions.cells import parse_reading
+from roadtally.functions.cells import reading_sql
+from roadtally.functions.literals import sql_list
 from roadtally.ingest import parsing
 
 
@@ -50,14 +51,13 @@ def rejected_cells(lines: DataFrame) -> DataFrame:
 
     An empty cell and a dash are how a bulletin says "no value", so they are not findings.
     """
-    values = ", ".join(f"'{column}', {column}" for column in VALUE_COLUMNS)
+    values = f"map_from_arrays(array({sql_list(VALUE_COLUMNS)}), texts)"
     cells = parsing.metric_lines(lines).selectExpr(
         "file_id",
         "line_no",
         "if(station_id IS NULL, 'bad_station_number', 'bad_value') AS reason",
-        f"explode(if(station_id IS NULL, map('station_id', number), map({values}))) AS (column_name, cell_text)",
-    )
-    unreadable = ~F.col("cell_text").isin("", "-") & parse_reading("cell_text").isNull()
-    return cells.where(F.expr("column_name = 'station_id'") | unreadable).select(
-        "file_id", "line_no", "column_name", "reason", "cell_text"
+        f"explode(if(station_id IS NULL, map('station_id', number), {values})) AS (column_name, cell_text)",
     )
+    unreadable = f"cell_text NOT IN ('', '-') AND {reading_sql('cell_text')} IS NULL"
+    rejected = cells.where(f"column_name = 'station_id' OR {unreadable}")
+    return rejected.select("file_id", "line_no", "column_name", "reason", "cell_text")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.domain import MONTH_NAMES, VALUE_COLUMNS
-from roadtally.functions.cells import parse_reading, parse_station_number, trim_cell, trim_cell_sql
+from roadtally.functions.cells import reading_sql, station_number_sql, trimmed_sql
 from roadtally.functions.literals import sql_literal
 from roadtally.operators.running import OrderedGroups, Running
 from roadtally.sources.schemas import ddl
@@ -42,20 +42,23 @@ LINES_PER_SEGMENT = 65_536
 
 def bulletin_rows(lines: DataFrame) -> DataFrame:
     """One row per station and metric line, with its file's ``kind`` and its provenance; repeats stay."""
-    readings = [parse_reading(column).alias(column) for column in VALUE_COLUMNS]
+    about = [*PROVENANCE, "kind", "station_id", "station_name", "canton", "road", "metric_type"]
     return (
         metric_lines(lines)
         .where("station_id IS NOT NULL")
-        .select(*PROVENANCE, "kind", "station_id", "station_name", "canton", "road", "metric_type", *readings)
+        .selectExpr(*about, f"transform(texts, text -> {reading_sql('text')}) AS readings")
+        .selectExpr(*about, *(f"readings[{index}] AS {column}" for index, column in enumerate(VALUE_COLUMNS)))
     )
 
 
 def metric_lines(lines: DataFrame) -> DataFrame:
-    """The data lines that name a metric, with the value columns still as text and bad station numbers kept."""
+    """The data lines that name a metric, with their value cells as ``texts`` and bad station numbers kept."""
     filled = _data_lines(lines, BULLETIN_HEADER_LINE, _header_width(lines), BULLETIN_BLOCK_CELLS, _value_cells())
-    texts = {column: f"element_at(cells, header[{index}])" for index, column in enumerate(VALUE_COLUMNS)}
-    texts["metric_type"] = f"element_at(cells, {METRIC_CELL})"
-    return filled.withColumns({name: trim_cell(text) for name, text in texts.items()}).where("metric_type != ''")
+    return filled.selectExpr(
+        "*",
+        f"{trimmed_sql(f'element_at(cells, {METRIC_CELL})')} AS metric_type",
+        f"transform(header, cell_no -> {trimmed_sql('element_at(cells, cell_no)')}) AS texts",
+    ).where("metric_type != ''")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -72,10 +75,10 @@ def leading_cells(lines: DataFrame) -> DataFrame:
 
 def note_rows(lines: DataFrame) -> DataFrame:
     """One row per note line. Dates stay text, and a note with a bad station number is kept with a null id."""
-    own = [trim_cell(f"coalesce(element_at(cells, {number}), '')").alias(name) for name, number in NOTE_CELLS.items()]
+    own = [f"coalesce({trimmed_sql(f'cells[{cell - 1}]')}, '') AS {name}" for name, cell in NOTE_CELLS.items()]
     return (
         _data_lines(lines, NOTES_HEADER_LINE, FIXED_CELLS, NOTES_BLOCK_CELLS, header=F.lit(True))
-        .select("file_id", "station_id", "station_name", *own)
+        .selectExpr("file_id", "station_id", "station_name", *own)
         .where("notes != ''")
     )
 
@@ -101,7 +104,7 @@ def _with_cells(lines: DataFrame, width: int, where: str = "true") -> DataFrame:
 
 def _value_cells() -> Column:
     """For each value column, the number of the leftmost header cell that names it, or null."""
-    names_it = f"(cell, index) -> index >= {FIXED_CELLS} AND {trim_cell_sql('cell')} RLIKE"
+    names_it = f"(cell, index) -> index >= {FIXED_CELLS} AND {trimmed_sql('cell')} RLIKE"
     places = (
         f"nullif(int(array_position(transform(cells, {names_it} {sql_literal(pattern)}), true)), 0)"
         for pattern in HEADER_PATTERNS
@@ -128,6 +131,6 @@ def _data_lines(
     )
     return (
         _with_cells(handed_down.drop("cells").where("header IS NOT NULL"), width)
-        .withColumns({name: trim_cell(f"coalesce({cell}, {name})") for name, cell in own.items()})
-        .withColumn("station_id", parse_station_number("number"))
+        .withColumns({name: F.expr(trimmed_sql(f"coalesce({cell}, {name})")) for name, cell in own.items()})
+        .withColumn("station_id", F.expr(station_number_sql("number")))
     )

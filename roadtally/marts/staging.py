@@ -72,14 +72,16 @@ def monthly_traffic(annual: DataFrame) -> DataFrame:
     """The fact table: a row per station, published metric and month, missing readings included.
 
     Rows are classified by their station's ``ADT`` row. That happens while they are still wide, in a window of at
-    most nine rows, so the twelve times longer result is never shuffled.
+    most nine rows, so the twelve times longer result is never shuffled. Each file is clustered by metric, which
+    lets the many readers of ``ADT`` alone skip the rest.
     """
-    rows = _fact_rows(annual.where(F.col("metric_type").isin(*METRICS))).dropDuplicates(["station_id", "metric_type"])
+    rows = _fact_rows(annual.where(F.col("metric_type").isin(*METRICS)).select(*_FACT_ROW, *MONTH_COLUMNS).distinct())
     from_station = {
         name: F.expr(f"max(if(metric_type = 'ADT', {name}, NULL)) OVER (PARTITION BY station_id)")
         for name in _CLASSIFICATION
     }
-    return _by_month(rows.withColumns(from_station).where("months_with_data IS NOT NULL"))
+    classified = rows.withColumns(from_station).where("months_with_data IS NOT NULL")
+    return _by_month(classified.sortWithinPartitions("metric_type"))
 
 
 def station_readings(annual: DataFrame) -> DataFrame:

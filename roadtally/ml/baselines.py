@@ -16,7 +16,6 @@ from roadtally.ml.growing import TreeSettings
 from roadtally.ml.linear import fit_linear
 from roadtally.ml.preparation import FOLDS, fold_samples, target_samples
 from roadtally.ml.trees import DEFAULT_SETTINGS, TreeModel, fit_trees
-from roadtally.operators.layout import in_fixed_order
 from roadtally.operators.reshape import stacked
 from roadtally.settings import DEFAULTS
 from roadtally.sources.frames import small_frame
@@ -39,13 +38,11 @@ def fit_families(
     if LINEAR in models:
         models[LINEAR] = fit_linear(features, samples)
 
-    chores = [(model_type, target) for model_type in model_types if model_type != LINEAR for target in samples]
-    laid_out = in_fixed_order(features, "station_id") if chores else features
-
     def fit(chore: tuple[str, str]) -> TreeModel:
         model_type, target = chore
-        return fit_trees(laid_out, samples[target], settings[model_type], seed)
+        return fit_trees(features, samples[target], settings[model_type], seed)
 
+    chores = [(model_type, target) for model_type in model_types if model_type != LINEAR for target in samples]
     for (model_type, target), model in concurrently(features.sparkSession, fit, chores).items():
         models[model_type][target] = model
     return {model_type: Bundle(by_target) for model_type, by_target in models.items()}

@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 from typing import Any, ClassVar, Self
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,17 +73,17 @@ def _product_sums(features: DataFrame, samples: Sequence[Sample]) -> np.ndarray:
     ]
     shape = (len(samples), len(INPUTS) + 2, len(INPUTS) + 2)
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
             for number, origin in enumerate(origins):
-                shifted = batch.loc[batch[f"in_{number}"], list(origin)].to_numpy(float) - list(origin.values())
-                z = np.column_stack([np.ones(len(shifted)), np.nan_to_num(shifted)])
+                rows = batch.select(list(origin)).filter(batch[f"in_{number}"]).to_tensor(null_to_nan=True).to_numpy()
+                z = np.column_stack([np.ones(len(rows)), np.nan_to_num(rows - list(origin.values()))])
                 sums[number] += z.T @ z
-        yield pd.DataFrame({"cell": np.arange(sums.size), "part": sums.ravel()})
+        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
     members = (f"({sample.condition}) IS TRUE AS in_{number}" for number, sample in enumerate(samples))
-    parts = features.selectExpr(*INPUTS, *TARGETS, *members).mapInPandas(multiply, "cell bigint, part double")
+    parts = features.selectExpr(*INPUTS, *TARGETS, *members).mapInArrow(multiply, "cell bigint, part double")
     return np.reshape([total for _, total in sorted(parts.groupBy("cell").sum("part").collect())], shape)
 
 

@@ -17,6 +17,9 @@ DEFAULT_SETTINGS = {
     BOOSTING: TreeSettings(n_estimators=150, max_depth=4, learning_rate=0.08, subsample=0.8),
 }
 
+# A forest is a few heavy jobs and gains from many tasks even on few rows; boosting is hundreds of light ones.
+MIN_PARTITIONS = {FOREST: 8, BOOSTING: 2}
+
 VECTOR = "_inputs"
 
 
@@ -55,7 +58,7 @@ class TreeModel:
 
 
 def fit_trees(features: DataFrame, sample: Sample, settings: TreeSettings, seed: int) -> TreeModel:
-    """Fit one ensemble to a sample. Lay the features out with ``in_fixed_order`` for a repeatable fit."""
+    """Fit one ensemble to a sample. The same rows and seed give the same trees."""
     shared = {
         "featuresCol": VECTOR,
         "labelCol": sample.target,
@@ -71,7 +74,8 @@ def fit_trees(features: DataFrame, sample: Sample, settings: TreeSettings, seed:
         estimator = GBTRegressor(maxIter=settings.n_estimators, stepSize=settings.learning_rate / 2, **shared)
     else:
         estimator = RandomForestRegressor(numTrees=settings.n_estimators, **shared)
-    rows = assembled(features.where(sample.condition), sample.medians)
+    rows = assembled(features.where(sample.condition), sample.medians).select("station_id", VECTOR, sample.target)
+    rows = in_fixed_order(rows, "station_id", MIN_PARTITIONS[family(settings)])
     return TreeModel(family(settings), sample.medians, estimator.fit(rows))
 
 

@@ -39,7 +39,7 @@ class _Grid:
         reach = math.isqrt(self.squared_radius)
         disc = ", ".join(f"struct({dy}, {math.isqrt(self.squared_radius - dy * dy)})" for dy in range(-reach, reach + 1))
         # Each spot becomes some two hundred intervals, which partition sizes chosen from bytes do not foresee.
-        spots = spots.repartition(spots.sparkSession.sparkContext.defaultParallelism, *_SPOT)
+        spots = spots.repartition(spots.sparkSession.sparkContext.defaultParallelism)
         intervals = spots.selectExpr(*_SPOT, f"inline(array({disc})) AS (dy, dx)").selectExpr(
             *_SPOT,
             "dx",

@@ -2,7 +2,7 @@
 
 import calendar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.domain import BULLETIN_YEAR, MONTH_COLUMNS, MONTHS
@@ -23,11 +23,13 @@ def class_table_agreement(annual: DataFrame, classes: DataFrame) -> DataFrame:
         rows = bulletin.where("metric_type IN ('ADT', 'AWT')").dropDuplicates(key)
         return rows.select(*key, month_values().alias(name))
 
-    pairs = [(f"main[{month - 1}]", f"by_class[{month - 1}]") for month in MONTHS]
+    def months_with(condition: str) -> Column:
+        return F.expr(f"array_size(array_remove(zip_with(main, by_class, (a, b) -> ({condition}) IS TRUE), false))")
+
     measures = {
-        "months_differing": " + ".join(f"if({a} != {b}, 1, 0)" for a, b in pairs),
-        "months_one_sided": " + ".join(f"int(isnull({a}) != isnull({b}))" for a, b in pairs),
-        "max_abs_diff": f"greatest({', '.join(f'abs({a} - {b})' for a, b in pairs)})",
+        "months_differing": months_with("a != b"),
+        "months_one_sided": months_with("isnull(a) != isnull(b)"),
+        "max_abs_diff": F.expr("array_max(zip_with(main, by_class, (a, b) -> abs(a - b)))"),
     }
     status = """CASE
         WHEN by_class IS NULL THEN 'main only'
@@ -35,13 +37,8 @@ def class_table_agreement(annual: DataFrame, classes: DataFrame) -> DataFrame:
         WHEN months_differing + months_one_sided = 0 THEN 'equal'
         ELSE 'different'
     END AS status"""
-    in_both = "main IS NOT NULL AND by_class IS NOT NULL"
-    return (
-        totals(annual, "main")
-        .join(totals(classes, "by_class"), key, "full")
-        .withColumns({name: F.expr(f"if({in_both}, {measure}, NULL)") for name, measure in measures.items()})
-        .selectExpr(*key, status, *measures)
-    )
+    paired = totals(annual, "main").join(totals(classes, "by_class"), key, "full")
+    return paired.withColumns(measures).selectExpr(*key, status, *measures)
 
 
 def annual_average_findings(annual: DataFrame, year: int = BULLETIN_YEAR) -> DataFrame:

@@ -2,12 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CONFIG = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Long-running streams checkpoint every batch; let Spark remove the checkpoints that are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The state of the streams grows with the network, so it must not have to fit in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Sketches are kept for a few hundred groups; above this many, Spark sorts its input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording a Python call site for every column costs more than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from roadtally.functions.literals import sql_list
 from roadtally.operators.joins import join_lookup
 from roadtally.sources import files
 from roadtally.sources.scratch import materialize
@@ -86,15 +87,17 @@ class Deliveries:
 
         The text source is used because it keeps empty lines, which count towards the header's position, and hands
         over the bytes undecoded. A line's number is its place in its split plus the lines of all earlier splits.
+        The files' names become a filter on Spark's listing of the folder, so that other files are never opened.
         """
-        split = ["_path", "_split"]
+        split, names = ["file_name", "_split"], [row.file_name for row in chosen.select("file_name").collect()]
         text = self.spark.read.options(**_EVERY_CSV).text(self.folder)
-        lines = text.selectExpr(
-            "_metadata.file_path AS _path", "_metadata.file_block_start AS _split", "binary(value) AS line_bytes"
-        )
-        earlier = F.sum("count").over(Window.partitionBy("_path").orderBy("_split")) - F.col("count")
-        file_name = self._relative("url_decode(replace(_path, '+', '%2B'))")
-        splits = lines.groupBy(*split).count().withColumns({"_earlier": earlier, "file_name": file_name})
+        lines = text.select(
+            self._relative("url_decode(replace(_metadata.file_path, '+', '%2B'))").alias("file_name"),
+            F.expr("_metadata.file_block_start AS _split"),
+            F.expr("binary(value) AS line_bytes"),
+        ).where(f"file_name IN ({sql_list(names) or 'NULL'})")
+        earlier = F.sum("count").over(Window.partitionBy("file_name").orderBy("_split")) - F.col("count")
+        splits = lines.groupBy(*split).count().withColumn("_earlier", earlier)
         in_order = lines.withColumn("_read", F.monotonically_increasing_id())
         placed = join_lookup(in_order, materialize(splits.join(chosen, "file_name")), split, spread_by=["line_bytes"])
         place = F.row_number().over(Window.partitionBy("file_id", *split).orderBy("_read"))

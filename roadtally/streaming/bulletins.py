@@ -27,7 +27,10 @@ def keep_raw_tables(deliveries: Deliveries, warehouse: Warehouse, pace: Pace) ->
         return latest_rows(rows, KEY, PROVENANCE, n_files=F.sum("n_files"))
 
     def apply_batch(files: DataFrame, batch_id: int) -> None:
-        rows = bulletin_rows(deliveries.lines(materialize(files)))
+        files = materialize(files)
+        # New files have new ids, so their range lets the scan skip most of an archive of lines.
+        id_range = files.agg(F.min("file_id"), F.max("file_id")).first()
+        rows = bulletin_rows(deliveries.lines(files).where(F.col("file_id").between(*id_range)))
         arrived = materialize(newest(latest_rows(rows, [*KEY, "file_id"], ["line_no"]).withColumn("n_files", F.lit(1))))
 
         def store(kind: str) -> None:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadtally.definitions import sql_definition
-from roadtally.functions.cells import parse_reading, trim_cell_sql
+from roadtally.functions.cells import reading_sql, trimmed_sql
 from roadtally.ingest import editions, jobs, loading, parsing
 from roadtally.sources.deliveries import Deliveries, MissingDeliveryError
 from roadtally.sources.frames import small_frame
@@ -27,7 +27,7 @@ def test_only_plain_numbers_with_commas_are_readings(spark):
     readable = {"97,662": 97662.0, "  15,106\xa0": 15106.0, "0": 0.0, "-1,000.25": -1000.25, "+3": 3.0}
     unreadable = ["", "-", "N/A", "7 100", "7'100", "7,100*", "1e3", "1.5d", "NaN", ".5", "5.", "1_000", None]
     cells = small_frame(spark, ({"cell": cell} for cell in [*readable, *unreadable]), "cell string")
-    parsed = cells.select("cell", parse_reading(trim_cell_sql("cell")))
+    parsed = cells.selectExpr("cell", reading_sql(trimmed_sql("cell")))
     assert dict(parsed.collect()) == readable | dict.fromkeys(unreadable)
 
 
