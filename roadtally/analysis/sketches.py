@@ -39,8 +39,9 @@ def reporting_stations(feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("station_id", SKETCH_LG_REGISTERS).alias("stations"))
     )
     periods = "stack(3, 'day', string(day), 'month', left(string(day), 7), 'all', 'all') AS (grain, period_label)"
+    stations = F.hll_sketch_estimate(F.hll_union_agg("stations"))
     return (
         days.selectExpr("*", periods)
         .groupBy("metric_type", "grain", "period_label")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("approx_stations"))
+        .agg(F.sum("n_rows").alias("n_rows"), stations.alias("approx_stations"))
     )

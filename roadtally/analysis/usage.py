@@ -16,9 +16,10 @@ _COMMUTER_MONTH = "10 * adt_tue_thu > 13 * adt_sunday"
 
 def route_type_mix(annual: DataFrame) -> DataFrame:
     """How each canton's stations divide among the route types, with the busiest station of each type."""
+    about = ["station_id", "canton", "annual_avg"]
     stations = (
-        month_by_month(station_rows(annual).withColumn("adt", month_values()), ["station_id", "canton", "annual_avg"], ["adt"])
-        .groupBy("station_id", "canton", "annual_avg")
+        month_by_month(station_rows(annual).withColumn("adt", month_values()), about, ["adt"])
+        .groupBy(*about)
         .agg(ratio(F.stddev_samp("adt"), F.avg("adt"), 3).alias("cv"))
     )
     in_canton = F.sum("n_stations").over(Window.partitionBy("canton"))

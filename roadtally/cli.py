@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields, is_dataclass
+from dataclasses import fields, is_dataclass, replace
 from datetime import datetime
 from importlib import import_module
 from typing import Any
@@ -91,15 +91,17 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: Any) -> Non
     if isinstance(default, bool):
         parser.add_argument(flag, action="store_true")
     elif is_dataclass(default):
-        parser.add_argument(flag, type=lambda text: _changed(default, json.loads(text)), default=default, metavar="JSON")
+        parser.add_argument(flag, type=lambda text: _changed(default, json.loads(text)), default=default, help="JSON")
     else:
         convert = {datetime: datetime.fromisoformat, type(None): str}.get(type(default), type(default))
         parser.add_argument(flag, type=convert, default=default, help="default: %(default)s")
 
 
-def _changed(settings: Any, changes: dict[str, Any]) -> Any:
-    nested = {name: _changed(getattr(settings, name), value) for name, value in changes.items() if isinstance(value, dict)}
-    return type(settings)(**vars(settings) | changes | nested)
+def _changed(setting: Any, change: Any) -> Any:
+    """A setting replaced by a value, or a group of settings with some of its members replaced."""
+    if not is_dataclass(setting):
+        return change
+    return replace(setting, **{name: _changed(getattr(setting, name, None), value) for name, value in change.items()})
 
 
 def _refresh(arguments: argparse.Namespace) -> None:

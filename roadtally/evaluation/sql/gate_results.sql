@@ -12,7 +12,8 @@ WITH candidates AS (
     UNION ALL
     SELECT model_version, target, 'worst_station', station_name, error, 50, station_id FROM scored_forecasts
 ), judged AS (
-    SELECT model_version, target, gate, gate LIKE 'worst%' AND figure IS NULL AS vacant, if(vacant, 'N/A', subject) AS subject,
+    SELECT model_version, target, gate, gate LIKE 'worst%' AND figure IS NULL AS vacant,
+           if(vacant, 'N/A', subject) AS subject,
            if(vacant, 0, round_even(figure, if(gate = 'r2', 4, 2))) AS value, threshold,
            coalesce(if(gate = 'r2', figure >= threshold, figure <= threshold), vacant) AS gate_pass
     FROM candidates c

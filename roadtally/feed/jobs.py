@@ -32,6 +32,8 @@ def feed_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.value_history(read_table(spark, data_dir, "monthly_feed"))
 
 
-def features_as_of_cutoff(spark: SparkSession, data_dir: str, *, cutoff: datetime = revisions.FORECAST_DAY) -> DataFrame:
+def features_as_of_cutoff(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = revisions.FORECAST_DAY
+) -> DataFrame:
     """Rebuild what was known of each station on forecast day, and count the months that late data changed."""
     return revisions.known_at_cutoff(read_table(spark, data_dir, "monthly_feed"), cutoff)

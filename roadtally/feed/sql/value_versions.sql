@@ -10,7 +10,8 @@ WITH kept AS (
     WINDOW history AS (PARTITION BY station_id, metric_type, traffic_year, month_num ORDER BY issued_at)
     QUALIFY row_number() OVER history = 1 OR lag(adt_value) OVER history IS DISTINCT FROM adt_value
 )
-SELECT station_id, metric_type, traffic_year, month_num, row_number() OVER versions AS version_no, adt_value, reading_id,
+SELECT station_id, metric_type, traffic_year, month_num, row_number() OVER versions AS version_no, adt_value,
+       reading_id,
        issued_at AS valid_from, lead(issued_at) OVER versions AS valid_until, valid_until IS NULL AS is_current
 FROM changes
 WINDOW versions AS (PARTITION BY station_id, metric_type, traffic_year, month_num ORDER BY issued_at)

@@ -53,7 +53,7 @@ def merge_bulletin_deliveries(spark: SparkSession, input_dir: str, destination:
     A destination without that table starts from the input folder's ``annual_results``, which is left unchanged.
     """
     deliveries, warehouse = Deliveries(spark, input_dir), Warehouse.open(spark, destination)
-    table = loading.BULLETIN_TABLES["annual"]
+    table = loading.ANNUAL_TABLE
     stored = warehouse.read(table) if warehouse.exists(table) else read_table(spark, input_dir, "annual_results")
     incoming = parsing.bulletin_rows(deliveries.lines(deliveries.of_kind("annual")))
     merged = warehouse.publish(table, editions.merged(stored, incoming))

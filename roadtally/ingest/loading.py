@@ -13,8 +13,10 @@ from roadtally.sources.schemas import BULLETIN
 from roadtally.sources.scratch import materialize
 from roadtally.sources.warehouse import Warehouse
 
-BULLETIN_TABLES = {"annual": "raw.annual_results", "classes": "raw.adtwithclasses"}
+ANNUAL_TABLE = "raw.annual_results"
+CLASSES_TABLE = "raw.adtwithclasses"
 NOTES_TABLE = "raw.station_notes"
+BULLETIN_TABLES = {"annual": ANNUAL_TABLE, "classes": CLASSES_TABLE}
 
 
 def load_bulletins(deliveries: Deliveries, warehouse: Warehouse, *, newest_only: bool = False) -> DataFrame:
@@ -55,12 +57,12 @@ def current_bulletin(warehouse: Warehouse, kind: str = "annual") -> DataFrame:
 def overview(warehouse: Warehouse) -> DataFrame:
     """One row on the stored raw tables: their rows, and how many stations are regional, gap-free or have notes."""
     gap_free = (F.col("metric_type") == "ADT") & (count_present(MONTH_COLUMNS) == len(MONTH_COLUMNS))
-    listed = warehouse.read(BULLETIN_TABLES["annual"]).select(
+    listed = warehouse.read(ANNUAL_TABLE).select(
         "station_id", F.lit(True).alias("total"), in_region().alias("romandy"), gap_free.alias("gap_free")
     )
     noted = warehouse.read(NOTES_TABLE).where("station_id IS NOT NULL").selectExpr("station_id", "true AS noted")
     traits = ["total", "romandy", "gap_free", "noted"]
-    tables = {"annual_rows": BULLETIN_TABLES["annual"], "class_rows": BULLETIN_TABLES["classes"], "note_rows": NOTES_TABLE}
+    tables = {"annual_rows": ANNUAL_TABLE, "class_rows": CLASSES_TABLE, "note_rows": NOTES_TABLE}
     return (
         listed.unionByName(noted, allowMissingColumns=True)
         .groupBy("station_id")

@@ -4,7 +4,8 @@
 WITH lengths AS (
     SELECT file_id, count(*) AS n_lines, bool_or(line_no = 6) AS has_header FROM bulletin_lines GROUP BY ALL
 ), layouts AS (
-    SELECT file_id, list(slot) AS slots, min(position) FILTER (slot = 13) AS annual_cell FROM header_positions GROUP BY ALL
+    SELECT file_id, list(slot) AS slots, min(position) FILTER (slot = 13) AS annual_cell
+    FROM header_positions GROUP BY ALL
 )
 SELECT file_id, kind, coalesce(n_lines, 0) AS line_count,
        CASE WHEN n_lines IS NULL THEN 'missing' WHEN NOT has_header THEN 'no_header'

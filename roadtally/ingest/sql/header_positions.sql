@@ -8,7 +8,8 @@ WITH titles AS (
     SELECT file_id, position,
            CASE WHEN title LIKE 'Year%' OR regexp_full_match(title, '20[0-9]{2}') THEN 13
                 WHEN lower(title) = 'mai' THEN 5
-                ELSE (SELECT month_num FROM calendar WHERE lower(title) IN (lower(month_name), printf('%02d', month_num)))
+                ELSE (SELECT month_num FROM calendar
+                      WHERE lower(title) IN (lower(month_name), printf('%02d', month_num)))
            END AS slot
     FROM titles
     WHERE position >= 7

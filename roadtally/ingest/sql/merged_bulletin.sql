@@ -11,5 +11,6 @@ WITH stored AS (
 SELECT *, 'kept' AS merge_action, NULL::BIGINT AS source_file_id
 FROM stored ANTI JOIN winners USING (station_id, metric_type)
 UNION ALL
-SELECT w.* EXCLUDE (file_id, line_no, office, delivered_at, kind), if(s.station_id IS NULL, 'inserted', 'updated'), file_id
+SELECT w.* EXCLUDE (file_id, line_no, office, delivered_at, kind), if(s.station_id IS NULL, 'inserted', 'updated'),
+       file_id
 FROM winners w LEFT JOIN stored s ON s.station_id = w.station_id AND s.metric_type = w.metric_type

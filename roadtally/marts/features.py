@@ -11,7 +11,13 @@ from roadtally.operators.reshape import metrics_side_by_side
 
 NAMED_MONTHS = tuple(f"adt_{name[:3].lower()}" for name in MONTH_NAMES)
 KNOWN_MONTHS, TARGETS = NAMED_MONTHS[:9], NAMED_MONTHS[9:]
-ENGINEERED = ("summer_peak_ratio", "weekday_weekend_ratio", "hgv_pct_jul", "winter_depression_ratio", "mean_adt_jan_sep")
+ENGINEERED = (
+    "summer_peak_ratio",
+    "weekday_weekend_ratio",
+    "hgv_pct_jul",
+    "winter_depression_ratio",
+    "mean_adt_jan_sep",
+)
 INPUTS = (*KNOWN_MONTHS, *ENGINEERED, "canton_code", "road_type_code", "is_romandy_int")
 
 # A station is usable for modelling with this many of the nine known months.

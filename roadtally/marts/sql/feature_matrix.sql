@@ -14,7 +14,8 @@ SELECT station_id, station_name, canton, road,
        round(1000 * coalesce(m[7], 0) / nullif(m[1], 0)) / 1000 AS summer_peak_ratio,
        round(1000 * coalesce(awt, 0) / nullif(m[7], 0)) / 1000 AS weekday_weekend_ratio,
        round(10000 * coalesce(hgv, 0) / nullif(m[7], 0)) / 100 AS hgv_pct_jul,
-       round(1000 * coalesce(m[1], 0) * list_count(known) / nullif(list_sum(known), 0)) / 1000 AS winter_depression_ratio,
+       round(1000 * coalesce(m[1], 0) * list_count(known) / nullif(list_sum(known), 0)) / 1000
+           AS winter_depression_ratio,
        list_avg(known) AS mean_adt_jan_sep,
        coalesce(list_position(split('VD GE NE FR JU VS BE AG ZH LU BS BL SG GR TI SO TG SH', ' '), canton), 0)
            AS canton_code,

@@ -3,7 +3,8 @@
 -- uses: main_rows, station_months
 WITH ranked AS (
     SELECT *, rank() OVER (PARTITION BY station_id ORDER BY adt DESC NULLS LAST) AS place,
-           (SELECT m[month_num] FROM main_rows r WHERE r.station_id = s.station_id AND metric_type = 'ADT Tu-Th') AS mid,
+           (SELECT m[month_num] FROM main_rows r WHERE r.station_id = s.station_id AND metric_type = 'ADT Tu-Th')
+               AS mid,
            (SELECT m[month_num] FROM main_rows r WHERE r.station_id = s.station_id AND metric_type = 'ADT Sa') AS sat,
            (SELECT m[month_num] FROM main_rows r WHERE r.station_id = s.station_id AND metric_type = 'ADT Su') AS sun,
            (SELECT m FROM main_rows r WHERE r.station_id = s.station_id AND metric_type = 'ADT') AS year
@@ -15,7 +16,8 @@ SELECT station_id, station_name, road, month_num, month_name, quarter, season,
        round(list_avg(year)) AS station_year_avg,
        round(list_avg(year[greatest(month_num - 1, 1):month_num + 1])) AS rolling_3mo_avg_adt,
        round(adt - list_avg(year)) AS deviation_from_annual_avg,
-       round(1000 * (adt * list_count(year) - list_sum(year)) / nullif(list_sum(year), 0)) / 10 AS pct_deviation_from_avg,
+       round(1000 * (adt * list_count(year) - list_sum(year)) / nullif(list_sum(year), 0)) / 10
+           AS pct_deviation_from_avg,
        place AS month_busy_rank,
        round(mid) AS adt_tue_thu, round(sat) AS adt_saturday, round(sun) AS adt_sunday,
        round(100 * mid / nullif(sun, 0)) / 100 AS tue_thu_vs_sunday_ratio,

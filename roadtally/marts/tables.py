@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.concurrency import concurrently
-from roadtally.ingest.loading import BULLETIN_TABLES, NOTES_TABLE, current_bulletin
+from roadtally.ingest.loading import ANNUAL_TABLE, NOTES_TABLE, current_bulletin
 from roadtally.marts import deep_dive, features, region, staging
 from roadtally.settings import DEFAULTS
 from roadtally.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ PREDICTIONS = "mart.predictions"
 def build_stations(warehouse: Warehouse, *, as_view: bool = False) -> DataFrame:
     """Replace the station dimension, as a table or as a view of the raw tables."""
     if as_view:
-        inputs = {"annual": BULLETIN_TABLES["annual"], "notes": NOTES_TABLE}
+        inputs = {"annual": ANNUAL_TABLE, "notes": NOTES_TABLE}
         return warehouse.publish_view(STATIONS, staging.STATIONS_VIEW, inputs)
     return warehouse.publish(STATIONS, staging.stations(current_bulletin(warehouse), warehouse.read(NOTES_TABLE)))
 

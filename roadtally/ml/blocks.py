@@ -96,7 +96,9 @@ def held_out_errors(
     return errors.groupBy("target", "candidate", "fold").agg(F.expr("sum(error) / sum(n) AS mae"))
 
 
-def fit_on_one_block(features: DataFrame, wanted: Sequence[tuple[Sample, TreeSettings]], seed: int) -> list[BlockTreeModel]:
+def fit_on_one_block(
+    features: DataFrame, wanted: Sequence[tuple[Sample, TreeSettings]], seed: int
+) -> list[BlockTreeModel]:
     """Fit each setting to all stations that have its sample's target. A forest's trees are shared between tasks."""
     chores = []
     for number, (sample, settings) in enumerate(wanted):

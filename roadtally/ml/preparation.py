@@ -46,8 +46,8 @@ def _describe[Key](features: DataFrame, wanted: Mapping[Key, tuple[str, str]], m
     """Sizes and exact medians of all samples at once. What is collected is one row per sample and column."""
     conditions = [f"{target} IS NOT NULL AND {condition}" for target, condition in wanted.values()]
     targets = sorted({target for target, _ in wanted.values()})
-    found = defaultdict(dict)
-    for row in exact_quantiles(_values(features, [*INPUTS, *targets]), ["feature"], "value", _MEDIAN, conditions).collect():
+    values, found = _values(features, [*INPUTS, *targets]), defaultdict(dict)
+    for row in exact_quantiles(values, ["feature"], "value", _MEDIAN, conditions).collect():
         found[row.subset][row.feature] = row
 
     samples = {}

@@ -5,7 +5,8 @@ WITH inputs AS (
     SELECT station_id, COLUMNS('^adt_(jan|feb|mar|apr|may|jun|jul|aug|sep)$|_ratio$|^hgv_|^mean_|_code$|_int$')::DOUBLE
     FROM feature_matrix
 ), filled AS (
-    SELECT station_id, feature, x IS NULL AS was_missing, coalesce(x, median(x) OVER (PARTITION BY feature)) AS filled_value
+    SELECT station_id, feature, x IS NULL AS was_missing,
+           coalesce(x, median(x) OVER (PARTITION BY feature)) AS filled_value
     FROM inputs UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE station_id)))
 )
 SELECT *,

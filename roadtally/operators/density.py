@@ -22,13 +22,23 @@ _CELL = ["cell_x", "cell_y"]
 
 @dataclass(frozen=True)
 class _Grid:
+    """The geometry of one radius."""
+
     squared_radius: int
 
+    @property
+    def half_widths(self) -> dict[int, int]:
+        """How far the disc reaches sideways at each height."""
+        reach = math.isqrt(self.squared_radius)
+        return {dy: math.isqrt(self.squared_radius - dy * dy) for dy in range(-reach, reach + 1)}
+
     @property
     def side(self) -> int:
+        """The side of the largest cell whose opposite corners are still neighbours."""
         return math.isqrt(self.squared_radius // 2) + 1
 
     def cell(self, coordinate: str) -> str:
+        """The cell number of a coordinate, as SQL text."""
         return f"(({coordinate}) - pmod({coordinate}, {self.side})) div {self.side}"
 
     def weight_in_reach(self, spots: DataFrame, others: DataFrame) -> DataFrame:
@@ -36,8 +46,7 @@ class _Grid:
         totals = ", ".join(f"sum(if(pmod(x, {self.side}) < {end}, weight, 0))" for end in range(self.side + 1))
         strips = others.groupBy(F.expr("y AS strip_y"), "cell_x").agg(F.expr(f"array({totals}) AS totals"))
 
-        reach = math.isqrt(self.squared_radius)
-        disc = ", ".join(f"struct({dy}, {math.isqrt(self.squared_radius - dy * dy)})" for dy in range(-reach, reach + 1))
+        disc = ", ".join(f"struct({dy}, {dx})" for dy, dx in self.half_widths.items())
         # Each spot becomes some two hundred intervals, which partition sizes chosen from bytes do not foresee.
         spots = spots.repartition(spots.sparkSession.sparkContext.defaultParallelism)
         intervals = spots.selectExpr(*_SPOT, f"inline(array({disc})) AS (dy, dx)").selectExpr(
@@ -71,13 +80,18 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
     counts = grid.weight_in_reach(spots, spots).groupBy(*_SPOT).agg(F.sum("weight").alias("n_neighbours"))
     spots = materialize(spots.join(counts, _SPOT))
 
-    cores = spots.where(f"n_neighbours >= {min_neighbours}")
+    is_core = f"n_neighbours >= {min_neighbours}"
+    role = f"CASE WHEN {is_core} THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END AS point_role"
+    labelled = spots.join(_clusters_in_reach(grid, spots, spots.where(is_core)), _SPOT, "left")
+    labels = materialize(labelled.selectExpr(*_SPOT, "n_neighbours", role, "cluster_id"))
+    return join_lookup(points, labels, _SPOT, spread_by=["id"]).drop(*_SPOT)
+
+
+def _clusters_in_reach(grid: _Grid, spots: DataFrame, cores: DataFrame) -> DataFrame:
+    """For each spot with a core within its radius, the lowest ``cluster_id`` among those cores."""
     cells = cores.groupBy(*_CELL).agg(F.min("lowest_id").alias("node"))
     reached = grid.weight_in_reach(spots, cores).select(*_SPOT, *_CELL).distinct()
     reached = materialize(reached.join(cells, _CELL).select(*_SPOT, "node"))
     edges = cores.join(cells, _CELL).selectExpr(*_SPOT, "node AS a").join(reached, _SPOT).selectExpr("a", "node AS b")
-    clusters = reached.join(connected_components(edges), "node").groupBy(*_SPOT).agg(F.min("component").alias("cluster_id"))
-
-    role = f"CASE WHEN n_neighbours >= {min_neighbours} THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END"
-    labels = spots.join(clusters, _SPOT, "left").selectExpr(*_SPOT, "n_neighbours", f"{role} AS point_role", "cluster_id")
-    return join_lookup(points, materialize(labels), _SPOT, spread_by=["id"]).drop(*_SPOT)
+    components = reached.join(connected_components(edges), "node")
+    return components.groupBy(*_SPOT).agg(F.min("component").alias("cluster_id"))

@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.operators.limits import BROADCAST_BYTES, ROWS_PER_TASK
+from roadtally.operators.limits import BROADCAST_BYTES, HOT_KEYS, ROWS_PER_TASK
 from roadtally.sources.scratch import materialize
 
-# A key outside the most frequent 10,000 holds under a ten-thousandth of the rows and is joined unsalted.
-SALTED_KEYS = 10_000
-
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
@@ -25,7 +22,7 @@ def join_lookup(
     if _size_in_bytes(lookup) <= BROADCAST_BYTES.of(facts):
         return facts.join(F.broadcast(lookup), list(on), how)
 
-    frequent = facts.groupBy(*on).count().orderBy(F.desc("count")).limit(SALTED_KEYS)
+    frequent = facts.groupBy(*on).count().orderBy(F.desc("count")).limit(HOT_KEYS)
     needed = F.ceil(F.col("count") / ROWS_PER_TASK.of(facts))
     splits = F.broadcast(materialize(frequent.select(*on, needed.alias("_tasks"))))
     tasks = F.coalesce("_tasks", F.lit(1))

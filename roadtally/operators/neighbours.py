@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtally.operators.limits import ROWS_PER_TASK
 from roadtally.sources.scratch import materialize
 
 # The task functions below travel with the job, so executors need numpy and Arrow but not this package.
@@ -27,9 +28,10 @@ CURVES_PER_DOUBLING = 2
 SPARE_CURVES = 2
 # Each run of this many points along a curve is compared with itself and the runs on either side.
 RUN_LENGTH = 96
-ROWS_PER_TASK = 250_000
 MIN_ROWS_PER_TASK = 10_000
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def nearest_neighbours(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """``id``, ``neighbour_rank``, ``neighbour_id`` and the exact ``distance`` of ``k`` near points for each point.
@@ -40,7 +42,7 @@ def nearest_neighbours(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
     count, extent = points.selectExpr("count(*)", "max(sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x)))").first()
     curves = math.ceil(CURVES_PER_DOUBLING * math.log2(count / RUN_LENGTH)) + SPARE_CURVES if count > RUN_LENGTH else 1
     busy_cluster = min(points.sparkSession.sparkContext.defaultParallelism, count * curves // MIN_ROWS_PER_TASK)
-    tasks = max(1, busy_cluster, math.ceil(count * curves / ROWS_PER_TASK))
+    tasks = max(1, busy_cluster, math.ceil(count * curves / ROWS_PER_TASK.default))
 
     order = ["curve", "place", "id"]
     placed = points.mapInArrow(
@@ -72,7 +74,7 @@ def _lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def _place_on_curves(batches: Iterator[pa.RecordBatch], curves: int, extent: float, seed: int) -> Iterator[pa.RecordBatch]:
+def _place_on_curves(batches: Batches, curves: int, extent: float, seed: int) -> Batches:
     """Each point once per curve, with its place: the bits of its 32-bit coordinates, interleaved."""
     for batch in batches:
         vectors = _matrix(batch)
@@ -88,7 +90,7 @@ def _place_on_curves(batches: Iterator[pa.RecordBatch], curves: int, extent: flo
             yield pa.record_batch(columns, names=["curve", "place", "id", "vector"])
 
 
-def _closest_along_curves(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def _closest_along_curves(batches: Batches, k: int) -> Batches:
     """For each point of a sorted stretch of curves, the ``k`` closest among those around it."""
     for batch in batches:
         cuts = np.flatnonzero(np.diff(batch["curve"].to_numpy())) + 1

@@ -7,15 +7,16 @@ only the distinct values of those buckets.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.literals import sql_literal
 from roadtally.operators.joins import join_lookup
+from roadtally.operators.running import OrderedGroups, Running
 from roadtally.sources.scratch import materialize
 
-# Buckets are about 0.2 % wide, so all finite doubles together fill fewer than a million of them.
-_BUCKET = "floor(asinh(_value) * 512)"
+# A bucket is one unit on this scale, about 0.2 % wide. All finite doubles together fill fewer than a million.
+_SCALE = "asinh(_value) * 512"
 
 ALL_ROWS = ("true",)
 
@@ -32,34 +33,46 @@ def values_at_ranks(
         ranks: For each output column, its rank from 1 as a SQL expression over ``n_values``.
         subsets: Conditions on the rows, numbered from 0. They may overlap and still share the two passes.
     """
-    bucket_keys = [*keys, "_bucket"]
     values = rows.selectExpr(*keys, f"{value} AS _value", f"array({', '.join(subsets)}) AS _member")
-    values = values.where("_value IS NOT NULL").selectExpr("*", f"{_BUCKET} AS _bucket")
-    holds = {name: f"({rank}) BETWEEN _below + 1 AND _below + count" for name, rank in ranks.items()}
+    values = values.where("_value IS NOT NULL").selectExpr("*", f"floor({_SCALE}) AS _bucket")
+    # Both a bucket and a distinct value stand for "count" values that follow "_below" smaller ones.
+    holds_rank = {name: f"({rank}) BETWEEN _below + 1 AND _below + count" for name, rank in ranks.items()}
+    buckets = materialize(_histogram(values, keys, len(subsets)).where(" OR ".join(holds_rank.values())))
 
-    counts = [f"_count_{subset}" for subset in range(len(subsets))]
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    tallies = (f"struct({n}, sum({n}) OVER ({group} ORDER BY _bucket) - {n}, sum({n}) OVER ({group}))" for n in counts)
-    tally_type = "struct<count: bigint, _below: bigint, n_values: bigint>"
-    buckets = (
-        values.groupBy(*bucket_keys)
-        .agg(*(F.expr(f"count_if(_member[{subset}]) AS {name}") for subset, name in enumerate(counts)))
-        .selectExpr(*bucket_keys, f"array({', '.join(f'CAST({tally} AS {tally_type})' for tally in tallies)}) AS tallies")
-        .selectExpr(*bucket_keys, "posexplode(tallies) AS (subset, tally)")
-        .select(*bucket_keys, "subset", "tally.*")
-        .where(" OR ".join(holds.values()))
-        .drop("count")
-    )
-
-    in_bucket = Window.partitionBy(*bucket_keys, "subset").orderBy("_value")
-    return (
-        join_lookup(values, materialize(buckets), bucket_keys, spread_by=["_value"])
+    bucket = [*keys, "subset", "_bucket"]
+    distinct = (
+        join_lookup(values, buckets.drop("count"), [*keys, "_bucket"], spread_by=["_value"])
         .where("_member[subset]")
-        .groupBy(*bucket_keys, "subset", "n_values", "_below", "_value")
+        .groupBy(*bucket, "n_values", "_below", "_value")
         .count()
-        .withColumn("_below", F.sum("count").over(in_bucket) + F.expr("_below - count"))
+    )
+    in_order = OrderedGroups.measure(buckets, bucket, ["_value"], F.expr(f"floor({_SCALE} * 1e6)"), weight="count")
+    return (
+        in_order.with_running(in_order.readable_twice(distinct), _smaller=Running("sum", F.col("count")))
+        .withColumn("_below", F.expr("_below + coalesce(_smaller, 0)"))
         .groupBy(*keys, "subset", "n_values")
-        .agg(*(F.expr(f"max(_value) FILTER (WHERE {condition}) AS {name}") for name, condition in holds.items()))
+        .agg(*(F.expr(f"max(_value) FILTER (WHERE {holds}) AS {name}") for name, holds in holds_rank.items()))
+    )
+
+
+def _histogram(values: DataFrame, keys: Sequence[str], subsets: int) -> DataFrame:
+    """Per group, subset and bucket: its ``count``, the values ``_below`` it and the ``n_values`` in all.
+
+    The subsets are counted side by side and only then become rows, so no value is copied for each of them.
+    """
+    counts = [f"_count_{subset}" for subset in range(subsets)]
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    tallies = (
+        f"struct({count} AS count, sum({count}) OVER ({group} ORDER BY _bucket) - {count} AS _below, "
+        f"sum({count}) OVER ({group}) AS n_values)"
+        for count in counts
+    )
+    return (
+        values.groupBy(*keys, "_bucket")
+        .agg(*(F.expr(f"count_if(_member[{subset}]) AS {count}") for subset, count in enumerate(counts)))
+        .selectExpr(*keys, "_bucket", f"array({', '.join(tallies)}) AS tallies")
+        .selectExpr(*keys, "_bucket", "posexplode(tallies) AS (subset, tally)")
+        .select(*keys, "_bucket", "subset", "tally.*")
     )
 
 

@@ -13,8 +13,8 @@ from typing import Literal, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadtally.operators.joins import join_lookup
-from roadtally.operators.limits import ROWS_PER_TASK
+from roadtally.functions.literals import sql_list
+from roadtally.operators.limits import HOT_KEYS, ROWS_PER_TASK
 from roadtally.sources.scratch import materialize
 
 _FOLDS = {"sum": F.sum, "min": F.min, "nearest": lambda column: F.last(column, ignorenulls=True)}
@@ -54,20 +54,22 @@ class OrderedGroups:
         order: Columns that order a group's rows without ties.
         segment: A whole number that never decreases along ``order``, such as the minute of a timestamp. Of a large
             group, no task sorts more than one segment's rows, or one row for each segment.
-        large: The hashed keys of the large groups; ``None`` if there are none.
+        large: The hashed keys of the large groups, ``HOT_KEYS`` at most.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     segment: Column
-    large: DataFrame | None
+    large: Sequence[int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column) -> Self:
-        """Count the rows of each group, reading only the keys. The result serves any subset of these rows too."""
-        sizes = rows.groupBy(_hashed(keys).alias("_group")).count()
-        large = materialize(sizes.where(F.col("count") > ROWS_PER_TASK.of(rows)).selectExpr("_group", "true AS _large"))
-        return cls(keys, order, segment, None if large.isEmpty() else large)
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column, weight: str = "1"
+    ) -> Self:
+        """Find the large groups, reading only the keys. A row counts ``weight`` times, so totals will do as well."""
+        sizes = rows.groupBy(F.expr(_hashed(keys))).agg(F.expr(f"sum({weight}) AS size"))
+        large = sizes.where(F.col("size") > ROWS_PER_TASK.of(rows)).orderBy(F.desc("size")).limit(HOT_KEYS)
+        return cls(keys, order, segment, [group for group, _ in large.collect()])
 
     def with_running(self, rows: DataFrame, **outputs: Running) -> DataFrame:
         """Add or replace the named columns with running aggregates. With large groups, ``rows`` is read twice."""
@@ -77,13 +79,13 @@ class OrderedGroups:
 
         values = {name: output.value for name, output in outputs.items()}
         group, segment = Window.partitionBy(*self.keys), Window.partitionBy(*self.keys, "_segment")
-        if self.large is None:
+        if not self.large:
             return rows.withColumns(values).withColumns(running(group, self.order))
 
-        flagged = join_lookup(rows.withColumn("_group", _hashed(self.keys)), self.large, ["_group"], self.order, "left")
-        rows = flagged.withColumns({"_segment": F.when(F.col("_large"), self.segment)} | values)
+        is_large = F.expr(f"{_hashed(self.keys)} IN ({sql_list(self.large)})")
+        rows = rows.withColumns({"_segment": F.when(is_large, self.segment)} | values)
         carried_in = (
-            rows.where("_large")
+            rows.where(is_large)
             .groupBy(*self.keys, "_segment")
             .agg(*(output.of_segment(name, self.order).alias(name) for name, output in outputs.items()))
             .withColumns(running(group, ["_segment"]) | {"_carry": F.lit(True)})
@@ -92,9 +94,13 @@ class OrderedGroups:
             rows.unionByName(carried_in, allowMissingColumns=True)
             .withColumns(running(segment, self.order, F.desc_nulls_last("_carry")))
             .where("_carry IS NULL")
-            .drop("_group", "_large", "_segment", "_carry")
+            .drop("_segment", "_carry")
         )
 
+    def readable_twice(self, rows: DataFrame) -> DataFrame:
+        """Costly rows, materialised if :meth:`with_running` would otherwise compute them a second time."""
+        return materialize(rows) if self.large else rows
 
-def _hashed(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+
+def _hashed(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys) or 0})"

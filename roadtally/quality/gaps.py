@@ -100,11 +100,15 @@ def missing_month_causes(readings: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def winter_closure_runs(annual: DataFrame, notes: DataFrame) -> DataFrame:
-    """Stations that miss three or more winter months in a row, and whether a note confirms a closure."""
+    """Stations that miss three or more winter months in a row, and whether a note confirms a closure.
+
+    A winter is spelled with a dash for each missing month, such as ``x---x``, which makes a run a substring.
+    """
     marks = ", ".join(f"if({MONTH_COLUMNS[month - 1]} IS NULL, '-', 'x')" for month in WINTER_MONTHS)
     shortest_run = "-" * MIN_CLOSURE_MONTHS
     open_season = [MONTH_COLUMNS[month - 1] for month in MONTHS if month not in WINTER_MONTHS]
-    winters = annual.withColumns({"winter": F.expr(f"concat({marks})"), "open_season_months": count_present(open_season)})
+    winters = annual.withColumn("winter", F.expr(f"concat({marks})"))
+    winters = winters.withColumn("open_season_months", count_present(open_season))
     return (
         station_rows(winters.where(F.col("winter").contains(shortest_run)))
         .join(note_flags(notes), "station_id", "left")
@@ -128,6 +132,7 @@ def filled_months(annual: DataFrame, notes: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("station_id").orderBy("month_num")
     point = F.expr("if(reading IS NOT NULL AND has_winter_closing IS NOT TRUE, struct(month_num, reading), NULL)")
     line = "a.reading + (b.reading - a.reading) * (month_num - a.month_num) / (b.month_num - a.month_num)"
+    source = "CASE WHEN adt_value IS NULL THEN 'missing' WHEN reading IS NULL THEN 'interpolated' ELSE 'measured' END"
     return (
         month_by_month(stations, ["station_id", "has_winter_closing"], ["reading"])
         .withColumns(
@@ -137,11 +142,5 @@ def filled_months(annual: DataFrame, notes: DataFrame) -> DataFrame:
             }
         )
         .withColumn("adt_value", F.expr(f"coalesce(reading, {line})"))
-        .selectExpr(
-            "station_id",
-            "month_num",
-            "adt_value",
-            "CASE WHEN reading IS NOT NULL THEN 'measured' WHEN adt_value IS NULL THEN 'missing' ELSE 'interpolated' END"
-            " AS value_source",
-        )
+        .selectExpr("station_id", "month_num", "adt_value", f"{source} AS value_source")
     )

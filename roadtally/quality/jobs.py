@@ -9,7 +9,6 @@ from roadtally.operators.reshape import stacked
 from roadtally.quality import checks, gaps, profile, reconciliation, report
 from roadtally.settings import DEFAULTS
 from roadtally.sources.tables import read_table, table_path
-from roadtally.sources.warehouse import Warehouse
 
 
 def _annual(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,11 +45,11 @@ def annual_average_findings(annual: DataFrame, year: int = BULLETIN_YEAR) -> Dat
     """Stations whose yearly figure is absent, rests on missing months, or differs from their day-weighted mean."""
     days = [calendar.monthrange(year, month)[1] for month in MONTHS]
     weighted = " + ".join(f"{length} * {column}" for length, column in zip(days, MONTH_COLUMNS))
-    distance = "abs(annual_avg - computed_avg)"
+    tolerance = f"greatest({TOLERATED_VEHICLES}, abs(computed_avg) * {TOLERATED_PCT} / 100)"
     finding = F.expr(f"""CASE
         WHEN annual_avg IS NULL AND computed_avg IS NOT NULL THEN 'not published'
         WHEN annual_avg IS NOT NULL AND computed_avg IS NULL THEN 'months missing'
-        WHEN {distance} > {TOLERATED_VEHICLES} AND 100 * {distance} > {TOLERATED_PCT} * abs(computed_avg) THEN 'mismatch'
+        WHEN abs(annual_avg - computed_avg) > {tolerance} THEN 'mismatch'
     END""")
     computed = {"months_with_data": count_present(MONTH_COLUMNS), "computed_avg": F.expr(f"({weighted}) / {sum(days)}")}
     findings = annual.withColumns(computed).withColumn("finding", finding).where("finding IS NOT NULL")

@@ -4,7 +4,8 @@
 WITH openings AS (
     SELECT DISTINCT station_id, starts AS period_start
     FROM valid_notes n
-    WHERE NOT EXISTS (FROM valid_notes o WHERE o.station_id = n.station_id AND o.starts < n.starts AND o.ends + 1 >= n.starts)
+    WHERE NOT EXISTS (FROM valid_notes o WHERE o.station_id = n.station_id AND o.starts < n.starts
+        AND o.ends + 1 >= n.starts)
 )
 SELECT n.station_id, period_start, max(ends) AS period_end, (period_end - period_start + 1)::INT AS n_days,
        count(*) AS n_notes, bool_or(winter) AS has_winter_closing

@@ -12,6 +12,7 @@ WITH means AS (
           FROM means GROUP BY ALL)
     WHERE low IS NOT NULL
 )
-SELECT station_name, h[1] AS heat_01, h[2] AS heat_02, h[3] AS heat_03, h[4] AS heat_04, h[5] AS heat_05, h[6] AS heat_06,
+SELECT station_name,
+       h[1] AS heat_01, h[2] AS heat_02, h[3] AS heat_03, h[4] AS heat_04, h[5] AS heat_05, h[6] AS heat_06,
        h[7] AS heat_07, h[8] AS heat_08, h[9] AS heat_09, h[10] AS heat_10, h[11] AS heat_11, h[12] AS heat_12
 FROM scaled

@@ -9,6 +9,10 @@ _CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Bulletin rows multiply after their shuffle, twelve months each, so small partitions are worth keeping apart.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A build compiles more generated classes than the default cache of 100 holds, and reuses many.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams checkpoint every batch; let Spark remove the checkpoints that are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The state of the streams grows with the network, so it must not have to fit in the executors' heaps.

@@ -1,9 +1,23 @@
-"""The linear baseline and error figures in plain numpy, to check the distributed ones against."""
+"""Shapes, the linear baseline and error figures in plain numpy, to check the distributed ones against."""
 
 import numpy as np
 import pandas as pd
 
+from roadtally.domain import MONTH_COLUMNS
 from roadtally.marts.features import INPUTS
+from tests.support import run_sql
+
+
+def stations_of(data_dir: str) -> pd.DataFrame:
+    """The stations' ADT rows by id."""
+    query = "SELECT DISTINCT * FROM annual_results WHERE metric_type = 'ADT'"
+    return run_sql(query, data_dir).to_pandas().set_index("station_id")
+
+
+def shapes_of(data_dir: str) -> pd.DataFrame:
+    """The months of each complete station, divided by their mean."""
+    months = stations_of(data_dir)[list(MONTH_COLUMNS)].dropna()
+    return months.div(months.mean(axis=1), axis=0)[months.mean(axis=1) > 0]
 
 
 def least_squares(training: pd.DataFrame, target: str, rows: pd.DataFrame) -> np.ndarray:

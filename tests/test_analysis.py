@@ -6,24 +6,16 @@ import pytest
 
 from roadtally.analysis import jobs, seasonality
 from roadtally.domain import MONTH_COLUMNS
+from tests.brute_force import shapes_of, stations_of
 from tests.samples import station, table, year
 from tests.support import by_key, run_sql
 
 
-def stations_of(data_dir: str) -> pd.DataFrame:
-    query = "SELECT DISTINCT * FROM annual_results WHERE metric_type = 'ADT'"
-    return run_sql(query, data_dir).to_pandas().set_index("station_id")
-
-
-def shapes_of(data_dir: str) -> pd.DataFrame:
-    months = stations_of(data_dir)[list(MONTH_COLUMNS)].dropna()
-    return months.div(months.mean(axis=1), axis=0)[months.mean(axis=1) > 0]
-
-
 def test_seasonal_factors_equal_a_fit_station_by_station(spark, awkward_dir):
     expected = {}
     for canton, stations in stations_of(awkward_dir).groupby("canton"):
-        readings = stations[list(MONTH_COLUMNS)].where(lambda months: months > 0).dropna(how="all").dropna(how="all", axis=1)
+        readings = stations[list(MONTH_COLUMNS)].where(lambda months: months > 0)
+        readings = readings.dropna(how="all").dropna(how="all", axis="columns")
         factors = pd.Series(1.0, readings.columns)
         for _ in range(20):
             levels = readings.sum(axis=1) / (readings.notna() * factors).sum(axis=1)
@@ -106,5 +98,6 @@ def test_approximate_station_counts_are_close(spark, medium_dir):
     found = by_key(jobs.approx_reporting_stations(spark, medium_dir), "metric_type", "period_label")
     assert found.keys() == exact.keys()
     for key, row in found.items():
-        assert (row.grain, row.n_rows) == ({10: "day", 7: "month", 3: "all"}[len(row.period_label)], exact[key]["n_rows"])
+        assert row.grain == {10: "day", 7: "month", 3: "all"}[len(row.period_label)]
+        assert row.n_rows == exact[key]["n_rows"]
         assert row.approx_stations == pytest.approx(exact[key]["stations"], rel=0.03)

@@ -100,8 +100,9 @@ def test_loading_twice_replaces_and_later_stages_see_only_the_newest_rows(spark,
 
 def test_merge_does_not_depend_on_the_order_or_repetition_of_files(spark):
     def edition(file_id: int, *station_ids: int):
-        rows = table(spark, "annual_results", [station(number, station_name=f"file {file_id}") for number in station_ids])
-        return rows.selectExpr("*", f"TIMESTAMP '{NEW_YEAR}' AS delivered_at", f"{file_id}L AS file_id", "7L AS line_no")
+        rows = [station(number, station_name=f"file {file_id}") for number in station_ids]
+        provenance = f"TIMESTAMP '{NEW_YEAR}' AS delivered_at", f"{file_id}L AS file_id", "7L AS line_no"
+        return table(spark, "annual_results", rows).selectExpr("*", *provenance)
 
     older, newer = edition(1, 2, 3, 4), edition(2, 2, 3)
     for order in ([older, newer], [newer, older, newer, older]):

@@ -59,8 +59,8 @@ def test_feature_ratios_with_gaps_zeros_and_halves(annual):
         station(5, year(flat, m1=2000.0, m7=2001.0, m8=None, m9=None)),
         station(6, year(flat, m1=None, m2=None, m3=None)),
     )
-    matrix = features.feature_matrix(rows).select("station_id", *features.ENGINEERED[:4], "canton_code", "trough_month_adt")
-    assert sorted(matrix.collect()) == [
+    shown = ["station_id", *features.ENGINEERED[:4], "canton_code", "trough_month_adt"]
+    assert sorted(features.feature_matrix(rows).select(shown).collect()) == [
         (1, 1.5, 1.1, 0.0, 0.947, 1, 100.0),
         (2, 0.0, None, None, 1.0, 1, 100.0),
         (3, None, 0.0, 0.0, 0.0, 18, 100.0),
@@ -88,7 +88,8 @@ def test_deep_dive_peaks_troughs_and_route_types(annual):
         ("September", None, 1.0),
         ("September", None, None),
     ]
-    assert [row.route_type_classification.split(" — ")[0] for row in januaries[4:]] == ["Urban Commuter", "Alpine/Seasonal"]
+    assert januaries[4].route_type_classification == "Urban Commuter — flat seasonal pattern"
+    assert januaries[5].route_type_classification == "Alpine/Seasonal — extreme seasonal swings"
     assert (januaries[0].rolling_3mo_avg_adt, januaries[0].pct_deviation_from_avg) == (150.0, -84.6)
 
 

@@ -138,7 +138,8 @@ def neighbours_of(spark, vectors: np.ndarray) -> pd.DataFrame:
 
 def test_nearly_all_neighbours_are_the_true_nearest(spark):
     generator = np.random.default_rng(5)
-    vectors = np.vstack([1 + generator.normal(0, 0.03, (8000, 12)), np.ones((4000, 12)), generator.random((30, 12)) * 9])
+    cloud, copies, outliers = generator.normal(1, 0.03, (8000, 12)), np.ones((4000, 12)), generator.random((30, 12)) * 9
+    vectors = np.vstack([cloud, copies, outliers])
     found = neighbours_of(spark, vectors)
 
     assert found.neighbour_rank.tolist() == [1, 2, 3, 4, 5] * len(vectors)

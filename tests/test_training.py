@@ -70,7 +70,8 @@ def test_reloaded_bundle_scores_as_in_training_and_matches_the_written_rows(spar
         rows = rows[rows.actual != 0].assign(error=lambda r: 100 * ((r.actual - r.predicted) / r.actual).abs())
         cantons = rows.groupby("canton").error.mean()
         assert run.is_best and (verdict.mae, verdict.rmse, verdict.r2) == pytest.approx((run.mae, run.rmse, run.r2))
-        assert (verdict.worst_canton, verdict.worst_station_id) == (cantons.idxmax(), rows.station_id[rows.error.idxmax()])
+        assert verdict.worst_canton == cantons.idxmax()
+        assert verdict.worst_station_id == rows.station_id[rows.error.idxmax()]
         found = verdict.mape, verdict.worst_canton_mape, verdict.worst_station_error
         assert found == pytest.approx((rows.error.mean(), cantons.max(), rows.error.max()))
         assert verdict.target_pass == (verdict.r2 >= 0.8 and all(np.less_equal(found, (15, 25, 50))))

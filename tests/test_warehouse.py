@@ -23,15 +23,17 @@ def test_replacing_leaves_earlier_readers_alone(spark, warehouse):
 
 def test_write_that_dies_midway_leaves_the_previous_table(spark, warehouse):
     warehouse.publish("demo.numbers", spark.range(3))
+    doomed = spark.range(9).selectExpr("if(id = 8, raise_error('made-up failure'), id) AS id")
     with pytest.raises(Exception, match="made-up failure"):
-        warehouse.publish("demo.numbers", spark.range(9).selectExpr("if(id = 8, raise_error('made-up failure'), id) id"))
+        warehouse.publish("demo.numbers", doomed)
     assert warehouse.read("demo.numbers").count() == spark.table("demo.numbers").count() == 3
     assert warehouse.publish("demo.numbers", spark.range(4)).count() == 4
 
 
 def test_wrong_schema_is_refused_before_writing(spark, warehouse):
     notes = table(spark, "station_notes", [note(1, "", "")])
-    with pytest.raises(SchemaError, match="station_id should be bigint but is int; notes should be string but is absent"):
+    problems = "station_id should be bigint but is int; notes should be string but is absent"
+    with pytest.raises(SchemaError, match=problems):
         warehouse.publish("raw.station_notes", notes.withColumn("station_id", F.lit(1)).drop("notes"))
     assert not files.exists(spark, warehouse.root)
 
@@ -68,7 +70,8 @@ def test_upserts_replace_delete_and_are_compacted(spark, warehouse, monkeypatch)
     monkeypatch.setattr(incremental, "MAX_PARTS", 3)
     expected = {}
     for changes in [{"a": 1, None: 1, "gone": -1}, {"a": 2, "b": 2}, {None: -1}, {}, {None: 5, "b": -1}]:
-        rows = small_frame(spark, ({"key": key, "value": value} for key, value in changes.items()), "key string, value int")
+        records = ({"key": key, "value": value} for key, value in changes.items())
+        rows = small_frame(spark, records, "key string, value int")
         incremental.upsert(warehouse, "demo.values", rows, ["key"], keep="value > 0")
         expected = {key: value for key, value in (expected | changes).items() if value > 0}
         for stored in (warehouse.read("demo.values"), spark.table("demo.values")):
