@@ -24,9 +24,9 @@ def forecast_quality_gates(
     spark: SparkSession, data_dir: str, destination: str | None = None, *, thresholds: Thresholds = DEFAULTS.thresholds
 ) -> DataFrame:
     """Apply the four gates to every model version and write one JSON report for each."""
-    judged = materialize(gates.verdicts(_scored(spark, data_dir), thresholds))
-    Warehouse.open(spark, destination).publish(PAST_GATE_REPORTS, gates.gate_reports(judged, thresholds), "json")
-    return gates.gate_rows(judged, thresholds)
+    checked = materialize(gates.verdicts(_scored(spark, data_dir), thresholds))
+    Warehouse.open(spark, destination).publish(PAST_GATE_REPORTS, gates.gate_reports(checked, thresholds), "json")
+    return gates.gate_rows(checked, thresholds)
 
 
 def forecast_error_by_canton(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Every judged forecast, with the three largest misses ranked and labelled.
+-- Every scored forecast, with the three largest misses ranked and labelled.
 -- job: forecast_scatter
 -- uses: scored_forecasts, largest_misses
 SELECT model_version, target, station_id, s.actual, s.predicted, residual, error_rank, m.station_name AS label

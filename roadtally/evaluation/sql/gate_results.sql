@@ -11,7 +11,7 @@ WITH candidates AS (
     FROM error_figures LEFT JOIN errors_by_canton c USING (model_version, target)
     UNION ALL
     SELECT model_version, target, 'worst_station', station_name, error, 50, station_id FROM scored_forecasts
-), judged AS (
+), checked AS (
     SELECT model_version, target, gate, gate LIKE 'worst%' AND figure IS NULL AS vacant,
            if(vacant, 'N/A', subject) AS subject,
            if(vacant, 0, round_even(figure, if(gate = 'r2', 4, 2))) AS value, threshold,
@@ -22,4 +22,4 @@ WITH candidates AS (
 )
 SELECT * EXCLUDE (vacant), bool_and(gate_pass) OVER (PARTITION BY model_version, target) AS target_pass,
        bool_and(gate_pass) OVER (PARTITION BY model_version) AS overall_pass
-FROM judged
+FROM checked

@@ -10,7 +10,6 @@ from roadtally.functions.stations import in_region
 from roadtally.ingest import editions, parsing
 from roadtally.sources.deliveries import Deliveries
 from roadtally.sources.schemas import BULLETIN
-from roadtally.sources.scratch import materialize
 from roadtally.sources.warehouse import Warehouse
 
 ANNUAL_TABLE = "raw.annual_results"
@@ -21,11 +20,11 @@ BULLETIN_TABLES = {"annual": ANNUAL_TABLE, "classes": CLASSES_TABLE}
 
 def load_bulletins(deliveries: Deliveries, warehouse: Warehouse, *, newest_only: bool = False) -> DataFrame:
     """Replace both bulletin tables, with all editions or only the newest rows, and return them together."""
-    rows = parsing.bulletin_rows(deliveries.lines(deliveries.of_kind(*BULLETIN_TABLES)))
-    rows = materialize((editions.newest(rows) if newest_only else rows).select(*BULLETIN, "kind", *parsing.PROVENANCE))
 
     def load(kind: str) -> DataFrame:
-        return warehouse.publish(BULLETIN_TABLES[kind], rows.where(F.col("kind") == kind), all_editions=not newest_only)
+        rows = parsing.bulletin_rows(deliveries.lines(deliveries.of_kind(kind)))
+        rows = (editions.newest(rows) if newest_only else rows).select(*BULLETIN, "kind", *parsing.PROVENANCE)
+        return warehouse.publish(BULLETIN_TABLES[kind], rows, all_editions=not newest_only)
 
     annual, classes = concurrently(warehouse.spark, load, BULLETIN_TABLES).values()
     return annual.unionByName(classes)

@@ -117,69 +117,78 @@ def _grow(
     node, row = np.nonzero(weights)
     weight, count, levels = weights[node, row].astype(float), len(weights), []
     while count:
+        size, seen = np.bincount(node, weight, count), actual.take(row)
+        mean = np.bincount(node, weight * seen, count) / size
         level = np.zeros(count, NODE)
-        size = np.bincount(node, weight, count)
-        mean = np.bincount(node, weight * actual[row], count) / size
         level["root"], level["threshold"], level["value"] = not levels, np.inf, mean
         levels.append(level)
         divisible = size >= 2 * settings.min_samples_leaf
         if len(levels) > (settings.max_depth or DEEPEST) or not divisible.any():
             break
 
-        inside = divisible[node]
-        node, row, weight = node[inside], row[inside], weight[inside]
-        slot = (np.cumsum(divisible) - 1)[node]
-        excess = weight * (actual[row] - mean[node])
-        tested, cut, gain = _best_splits(binned, row, slot, weight, excess, size[divisible], settings, random)
+        node, row, weight, excess = _within(divisible, node, row, weight, weight * (seen - mean.take(node)))
+        tried, cells = _candidates(binned, row, node, settings, random)
+        choice, cut, gain = _best_splits(cells, node, weight, excess, size[divisible], settings)
+        tested = tried.take(choice)
+        goes_right = binned.take(row * binned.shape[1] + tested.take(node)) > cut.take(node)
 
         splits = gain > 1e-9
         parents = np.flatnonzero(divisible)[splits]
         level["input"][parents], level["gain"][parents] = tested[splits], gain[splits]
-        level["threshold"][parents] = edges[tested[splits], cut[splits]]
+        level["threshold"][parents] = edges[tested, cut][splits]
         level["step"][parents] = count - parents + 2 * np.arange(len(parents))
+        node, row, weight, goes_right = _within(splits, node, row, weight, goes_right)
+        node, count = 2 * node + goes_right, 2 * len(parents)
+    return np.concatenate(levels, dtype=NODE)
 
-        goes_right = binned[row, tested[slot]] > cut[slot]
-        inside = splits[slot]
-        node, row, weight = (2 * (np.cumsum(splits) - 1)[slot] + goes_right)[inside], row[inside], weight[inside]
-        count = 2 * len(parents)
-    return np.concatenate(levels)
+
+def _within(kept: np.ndarray, node: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``node`` and the other per-row columns for the rows of the kept nodes, which are numbered anew."""
+    if kept.all():
+        return node, *columns
+    rows = np.flatnonzero(kept.take(node))
+    return (kept.cumsum() - 1).take(node.take(rows)), *(column.take(rows) for column in columns)
+
+
+def _candidates(
+    binned: np.ndarray, row: np.ndarray, node: np.ndarray, settings: TreeSettings, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs that each node may split on, and for each row its bins of those inputs."""
+    nodes, inputs = node.max() + 1, binned.shape[1]
+    width = settings.inputs_per_split(inputs)
+    if width == inputs:
+        return np.arange(nodes * inputs) % inputs, binned.take(row, axis=0)
+    tried = random.random((nodes, inputs)).argsort(axis=1)[:, :width]
+    return tried, binned.take(tried.take(node, axis=0) + (row * inputs)[:, None])
 
 
 def _best_splits(
-    binned: np.ndarray,
-    row: np.ndarray,
-    node: np.ndarray,
-    weight: np.ndarray,
-    excess: np.ndarray,
-    size: np.ndarray,
-    settings: TreeSettings,
-    random: np.random.Generator,
+    cells: np.ndarray, node: np.ndarray, weight: np.ndarray, excess: np.ndarray, size: np.ndarray, rules: TreeSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, the input and last left bin that reduce the squared error most, and by how much."""
-    nodes, inputs, bins = len(size), binned.shape[1], settings.bins
-    width = settings.inputs_per_split(inputs)
-    if width < inputs:
-        tried = random.random((nodes, inputs)).argsort(axis=1)[:, :width]
-        cells = binned.ravel().take(tried.take(node, axis=0) + (row * inputs)[:, None])
-    else:
-        tried, cells = np.broadcast_to(np.arange(inputs), (nodes, inputs)), binned.take(row, axis=0)
+    """Per node, the candidate and last left bin that reduce the squared error most, and by how much.
+
+    ``excess`` is each row's weighted distance from its node's mean. Candidates are numbered across all nodes.
+    """
+    nodes, width, bins = len(size), cells.shape[1], rules.bins
     keys = np.arange(0, nodes * width * bins, bins).reshape(nodes, width).take(node, axis=0)
     keys += cells
 
     # One histogram carries both sums: the whole part counts rows, the fraction is their scaled-down excess.
     scale = 4 * np.bincount(node, np.abs(excess), nodes) + 1e-9
-    histogram = np.bincount(keys.ravel(), np.repeat(weight + excess / scale[node], width))
+    histogram = np.bincount(keys.ravel(), (weight + excess / scale.take(node)).repeat(width))
+
+    # Running sums over the filled bins only; taking off a node's size after each input restarts them from zero.
     filled = np.flatnonzero(histogram != 0)
     starts = np.searchsorted(filled, np.arange(0, nodes * width * bins + 1, bins))
     sums = histogram.take(filled)
-    sums[starts[1:] - 1] -= np.repeat(size, width)
+    sums[starts[1:] - 1] -= size.repeat(width)
     sums = sums.cumsum()
 
-    per_node = np.diff(starts[::width])
+    first, cuts = starts[:-1:width], starts[width::width] - starts[:-1:width]
     left = np.rint(sums)
-    right = np.repeat(size, per_node) - left
-    score = np.square(sums - left) * (np.minimum(left, right) >= settings.min_samples_leaf) / (left * right + 1e-9)
-    top = np.maximum.reduceat(score, starts[:-1:width])
-    tied = np.flatnonzero(score == np.repeat(top, per_node))
-    best = filled[tied[np.searchsorted(tied, starts[:-1:width])]]
-    return tried.ravel()[best // bins], best % bins, top * size * scale * scale
+    right = size.repeat(cuts) - left
+    score = np.square(sums - left) * (np.minimum(left, right) >= rules.min_samples_leaf) / (left * right + 1e-9)
+    top = np.maximum.reduceat(score, first)
+    tied = np.flatnonzero(score == top.repeat(cuts))
+    choice, cut = np.divmod(filled[tied[tied.searchsorted(first)]], bins)
+    return choice, cut, top * size * scale * scale

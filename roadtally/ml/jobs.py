@@ -45,7 +45,7 @@ def train_models(
 def evaluate_models(
     spark: SparkSession, data_dir: str, destination: str | None = None, *, thresholds: Thresholds = DEFAULTS.thresholds
 ) -> DataFrame:
-    """Decide by the four gates whether the saved models are approved. A trial run judges the linear baseline."""
+    """Decide by the four gates whether the saved models are approved. A trial run assesses the linear baseline."""
     return approval.evaluate(tables.open_prepared(spark, data_dir, destination, training.prepare_baseline), thresholds)
 
 
@@ -59,7 +59,7 @@ def retrain_on_gate_failure(
 ) -> DataFrame:
     """Train, check the gates and, if any fails, train once more with a doubled search and check again."""
     warehouse = tables.open_prepared(spark, data_dir, destination, tables.build_features)
-    return approval.train_until_judged(warehouse, draws, thresholds)
+    return approval.train_with_retry(warehouse, draws, thresholds)
 
 
 def predict_traffic(

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from roadtally.domain import BOOSTING, FOREST
 from roadtally.ml.growing import DEEPEST, TreeSettings
 from roadtally.ml.preparation import Medians, Sample, filled_sql
+from roadtally.operators.layout import in_fixed_order
 
 DEFAULT_SETTINGS = {
     FOREST: TreeSettings(n_estimators=200, max_depth=8, min_samples_leaf=3),
     BOOSTING: TreeSettings(n_estimators=150, max_depth=4, learning_rate=0.08, subsample=0.8),
 }
 
-# A forest is a few heavy jobs and gains from many tasks even on few rows; boosting is hundreds of light ones.
-MIN_PARTITIONS = {FOREST: 8, BOOSTING: 2}
+# Half of Spark's default, because the ensembles of all targets are fitted at the same time.
+HISTOGRAM_MB_PER_TASK = 128
 
 VECTOR = "_inputs"
 
@@ -67,15 +68,16 @@ def fit_trees(features: DataFrame, sample: Sample, settings: TreeSettings, seed:
         "featureSubsetStrategy": settings.max_features or "all",
         "subsamplingRate": settings.subsample or 1.0,
         "maxBins": settings.bins,
+        "maxMemoryInMB": HISTOGRAM_MB_PER_TASK,
         "seed": seed,
     }
     if settings.boosted:
         # Spark fits each tree to twice the residual, so half the step adds learning_rate × residual.
         estimator = GBTRegressor(maxIter=settings.n_estimators, stepSize=settings.learning_rate / 2, **shared)
     else:
-        estimator = RandomForestRegressor(numTrees=settings.n_estimators, **shared)
+        estimator = RandomForestRegressor(numTrees=settings.n_estimators, cacheNodeIds=True, **shared)
     rows = assembled(features.where(sample.condition), sample.medians).select("station_id", VECTOR, sample.target)
-    rows = in_fixed_order(rows, "station_id", MIN_PARTITIONS[family(settings)])
+    rows = in_fixed_order(rows, "station_id")
     return TreeModel(family(settings), sample.medians, estimator.fit(rows))
 
 

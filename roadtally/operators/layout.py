@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 
 from roadtally.sources.scratch import materialize
 
+MIN_PARTITIONS = 3
 ROWS_PER_PARTITION = 500_000
 
 
-def in_fixed_order(rows: DataFrame, key: str, min_partitions: int = 2) -> DataFrame:
+def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
     """The rows, stored in partitions and an order that depend only on the data. ``key`` must be unique.
 
     Spark ML draws its random numbers partition by partition, so a seed repeats a result only if the layout repeats
     too, whatever the cluster's size, the input's file splits or the tasks that had to be retried.
     """
-    partitions = max(min_partitions, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    partitions = max(MIN_PARTITIONS, math.ceil(rows.count() / ROWS_PER_PARTITION))
     return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))

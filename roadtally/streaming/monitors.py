@@ -49,16 +49,16 @@ def validate(feed: DataFrame, annual: DataFrame, warehouse: Warehouse, pace: Pac
 
     def apply_batch(messages: DataFrame, batch_id: int) -> None:
         matched = join_lookup(materialize(messages), known, ["station_id"], spread_by=["reading_id"], how="left")
-        judged = matched.selectExpr(*messages.columns, f"{_VERDICT} AS verdict")
-        counts = judged.groupBy(utc_date("received_at").alias("received_date"), "verdict").agg(
+        checked = matched.selectExpr(*messages.columns, f"{_VERDICT} AS verdict")
+        counts = checked.groupBy(utc_date("received_at").alias("received_date"), "verdict").agg(
             F.count("*").alias("n_messages"),
             F.count_if(F.isnull("adt_value")).alias("n_null_values"),
             F.count_if(elapsed("issued_at", "received_at") > microseconds(LATE_AFTER)).alias("n_late"),
         )
         all_of(
             warehouse.spark,
-            lambda: append_once(warehouse, ACCEPTED, judged.where("verdict = 'accepted'").drop("verdict"), batch_id),
-            lambda: append_once(warehouse, QUARANTINE, judged.where("verdict != 'accepted'"), batch_id),
+            lambda: append_once(warehouse, ACCEPTED, checked.where("verdict = 'accepted'").drop("verdict"), batch_id),
+            lambda: append_once(warehouse, QUARANTINE, checked.where("verdict != 'accepted'"), batch_id),
             lambda: accumulate_once(warehouse, DAILY_COUNTS, counts, key, add_up, batch_id),
         )
 

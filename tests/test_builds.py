@@ -44,6 +44,12 @@ def test_rerunning_one_stage_makes_the_later_ones_due(warehouse):
         run_stages(warehouse, build.stages, only="z")
 
 
+def test_stages_after_a_newly_run_one_are_repeated(warehouse):
+    build = Recorder()
+    run_stages(warehouse, build.stages[1:])
+    assert run_stages(warehouse, build.stages, resume=True) == {"a": 2, "b": 2, "c": 2}
+
+
 def test_build_that_dies_in_a_write_ends_like_an_unbroken_one(spark, small_dir, warehouse, monkeypatch):
     intact = tables.features.feature_matrix
 

@@ -63,10 +63,10 @@ def test_session_leaves_a_log_scores_and_importances(trained):
 
 def test_reloaded_bundle_scores_as_in_training_and_matches_the_written_rows(spark, small_dir, trained):
     warehouse, runs = trained
-    judged = by_key(jobs.evaluate_models(spark, small_dir, warehouse.root), "target")
-    assert set(judged) == set(TARGETS)
+    checked = by_key(jobs.evaluate_models(spark, small_dir, warehouse.root), "target")
+    assert set(checked) == set(TARGETS)
     for target, rows in warehouse.read(approval.SCORED_STATIONS).toPandas().groupby("target"):
-        verdict, run = judged[target], runs[target, judged[target].model_type]
+        verdict, run = checked[target], runs[target, checked[target].model_type]
         rows = rows[rows.actual != 0].assign(error=lambda r: 100 * ((r.actual - r.predicted) / r.actual).abs())
         cantons = rows.groupby("canton").error.mean()
         assert run.is_best and (verdict.mae, verdict.rmse, verdict.r2) == pytest.approx((run.mae, run.rmse, run.r2))
