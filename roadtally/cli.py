@@ -5,11 +5,12 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields, is_dataclass, replace
+from dataclasses import asdict, fields, is_dataclass, replace
 from datetime import datetime
 from importlib import import_module
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from roadtally.plans.jobs import full_refresh
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (StageFailedError, MissingTableError, FileNotFoundError, ValueError) as error:
+    except (StageFailedError, MissingTableError, FileNotFoundError, ValueError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -87,11 +88,15 @@ def _options_of(job: Callable) -> list[inspect.Parameter]:
 
 def _add_option(parser: argparse.ArgumentParser, name: str, default: Any) -> None:
     """An option whose type is that of its default. A group of settings is given as a JSON object."""
+
+    def settings(text: str) -> Any:
+        return _changed(default, json.loads(text))
+
     flag = f"--{name.replace('_', '-')}"
     if isinstance(default, bool):
         parser.add_argument(flag, action="store_true")
     elif is_dataclass(default):
-        parser.add_argument(flag, type=lambda text: _changed(default, json.loads(text)), default=default, help="JSON")
+        parser.add_argument(flag, type=settings, default=default, metavar="JSON", help=json.dumps(asdict(default)))
     else:
         convert = {datetime: datetime.fromisoformat, type(None): str}.get(type(default), type(default))
         parser.add_argument(flag, type=convert, default=default, help="default: %(default)s")

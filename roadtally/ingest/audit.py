@@ -26,7 +26,8 @@ def header_findings(files: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         files.join(lengths, "file_id", "left")
         .join(layouts, "file_id", "left")
-        .selectExpr("file_id", "kind", "coalesce(count, 0) AS line_count", status, "missing_months", "annual_cell")
+        .withColumn("line_count", F.zeroifnull("count"))
+        .selectExpr("file_id", "file_name", "kind", "line_count", status, "missing_months", "annual_cell")
     )
 
 

@@ -27,11 +27,15 @@ def load_raw_layer(spark: SparkSession, input_dir: str, destination: str | None
     return loading.overview(warehouse)
 
 
-def bulletin_header_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell for each bulletin, before loading it, whether it has lines, a header and all value columns."""
+def bulletin_header_check(spark: SparkSession, input_dir: str, *, with_names: bool = False) -> DataFrame:
+    """Tell for each bulletin, before loading it, whether it has lines, a header and all value columns.
+
+    ``with_names`` adds ``file_name``, which is how to look up the ids of files that have no register.
+    """
     deliveries = Deliveries(spark, input_dir)
     files = deliveries.of_kind(*loading.BULLETIN_TABLES)
-    return audit.header_findings(files, deliveries.lines(files))
+    findings = audit.header_findings(files, deliveries.lines(files))
+    return findings if with_names else findings.drop("file_name")
 
 
 def bulletin_preview(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def current_bulletin(warehouse: Warehouse, kind: str = "annual") -> DataFrame:
     """A bulletin table as later stages need it: superseded editions are left out if the load kept them."""
     table = BULLETIN_TABLES[kind]
     rows = warehouse.read(table)
-    keeps_editions = warehouse.raw_dir is None and warehouse.current(table).details.get("all_editions")
+    keeps_editions = not warehouse.reads_in_place(table) and warehouse.current(table).details.get("all_editions")
     return editions.newest(rows) if keeps_editions else rows
 
 

@@ -14,7 +14,7 @@ from roadtally.functions.literals import sql_literal
 from roadtally.sources import files
 from roadtally.sources.schemas import check_schema
 from roadtally.sources.scratch import scratch_folder
-from roadtally.sources.tables import read_table, table_path
+from roadtally.sources.tables import has_table, read_table, table_path
 from roadtally.sources.versions import COMMIT_FILE, Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ class Warehouse:
 
     Attributes:
         root: The destination folder; created with the first table.
-        raw_dir: A data folder whose tables stand in for the ``raw`` schema, read in place.
+        raw_dir: A data folder. The raw tables that it has are read in place, instead of the warehouse's own.
         catalog_prefix: Put before schema names in the catalog, to keep trial runs apart from production.
     """
 
@@ -91,7 +91,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current content. The frame stays valid when the table is replaced later."""
-        if self._is_read_in_place(name):
+        if self.reads_in_place(name):
             return read_table(self.spark, self.raw_dir, name.removeprefix("raw."))
         return self._load(self.current(name))
 
@@ -127,7 +127,7 @@ class Warehouse:
 
     def register(self, name: str) -> str:
         """List a table or view in this session's catalog, for use in SQL, and return its name there."""
-        if self._is_read_in_place(name):
+        if self.reads_in_place(name):
             path = files.qualified(self.spark, table_path(self.raw_dir, name.removeprefix("raw.")))
             return self._list_table(name, path, "parquet", self.read(name).schema)
         version = self.current(name)
@@ -145,8 +145,10 @@ class Warehouse:
         """List every table and view in this session's catalog."""
         return [self.register(name) for name in self.names() if {"format", "query"} & self.current(name).details.keys()]
 
-    def _is_read_in_place(self, name: str) -> bool:
-        return self.raw_dir is not None and name.startswith("raw.")
+    def reads_in_place(self, name: str) -> bool:
+        """Whether this is a raw table that ``raw_dir`` provides."""
+        schema, _, table = name.partition(".")
+        return schema == "raw" and self.raw_dir is not None and has_table(self.spark, self.raw_dir, table)
 
     def _missing(self, *names: str) -> MissingTableError:
         return MissingTableError(f"{', '.join(names)} not found in {self.root}; run the earlier stages first")

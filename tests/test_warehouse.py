@@ -38,6 +38,12 @@ def test_wrong_schema_is_refused_before_writing(spark, warehouse):
     assert not files.exists(spark, warehouse.root)
 
 
+def test_raw_tables_come_from_the_data_folder_only_if_it_has_them(spark, warehouse, small_dir, tmp_path):
+    warehouse.publish("raw.station_notes", table(spark, "station_notes", [note(1, "", "")]))
+    assert Warehouse.open(spark, warehouse.root, str(tmp_path)).read("raw.station_notes").count() == 1
+    assert Warehouse.open(spark, warehouse.root, small_dir).read("raw.station_notes").count() > 1
+
+
 def test_missing_tables_are_named(warehouse):
     with pytest.raises(MissingTableError, match="mart.a, mart.b not found"):
         warehouse.require("mart.a", "mart.b")
