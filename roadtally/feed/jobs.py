@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtally.concurrency import concurrently
 from roadtally.feed import corrections, revisions
 from roadtally.marts import tables
-from roadtally.sources.scratch import materialize
 from roadtally.sources.tables import read_table
 from roadtally.sources.warehouse import Warehouse
 
@@ -18,11 +17,8 @@ def merge_feed_corrections(spark: SparkSession, data_dir: str, destination: str
     """Merge late corrections into the stored fact table, staging it first if absent, and keep the unmatched ones."""
     warehouse = Warehouse.open(spark, destination, data_dir)
     monthly = warehouse.read(tables.MONTHLY) if warehouse.exists(tables.MONTHLY) else tables.build_monthly(warehouse)
-    latest = materialize(corrections.latest_corrections(read_table(spark, data_dir, "monthly_feed")))
-    outputs = {
-        tables.MONTHLY: corrections.corrected(monthly, latest),
-        REJECTED_CORRECTIONS: corrections.unmatched(latest, monthly),
-    }
+    matched, rejected = corrections.match_corrections(read_table(spark, data_dir, "monthly_feed"), monthly)
+    outputs = {tables.MONTHLY: corrections.corrected(monthly, matched), REJECTED_CORRECTIONS: rejected}
     merged = concurrently(spark, lambda name: warehouse.publish(name, outputs[name]), outputs)[tables.MONTHLY]
     return merged.select(*corrections.FACT_KEY, "adt_value", "previous_value", "reading_id", "months_with_data")
 

@@ -35,4 +35,5 @@ def utc_date(instant: str) -> Column:
 def parse_day(text: str) -> Column:
     """A real date written exactly as ``dd.MM.yyyy``; null for anything else."""
     well_formed = F.col(text).rlike(r"\A[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4}\z")
-    return F.when(well_formed, F.expr(f"try_cast(array_join(reverse(split({text}, '[.]')), '-') AS date)"))
+    iso = F.expr(f"concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), substr({text}, 1, 2))")
+    return F.when(well_formed, iso.try_cast("date"))
