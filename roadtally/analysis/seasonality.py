@@ -58,7 +58,8 @@ def shape_clusters(
 
 def _best_clustering(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     def start(offset: int) -> tuple[tuple[int, float], KMeansModel]:
-        kmeans = KMeans(predictionCol="label", k=clusters, seed=seed + offset)
+        # The block solver fails when there are fewer distinct points than clusters.
+        kmeans = KMeans(predictionCol="label", k=clusters, solver="row", seed=seed + offset)
         model = kmeans.setInitSteps(clusters).setMaxIter(100).fit(points)
         occupied = sum(size > 0 for size in model.summary.clusterSizes)
         return (-occupied, model.summary.trainingCost), model

@@ -84,9 +84,10 @@ def note_rows(lines: DataFrame) -> DataFrame:
 
 
 def _header_width(lines: DataFrame) -> int:
-    """Enough cells for the widest header. Cells to the right of a header have no meaning."""
+    """Enough cells for the widest header. Cells to the right of a header's last title have no meaning."""
     header_lines = lines.where(F.col("line_no") == BULLETIN_HEADER_LINE)
-    commas = header_lines.selectExpr(f"max(regexp_count(decode(line_bytes, '{ENCODING}'), ','))").collect()[0][0]
+    titles = f"trim(TRAILING ',' FROM decode(line_bytes, '{ENCODING}'))"
+    commas = header_lines.selectExpr(f"max(regexp_count({titles}, ','))").collect()[0][0]
     return max((commas or 0) + 1, FIXED_CELLS)
 
 

@@ -89,19 +89,26 @@ class Deliveries:
         over the bytes undecoded. A line's number is its place in its split plus the lines of all earlier splits.
         The files' names become a filter on Spark's listing of the folder, so that other files are never opened.
         """
-        split, names = ["file_name", "_split"], [row.file_name for row in chosen.select("file_name").collect()]
-        text = self.spark.read.options(**_EVERY_CSV).text(self.folder)
-        lines = text.select(
+        names = [row.file_name for row in chosen.select("file_name").collect()]
+        text = self.spark.read.text(self.folder, recursiveFileLookup=True).select(
             self._relative("url_decode(replace(_metadata.file_path, '+', '%2B'))").alias("file_name"),
             F.expr("_metadata.file_block_start AS _split"),
             F.expr("binary(value) AS line_bytes"),
-        ).where(f"file_name IN ({sql_list(names) or 'NULL'})")
-        earlier = F.sum("count").over(Window.partitionBy("file_name").orderBy("_split")) - F.col("count")
-        splits = lines.groupBy(*split).count().withColumn("_earlier", earlier)
-        in_order = lines.withColumn("_read", F.monotonically_increasing_id())
-        placed = join_lookup(in_order, materialize(splits.join(chosen, "file_name")), split, spread_by=["line_bytes"])
-        place = F.row_number().over(Window.partitionBy("file_id", *split).orderBy("_read"))
-        return placed.withColumn("line_no", F.col("_earlier") + place)
+        )
+        # Read only once: splits depend on the number of executors, so a second scan might cut the files elsewhere.
+        lines = materialize(
+            text.where(f"file_name IN ({sql_list(names) or 'NULL'})").withColumn("_id", F.monotonically_increasing_id())
+        )
+        split = ["file_name", "_split"]
+        last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("_split"))
+        offsets = (
+            lines.groupBy(*split)
+            .agg(F.count("*").alias("n_lines"), F.max("_id").alias("last_id"))
+            .select(*split, (last_line_no - F.col("last_id")).alias("_offset"))
+            .join(chosen, "file_name")
+        )
+        placed = join_lookup(lines, materialize(offsets), split, spread_by=["_id"])
+        return placed.withColumn("line_no", F.expr("_id + _offset"))
 
     def _relative(self, path: str) -> Column:
         return F.expr(f"substring({path}, {len(files.qualified(self.spark, self.folder)) + 2})")

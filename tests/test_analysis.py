@@ -6,6 +6,7 @@ import pytest
 
 from roadtally.analysis import jobs, seasonality
 from roadtally.domain import MONTH_COLUMNS
+from tests import awkward
 from tests.brute_force import shapes_of, stations_of
 from tests.samples import station, table, year
 from tests.support import by_key, run_sql
@@ -49,7 +50,7 @@ def test_shape_clusters_are_tight_stable_and_repeatable(spark, medium_dir, wareh
     assert dict(again.collect()) == clusters.to_dict()
 
 
-@pytest.mark.parametrize("distinct_shapes", [0, 2, 4])
+@pytest.mark.parametrize("distinct_shapes", [0, 1, 4])
 def test_as_many_clusters_as_shapes_when_those_are_few(spark, distinct_shapes):
     flat = [100.0] * 12
     rows = [station(number, year(flat, m7=100.0 + number)) for number in range(distinct_shapes)]
@@ -58,6 +59,12 @@ def test_as_many_clusters_as_shapes_when_those_are_few(spark, distinct_shapes):
     assert {row.cluster_id for row in members.collect()} == set(range(distinct_shapes))
 
 
+def test_fewer_shapes_than_clusters_among_very_few_stations(spark):
+    members, means = seasonality.shape_clusters(seasonality.shapes(table(spark, "annual_results", awkward.ANNUAL)))
+    assert sorted(row.cluster_size for row in means.collect()) == [1, 1, 2]
+    assert {row.distance for row in members.collect()} == {0}
+
+
 def test_similar_stations_are_the_nearest_in_shape(spark, awkward_dir):
     shapes = shapes_of(awkward_dir)
     found = jobs.approx_similar_stations(spark, awkward_dir).toPandas()

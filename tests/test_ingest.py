@@ -57,7 +57,10 @@ def test_csv_files_read_in_many_splits_equal_their_archive(spark, small_dir, tmp
     configure("spark.sql.files.maxPartitionBytes", 2000)
 
     deliveries = Deliveries(spark, str(tmp_path))
-    assert_same_rows(deliveries.lines(deliveries.files()).select(*archive.column_names), archive)
+    numbered = deliveries.lines(deliveries.files()).select(*archive.column_names)
+    # Losing executors changes the size of splits, as this does.
+    configure("spark.sql.files.maxPartitionBytes", 3000)
+    assert_same_rows(numbered, archive)
 
 
 def test_files_without_a_register_are_known_by_their_names(spark, tmp_path):
