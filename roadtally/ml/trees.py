@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     BOOSTING: TreeSettings(n_estimators=150, max_depth=4, learning_rate=0.08, subsample=0.8),
 }
 
+# A tree of unlimited depth would grow with the table until the model no longer fits in memory.
+MAX_LEAVES = 10_000
 # Half of Spark's default, because the ensembles of all targets are fitted at the same time.
 HISTOGRAM_MB_PER_TASK = 128
 
@@ -65,6 +67,7 @@ def fit_trees(features: DataFrame, sample: Sample, settings: TreeSettings, seed:
         "labelCol": sample.target,
         "maxDepth": settings.max_depth or DEEPEST,
         "minInstancesPerNode": settings.min_samples_leaf,
+        "minWeightFractionPerNode": 0.0 if settings.max_depth else 1 / MAX_LEAVES,
         "featureSubsetStrategy": settings.max_features or "all",
         "subsamplingRate": settings.subsample or 1.0,
         "maxBins": settings.bins,
