@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.ml.growing import NODE, TreeSettings, filled, grow_ensemble, predict
+from roadtally.ml.growing import NODE, TreeSettings, filled, grow_ensemble, predict, related_forecasts
 from roadtally.ml.preparation import Medians, Sample, filled_sql
 from roadtally.ml.trees import family
 from roadtally.sources.schemas import Schema, ddl
@@ -79,18 +79,22 @@ def held_out_errors(
     A station is forecast by a model fitted to the other folds' stations of its block. With one block that is ordinary
     cross-validation. With more it measures block-sized models, which err a little more than one of the whole table.
     """
+    lineages: dict[str, dict[int, TreeSettings]] = {}
+    for number, settings in enumerate(candidates):
+        lineages.setdefault(settings.lineage, {})[number] = settings
 
-    def validate(block: pd.DataFrame, target: str, fold: int, medians: dict, number: int) -> Iterator[tuple]:
-        block, settings = block.dropna(subset=target), candidates[number]
+    def validate(block: pd.DataFrame, target: str, fold: int, medians: dict, lineage: str) -> Iterator[tuple]:
+        block, related = block.dropna(subset=target), lineages[lineage]
         inputs, actual = filled(block, medians), block[target].to_numpy()
         held_out = block["fold"].to_numpy() == fold
         if held_out.any() and not held_out.all():
-            random = np.random.default_rng([seed, fold, zlib.crc32(repr(settings).encode())])
-            nodes = grow_ensemble(inputs[~held_out], actual[~held_out], settings, random)
-            misses = np.abs(actual[held_out] - predict(nodes, inputs[held_out]))
-            yield target, number, fold, misses.sum(), len(misses)
+            random = np.random.default_rng([seed, fold, zlib.crc32(lineage.encode())])
+            training = inputs[~held_out], actual[~held_out]
+            forecasts = related_forecasts(*training, inputs[held_out], list(related.values()), random)
+            for number, misses in zip(related, np.abs(forecasts - actual[held_out])):
+                yield target, number, fold, misses.sum(), len(misses)
 
-    chores = [(*key, sample.medians, number) for number in range(len(candidates)) for key, sample in folds.items()]
+    chores = [(*key, sample.medians, lineage) for lineage in lineages for key, sample in folds.items()]
     columns = {"target": "string", "candidate": "int", "fold": "int", "error": "double", "n": "bigint"}
     errors = _on_blocks(features, blocks, chores, validate, columns)
     return errors.groupBy("target", "candidate", "fold").agg(F.expr("sum(error) / sum(n) AS mae"))

@@ -44,6 +44,16 @@ class TreeSettings:
         """Whether the trees correct each other instead of voting."""
         return self.learning_rate is not None
 
+    @property
+    def depth(self) -> int:
+        """The depth at which trees stop."""
+        return self.max_depth or DEEPEST
+
+    @property
+    def lineage(self) -> str:
+        """Equal for settings that can share trees: forests that differ only in size and depth."""
+        return repr(self if self.boosted else (self.max_features, self.min_samples_leaf))
+
     @property
     def bins(self) -> int:
         """Into how many ranges an input is cut. Boosted trees have few nodes and can afford more."""
@@ -90,15 +100,36 @@ def grow_ensemble(
     return np.concatenate(runs)
 
 
-def predict(nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """The sum over all trees of the leaf that each row reaches."""
+def related_forecasts(
+    inputs: np.ndarray, actual: np.ndarray, unseen: np.ndarray, related: list[TreeSettings], random: np.random.Generator
+) -> np.ndarray:
+    """A line of forecasts for ``unseen`` from each of several settings with the same :attr:`TreeSettings.lineage`.
+
+    A smaller forest is the first trees of a larger one and a shallower tree is the top of a deeper one, so every
+    tree is grown once, as deep as any of the forests that use it need.
+    """
+    forecasts, grown = np.zeros((len(related), len(unseen))), 0
+    for size in sorted({settings.n_estimators for settings in related}):
+        users = {line: settings for line, settings in enumerate(related) if settings.n_estimators >= size}
+        deepest = max(users.values(), key=lambda settings: settings.depth)
+        nodes = grow_ensemble(inputs, actual, deepest, random, size - grown)
+        for line, settings in users.items():
+            forecasts[line] += predict(nodes, unseen, settings.depth) * deepest.n_estimators / settings.n_estimators
+        grown = size
+    return forecasts
+
+
+def predict(nodes: np.ndarray, inputs: np.ndarray, depth: int = DEEPEST) -> np.ndarray:
+    """The sum over all trees of the node that each row reaches in at most ``depth`` steps."""
     step, tested, threshold, value = (nodes[name].copy() for name in ("step", "input", "threshold", "value"))
     cells, row_starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
     roots, total = np.flatnonzero(nodes["root"]), np.zeros(len(inputs))
     group = max(1, _ROWS_PER_GROUP // max(1, len(inputs)))
     for first in range(0, len(roots), group):
         at = np.repeat(roots[first : first + group, None], len(inputs), axis=1)
-        while (moves := step.take(at)).any():
+        for _ in range(depth):
+            if not (moves := step.take(at)).any():
+                break
             at += moves + (cells.take(row_starts + tested.take(at)) > threshold.take(at))
         total += value.take(at).sum(axis=0)
     return total
@@ -123,7 +154,7 @@ def _grow(
         level["root"], level["threshold"], level["value"] = not levels, np.inf, mean
         levels.append(level)
         divisible = size >= 2 * settings.min_samples_leaf
-        if len(levels) > (settings.max_depth or DEEPEST) or not divisible.any():
+        if len(levels) > settings.depth or not divisible.any():
             break
 
         node, row, weight, excess = _within(divisible, node, row, weight, weight * (seen - mean.take(node)))

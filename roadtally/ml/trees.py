@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.domain import BOOSTING, FOREST
-from roadtally.ml.growing import DEEPEST, TreeSettings
+from roadtally.ml.growing import TreeSettings
 from roadtally.ml.preparation import Medians, Sample, filled_sql
 from roadtally.operators.layout import in_fixed_order
 
@@ -65,7 +65,7 @@ def fit_trees(features: DataFrame, sample: Sample, settings: TreeSettings, seed:
     shared = {
         "featuresCol": VECTOR,
         "labelCol": sample.target,
-        "maxDepth": settings.max_depth or DEEPEST,
+        "maxDepth": settings.depth,
         "minInstancesPerNode": settings.min_samples_leaf,
         "minWeightFractionPerNode": 0.0 if settings.max_depth else 1 / MAX_LEAVES,
         "featureSubsetStrategy": settings.max_features or "all",

@@ -7,7 +7,7 @@ from roadtally.domain import BOOSTING, FOREST
 from roadtally.ml import jobs
 from roadtally.ml.blocks import BlockTreeModel
 from roadtally.ml.bundle import Bundle
-from roadtally.ml.growing import TreeSettings, grow_ensemble, predict
+from roadtally.ml.growing import TreeSettings, grow_ensemble, predict, related_forecasts
 from roadtally.ml.preparation import target_samples
 from roadtally.ml.search import SEARCH_SPACE, Search, Trial, draw_settings
 from roadtally.ml.trees import TreeModel
@@ -54,6 +54,18 @@ def test_forest_is_a_mean_of_its_trees_and_copes_with_one_row():
     assert predict(grow_ensemble(inputs[:1], actual[:1], settings, generator), inputs) == pytest.approx(actual[0])
 
 
+def test_forests_that_share_trees_forecast_as_if_grown_alone():
+    generator = np.random.default_rng(0)
+    inputs, unseen = generator.random((400, 1)), generator.random((50, 1))
+    actual = np.sin(6 * inputs[:, 0]) + generator.normal(0, 0.3, 400)
+    related = [TreeSettings(4, None, 3), TreeSettings(9, 2, 3), TreeSettings(6, 3, 3)]
+    assert len({settings.lineage for settings in related}) == 1
+    together = related_forecasts(inputs, actual, unseen, related, np.random.default_rng(1))
+    for settings, forecasts in zip(related, together):
+        alone = grow_ensemble(inputs, actual, settings, np.random.default_rng(1))
+        np.testing.assert_allclose(forecasts, predict(alone, unseen))
+
+
 @pytest.mark.parametrize("model_type", SEARCH_SPACE)
 def test_draws_are_distinct_and_a_wider_search_extends_a_narrower(model_type):
     drawn = draw_settings(model_type, 40, seed=42)
