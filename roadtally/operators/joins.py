@@ -1,4 +1,4 @@
-"""A many-to-one join that survives hot keys on the many side."""
+"""Joins that broadcast only what they have measured, and survive hot keys otherwise."""
 
 from collections.abc import Sequence
 
@@ -31,6 +31,11 @@ def join_lookup(
     return salted.drop("_tasks").join(copies.drop("_tasks"), [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Measure a frame once and mark it for broadcasting if it is small. For joins whose keys are not hot."""
+    return F.broadcast(frame) if _size_in_bytes(frame) <= BROADCAST_BYTES.of(frame) else frame
+
+
 def _size_in_bytes(frame: DataFrame) -> int:
     """The frame's size as JSON, which counts long strings and arrays and exceeds its size in memory."""
     return frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*))) + 32), 0)").collect()[0][0]

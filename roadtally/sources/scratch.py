@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -26,3 +28,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def as_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for large frames: compressed, read by column, and with its shuffle files released."""
+    spark = frame.sparkSession
+    path, before = scratch_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(path)
