@@ -1 +1,8 @@
 """Forecasts of October, November and December from a station's first nine months."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code they run, so executors need numpy and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

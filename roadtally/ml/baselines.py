@@ -10,12 +10,11 @@ from roadtally.domain import LINEAR, MODEL_TYPES
 from roadtally.evaluation.errors import error_figures
 from roadtally.evaluation.runs import simplicity
 from roadtally.marts.features import INPUTS, TARGETS
-from roadtally.ml.blocks import BlockTreeModel
+from roadtally.ml.binned import BinnedModel
 from roadtally.ml.bundle import Bundle
-from roadtally.ml.growing import TreeSettings
 from roadtally.ml.linear import fit_linear
-from roadtally.ml.preparation import FOLDS, fold_samples, target_samples
-from roadtally.ml.trees import DEFAULT_SETTINGS, TreeModel, fit_trees
+from roadtally.ml.preparation import FOLDS, Sample, fold_samples, target_samples
+from roadtally.ml.trees import DEFAULT_SETTINGS, TreeModel, TreeSettings, fit_trees
 from roadtally.operators.reshape import stacked
 from roadtally.settings import DEFAULTS
 from roadtally.sources.frames import small_frame
@@ -33,7 +32,17 @@ def fit_families(
     seed: int = DEFAULTS.seed,
 ) -> dict[str, Bundle]:
     """An untuned bundle for each model type. Each target is fitted to all stations that have it."""
-    samples = target_samples(features, targets)
+    return fit_samples(features, model_types, target_samples(features, targets), settings, seed)
+
+
+def fit_samples(
+    features: DataFrame,
+    model_types: Sequence[str],
+    samples: Mapping[str, Sample],
+    settings: Mapping[str, TreeSettings] = DEFAULT_SETTINGS,
+    seed: int = DEFAULTS.seed,
+) -> dict[str, Bundle]:
+    """:func:`fit_families` for targets whose samples are already described."""
     models = {model_type: {} for model_type in model_types}
     if LINEAR in models:
         models[LINEAR] = fit_linear(features, samples)
@@ -92,7 +101,7 @@ def holdout_comparison(features: DataFrame, settings: Mapping[str, TreeSettings]
     )
 
 
-def ranked_importances(spark: SparkSession, forest: TreeModel | BlockTreeModel | None) -> DataFrame:
+def ranked_importances(spark: SparkSession, forest: TreeModel | BinnedModel | None) -> DataFrame:
     """All inputs by their importance in a forest, most important first; no rows without a forest."""
     shares = dict.fromkeys(INPUTS, 0.0) | forest.importances() if forest else {}
     ranked = enumerate(sorted(shares, key=lambda name: (-shares[name], name)), start=1)

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame
 from roadtally.concurrency import concurrently
 from roadtally.functions.literals import sql_list
 from roadtally.marts.features import INPUTS, TARGETS
-from roadtally.ml.blocks import BlockTreeModel
+from roadtally.ml.binned import BinnedModel
 from roadtally.ml.linear import LinearModel
 from roadtally.ml.trees import TreeModel
 from roadtally.sources.schemas import SchemaError
 from roadtally.sources.warehouse import MissingTableError, Warehouse
 
-type Model = LinearModel | TreeModel | BlockTreeModel
+type Model = LinearModel | TreeModel | BinnedModel
 
 BEST_MODELS = "ml.best_models"
 PREDICTION_COLUMNS = {target: target.replace("adt_", "pred_") for target in TARGETS}
 
-_CLASSES = {model_class.__name__: model_class for model_class in (LinearModel, TreeModel, BlockTreeModel)}
+_CLASSES = {model_class.__name__: model_class for model_class in (LinearModel, TreeModel, BinnedModel)}
 
 
 @dataclass(frozen=True)

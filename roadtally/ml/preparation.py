@@ -46,7 +46,7 @@ def _describe[Key](features: DataFrame, wanted: Mapping[Key, tuple[str, str]], m
     """Sizes and exact medians of all samples at once. What is collected is one row per sample and column."""
     conditions = [f"{target} IS NOT NULL AND {condition}" for target, condition in wanted.values()]
     targets = sorted({target for target, _ in wanted.values()})
-    values, found = _values(features, [*INPUTS, *targets]), defaultdict(dict)
+    values, found = input_values(features, [*INPUTS, *targets]), defaultdict(dict)
     for row in exact_quantiles(values, ["feature"], "value", _MEDIAN, conditions).collect():
         found[row.subset][row.feature] = row
 
@@ -66,7 +66,7 @@ def filled_sql(medians: Medians) -> dict[str, str]:
 
 def input_statistics(features: DataFrame) -> DataFrame:
     """Per ``feature`` with any value: its ``median``, and its ``mean`` and population ``deviation`` once filled."""
-    values = _values(features, INPUTS)
+    values = input_values(features, INPUTS)
     one_row_per_input = exact_quantiles(values, ["feature"], "value", _MEDIAN).select("feature", "median")
     filled = F.coalesce("value", "median")
     return (
@@ -79,7 +79,7 @@ def input_statistics(features: DataFrame) -> DataFrame:
 def standardised_inputs(features: DataFrame, statistics: DataFrame) -> DataFrame:
     """A row per station and input, filled and scaled with the at most 17 rows of :func:`input_statistics`."""
     return (
-        _values(features, INPUTS)
+        input_values(features, INPUTS)
         .join(F.broadcast(statistics), "feature")
         .selectExpr(
             "station_id",
@@ -91,7 +91,7 @@ def standardised_inputs(features: DataFrame, statistics: DataFrame) -> DataFrame
     )
 
 
-def _values(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+def input_values(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for each of the columns, with its name as ``feature`` and its content as ``value``."""
     values = ", ".join(f"double({name})" for name in columns)
     numbered = features.selectExpr("*", f"posexplode(array({values})) AS (position, value)")

@@ -1,6 +1,7 @@
-"""Forests and boosted trees, fitted by Spark ML over the whole table."""
+"""Settings of forests and boosted trees, and single fits of them by Spark ML over the whole table."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import asdict, dataclass
 from typing import Any, Self
 
 from pyspark.ml.feature import VectorAssembler
@@ -9,17 +10,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.domain import BOOSTING, FOREST
-from roadtally.ml.growing import TreeSettings
 from roadtally.ml.preparation import Medians, Sample, filled_sql
 from roadtally.operators.layout import in_fixed_order
 
+# The deepest tree that Spark ML grows; it stands for unlimited depth.
+DEEPEST = 30
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """Settings of a forest or, with a ``learning_rate``, of boosted trees. ``None`` depth is unlimited."""
+
+    n_estimators: int
+    max_depth: int | None
+    min_samples_leaf: int = 1
+    max_features: str | None = None
+    learning_rate: float | None = None
+    subsample: float | None = None
+
+    @property
+    def boosted(self) -> bool:
+        """Whether the trees correct each other instead of voting."""
+        return self.learning_rate is not None
+
+    @property
+    def depth(self) -> int:
+        """The depth at which trees stop."""
+        return self.max_depth or DEEPEST
+
+    def as_params(self) -> dict:
+        """The settings that apply to this kind of model, for the run log."""
+        return {name: value for name, value in asdict(self).items() if value is not None or name == "max_depth"}
+
+    def inputs_per_split(self, inputs: int) -> int:
+        """How many randomly chosen inputs a split may choose from."""
+        if self.max_features is None:
+            return inputs
+        return math.ceil(math.sqrt(inputs) if self.max_features == "sqrt" else float(self.max_features) * inputs)
+
+
 DEFAULT_SETTINGS = {
     FOREST: TreeSettings(n_estimators=200, max_depth=8, min_samples_leaf=3),
     BOOSTING: TreeSettings(n_estimators=150, max_depth=4, learning_rate=0.08, subsample=0.8),
 }
 
-# A tree of unlimited depth would grow with the table until the model no longer fits in memory.
-MAX_LEAVES = 10_000
+# Into how many ranges an input is cut. Boosted trees have few nodes and can afford more.
+MAX_BINS = {FOREST: 32, BOOSTING: 128}
 # Half of Spark's default, because the ensembles of all targets are fitted at the same time.
 HISTOGRAM_MB_PER_TASK = 128
 
@@ -67,10 +103,9 @@ def fit_trees(features: DataFrame, sample: Sample, settings: TreeSettings, seed:
         "labelCol": sample.target,
         "maxDepth": settings.depth,
         "minInstancesPerNode": settings.min_samples_leaf,
-        "minWeightFractionPerNode": 0.0 if settings.max_depth else 1 / MAX_LEAVES,
         "featureSubsetStrategy": settings.max_features or "all",
         "subsamplingRate": settings.subsample or 1.0,
-        "maxBins": settings.bins,
+        "maxBins": MAX_BINS[family(settings)],
         "maxMemoryInMB": HISTOGRAM_MB_PER_TASK,
         "seed": seed,
     }

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from roadtally.sources.scratch import materialize
 
 MIN_PARTITIONS = 3
-ROWS_PER_PARTITION = 500_000
+ROWS_PER_PARTITION = 4_000
+# Each partition sends its own histograms, so beyond this many the partitions grow instead.
+MAX_PARTITIONS = 8_192
 
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
@@ -16,5 +18,5 @@ def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
     Spark ML draws its random numbers partition by partition, so a seed repeats a result only if the layout repeats
     too, whatever the cluster's size, the input's file splits or the tasks that had to be retried.
     """
-    partitions = max(MIN_PARTITIONS, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    partitions = min(max(MIN_PARTITIONS, math.ceil(rows.count() / ROWS_PER_PARTITION)), MAX_PARTITIONS)
     return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))

@@ -1,69 +1,116 @@
-"""The parameter search and the trees that its tasks grow."""
+"""The parameter search and the trees that its shared passes grow."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadtally.domain import BOOSTING, FOREST
-from roadtally.ml import jobs
-from roadtally.ml.blocks import BlockTreeModel
+from roadtally.marts.features import INPUTS
+from roadtally.ml import binned, forests, jobs
 from roadtally.ml.bundle import Bundle
-from roadtally.ml.growing import TreeSettings, grow_ensemble, predict, related_forecasts
-from roadtally.ml.preparation import target_samples
+from roadtally.ml.preparation import FOLDS, fold_samples, target_samples
 from roadtally.ml.search import SEARCH_SPACE, Search, Trial, draw_settings
-from roadtally.ml.trees import TreeModel
+from roadtally.ml.splitting import hashed, row_draws
+from roadtally.ml.trees import TreeSettings, family, fit_trees
+from roadtally.operators.limits import BROADCAST_BYTES, ROWS_PER_TASK
+from roadtally.sources.scratch import materialize
 from tests.brute_force import scores
 
-CANDIDATES = [
-    TreeSettings(n_estimators=20, max_depth=5, min_samples_leaf=2, max_features="0.5"),
-    TreeSettings(n_estimators=4, max_depth=4, min_samples_leaf=2, learning_rate=0.5, subsample=1.0),
-]
-
-
-def exhaustive_tree(inputs: np.ndarray, actual: np.ndarray, depth: int, min_leaf: int) -> np.ndarray:
-    """The fitted values of a tree that tries every input and value at every node."""
-    sides = [column <= value for column in inputs.T for value in np.unique(column)]
-    allowed = [left for left in sides if min(left.sum(), (~left).sum()) >= min_leaf]
-    fitted = np.full(len(actual), actual.mean())
-    if depth and allowed:
-        best = min(allowed, key=lambda left: sum(actual[side].var() * side.sum() for side in (left, ~left)))
-        for side in (best, ~best):
-            fitted[side] = exhaustive_tree(inputs[side], actual[side], depth - 1, min_leaf)
+SEED = 42
+SMALL_FOREST = TreeSettings(n_estimators=20, max_depth=5, min_samples_leaf=2, max_features="0.5")
+SMALL_BOOSTING = TreeSettings(n_estimators=15, max_depth=3, min_samples_leaf=12, learning_rate=0.3, subsample=0.8)
+
+
+@pytest.fixture(scope="module")
+def coarse(spark):
+    """Made-up stations whose inputs have so few values that each gets a bin; one has gaps, the others are null."""
+    inputs = dict.fromkeys(INPUTS, F.lit(None).cast("double"))
+    inputs |= {name: F.expr(f"double(pmod(hash(id, {n}), 7))") for n, name in enumerate(INPUTS[:3])}
+    target = F.expr("adt_jan * adt_feb + adt_mar + pmod(hash(id), 100000) / 20000D")
+    rows = spark.range(400).withColumns(inputs).withColumn("adt_oct", target).withColumnRenamed("id", "station_id")
+    return materialize(rows.withColumn("adt_mar", F.expr("if(station_id % 9 = 0, NULL, adt_mar)")))
+
+
+def halves(inputs, actual, weight, node: np.ndarray, min_leaf: int) -> list[np.ndarray]:
+    """The best split of a node, trying every input and value; the node itself if no split is allowed."""
+
+    def squared_error(side: np.ndarray) -> float:
+        return weight[side] @ (actual[side] - np.average(actual[side], weights=weight[side])) ** 2
+
+    cuts = (column <= value for column in inputs.T for value in np.unique(column[node & (weight > 0)]))
+    allowed = [sides for sides in ([node & cut, node & ~cut] for cut in cuts) if min(sides @ weight) >= min_leaf]
+    return min(allowed, key=lambda sides: round(sum(map(squared_error, sides)), 6), default=[node])
+
+
+def leaf_means(leaves: list[np.ndarray], actual, weight) -> np.ndarray:
+    return sum(leaf * np.average(actual[leaf], weights=weight[leaf]) for leaf in leaves)
+
+
+def exhaustive_forecasts(stations, trains: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    """The forecasts of an ensemble grown in one process on the whole training rows."""
+    inputs, actual = stations[list(INPUTS[:3])], stations.adt_oct.to_numpy()
+    inputs, rounds = inputs.fillna(inputs[trains].median()).to_numpy(), range(settings.n_estimators)
+    draws = row_draws(hashed(np.array([SEED]), np.array(rounds)), stations.station_id.to_numpy())
+    weights = trains * (draws < settings.subsample if settings.boosted else forests.BOOTSTRAP.searchsorted(draws)) * 1.0
+    trees = [[np.ones(len(actual), bool)] for _ in rounds]
+
+    def deepen(tree: int, target: np.ndarray) -> None:
+        split = (halves(inputs, target, weights[tree], node, settings.min_samples_leaf) for node in trees[tree])
+        trees[tree] = [side for sides in split for side in sides]
+
+    if not settings.boosted:
+        for tree in [*rounds] * min(settings.depth, 18):
+            deepen(tree, actual)
+        return np.mean([leaf_means(trees[tree], actual, weights[tree]) for tree in rounds], axis=0)
+    fitted = np.full(len(actual), actual[trains].mean())
+    for oldest in range(1 - settings.depth, settings.n_estimators):
+        for tree in set(rounds) & set(range(oldest, oldest + settings.depth)):
+            deepen(tree, actual - fitted)
+        if oldest >= 0:
+            fitted += settings.learning_rate * leaf_means(trees[oldest], actual - fitted, weights[oldest])
     return fitted
 
 
-@pytest.mark.parametrize(("depth", "min_leaf"), [(1, 1), (4, 3), (None, 7)])
-def test_boosted_trees_equal_an_exhaustive_search_when_every_value_has_its_bin(depth, min_leaf):
-    generator = np.random.default_rng(0)
-    inputs = np.column_stack([generator.integers(0, 10, (300, 4)), np.ones(300)])
-    actual = inputs[:, 0] * inputs[:, 1] + generator.normal(0, 3, 300)
-    expected = np.zeros(300)
-    for weight in (1, 0.1, 0.1):
-        expected += weight * exhaustive_tree(inputs, actual - expected, depth or 99, min_leaf)
-    nodes = grow_ensemble(inputs, actual, TreeSettings(3, depth, min_leaf, learning_rate=0.1), generator)
-    np.testing.assert_allclose(predict(nodes, inputs), expected)
-
-
-def test_forest_is_a_mean_of_its_trees_and_copes_with_one_row():
-    generator = np.random.default_rng(0)
-    inputs = generator.random((2000, 6))
-    actual = 100 + 10 * inputs[:, 0] + generator.normal(0, 0.5, 2000)
-    settings = TreeSettings(40, None, 3, "sqrt")
-    nodes = grow_ensemble(inputs[:1500], actual[:1500], settings, generator)
-    assert nodes["root"].sum() == 40
-    assert np.abs(predict(nodes, inputs[1500:]) - actual[1500:]).mean() < 0.5
-    assert predict(grow_ensemble(inputs[:1], actual[:1], settings, generator), inputs) == pytest.approx(actual[0])
-
-
-def test_forests_that_share_trees_forecast_as_if_grown_alone():
-    generator = np.random.default_rng(0)
-    inputs, unseen = generator.random((400, 1)), generator.random((50, 1))
-    actual = np.sin(6 * inputs[:, 0]) + generator.normal(0, 0.3, 400)
-    related = [TreeSettings(4, None, 3), TreeSettings(9, 2, 3), TreeSettings(6, 3, 3)]
-    assert len({settings.lineage for settings in related}) == 1
-    together = related_forecasts(inputs, actual, unseen, related, np.random.default_rng(1))
-    for settings, forecasts in zip(related, together):
-        alone = grow_ensemble(inputs, actual, settings, np.random.default_rng(1))
-        np.testing.assert_allclose(forecasts, predict(alone, unseen))
+def test_scores_and_refits_equal_exhaustive_fits_on_whole_folds(coarse):
+    candidates = [SMALL_BOOSTING, TreeSettings(2, None, 9), TreeSettings(4, 3, 9), TreeSettings(3, 1, 9)]
+    search = Search(coarse, target_samples(coarse, ["adt_oct"]), SEED)
+    found, stations = search.cross_validate(candidates), search.stations.orderBy("station_id").toPandas()
+    for settings in candidates:
+        folds = [(stations.fold != fold).to_numpy() for fold in range(FOLDS)]
+        misses = [(stations.adt_oct - exhaustive_forecasts(stations, trains, settings))[~trains] for trains in folds]
+        assert found[settings]["adt_oct"] == pytest.approx(np.mean([own.abs().mean() for own in misses]), rel=1e-5)
+
+    for trial, model in search.refit([Trial("adt_oct", family(own), 1, own, 0) for own in candidates[:2]]).items():
+        forecasts = model.score(coarse, "predicted").orderBy("station_id").toPandas().predicted
+        expected = exhaustive_forecasts(stations, np.ones(len(stations), bool), trial.settings)
+        np.testing.assert_allclose(forecasts, expected, rtol=1e-4)
+        assert min(model.importances()[name] for name in INPUTS[:2]) > 0.3 > model.importances()["adt_mar"]
+
+
+def test_results_do_not_depend_on_how_rows_and_nodes_are_dealt(features, configure, monkeypatch):
+    samples, deep = target_samples(features, ["adt_nov"]), TreeSettings(3, None, 2, "sqrt")
+
+    def results(rows) -> tuple:
+        search = Search(rows, samples)
+        errors = search.cross_validate([deep, TreeSettings(3, 3, learning_rate=0.5, subsample=0.7)])
+        (model,) = search.refit([Trial("adt_nov", FOREST, 1, deep, 0)]).values()
+        return errors, sorted(model.score(rows, "predicted").select("station_id", "predicted").collect())
+
+    expected = results(features)
+    configure(ROWS_PER_TASK.key, 40)
+    configure(BROADCAST_BYTES.key, 30_000)
+    monkeypatch.setattr(binned, "ROWS_PER_CHUNK", 30)
+    assert results(features.repartition(5)) == expected
+
+
+def test_forest_scores_agree_with_spark_ml(features):
+    search = Search(features, target_samples(features, ["adt_oct"]))
+    errors = []
+    for (_, fold), sample in fold_samples(search.stations, ["adt_oct"]).items():
+        held_out = search.stations.where(f"fold = {fold}")
+        scored = fit_trees(search.stations, sample, SMALL_FOREST, SEED).score(held_out, "predicted").toPandas()
+        errors.append(scores(scored.adt_oct, scored.predicted)[0])
+    assert search.cross_validate([SMALL_FOREST])[SMALL_FOREST]["adt_oct"] == pytest.approx(np.mean(errors), rel=0.2)
 
 
 @pytest.mark.parametrize("model_type", SEARCH_SPACE)
@@ -75,35 +122,14 @@ def test_draws_are_distinct_and_a_wider_search_extends_a_narrower(model_type):
         draw_settings(model_type, 0, seed=42)
 
 
-def test_scores_on_blocks_agree_with_spark_ml_on_the_whole_table(features):
-    samples = target_samples(features, ["adt_oct"])
-
-    def errors(rows, rows_per_block):
-        found = Search(rows, samples, rows_per_block=rows_per_block).cross_validate(CANDIDATES)
-        return [found[settings]["adt_oct"] for settings in CANDIDATES]
-
-    one_block = errors(features, 1000)
-    assert one_block == pytest.approx(errors(features, None), rel=0.2)
-    assert one_block == errors(features.repartition(5), 1000)
-    actual = features.toPandas().adt_oct.dropna()
-    assert all(0 < error < (actual - actual.mean()).abs().mean() / 2 for error in errors(features, 60))
-
-
-@pytest.mark.parametrize(("rows_per_block", "kind"), [(1000, BlockTreeModel), (60, TreeModel)])
-def test_winner_is_refitted_on_all_rows_by_spark_ml_beyond_one_block(features, rows_per_block, kind):
-    search = Search(features, target_samples(features, ["adt_nov"]), rows_per_block=rows_per_block)
-    (model,) = search.refit([Trial("adt_nov", FOREST, 1, CANDIDATES[0], cv_mae=0)]).values()
-    scored = model.score(features, "predicted").toPandas().dropna(subset="adt_nov")
-    assert isinstance(model, kind)
-    assert scores(scored.adt_nov, scored.predicted)[2] > 0.9
-
-
 def test_search_job_marks_and_saves_one_winner_per_family(spark, small_dir, features, warehouse):
     trials = jobs.random_search_cv(spark, small_dir, warehouse.root, target="adt_dec", draws=3).toPandas()
+    actual = features.toPandas().adt_dec.dropna()
+    assert trials.cv_mae.max() < (actual - actual.mean()).abs().mean() / 2
     for model_type, lacks in {FOREST: ["learning_rate", "subsample"], BOOSTING: ["max_features"]}.items():
-        family = trials[trials.model_type == model_type]
-        assert family.draw.tolist() == [1, 2, 3] and family[lacks].isna().all(axis=None)
-        assert family.cv_mae[family.is_best].tolist() == [family.cv_mae.min()]
+        drawn = trials[trials.model_type == model_type]
+        assert drawn.draw.tolist() == [1, 2, 3] and drawn[lacks].isna().all(axis=None)
+        assert drawn.cv_mae[drawn.is_best].tolist() == [drawn.cv_mae.min()]
         saved = Bundle.load(warehouse, jobs.TUNED_MODELS[model_type]).forecasts(features).toPandas().dropna()
         assert set(saved.target) == {"adt_dec"}
-        assert scores(saved.actual, saved.predicted)[0] < family.cv_mae.min()
+        assert scores(saved.actual, saved.predicted)[0] < drawn.cv_mae.min()
