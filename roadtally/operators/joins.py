@@ -1,6 +1,7 @@
 """Joins that broadcast only what they have measured, and survive hot keys otherwise."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 from roadtally.operators.limits import BROADCAST_BYTES, HOT_KEYS, ROWS_PER_TASK
 from roadtally.sources.scratch import materialize
 
+# Nested values are measured as JSON, in which an eight-byte number can be as short as two characters.
+_BYTES_PER_JSON_CHARACTER = 4
+_SIZES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
@@ -37,5 +42,13 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def _size_in_bytes(frame: DataFrame) -> int:
-    """The frame's size as JSON, which counts long strings and arrays and exceeds its size in memory."""
-    return frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*))) + 32), 0)").collect()[0][0]
+    """An upper estimate of the frame's size in a hash table. A frame that is joined again is not measured again."""
+    if frame not in _SIZES:
+        row = [str(32 + 16 * len(frame.columns))]
+        for name, kind in frame.dtypes:
+            if kind in ("string", "binary"):
+                row.append(f"coalesce(octet_length(`{name}`), 0)")
+            elif "<" in kind:
+                row.append(f"coalesce({_BYTES_PER_JSON_CHARACTER}L * octet_length(to_json(`{name}`)), 0)")
+        _SIZES[frame] = frame.selectExpr(f"coalesce(sum({' + '.join(row)}), 0)").collect()[0][0]
+    return _SIZES[frame]

@@ -2,8 +2,8 @@
 
 import logging
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+import zlib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
@@ -59,17 +59,16 @@ class Warehouse:
         return VersionedFolder(self.spark, f"{self.root}/{name.replace('.', '/')}")
 
     def names(self) -> list[str]:
-        """Everything that has a complete version: tables, views, model bundles and the build journal."""
-        markers = files.matching(self.spark, f"{self.root}/*/*/v*/{COMMIT_FILE}")
-        return sorted({".".join(marker.split("/")[-4:-2]) for marker in markers})
+        """Everything that has a current version: tables, views, model bundles and the build journal."""
+        return [name for name in self._ever_written() if self.exists(name)]
 
     def superseded_paths(self) -> list[str]:
         """Older versions that nothing current refers to. They are never deleted here, as a reader may be using them."""
-        return [path for name in self.names() for path in self.folder(name).superseded()]
+        return [path for name in self._ever_written() for path in self.folder(name).superseded()]
 
     def exists(self, name: str) -> bool:
-        """Whether a complete version has been written."""
-        return self.folder(name).latest() is not None
+        """Whether a complete version has been written and not withdrawn."""
+        return self._current_or_none(name) is not None
 
     def require(self, *names: str) -> None:
         """Raise :class:`MissingTableError`, naming all of the tables that do not exist."""
@@ -79,7 +78,7 @@ class Warehouse:
 
     def current(self, name: str) -> Version:
         """The current version, or :class:`MissingTableError`."""
-        version = self.folder(name).latest()
+        version = self._current_or_none(name)
         if version is None:
             raise self._missing(name)
         return version
@@ -96,22 +95,35 @@ class Warehouse:
         return self._load(self.current(name))
 
     def publish(self, name: str, frame: DataFrame, file_format: str = "parquet", **details: Any) -> DataFrame:
-        """Replace a table and return it as read back. ``details`` are kept with the new version."""
+        """Replace a table and return it as read back. The arguments are those of :meth:`write`."""
         return self.commit(name, self.write(name, frame, file_format, **details))
 
-    def write(self, name: str, frame: DataFrame, file_format: str = "parquet", **details: Any) -> Version:
-        """Check the schema, write the files of a new version and count its rows. Readers do not see it yet."""
+    def write(
+        self,
+        name: str,
+        frame: DataFrame,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+        partition_by: Sequence[str] = (),
+        **details: Any,
+    ) -> Version:
+        """Check the schema, write the files of a new version and count its rows. Readers do not see it yet.
+
+        ``options`` go to the format's writer and reader. They and the ``details`` are kept with the version.
+        """
         check_schema(name, frame)
-        path = self.folder(name).next_path()
-        frame.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).save(path)
-        details |= {"format": file_format, "schema": frame.schema.jsonValue()}
-        return Version(path, details | {"rows": self._load(Version(path, details)).count()})
+        path, options = self.folder(name).next_path(), dict(options or {})
+        writer = frame.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {}) | options)
+        writer.partitionBy(*partition_by).save(path)
+        details |= {"format": file_format, "options": options, "schema": frame.schema.jsonValue()}
+        rows = self._load(Version(path, details)).count()
+        return Version(path, details | {"rows": rows, "partitioned": bool(partition_by and rows)})
 
     def commit(self, name: str, version: Version) -> DataFrame:
         """Make a written version current, point the catalog at it and report its size."""
         self.folder(name).commit(version.path, version.details)
         stored = self._load(version)
-        self._list_table(name, version.path, version.details["format"], stored.schema)
+        self._list_table(name, version)
         log.info("%s: %d rows, %d columns", name, version.details["rows"], len(stored.columns))
         return stored
 
@@ -125,21 +137,27 @@ class Warehouse:
         self.register(name)
         return view
 
+    def withdraw(self, name: str) -> None:
+        """Let a table count as absent, if it exists. Its files stay, like those of any replaced version."""
+        if self.exists(name):
+            self.folder(name).commit(self.folder(name).next_path(), {"withdrawn": True})
+            with _CATALOG_LOCK:
+                self._claim_entry(name, keep=None)
+
     def register(self, name: str) -> str:
         """List a table or view in this session's catalog, for use in SQL, and return its name there."""
         if self.reads_in_place(name):
             path = files.qualified(self.spark, table_path(self.raw_dir, name.removeprefix("raw.")))
-            return self._list_table(name, path, "parquet", self.read(name).schema)
+            details = {"format": "parquet", "schema": self.read(name).schema.jsonValue()}
+            return self._list_table(name, Version(path, details))
         version = self.current(name)
         details = version.details
         if "query" not in details:
-            return self._list_table(name, version.path, details["format"], StructType.fromJson(details["schema"]))
+            return self._list_table(name, version)
         query, source = details["query"], replace(self, raw_dir=details["raw_dir"])
         for placeholder, table in details["inputs"].items():
             query = query.replace(f"{{{placeholder}}}", source.register(table))
-        with self._vacated_entry(name) as entry:
-            self.spark.sql(f"CREATE VIEW {entry} AS {query}")
-        return entry
+        return self._list_view(name, query)
 
     def register_all(self) -> list[str]:
         """List every table and view in this session's catalog."""
@@ -159,24 +177,57 @@ class Warehouse:
             source = replace(self, raw_dir=details["raw_dir"])
             inputs = {key: source.read(table) for key, table in details["inputs"].items()}
             return self.spark.sql(details["query"], **inputs)
-        options = _READ_OPTIONS.get(details["format"], {})
-        return self.spark.read.load(version.path, details["format"], StructType.fromJson(details["schema"]), **options)
+        schema = StructType.fromJson(details["schema"])
+        stored = self.spark.read.load(version.path, details["format"], schema, **_read_options(details))
+        return stored.selectExpr(*schema.names) if details.get("partitioned") else stored
+
+    def _ever_written(self) -> list[str]:
+        markers = files.matching(self.spark, f"{self.root}/*/*/v*/{COMMIT_FILE}")
+        return sorted({".".join(marker.split("/")[-4:-2]) for marker in markers})
 
-    def _list_table(self, name: str, path: str, file_format: str, schema: StructType) -> str:
-        with self._vacated_entry(name) as entry:
-            self.spark.catalog.createTable(entry, path, file_format, schema, **_READ_OPTIONS.get(file_format, {}))
+    def _current_or_none(self, name: str) -> Version | None:
+        version = self.folder(name).latest()
+        return None if version is None or version.details.get("withdrawn") else version
+
+    def _list_table(self, name: str, version: Version) -> str:
+        """While columns and format stay the same, the entry is repointed, so that SQL readers always find it."""
+        details, schema = version.details, StructType.fromJson(version.details["schema"])
+        if details.get("partitioned"):
+            return self._list_view(name, f"SELECT {', '.join(schema.names)} FROM {details['format']}.`{version.path}`")
+        entry, options = f"{self.catalog_prefix}{name}", _read_options(details)
+        layout = f"layout {zlib.crc32(repr((details['format'], options, schema.simpleString())).encode()):08x}"
+        with _CATALOG_LOCK:
+            if self._claim_entry(name, keep=layout):
+                self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {sql_literal(version.path)}")
+            else:
+                self.spark.catalog.createTable(entry, version.path, details["format"], schema, layout, **options)
         return entry
 
-    @contextmanager
-    def _vacated_entry(self, name: str) -> Iterator[str]:
-        """Create the schema if absent and withdraw the name's old catalog entry, which leaves its files alone."""
-        schema, entry = name.partition(".")[0], f"{self.catalog_prefix}{name}"
-        location = sql_literal(f"{self.root}/{schema}")
+    def _list_view(self, name: str, query: str) -> str:
+        entry = f"{self.catalog_prefix}{name}"
         with _CATALOG_LOCK:
+            self._claim_entry(name, keep="VIEW")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {entry} AS {query}")
+        return entry
+
+    def _claim_entry(self, name: str, keep: str | None) -> bool:
+        """Create the schema if absent, and tell whether the name's catalog entry is of the kind or layout to ``keep``.
+
+        Any other entry is dropped, which leaves its files alone.
+        """
+        schema, entry = name.partition(".")[0], f"{self.catalog_prefix}{name}"
+        if not self.spark.catalog.tableExists(entry):
+            location = sql_literal(f"{self.root}/{schema}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.catalog_prefix}{schema} LOCATION {location}")
-            if self.spark.catalog.tableExists(entry):
-                kind = self.spark.catalog.getTable(entry).tableType
-                if kind == "MANAGED":
-                    raise FileExistsError(f"{entry} is a managed table; taking over its name would delete its data")
-                self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {entry}")
-            yield entry
+            return False
+        listed = self.spark.catalog.getTable(entry)
+        if listed.tableType == "MANAGED":
+            raise FileExistsError(f"{entry} is a managed table; taking over its name would delete its data")
+        if keep and keep in (listed.tableType, listed.description):
+            return True
+        self.spark.sql(f"DROP {'VIEW' if listed.tableType == 'VIEW' else 'TABLE'} {entry}")
+        return False
+
+
+def _read_options(details: Mapping[str, Any]) -> dict[str, str]:
+    return _READ_OPTIONS.get(details["format"], {}) | details.get("options", {})

@@ -9,7 +9,7 @@ from roadtally.sources.schemas import SchemaError
 from roadtally.sources.scratch import scratch_folder
 from roadtally.sources.warehouse import MissingTableError, Warehouse
 from tests.samples import note, table
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, physical_plan
 
 
 def test_replacing_leaves_earlier_readers_alone(spark, warehouse):
@@ -85,6 +85,31 @@ def test_upserts_replace_delete_and_are_compacted(spark, warehouse, monkeypatch)
     assert len(warehouse.current("demo.values").details["parts"]) == 2
 
 
+def test_small_upserts_never_rewrite_or_shuffle_a_large_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_PARTS", 3)
+    incremental.upsert(warehouse, "demo.values", spark.range(50_000).selectExpr("id", "1L AS value"), ["id"])
+    large = warehouse.current("demo.values").path.rpartition("/")[2]
+    for key in range(5):
+        change = spark.range(key, key + 1).selectExpr("id", "id AS value")
+        incremental.upsert(warehouse, "demo.values", change, ["id"], keep="value > 0")
+    parts = warehouse.current("demo.values").details["parts"]
+    assert parts[0] == large and len(parts) <= 3 and not set(parts) & set(warehouse.superseded_paths())
+
+    touched = incremental.rows_with_keys(warehouse, "demo.values", spark.range(0, 9, 4))
+    plan = physical_plan(touched)
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi") < plan.index("FileScan")
+    assert sorted(touched.collect()) == [(4, 4), (8, 1)]
+
+
+def test_replacing_a_table_never_drops_its_catalog_entry(spark, warehouse, monkeypatch):
+    warehouse.publish("demo.steady", spark.range(3))
+    statements, sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or sql(statement))
+    assert spark.table("demo.steady").count() == 3
+    warehouse.publish("demo.steady", spark.range(5))
+    assert [statement.split()[0] for statement in statements] == ["ALTER"] and spark.table("demo.steady").count() == 5
+
+
 def test_appends_add_up_and_keep_their_parts(spark, warehouse):
     for _ in range(3):
         incremental.append(warehouse, "demo.log", spark.range(2))
