@@ -7,6 +7,18 @@ WHITE_SPACE = " \t\n\v\f\r\x85\xa0"
 
 _READING = sql_literal(r"\A[+-]?[0-9]+(\.[0-9]+)?\z")
 _STATION_NUMBER = sql_literal(r"\A[0-9]{1,18}\z")
+_QUOTED = r'"((?:[^"]++|"")*+)"?'
+
+
+def cells_sql(line: str) -> str:
+    """A comma-separated line as an array of as many text cells as it has, still in their quotes."""
+    return f"regexp_extract_all(',' || {line}, {sql_literal(f',((?:{_QUOTED})?[^,]*+)')}, 1)"
+
+
+def unquoted_sql(cell: str) -> str:
+    """The content of a cell of :func:`cells_sql`, in which two quotes stand for one; null if it is empty."""
+    content = f"""replace(regexp_replace({cell}, {sql_literal(f"^{_QUOTED}")}, '$1'), '""', '"')"""
+    return f"""CASE WHEN {cell} IN ('', '""') THEN NULL WHEN startswith({cell}, '"') THEN {content} ELSE {cell} END"""
 
 
 def trimmed_sql(cell: str) -> str:

@@ -32,7 +32,7 @@ def header_findings(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def preview(lines: DataFrame) -> DataFrame:
-    """Per file and cell, the header's ``title`` and the first data line's ``first_value``, as printed."""
+    """Per file and filled cell, the header's ``title`` and the first data line's ``first_value``, as printed."""
     is_header = f"line_no = {parsing.BULLETIN_HEADER_LINE}"
     return (
         parsing.leading_cells(lines)
@@ -43,7 +43,6 @@ def preview(lines: DataFrame) -> DataFrame:
             F.expr(f"max(cell) FILTER (WHERE {is_header}) AS title"),
             F.expr(f"max(cell) FILTER (WHERE NOT {is_header}) AS first_value"),
         )
-        .where(f"title IS NOT NULL OR cell_no <= {parsing.FIXED_CELLS}")
     )
 
 

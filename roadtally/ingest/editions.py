@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.functions.literals import sql_literal
 from roadtally.functions.months import month_values
 from roadtally.functions.times import minute
 from roadtally.ingest.parsing import PROVENANCE
@@ -15,31 +16,33 @@ from roadtally.sources.scratch import materialize
 
 ROW_KEY = ("station_id", "metric_type")
 
+# An aggregate over a key's rows that compares the key with the table as it was last loaded.
+MERGE_ACTION = """CASE
+    WHEN bool_and(merge_action = 'kept') THEN 'kept'
+    WHEN bool_and(merge_action = 'inserted') THEN 'inserted'
+    ELSE 'updated'
+END"""
+
 
 def newest(rows: DataFrame) -> DataFrame:
-    """Per kind, station and metric, the row of the latest delivery, then the highest file id, then the last line."""
-    return latest_rows(rows, ["kind", *ROW_KEY], PROVENANCE)
+    """Per station and metric, the row of the latest delivery, then the highest file id, then the last line."""
+    return latest_rows(rows, ROW_KEY, PROVENANCE)
 
 
-def merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """A raw table with parsed rows upserted into it.
+def as_stored(rows: DataFrame, merge_action: str) -> DataFrame:
+    """Bulletin rows in the one layout in which loading, merging and streaming all keep the raw tables.
 
-    Rows keep their provenance, and rows from before any merge have none and lose to every delivery. So the order
-    in which files are applied does not matter and applying one twice changes nothing. ``merge_action`` compares a
-    row with the table as it was before the first merge: ``kept``, ``updated`` or ``inserted``.
+    Rows keep their provenance; those from before any delivery have none and lose to every delivery.
     """
-    if "merge_action" not in stored.columns:
-        stored = stored.withColumn("merge_action", F.lit("kept"))
-    candidates = stored.unionByName(incoming.withColumn("merge_action", F.lit("inserted")), allowMissingColumns=True)
-    action = F.expr("""CASE
-        WHEN bool_and(merge_action = 'kept') THEN 'kept'
-        WHEN bool_and(merge_action = 'inserted') THEN 'inserted'
-        ELSE 'updated'
-    END""")
-    winners = latest_rows(
-        candidates.select(*BULLETIN, *PROVENANCE, "merge_action"), ROW_KEY, PROVENANCE, merge_action=action
-    )
-    return winners.select(*BULLETIN, "merge_action", *PROVENANCE)
+    defaults = {"delivered_at": "timestamp(NULL)", "file_id": "bigint(NULL)", "line_no": "bigint(NULL)"}
+    defaults["merge_action"] = sql_literal(merge_action)
+    return rows.selectExpr(*BULLETIN, *(name if name in rows.columns else f"{defaults[name]} {name}" for name in defaults))
+
+
+def merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """A raw table with parsed rows upserted into it. The order of files does not matter, nor does applying one twice."""
+    candidates = as_stored(stored, "kept").union(as_stored(incoming, "inserted"))
+    return latest_rows(candidates, ROW_KEY, PROVENANCE, merge_action=F.expr(MERGE_ACTION)).select(candidates.columns)
 
 
 def changes(files: DataFrame, rows: DataFrame) -> DataFrame:

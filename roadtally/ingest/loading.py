@@ -9,7 +9,6 @@ from roadtally.functions.numbers import count_present
 from roadtally.functions.stations import in_region
 from roadtally.ingest import editions, parsing
 from roadtally.sources.deliveries import Deliveries
-from roadtally.sources.schemas import BULLETIN
 from roadtally.sources.warehouse import Warehouse
 
 ANNUAL_TABLE = "raw.annual_results"
@@ -23,8 +22,9 @@ def load_bulletins(deliveries: Deliveries, warehouse: Warehouse, *, newest_only:
 
     def load(kind: str) -> DataFrame:
         rows = parsing.bulletin_rows(deliveries.lines(deliveries.of_kind(kind)))
-        rows = (editions.newest(rows) if newest_only else rows).select(*BULLETIN, "kind", *parsing.PROVENANCE)
-        return warehouse.publish(BULLETIN_TABLES[kind], rows, all_editions=not newest_only)
+        rows = editions.as_stored(editions.newest(rows) if newest_only else rows, "kept")
+        stored = warehouse.publish(BULLETIN_TABLES[kind], rows, all_editions=not newest_only)
+        return stored.withColumn("kind", F.lit(kind))
 
     annual, classes = concurrently(warehouse.spark, load, BULLETIN_TABLES).values()
     return annual.unionByName(classes)

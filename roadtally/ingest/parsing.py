@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.domain import MONTH_NAMES, VALUE_COLUMNS
-from roadtally.functions.cells import reading_sql, station_number_sql, trimmed_sql
+from roadtally.functions.cells import cells_sql, reading_sql, station_number_sql, trimmed_sql, unquoted_sql
 from roadtally.functions.literals import sql_literal
 from roadtally.operators.running import OrderedGroups, Running
-from roadtally.sources.schemas import ddl
 
 ENCODING = "ISO-8859-1"
 BULLETIN_HEADER_LINE = 6
@@ -53,85 +52,75 @@ def bulletin_rows(lines: DataFrame) -> DataFrame:
 
 def metric_lines(lines: DataFrame) -> DataFrame:
     """The data lines that name a metric, with their value cells as ``texts`` and bad station numbers kept."""
-    filled = _data_lines(lines, BULLETIN_HEADER_LINE, _header_width(lines), BULLETIN_BLOCK_CELLS, _value_cells())
+    filled = _data_lines(lines, BULLETIN_HEADER_LINE, BULLETIN_BLOCK_CELLS, _value_cells())
     return filled.selectExpr(
         "*",
-        f"{trimmed_sql(f'element_at(cells, {METRIC_CELL})')} AS metric_type",
-        f"transform(header, cell_no -> {trimmed_sql('element_at(cells, cell_no)')}) AS texts",
+        f"{trimmed_sql(_cell(METRIC_CELL))} AS metric_type",
+        f"transform(header, cell_no -> {trimmed_sql(_cell('cell_no'))}) AS texts",
     ).where("metric_type != ''")
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """Each bulletin's header line: its ``cells``, and ``value_cells``, the cell number of each value column."""
     header_lines = lines.where(F.col("line_no") == BULLETIN_HEADER_LINE)
-    return _with_cells(header_lines, _header_width(lines)).withColumn("value_cells", _value_cells())
+    return _with_cells(header_lines).withColumn("value_cells", _value_cells())
 
 
 def leading_cells(lines: DataFrame) -> DataFrame:
-    """The header line and the line after it, each with its ``cells``."""
+    """The header line and the line after it, each with all its ``cells``; empty ones are null."""
     leading = lines.where(F.col("line_no").between(BULLETIN_HEADER_LINE, BULLETIN_HEADER_LINE + 1))
-    return _with_cells(leading, _header_width(lines))
+    return _with_cells(leading).withColumn("cells", F.expr(f"transform(cells, cell -> {unquoted_sql('cell')})"))
 
 
 def note_rows(lines: DataFrame) -> DataFrame:
     """One row per note line. Dates stay text, and a note with a bad station number is kept with a null id."""
-    own = [f"coalesce({trimmed_sql(f'cells[{cell - 1}]')}, '') AS {name}" for name, cell in NOTE_CELLS.items()]
+    own = [f"coalesce({trimmed_sql(_cell(cell))}, '') AS {name}" for name, cell in NOTE_CELLS.items()]
     return (
-        _data_lines(lines, NOTES_HEADER_LINE, FIXED_CELLS, NOTES_BLOCK_CELLS, header=F.lit(True))
+        _data_lines(lines, NOTES_HEADER_LINE, NOTES_BLOCK_CELLS, header=F.lit(True))
         .selectExpr("file_id", "station_id", "station_name", *own)
         .where("notes != ''")
     )
 
 
-def _header_width(lines: DataFrame) -> int:
-    """Enough cells for the widest header. Cells to the right of a header's last title have no meaning."""
-    header_lines = lines.where(F.col("line_no") == BULLETIN_HEADER_LINE)
-    titles = f"trim(TRAILING ',' FROM decode(line_bytes, '{ENCODING}'))"
-    commas = header_lines.selectExpr(f"max(regexp_count({titles}, ','))").collect()[0][0]
-    return max((commas or 0) + 1, FIXED_CELLS)
+def _with_cells(lines: DataFrame) -> DataFrame:
+    """Replace each line by its ``cells``, all text. A wide line costs only itself, since no width is shared.
 
+    ``explode`` makes the split a step of its own; otherwise filters on single cells would each repeat it.
+    """
+    cells = cells_sql(f"decode(line_bytes, '{ENCODING}')")
+    return lines.selectExpr("* EXCEPT (line_bytes)", f"explode_outer(array({cells})) AS cells")
 
-def _with_cells(lines: DataFrame, width: int, where: str = "true") -> DataFrame:
-    """Add ``cells``, read with an all-text schema. Empty and absent cells are null, as are all cells unless ``where``.
 
-    ``inline`` unpacks the record in a step of its own; otherwise filters on single cells would each parse it again.
-    """
-    names = [f"cell_{number}" for number in range(1, width + 1)]
-    schema = ddl(dict.fromkeys(names, "string"))
-    record = F.from_csv(F.decode("line_bytes", ENCODING), schema, {"escape": '"', "mode": "PERMISSIVE"})
-    unpacked = lines.select("*", F.inline_outer(F.array(F.when(F.expr(where), record))))
-    return unpacked.selectExpr(*lines.columns, f"array({', '.join(names)}) AS cells")
+def _cell(number: int | str) -> str:
+    """SQL text for a cell's content; null if it is empty or the line is shorter."""
+    return unquoted_sql(f"try_element_at(cells, {number})")
 
 
 def _value_cells() -> Column:
     """For each value column, the number of the leftmost header cell that names it, or null."""
-    names_it = f"(cell, index) -> index >= {FIXED_CELLS} AND {trimmed_sql('cell')} RLIKE"
-    places = (
-        f"nullif(int(array_position(transform(cells, {names_it} {sql_literal(pattern)}), true)), 0)"
-        for pattern in HEADER_PATTERNS
-    )
-    return F.expr(f"array({', '.join(places)})")
+    cases = " ".join(f"WHEN title RLIKE {sql_literal(pattern)} THEN {n}" for n, pattern in enumerate(HEADER_PATTERNS))
+    titles = f"transform(cells, cell -> {trimmed_sql(unquoted_sql('cell'))})"
+    meanings = f"transform({titles}, (title, index) -> CASE WHEN index < {FIXED_CELLS} THEN NULL {cases} END)"
+    places = ", ".join(f"nullif(int(array_position(named, {n})), 0)" for n in range(len(HEADER_PATTERNS)))
+    return F.expr(f"transform(array({meanings}), named -> array({places}))[0]")
 
 
-def _data_lines(
-    lines: DataFrame, header_line: int, width: int, block_cells: Mapping[str, int], header: Column
-) -> DataFrame:
+def _data_lines(lines: DataFrame, header_line: int, block_cells: Mapping[str, int], header: Column) -> DataFrame:
     """The data lines of files with a header, each with its ``cells``, its block's cells and its ``station_id``.
 
     ``header`` is evaluated on the header line and handed down the file like a block cell, which spares a join on
-    the file. Lines are shuffled as they are; only those that may start a block are split beforehand.
+    the file.
     """
     body = lines.where(F.col("line_no") >= header_line)
     files = OrderedGroups.measure(body, ["file_id"], ["line_no"], F.expr(f"line_no div {LINES_PER_SEGMENT}"))
-    continues_block = f"startswith(line_bytes, binary('{',' * max(block_cells.values())}'))"
-    own = {name: f"if(line_no > {header_line}, element_at(cells, {cell}), NULL)" for name, cell in block_cells.items()}
+    own = {name: f"if(line_no > {header_line}, {_cell(cell)}, NULL)" for name, cell in block_cells.items()}
     handed_down = files.with_running(
-        _with_cells(body, width, where=f"line_no = {header_line} OR NOT {continues_block}"),
+        _with_cells(body),
         header=Running("nearest", F.when(F.col("line_no") == header_line, header)),
         **{name: Running("nearest", F.expr(cell)) for name, cell in own.items()},
     )
     return (
-        _with_cells(handed_down.drop("cells").where("header IS NOT NULL"), width)
+        handed_down.where("header IS NOT NULL")
         .withColumns({name: F.expr(trimmed_sql(f"coalesce({cell}, {name})")) for name, cell in own.items()})
         .withColumn("station_id", F.expr(station_number_sql("number")))
     )

@@ -26,6 +26,7 @@ REGISTER, ARCHIVE = "bulletin_files", "bulletin_lines"
 KIND_PATTERNS = {"legend": "legend", "classes": "classes", "notes": "notes|station", "annual": "annual"}
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_NAME_SLOT = "pmod(hash(file_name), 65536)"
 _EVERY_CSV = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 
 
@@ -87,18 +88,18 @@ class Deliveries:
 
         The text source is used because it keeps empty lines, which count towards the header's position, and hands
         over the bytes undecoded. A line's number is its place in its split plus the lines of all earlier splits.
-        The files' names become a filter on Spark's listing of the folder, so that other files are never opened.
+        The hash slots of the files' names, a fixed number at most, filter Spark's listing of the folder, so that hardly
+        any other file is opened; the join on the name then drops those few.
         """
-        names = [row.file_name for row in chosen.select("file_name").collect()]
+        slots = chosen.selectExpr(f"collect_set({_NAME_SLOT})").first()[0]
         text = self.spark.read.text(self.folder, recursiveFileLookup=True).select(
             self._relative("url_decode(replace(_metadata.file_path, '+', '%2B'))").alias("file_name"),
             F.expr("_metadata.file_block_start AS _split"),
             F.expr("binary(value) AS line_bytes"),
         )
         # Read only once: splits depend on the number of executors, so a second scan might cut the files elsewhere.
-        lines = materialize(
-            text.where(f"file_name IN ({sql_list(names) or 'NULL'})").withColumn("_id", F.monotonically_increasing_id())
-        )
+        wanted = text.where(f"{_NAME_SLOT} IN ({sql_list(slots) or 'NULL'})")
+        lines = materialize(wanted.withColumn("_id", F.monotonically_increasing_id()))
         split = ["file_name", "_split"]
         last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("_split"))
         offsets = (
