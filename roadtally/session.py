@@ -2,7 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CONFIG = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -15,8 +14,7 @@ _CONFIG = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams checkpoint every batch; let Spark remove the checkpoints that are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The state of the streams grows with the network, so it must not have to fit in the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    # A batch then uploads the changes to the streams' state instead of a snapshot of it.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Sketches are kept for a few hundred groups; above this many, Spark sorts its input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",

@@ -1,43 +1,55 @@
 """Ingest bulletin files as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.concurrency import concurrently
-from roadtally.ingest.editions import ROW_KEY
-from roadtally.ingest.loading import BULLETIN_TABLES
+from roadtally.concurrency import all_of
+from roadtally.ingest.editions import MERGE_ACTION, ROW_KEY, as_stored, newest
+from roadtally.ingest.loading import BULLETIN_TABLES, current_bulletin
 from roadtally.ingest.parsing import PROVENANCE, bulletin_rows
-from roadtally.operators.latest import latest_rows
+from roadtally.operators.reshape import stacked
 from roadtally.sources.deliveries import Deliveries
+from roadtally.sources.incremental import upsert
 from roadtally.sources.scratch import materialize
 from roadtally.sources.warehouse import Warehouse
-from roadtally.streaming.runner import Pace, accumulate_once, run_stream
+from roadtally.streaming.runner import Pace, has_batch, run_stream
 
 KEY = ("kind", *ROW_KEY)
+LISTINGS = "live.bulletin_listings"
 
 
 def keep_raw_tables(deliveries: Deliveries, warehouse: Warehouse, pace: Pace) -> None:
-    """Upsert the rows of newly delivered files into both raw tables, counting the files that listed each row.
+    """Upsert the rows of newly delivered files into both raw tables, and count the files that listed each row.
 
-    What streams is the list of files, not their lines, so a file is always parsed whole. Stored rows keep their
-    provenance, which lets an old edition arrive late without replacing a newer one.
+    What streams is the list of files, not their lines, so a file is always parsed whole. Provenance decides between
+    a key's rows, so an old edition can arrive late without replacing a newer one, and a batch reads nothing back.
     """
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, KEY, PROVENANCE, n_files=F.sum("n_files"))
-
     def apply_batch(files: DataFrame, batch_id: int) -> None:
         files = materialize(files)
         # New files have new ids, so their range lets the scan skip most of an archive of lines.
         id_range = files.agg(F.min("file_id"), F.max("file_id")).first()
-        rows = bulletin_rows(deliveries.lines(files).where(F.col("file_id").between(*id_range)))
-        arrived = materialize(newest(latest_rows(rows, [*KEY, "file_id"], ["line_no"]).withColumn("n_files", F.lit(1))))
+        rows = materialize(bulletin_rows(deliveries.lines(files).where(F.col("file_id").between(*id_range))))
 
         def store(kind: str) -> None:
-            of_kind = arrived.where(F.col("kind") == kind)
-            accumulate_once(warehouse, BULLETIN_TABLES[kind], of_kind, KEY, newest, batch_id)
+            arrived = as_stored(newest(rows.where(F.col("kind") == kind)), "inserted")
+            folds = {"merge_action": MERGE_ACTION}
+            upsert(warehouse, BULLETIN_TABLES[kind], arrived, ROW_KEY, order=PROVENANCE, folds=folds)
+
+        def count_files() -> None:
+            if not has_batch(warehouse, LISTINGS, batch_id):
+                counts = rows.groupBy(*KEY).agg(F.countDistinct("file_id").alias("n_files"))
+                upsert(warehouse, LISTINGS, counts, KEY, folds={"n_files": "sum(n_files)"}, batch_id=batch_id)
 
-        concurrently(warehouse.spark, store, BULLETIN_TABLES)
+        all_of(warehouse.spark, count_files, *(partial(store, kind) for kind in BULLETIN_TABLES))
 
     arrivals = deliveries.files(pace.reader(warehouse.spark)).where(F.col("kind").isin(*BULLETIN_TABLES))
     run_stream(warehouse, "bulletins", arrivals, apply_batch, pace)
+
+
+def current_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of both raw tables with their ``kind`` and ``n_files``, the streamed files that listed them."""
+    rows = stacked(current_bulletin(warehouse, kind).withColumn("kind", F.lit(kind)) for kind in BULLETIN_TABLES)
+    return rows.join(warehouse.read(LISTINGS), list(KEY), "left").fillna({"n_files": 0})

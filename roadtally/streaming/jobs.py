@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.domain import VALUE_COLUMNS
-from roadtally.ingest.loading import BULLETIN_TABLES
 from roadtally.marts.tables import open_prepared
 from roadtally.ml.bundle import Bundle
 from roadtally.ml.training import prepare_baseline
-from roadtally.operators.reshape import stacked
 from roadtally.settings import DEFAULTS
 from roadtally.sources.deliveries import Deliveries
 from roadtally.sources.tables import read_table
@@ -23,7 +21,7 @@ def stream_bulletin_ingest(
     warehouse = Warehouse.open(spark, destination)
     bulletins.keep_raw_tables(Deliveries(spark, input_dir), warehouse, pace)
     columns = [*bulletins.KEY, "station_name", "canton", "road", *VALUE_COLUMNS, "file_id", "n_files"]
-    return stacked(map(warehouse.read, BULLETIN_TABLES.values())).select(*columns)
+    return bulletins.current_rows(warehouse).select(*columns)
 
 
 def stream_feed_upsert(

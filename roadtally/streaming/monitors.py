@@ -14,7 +14,7 @@ from roadtally.functions.times import elapsed, microseconds, time_slot, utc_date
 from roadtally.marts.staging import station_rows
 from roadtally.operators.joins import join_lookup
 from roadtally.settings import DEFAULTS
-from roadtally.sources.incremental import upsert
+from roadtally.sources.incremental import rows_with_keys, upsert
 from roadtally.sources.scratch import materialize
 from roadtally.sources.warehouse import Warehouse
 from roadtally.streaming.runner import Pace, accumulate_once, append_once, run_stream
@@ -24,6 +24,7 @@ QUARANTINE = "live.quarantined_messages"
 DAILY_COUNTS = "live.daily_message_counts"
 DRIFT_WINDOWS = "live.drift_windows"
 SIGNS_OF_LIFE = "live.signs_of_life"
+STATION_SILENCES = "live.station_silences"
 SILENCES = "live.silences"
 
 LATE_AFTER = timedelta(hours=24)
@@ -38,6 +39,20 @@ _VERDICT = f"""CASE
     ELSE 'accepted'
 END"""
 
+# A silence that has not ended grows with every message of any station, so it is measured when it is read.
+_SILENCES_VIEW = f"""
+WITH spans AS (
+    SELECT station_id, (SELECT max(last_seen) FROM {{stations}}) AS feed_end,
+           inline(array_append(closed, struct(last_seen AS silent_from, timestamp(NULL) AS silent_until)))
+    FROM {{stations}}
+), measured AS (
+    SELECT *, unix_micros(coalesce(silent_until, feed_end)) - unix_micros(silent_from) AS length FROM spans
+)
+SELECT station_id, silent_from, silent_until, int(length DIV {microseconds(timedelta(days=1))}) AS silent_days
+FROM measured
+WHERE length > {microseconds(SILENT_AFTER)}
+"""
+
 
 def validate(feed: DataFrame, annual: DataFrame, warehouse: Warehouse, pace: Pace) -> None:
     """Write each message once, as accepted or to the quarantine with its verdict, and count them per day."""
@@ -107,7 +122,8 @@ def watch_silence(feed: DataFrame, warehouse: Warehouse, pace: Pace) -> None:
     """Keep the list of silences: spans of more than 45 days in which a station issued no message.
 
     No silence fits inside a 45-day slot of the calendar, so a station's first and last message of each slot are all
-    that has to be remembered, however many it sends and however late they come.
+    that has to be remembered, however many it sends and however late they come. A batch recomputes only the stations that
+    it has messages of.
     """
     key = ["station_id", "slot"]
     slots = feed.groupBy("station_id", time_slot("issued_at", SILENT_AFTER).alias("slot")).agg(
@@ -115,24 +131,20 @@ def watch_silence(feed: DataFrame, warehouse: Warehouse, pace: Pace) -> None:
     )
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed)
         upsert(warehouse, SIGNS_OF_LIFE, changed, key, batch_id=batch_id)
-        warehouse.publish(SILENCES, silences(warehouse.read(SIGNS_OF_LIFE)), batch_id=batch_id)
+        touched = rows_with_keys(warehouse, SIGNS_OF_LIFE, changed.select("station_id"))
+        upsert(warehouse, STATION_SILENCES, closed_silences(touched), ["station_id"], batch_id=batch_id)
+        if not warehouse.exists(SILENCES):
+            warehouse.publish_view(SILENCES, _SILENCES_VIEW, {"stations": STATION_SILENCES})
 
     run_stream(warehouse, "silence", slots, apply_batch, pace)
 
 
-def silences(signs_of_life: DataFrame) -> DataFrame:
-    """The long gaps between a station's slots. One that has not ended is measured up to the feed's latest message."""
+def closed_silences(signs_of_life: DataFrame) -> DataFrame:
+    """Per station: when it was ``last_seen``, and the long gaps between its slots, of which a year has eight."""
     next_seen = F.lead("first_seen").over(Window.partitionBy("station_id").orderBy("slot"))
-    length = elapsed("last_seen", "coalesce(silent_until, feed_end)")
-    return (
-        signs_of_life.withColumn("silent_until", next_seen)
-        .withColumn("feed_end", signs_of_life.agg(F.max("last_seen")).scalar())
-        .where(length > microseconds(SILENT_AFTER))
-        .select(
-            "station_id",
-            F.col("last_seen").alias("silent_from"),
-            "silent_until",
-            F.floor(length / microseconds(timedelta(days=1))).cast("int").alias("silent_days"),
-        )
-    )
+    is_long = elapsed("last_seen", "silent_until") > microseconds(SILENT_AFTER)
+    gap = F.when(is_long, F.struct(F.col("last_seen").alias("silent_from"), "silent_until"))
+    by_station = signs_of_life.withColumn("silent_until", next_seen).groupBy("station_id")
+    return by_station.agg(F.max("last_seen").alias("last_seen"), F.collect_list(gap).alias("closed"))

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from roadtally.sources import incremental
+from roadtally.sources import files, incremental
 from roadtally.sources.tables import stream_table
 from roadtally.sources.warehouse import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -42,11 +45,17 @@ def run_stream(
 ) -> None:
     """Hand each batch's new or changed rows to ``apply_batch``, from a checkpoint kept beside the tables.
 
-    After a stop, Spark hands over the unfinished batch again, so ``apply_batch`` must be safe to repeat.
+    After a stop, Spark hands over the unfinished batch again, so ``apply_batch`` must be safe to repeat. If nothing
+    has arrived yet, it gets an empty batch, so that its tables exist. The state grows with the network; unless the
+    session names another store, it is kept in RocksDB rather than on the executors' heaps.
     """
+    spark, checkpoint = warehouse.spark, f"{warehouse.root}/checkpoints/{name}"
+    spark.conf.set(_STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB))
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
-    writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start().awaitTermination()
+    writer.option("checkpointLocation", checkpoint).start().awaitTermination()
+    if not files.matching(spark, f"{checkpoint}/commits/*"):
+        apply_batch(spark.createDataFrame([], stream.schema), -1)
 
 
 def has_batch(warehouse: Warehouse, name: str, batch_id: int) -> bool:

@@ -8,21 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.domain import FEED_YEAR
-from roadtally.feed.revisions import REAL_MONTH, REVISION_ORDER, VALUE_KEY, current_value_sql
-from roadtally.marts.features import KNOWN_MONTHS, MIN_KNOWN_MONTHS, with_inputs
+from roadtally.feed.revisions import REAL_MONTH, REVISION_ORDER, VALUE_KEY, current_value_sql, model_readings
+from roadtally.marts.features import MIN_KNOWN_MONTHS, with_inputs
 from roadtally.marts.staging import station_rows
 from roadtally.ml.bundle import PREDICTION_COLUMNS, Bundle
+from roadtally.operators.joins import broadcast_if_small
 from roadtally.operators.latest import latest_rows
-from roadtally.sources.incremental import upsert
+from roadtally.sources.incremental import rows_with_keys, upsert
 from roadtally.sources.scratch import materialize
 from roadtally.sources.warehouse import Warehouse
 from roadtally.streaming.runner import Pace, run_stream
 
 CURRENT_VALUES = "live.current_values"
 STATION_MONTHS = "live.station_months"
+BUCKET_MONTHS = "live.bucket_months"
 CANTON_MONTHS = "live.canton_months"
 FORECASTS = "live.forecasts"
 
+# Stored values keep their bucket, so this must not change for an existing destination.
+STATION_BUCKETS = 256
+
 
 def keep_current_values(feed: DataFrame, warehouse: Warehouse, pace: Pace) -> None:
     """Keep the newest message of every monthly value, and the number of different messages it has had."""
@@ -38,33 +43,36 @@ def keep_current_values(feed: DataFrame, warehouse: Warehouse, pace: Pace) -> No
 def keep_canton_months(feed: DataFrame, annual: DataFrame, warehouse: Warehouse, pace: Pace) -> None:
     """Keep each canton's monthly figures over its stations' current values.
 
-    A revision can lower a maximum, which no running total can undo. So the stations' values are stored too, and the
-    months that a batch touched are summed up again from them.
+    A revision can lower a maximum, which no running total can undo. So the stations' values are stored too, in
+    buckets. A batch sums up again only the buckets and months it touched, and the cantons follow from those sums.
     """
-    key = ["station_id", "month_num"]
-    cantons = station_rows(annual).select("station_id", "canton")
     current = (
         feed.where(f"metric_type = 'ADT' AND traffic_year = {FEED_YEAR} AND {REAL_MONTH}")
-        .groupBy(*key)
+        .groupBy("station_id", "month_num")
         .agg(F.expr(current_value_sql()).alias("adt_value"))
     )
+    cell = ["bucket", "month_num"]
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed)
-        upsert(warehouse, STATION_MONTHS, cantons.join(changed, "station_id"), key, batch_id=batch_id)
-        touched = changed.agg(F.collect_set("month_num")).first()[0]
-        figures = (
-            warehouse.read(STATION_MONTHS)
-            .where(F.col("month_num").isin(touched))
-            .groupBy("canton", "month_num")
-            .agg(
-                F.expr("count(adt_value) AS n_present"),
-                F.expr("count_if(adt_value IS NULL) AS n_missing"),
-                F.expr("avg(adt_value) AS avg_adt"),
-                F.expr("max(adt_value) AS max_adt"),
-            )
+        placed = _of_known_stations(changed, annual, "canton")
+        placed = materialize(placed.withColumn("bucket", F.expr(f"pmod(hash(station_id), {STATION_BUCKETS})")))
+        upsert(warehouse, STATION_MONTHS, placed, [*cell, "station_id"], batch_id=batch_id)
+        touched = rows_with_keys(warehouse, STATION_MONTHS, placed.select(*cell).distinct())
+        sums = touched.groupBy(*cell, "canton").agg(
+            F.expr("count(adt_value) AS n_present"),
+            F.expr("count_if(adt_value IS NULL) AS n_missing"),
+            F.expr("sum(adt_value) AS total"),
+            F.expr("max(adt_value) AS max_adt"),
+        )
+        upsert(warehouse, BUCKET_MONTHS, sums, [*cell, "canton"], batch_id=batch_id)
+        by_canton = warehouse.read(BUCKET_MONTHS).groupBy("canton", "month_num")
+        figures = by_canton.agg(
+            F.expr("sum(n_present) AS n_present"),
+            F.expr("sum(n_missing) AS n_missing"),
+            F.expr("try_divide(sum(total), sum(n_present)) AS avg_adt"),
+            F.expr("max(max_adt) AS max_adt"),
         )
-        upsert(warehouse, CANTON_MONTHS, figures, ["canton", "month_num"], batch_id=batch_id)
+        warehouse.publish(CANTON_MONTHS, figures, batch_id=batch_id)
 
     run_stream(warehouse, "canton_months", current, apply_batch, pace)
 
@@ -75,21 +83,18 @@ def keep_forecasts(feed: DataFrame, annual: DataFrame, bundle: Bundle, warehouse
     The state has one entry per station with the eleven values that the inputs need, so a batch rescores just the
     stations it touched without reading anything back.
     """
-    needed = {name: ("ADT", month) for month, name in enumerate(KNOWN_MONTHS, start=1)}
-    needed |= {"awt_jul": ("AWT", 7), "hgv_jul": ("ADT HGV", 7)}
-    conditions = {name: f"metric_type = '{metric}' AND month_num = {month}" for name, (metric, month) in needed.items()}
-    current = (
-        feed.where(f"traffic_year = {FEED_YEAR}")
-        .where(" OR ".join(conditions.values()))
-        .groupBy("station_id")
-        .agg(*(F.expr(f"{current_value_sql(condition)} AS {name}") for name, condition in conditions.items()))
-    )
-    places = station_rows(annual).select("station_id", "canton", "road")
     usable = f"months_known >= {MIN_KNOWN_MONTHS}"
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        scored = bundle.score(with_inputs(places.join(materialize(changed), "station_id")))
+        scored = bundle.score(with_inputs(_of_known_stations(changed, annual, "canton", "road")))
         forecasts = scored.select("station_id", "months_known", *PREDICTION_COLUMNS.values())
         upsert(warehouse, FORECASTS, forecasts, ["station_id"], keep=usable, batch_id=batch_id)
 
-    run_stream(warehouse, "forecasts", current, apply_batch, pace)
+    run_stream(warehouse, "forecasts", model_readings(feed), apply_batch, pace)
+
+
+def _of_known_stations(changed: DataFrame, annual: DataFrame, *columns: str) -> DataFrame:
+    """A batch's rows with their stations' columns. Of a small batch's stations, only their own rows are shuffled."""
+    changed = materialize(changed)
+    concerned = annual.join(broadcast_if_small(changed.select("station_id")), "station_id", "semi")
+    return station_rows(concerned).select("station_id", *columns).join(changed, "station_id")
