@@ -6,23 +6,37 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields, is_dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 from importlib import import_module
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from roadtally.evaluation.deployments import DeploymentBlockedError, require_approval
+from roadtally.evaluation.gates import as_archived
+from roadtally.ml.approval import GATE_REPORT
 from roadtally.plans.jobs import full_refresh
 from roadtally.plans.stages import StageFailedError
 from roadtally.session import build_session
 from roadtally.settings import Settings
+from roadtally.sources.tables import has_table, read_table
 from roadtally.sources.warehouse import MissingTableError, Warehouse
 
 log = logging.getLogger("roadtally")
 
 JOB_PACKAGES = ("plans", "ingest", "marts", "quality", "reports", "ml", "evaluation", "analysis", "feed", "streaming")
 
+_CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, type(None): str}
+_EXPECTED_ERRORS = (
+    StageFailedError,
+    DeploymentBlockedError,
+    MissingTableError,
+    FileNotFoundError,
+    ValueError,
+    AnalysisException,
+)
+
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of all ``jobs`` modules, by name."""
@@ -42,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (StageFailedError, MissingTableError, FileNotFoundError, ValueError, AnalysisException) as error:
+    except _EXPECTED_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0
@@ -75,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in _options_of(job):
             _add_option(subparser, parameter.name, parameter.default)
 
+    add("check-deployment", _check_deployment, "folder")
     add("show", _show, "destination").add_argument("table", nargs="?")
     add("sql", _sql, "destination", "query")
     add("superseded", _superseded, "destination")
@@ -98,7 +113,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: Any) -> Non
     elif is_dataclass(default):
         parser.add_argument(flag, type=settings, default=default, metavar="JSON", help=json.dumps(asdict(default)))
     else:
-        convert = {datetime: datetime.fromisoformat, type(None): str}.get(type(default), type(default))
+        convert = _CONVERTERS.get(type(default), type(default))
         parser.add_argument(flag, type=convert, default=default, help="default: %(default)s")
 
 
@@ -122,6 +137,16 @@ def _run(arguments: argparse.Namespace) -> None:
     arguments.job(build_session(), arguments.data_dir, **options).show(arguments.rows, truncate=40)
 
 
+def _check_deployment(arguments: argparse.Namespace) -> None:
+    """Fail unless the last readable gate report of a data folder's archive, or of a warehouse, passed."""
+    spark = build_session()
+    if has_table(spark, arguments.folder, "gate_reports"):
+        reports = read_table(spark, arguments.folder, "gate_reports")
+    else:
+        reports = as_archived(Warehouse.open(spark, arguments.folder).read(GATE_REPORT))
+    print(f"report {require_approval(reports)} approves the deployment")
+
+
 def _show(arguments: argparse.Namespace) -> None:
     """List what a warehouse holds, or print a table's columns and its first row."""
     warehouse = Warehouse.open(build_session(), arguments.destination)

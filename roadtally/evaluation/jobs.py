@@ -1,13 +1,14 @@
-"""Jobs on the ``past_forecasts`` and ``training_runs`` tables of a data folder."""
+"""Jobs on the ``past_forecasts``, ``training_runs`` and ``gate_reports`` tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.evaluation import errors, gates, runs
+from roadtally.evaluation import deployments, errors, gates, runs
 from roadtally.settings import DEFAULTS, Thresholds
 from roadtally.sources.scratch import materialize
 from roadtally.sources.tables import read_table
 from roadtally.sources.warehouse import Warehouse
 
+DEPLOYMENT_AUDIT = "reports.deployment_audit"
 PAST_GATE_REPORTS = "reports.past_gate_reports"
 
 
@@ -67,3 +68,9 @@ def hyperparameter_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how each model's error changes from one training run to the next."""
     return runs.error_trend(read_table(spark, data_dir, "training_runs"))
+
+
+def deployment_gate_audit(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Replay the archived gate reports: what was blocked, which approval stayed live, and when a person was needed."""
+    trail = deployments.audit_trail(read_table(spark, data_dir, "gate_reports"))
+    return Warehouse.open(spark, destination).publish(DEPLOYMENT_AUDIT, trail)

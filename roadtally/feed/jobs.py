@@ -4,22 +4,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.concurrency import concurrently
-from roadtally.feed import corrections, revisions
+from roadtally.domain import FEED_YEAR
+from roadtally.feed import closing, corrections, revisions
 from roadtally.marts import tables
+from roadtally.settings import DEFAULTS
 from roadtally.sources.tables import read_table
 from roadtally.sources.warehouse import Warehouse
 
-REJECTED_CORRECTIONS = "quality.rejected_corrections"
-
 
 def merge_feed_corrections(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Merge late corrections into the stored fact table, staging it first if absent, and keep the unmatched ones."""
     warehouse = Warehouse.open(spark, destination, data_dir)
-    monthly = warehouse.read(tables.MONTHLY) if warehouse.exists(tables.MONTHLY) else tables.build_monthly(warehouse)
-    matched, rejected = corrections.match_corrections(read_table(spark, data_dir, "monthly_feed"), monthly)
-    outputs = {tables.MONTHLY: corrections.corrected(monthly, matched), REJECTED_CORRECTIONS: rejected}
-    merged = concurrently(spark, lambda name: warehouse.publish(name, outputs[name]), outputs)[tables.MONTHLY]
+    if not warehouse.exists(tables.MONTHLY):
+        tables.build_monthly(warehouse)
+    merged = corrections.merge_corrections(warehouse, read_table(spark, data_dir, "monthly_feed"))
     return merged.select(*corrections.FACT_KEY, "adt_value", "previous_value", "reading_id", "months_with_data")
 
 
@@ -33,3 +31,16 @@ def features_as_of_cutoff(
 ) -> DataFrame:
     """Rebuild what was known of each station on forecast day, and count the months that late data changed."""
     return revisions.known_at_cutoff(read_table(spark, data_dir, "monthly_feed"), cutoff)
+
+
+def close_feed_year(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    *,
+    year: int = FEED_YEAR,
+    growth_rate: float = DEFAULTS.growth_rate,
+) -> DataFrame:
+    """Turn a year of the feed into its raw table, and set each station's real growth beside the projection."""
+    feed = read_table(spark, data_dir, "monthly_feed")
+    return closing.close_year(Warehouse.open(spark, destination, data_dir), feed, year, growth_rate)

@@ -37,3 +37,9 @@ def parse_day(text: str) -> Column:
     well_formed = F.col(text).rlike(r"\A[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4}\z")
     iso = F.expr(f"concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), substr({text}, 1, 2))")
     return F.when(well_formed, iso.try_cast("date"))
+
+
+def parse_instant(text: str) -> Column:
+    """A real time in UTC written like ``2025-03-30T09:52:59``, with up to six decimals; null for anything else."""
+    well_formed = F.col(text).rlike(r"\A(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?\z")
+    return F.when(well_formed, F.concat(text, F.lit("Z")).try_cast("timestamp"))

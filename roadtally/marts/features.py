@@ -30,8 +30,8 @@ CODED_CANTONS = "VD GE NE FR JU VS BE AG ZH LU BS BL SG GR TI SO TG SH".split()
 PEAK_FLOOR, TROUGH_CEILING = 0, 999999
 
 
-def feature_matrix(annual: DataFrame, classes: DataFrame | None = None) -> DataFrame:
-    """One row per usable station, with the model inputs and the targets.
+def station_inputs(annual: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+    """One row per station, usable or not, with its months and the model inputs.
 
     The main bulletin rarely lists heavy goods vehicles, which leaves ``hgv_pct_jul`` at 0. Pass the vehicle-class
     bulletin as ``classes`` to fill the gaps from there.
@@ -48,14 +48,18 @@ def feature_matrix(annual: DataFrame, classes: DataFrame | None = None) -> DataF
         counted = metrics_side_by_side(classes, class_hgv_jul=("ADT HGV", july))
         stations = stations.join(counted, "station_id", "left")
         stations = stations.withColumn("hgv_jul", F.coalesce("hgv_jul", "class_hgv_jul"))
+    return with_inputs(stations).withColumn("months_with_data", count_present(NAMED_MONTHS))
+
+
+def feature_matrix(annual: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+    """The usable stations of :func:`station_inputs`, with the model inputs and the targets."""
 
     def known_or(stand_in: int) -> str:
         return ", ".join(f"coalesce({month}, {stand_in}D)" for month in KNOWN_MONTHS)
 
     return (
-        with_inputs(stations)
+        station_inputs(annual, classes)
         .where(f"months_known >= {MIN_KNOWN_MONTHS}")
-        .withColumn("months_with_data", count_present(NAMED_MONTHS))
         .selectExpr(
             "station_id",
             "station_name",

@@ -1,10 +1,12 @@
-"""Jobs that build one staging or mart table from the raw tables of a data folder and return it as stored."""
+"""Jobs that build one staging or mart table and return it as stored.
+
+Staging reads the raw tables. Marts read the destination's fact table, or the raw tables if it has none yet.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.marts import health, staging, tables
+from roadtally.marts import tables
 from roadtally.settings import DEFAULTS
-from roadtally.sources.tables import read_table
 from roadtally.sources.warehouse import Warehouse
 
 
@@ -41,6 +43,4 @@ def region_summary(spark: SparkSession, data_dir: str, destination: str | None =
 
 def station_health_mart(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replace ``mart.station_health``: a score and a maintenance action from gaps, outages and estimates."""
-    readings = staging.station_readings(read_table(spark, data_dir, "annual_results"))
-    rated = health.station_health(readings, read_table(spark, data_dir, "station_notes"))
-    return Warehouse.open(spark, destination).publish(tables.STATION_HEALTH, rated)
+    return tables.build_station_health(Warehouse.open(spark, destination, data_dir))

@@ -3,6 +3,8 @@
 A station is an ``ADT`` row of the main bulletin. Rows that agree in station and metric are copies and count once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +43,16 @@ def _named(expressions: dict[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in expressions.items()]
 
 
-STATIONS_VIEW = f"""
-SELECT {", ".join(_DIMENSION)}
-FROM (SELECT DISTINCT {", ".join(_named(_PROFILE | _YEARLY))} FROM {{annual}} WHERE metric_type = 'ADT')
-LEFT JOIN (SELECT station_id, {", ".join(_named(_NOTE_FLAGS))} FROM {{notes}} GROUP BY station_id) USING (station_id)
-"""
+def stations_view(newest_by: Sequence[str] = ()) -> str:
+    """The dimension as SQL over ``{annual}`` and ``{notes}``; ``newest_by`` orders the editions of a station's row."""
+    row = f"struct({', '.join(_named(_PROFILE | _YEARLY))})"
+    chosen = f"max_by({row}, struct({', '.join(newest_by)}))" if newest_by else f"any_value({row})"
+    return f"""
+        SELECT {", ".join(_DIMENSION)}
+        FROM (SELECT own.* FROM (SELECT {chosen} AS own FROM {{annual}} WHERE metric_type = 'ADT' GROUP BY station_id))
+        LEFT JOIN (SELECT station_id, {", ".join(_named(_NOTE_FLAGS))} FROM {{notes}} GROUP BY station_id)
+        USING (station_id)
+    """
 
 
 def station_rows(annual: DataFrame) -> DataFrame:
@@ -53,6 +60,11 @@ def station_rows(annual: DataFrame) -> DataFrame:
     return annual.where("metric_type = 'ADT'").dropDuplicates(["station_id"])
 
 
+def classified(rows: DataFrame) -> DataFrame:
+    """Add road class, region and completeness to ``ADT`` rows."""
+    return rows.selectExpr("*", *_named(_CLASSIFICATION))
+
+
 def station_profiles(annual: DataFrame) -> DataFrame:
     """The station dimension without the flags that come from notes."""
     return station_rows(annual.selectExpr("metric_type", *_named(_PROFILE | _YEARLY))).drop("metric_type")
@@ -72,16 +84,28 @@ def monthly_traffic(annual: DataFrame) -> DataFrame:
     """The fact table: a row per station, published metric and month, missing readings included.
 
     Rows are classified by their station's ``ADT`` row. That happens while they are still wide, in a window of at
-    most nine rows, so the twelve times longer result is never shuffled. Each file is clustered by metric, which
-    lets the many readers of ``ADT`` alone skip the rest.
+    most nine rows, so the twelve times longer result is never shuffled. They are also sorted by metric while wide,
+    because the stored table is partitioned by it.
     """
     rows = _fact_rows(annual.where(F.col("metric_type").isin(*METRICS)).select(*_FACT_ROW, *MONTH_COLUMNS).distinct())
     from_station = {
         name: F.expr(f"max(if(metric_type = 'ADT', {name}, NULL)) OVER (PARTITION BY station_id)")
         for name in _CLASSIFICATION
     }
-    classified = rows.withColumns(from_station).where("months_with_data IS NOT NULL")
-    return _by_month(classified.sortWithinPartitions("metric_type"))
+    of_stations = rows.withColumns(from_station).where("months_with_data IS NOT NULL")
+    return _by_month(of_stations.sortWithinPartitions("metric_type"))
+
+
+def as_bulletin(monthly: DataFrame) -> DataFrame:
+    """The fact table with its months side by side again. A row's months lie together, so they merge before the shuffle."""
+    months = (f"max(adt_value) FILTER (WHERE month_num = {n}) AS {name}" for n, name in enumerate(MONTH_COLUMNS, 1))
+    return monthly.groupBy(*_FACT_ROW).agg(*map(F.expr, months))
+
+
+def recounted(dimension: DataFrame, monthly: DataFrame) -> DataFrame:
+    """The station dimension with the completeness that the fact table has now."""
+    counts = monthly.where("metric_type = 'ADT' AND month_num = 1").select("station_id", "months_with_data")
+    return dimension.drop("months_with_data").join(counts, "station_id").select(dimension.columns)
 
 
 def station_readings(annual: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.concurrency import concurrently
 from roadtally.ingest.loading import ANNUAL_TABLE, NOTES_TABLE, current_bulletin
-from roadtally.marts import deep_dive, features, region, staging
+from roadtally.ingest.parsing import PROVENANCE
+from roadtally.marts import deep_dive, features, health, region, staging
 from roadtally.settings import DEFAULTS
 from roadtally.sources.warehouse import Warehouse
 
@@ -22,30 +23,61 @@ PREDICTIONS = "mart.predictions"
 def build_stations(warehouse: Warehouse, *, as_view: bool = False) -> DataFrame:
     """Replace the station dimension, as a table or as a view of the raw tables."""
     if as_view:
-        inputs = {"annual": ANNUAL_TABLE, "notes": NOTES_TABLE}
-        return warehouse.publish_view(STATIONS, staging.STATIONS_VIEW, inputs)
+        query = staging.stations_view([name for name in PROVENANCE if name in warehouse.read(ANNUAL_TABLE).columns])
+        return warehouse.publish_view(STATIONS, query, {"annual": ANNUAL_TABLE, "notes": NOTES_TABLE})
     return warehouse.publish(STATIONS, staging.stations(current_bulletin(warehouse), warehouse.read(NOTES_TABLE)))
 
 
 def build_monthly(warehouse: Warehouse) -> DataFrame:
-    """Replace the monthly fact table."""
-    return warehouse.publish(MONTHLY, staging.monthly_traffic(current_bulletin(warehouse)))
+    """Replace the monthly fact table from the raw layer."""
+    return publish_monthly(warehouse, staging.monthly_traffic(current_bulletin(warehouse)))
+
+
+def publish_monthly(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Store the fact table, partitioned by metric because most readers need ``ADT`` alone."""
+    return warehouse.publish(MONTHLY, facts, partition_by=["metric_type"])
+
+
+def staged_bulletin(warehouse: Warehouse) -> DataFrame:
+    """What marts are built from: the stored facts with their corrections, or the raw rows if nothing is staged yet."""
+    return staging.as_bulletin(warehouse.read(MONTHLY)) if warehouse.exists(MONTHLY) else current_bulletin(warehouse)
+
+
+def stored_or_derived(warehouse: Warehouse, name: str) -> DataFrame:
+    """A staging or mart table as stored or, if it was never built, as it would be. Derived stations lack note flags."""
+    if warehouse.exists(name):
+        return warehouse.read(name)
+    derive, source = {
+        STATIONS: (staging.station_profiles, current_bulletin),
+        MONTHLY: (staging.monthly_traffic, current_bulletin),
+        FEATURES: (features.feature_matrix, staged_bulletin),
+        REGION_SUMMARY: (region.summary_of_bulletin, staged_bulletin),
+    }[name]
+    rows = derive(source(warehouse))
+    return staging.recounted(rows, warehouse.read(MONTHLY)) if name == STATIONS and warehouse.exists(MONTHLY) else rows
 
 
 def build_features(warehouse: Warehouse, *, with_classes: bool = False) -> DataFrame:
     """Replace the feature matrix."""
     classes = current_bulletin(warehouse, "classes") if with_classes else None
-    return warehouse.publish(FEATURES, features.feature_matrix(current_bulletin(warehouse), classes))
+    return warehouse.publish(FEATURES, features.feature_matrix(staged_bulletin(warehouse), classes))
 
 
 def build_deep_dive(warehouse: Warehouse, canton: str = DEFAULTS.focus_canton) -> DataFrame:
     """Replace the deep dive into one canton."""
-    return warehouse.publish(DEEP_DIVE, deep_dive.station_months(current_bulletin(warehouse), canton))
+    return warehouse.publish(DEEP_DIVE, deep_dive.station_months(staged_bulletin(warehouse), canton))
+
+
+def build_region_summary(warehouse: Warehouse, *, with_classes: bool = False) -> DataFrame:
+    """Replace the region summary."""
+    classes = current_bulletin(warehouse, "classes") if with_classes else None
+    return warehouse.publish(REGION_SUMMARY, region.summary_of_bulletin(staged_bulletin(warehouse), classes))
 
 
-def build_region_summary(warehouse: Warehouse) -> DataFrame:
-    """Replace the region summary, straight from the raw layer."""
-    return warehouse.publish(REGION_SUMMARY, region.summary_of_bulletin(current_bulletin(warehouse)))
+def build_station_health(warehouse: Warehouse) -> DataFrame:
+    """Replace the stations' health ratings."""
+    readings = staging.station_readings(staged_bulletin(warehouse))
+    return warehouse.publish(STATION_HEALTH, health.station_health(readings, warehouse.read(NOTES_TABLE)))
 
 
 def open_prepared(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtally.domain import BOOSTING, FOREST, LINEAR
 from roadtally.marts import tables
 from roadtally.marts.features import TARGETS, feature_matrix
-from roadtally.ml import approval, baselines, prediction, preparation, search, training, volume
+from roadtally.ml import approval, baselines, next_year, prediction, preparation, search, training, volume
 from roadtally.ml.bundle import Bundle
 from roadtally.settings import DEFAULTS, Thresholds
 from roadtally.sources.frames import small_frame
@@ -39,7 +39,13 @@ def train_models(
 ) -> DataFrame:
     """Train and tune three regressors for each target month, log every run and save the best of each month."""
     warehouse = tables.open_prepared(spark, data_dir, destination, tables.build_features)
-    return training.Trainer(warehouse, seed).train(draws)
+    return training.Trainer(warehouse, seed).train(draws).drop("run_id")
+
+
+def train_and_reload_runs(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Compare the three families untuned, log every run with its model, and forecast again from the logged runs."""
+    warehouse = tables.open_prepared(spark, data_dir, destination, tables.build_features)
+    return training.logged_forecasts(warehouse, training.Trainer(warehouse).train(None, compare_families=True))
 
 
 def evaluate_models(
@@ -70,6 +76,25 @@ def predict_traffic(
     return prediction.write_predictions(warehouse, growth_rate)
 
 
+def next_year_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    *,
+    growth_rate: float = DEFAULTS.growth_rate,
+    thresholds: Thresholds = DEFAULTS.thresholds,
+) -> DataFrame:
+    """Judge the saved models and plain growth on the feed's real fourth quarter. A trial run uses the baseline."""
+    warehouse = tables.open_prepared(spark, data_dir, destination, training.prepare_baseline)
+    return next_year.backtest(warehouse, read_table(spark, data_dir, "monthly_feed"), growth_rate, thresholds)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Measure how far each input's distribution in the live feed has moved from the training data."""
+    feed = read_table(spark, data_dir, "monthly_feed")
+    return next_year.write_drift_report(Warehouse.open(spark, destination, data_dir), feed)
+
+
 def impute_and_scale_features(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Fill missing inputs with the median and standardise them, saving the statistics for later rows."""
     features = _features(spark, data_dir)

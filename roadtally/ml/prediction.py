@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.numbers import mean_present
-from roadtally.ingest.loading import current_bulletin
-from roadtally.marts import staging, tables
+from roadtally.marts import tables
 from roadtally.marts.features import INPUTS, TARGETS
 from roadtally.ml.bundle import PREDICTION_COLUMNS, Bundle
 from roadtally.settings import DEFAULTS
@@ -49,7 +48,7 @@ def write_predictions(
 ) -> DataFrame:
     """Score with the saved bundle, replace the predictions table and write the region's rows as CSV."""
     bundle = Bundle.load(warehouse)
-    stations = staging.station_profiles(current_bulletin(warehouse))
+    stations = tables.stored_or_derived(warehouse, tables.STATIONS)
     scored = predictions(warehouse.read(tables.FEATURES), stations, bundle, growth_rate, model_version)
     stored = warehouse.publish(tables.PREDICTIONS, scored)
     warehouse.publish(REGION_PREDICTIONS, stored.where("is_romandy"), "csv")

@@ -18,7 +18,7 @@ CLOSURES = {7: "Major closure (≥6 months missing)", 10: "Partial closure (3-5
 MINOR_GAP = "Minor gap (1-2 months missing)"
 
 # An early estimate over the whole year; the feature matrix asks for as many months out of the first nine.
-_ENOUGH_TO_TRAIN = "months_with_data >= 7"
+ENOUGH_TO_TRAIN = "months_with_data >= 7"
 
 TOP_STATIONS = 10
 
@@ -119,8 +119,8 @@ def training_sufficiency(stations: DataFrame) -> DataFrame:
         stations.groupBy("canton")
         .agg(
             F.expr("count(*) AS total_stations"),
-            F.expr(f"count_if({_ENOUGH_TO_TRAIN}) AS pass_threshold"),
-            F.expr(f"count_if(NOT {_ENOUGH_TO_TRAIN}) AS fail_threshold"),
+            F.expr(f"count_if({ENOUGH_TO_TRAIN}) AS pass_threshold"),
+            F.expr(f"count_if(NOT {ENOUGH_TO_TRAIN}) AS fail_threshold"),
         )
         .withColumn("pct_usable", percent("pass_threshold", "total_stations", 1))
     )
@@ -128,7 +128,7 @@ def training_sufficiency(stations: DataFrame) -> DataFrame:
 
 def verdict(stations: DataFrame, canton: str = DEFAULTS.focus_canton) -> DataFrame:
     """One row on whether the network gives enough to train on, from a single pass over the stations."""
-    usable = F.expr(f"count_if({_ENOUGH_TO_TRAIN})")
+    usable = F.expr(f"count_if({ENOUGH_TO_TRAIN})")
     in_canton = F.when(F.col("canton") == canton, busyness("annual_adt"))
     return stations.agg(
         F.expr("count(*) AS total_stations"),

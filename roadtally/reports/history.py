@@ -37,9 +37,10 @@ def headline(stations: DataFrame, readings: DataFrame, focus_station: int = DEFA
     ).withColumn("peak_month", F.coalesce(peak_month.scalar(), F.lit(PEAK_MONTH_WITHOUT_READINGS)))
 
 
-def station_monthly_values(deep_dive: DataFrame) -> DataFrame:
-    """The monthly readings of each station in a canton's deep dive."""
-    return deep_dive.select("station_id", "station_name", "road", "month_num", "month_name", "adt_value")
+def station_monthly_values(months: DataFrame) -> DataFrame:
+    """Each station's monthly readings in whole vehicles, from one canton's readings or its deep dive."""
+    about = ["station_id", "station_name", "road", "month_num", "month_name"]
+    return months.selectExpr(*about, "round(adt_value) AS adt_value")
 
 
 def seasonal_curves(readings: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Report and export jobs on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtally.domain import MONTH_COLUMNS
 from roadtally.functions.numbers import count_present
 from roadtally.functions.stations import in_region
-from roadtally.marts import deep_dive, features, region, staging, tables
+from roadtally.marts import features, staging, tables
 from roadtally.ml import baselines, prediction, training
-from roadtally.reports import dashboard, history, outlook, publishing
-from roadtally.settings import DEFAULTS
+from roadtally.reports import dashboard, history, lists, outlook, publishing
+from roadtally.settings import DEFAULTS, Outlet
 from roadtally.sources import schemas
 from roadtally.sources.frames import small_frame
 from roadtally.sources.scratch import materialize
@@ -39,6 +40,12 @@ def _gate_archive(spark: SparkSession, data_dir: str) -> DataFrame | None:
     return read_table(spark, data_dir, "gate_reports") if has_table(spark, data_dir, "gate_reports") else None
 
 
+def _single_export(warehouse: Warehouse, name: str) -> DataFrame:
+    """Replace one export from its stored source, corrections included, or from the raw tables if that was never built."""
+    source, _ = publishing.EXPORTS[name]
+    return publishing.export(warehouse, name, tables.stored_or_derived(warehouse, source))
+
+
 def _optional_export(
     warehouse: Warehouse, name: str, source_schema: schemas.Schema, gate_reports: DataFrame | None = None
 ) -> DataFrame:
@@ -58,9 +65,18 @@ def historical_report(
     return publishing.write_historical_report(warehouse, focus_station)
 
 
+def ordered_report_files(
+    spark: SparkSession, data_dir: str, destination: str | None = None, *, canton: str = DEFAULTS.focus_canton
+) -> DataFrame:
+    """Publish the canton summary and the data-quality lists as sorted CSV files, and list their records in order."""
+    builders = tables.build_stations, tables.build_monthly, tables.build_region_summary
+    return lists.write_lists(tables.open_prepared(spark, data_dir, destination, *builders), canton)
+
+
 def canton_station_months(spark: SparkSession, data_dir: str, *, canton: str = DEFAULTS.focus_canton) -> DataFrame:
     """List the monthly readings of every station in a canton, the first chart of the historical report."""
-    return history.station_monthly_values(deep_dive.station_months(_annual(spark, data_dir), canton))
+    stations = _annual(spark, data_dir).where(F.col("canton") == canton)
+    return history.station_monthly_values(staging.station_readings(stations))
 
 
 def canton_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,38 +133,34 @@ def export_dashboard_tables(
     data_dir: str,
     destination: str | None = None,
     *,
-    file_format: str = DEFAULTS.export_format,
+    outlet: Outlet = DEFAULTS.outlet,
     export_to: str | None = None,
 ) -> DataFrame:
     """Replace all six dashboard tables, in the warehouse or in the folder ``export_to``, and report their sizes."""
     builders = tables.build_stations, tables.build_monthly, tables.build_region_summary, _prepare_predictions
     warehouse = tables.open_prepared(spark, data_dir, destination, *builders)
     target = Warehouse.open(spark, export_to) if export_to else None
-    return publishing.write_exports(warehouse, file_format, gate_reports=_gate_archive(spark, data_dir), target=target)
+    return publishing.write_exports(warehouse, outlet, gate_reports=_gate_archive(spark, data_dir), target=target)
 
 
 def export_monthly_traffic(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Export the monthly fact table with display labels, a date and a flag for missing readings."""
-    monthly = staging.monthly_traffic(_annual(spark, data_dir))
-    return publishing.export(Warehouse.open(spark, destination), "monthly_traffic", monthly)
+    return _single_export(Warehouse.open(spark, destination, data_dir), "monthly_traffic")
 
 
 def export_stations(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Export the station dimension with canton labels."""
-    stations = staging.station_profiles(_annual(spark, data_dir))
-    return publishing.export(Warehouse.open(spark, destination), "stations", stations)
+    return _single_export(Warehouse.open(spark, destination, data_dir), "stations")
 
 
 def export_region_summary(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Export the region summary with canton labels."""
-    summary = region.summary_of_bulletin(_annual(spark, data_dir))
-    return publishing.export(Warehouse.open(spark, destination), "romandy_summary", summary)
+    return _single_export(Warehouse.open(spark, destination, data_dir), "romandy_summary")
 
 
 def export_traffic_features(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Export the readings and engineered features of the usable stations."""
-    matrix = features.feature_matrix(_annual(spark, data_dir))
-    return publishing.export(Warehouse.open(spark, destination), "traffic_features", matrix)
+    return _single_export(Warehouse.open(spark, destination, data_dir), "traffic_features")
 
 
 def export_predictions(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The choices a team may want to change between runs, with their defaults."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -13,6 +13,22 @@ class Thresholds:
     max_station_err: float = 50.0
 
 
+@dataclass(frozen=True)
+class Outlet:
+    """Where dashboard tables go.
+
+    Attributes:
+        format: ``parquet``, ``orc``, ``csv`` or ``json`` for tables of a warehouse, or the name of a Spark connector.
+        dataset: The schema that holds the tables.
+        options: Options of the writer and reader. For a connector, ``{dataset}`` and ``{table}`` in their values name
+            each table, as in ``{"dbtable": "{dataset}.{table}"}``.
+    """
+
+    format: str = "parquet"
+    dataset: str = "exports"
+    options: dict[str, str] = field(default_factory=dict, hash=False)
+
+
 @dataclass(frozen=True)
 class Settings:
     """Settings of a whole build. Single jobs take the ones they need as keyword arguments.
@@ -22,11 +38,12 @@ class Settings:
         focus_station: The station whose yearly traffic heads the historical report.
         growth_rate: Expected yearly growth of traffic, as a fraction.
         model_version: The label stamped on published predictions.
+        compare_families: Let a forest and boosted trees with default settings compete with the linear baseline.
         tune: Search forests and boosted trees besides the linear baseline, and retrain once on failed gates.
         draws: Settings tried per tree family and target month when tuning.
         seed: Seed of the search, the folds and the trees.
         thresholds: The quality gates.
-        export_format: File format of the dashboard tables.
+        outlet: Format or connector of the dashboard tables.
         stations_as_view: Keep the station dimension as a view instead of a table.
         with_classes: Take heavy goods traffic from the vehicle-class bulletin where the main one has none.
     """
@@ -35,11 +52,12 @@ class Settings:
     focus_station: int = 64
     growth_rate: float = 0.008
     model_version: str = "v1.0"
+    compare_families: bool = False
     tune: bool = False
     draws: int = 20
     seed: int = 42
     thresholds: Thresholds = Thresholds()
-    export_format: str = "parquet"
+    outlet: Outlet = Outlet()
     stations_as_view: bool = False
     with_classes: bool = False
 

@@ -7,6 +7,7 @@ from roadtally.definitions import sql_definition
 from roadtally.marts import tables
 from roadtally.plans import jobs
 from roadtally.plans.stages import Stage, StageFailedError, run_stages
+from roadtally.settings import Settings
 from tests.support import assert_same_rows, run_sql
 
 
@@ -68,6 +69,14 @@ def test_build_that_dies_in_a_write_ends_like_an_unbroken_one(spark, small_dir,
     assert_same_rows(totals.drop("built_in_attempt"), run_sql(sql_definition("mart_totals"), small_dir))
 
 
+def test_resume_refuses_another_input_or_other_settings(spark, small_dir, medium_dir, warehouse):
+    jobs.build_marts(spark, small_dir, warehouse.root, only="stage_stations")
+    with pytest.raises(ValueError, match="other input"):
+        jobs.build_marts(spark, medium_dir, warehouse.root, resume=True)
+    with pytest.raises(ValueError, match="other settings"):
+        jobs.build_marts(spark, small_dir, warehouse.root, resume=True, settings=Settings(focus_canton="GE"))
+
+
 def test_failed_refresh_has_a_failure_status(spark, tmp_path, caplog):
     assert main(["refresh", str(tmp_path), str(tmp_path / "out")]) == 1
     assert "stage load_raw_layer failed: no file of kind 'annual'" in caplog.text

@@ -6,9 +6,10 @@ from functools import partial
 import pytest
 
 from roadtally.cli import available_jobs
-from roadtally.marts import deep_dive, features, staging
+from roadtally.marts import deep_dive, features, region, staging, tables
 from roadtally.sources.deliveries import Deliveries
 from roadtally.sources.tables import read_table
+from roadtally.sources.warehouse import Warehouse
 from tests.support import physical_plan
 
 
@@ -40,6 +41,25 @@ def test_regional_reports_read_only_their_rows_and_columns(plan_of):
     assert "struct<station_id:bigint,canton:string,road:string,metric_type:string,annual_avg:double>" in plan
 
 
+def test_one_cantons_months_read_only_its_adt_rows(plan_of):
+    pushed = re.search(r"PushedFilters: \[(.*)\], ReadSchema", plan_of("canton_station_months"))[1]
+    assert "EqualTo(metric_type,ADT)" in pushed and "EqualTo(canton,VD)" in pushed and "Or(" not in pushed
+
+
+def test_region_summary_scans_once(spark, small_dir):
+    plan = physical_plan(region.summary_of_bulletin(read_table(spark, small_dir, "annual_results")))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 3, 0)
+
+
+def test_readers_of_the_fact_table_open_only_their_metrics(spark, small_dir):
+    warehouse = Warehouse.open(spark, raw_dir=small_dir)
+    stored = tables.build_monthly(warehouse)
+    assert spark.table(f"scratch_{tables.MONTHLY}").columns == stored.columns
+    assert re.search(r"PartitionFilters: \[[^]]*metric_type#\d+ = ADT\)", physical_plan(tables.stored_readings(warehouse)))
+    plan = physical_plan(features.feature_matrix(tables.staged_bulletin(warehouse)))
+    assert re.search(r"PartitionFilters: \[metric_type#\d+ IN \(ADT,ADT HGV,AWT\)", plan)
+
+
 def test_worst_forecasts_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* 3, Partial", plan_of("worst_forecasts"))
 

@@ -1,9 +1,14 @@
 """The report and export stages, and the forecast datasets."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, WriterCommitMessage
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadtally.marts import tables
 from roadtally.reports import jobs, publishing
+from roadtally.settings import Outlet
 from roadtally.sources.warehouse import MissingTableError, Warehouse
 from tests.brute_force import least_squares
 from tests.support import assert_same_rows, by_key, run_sql
@@ -49,11 +54,52 @@ def test_exports_replace_each_other_survive_csv_and_skip_what_is_missing(spark,
     assert [row.export_name for row in sizes] == ["monthly_traffic", "stations", "romandy_summary", "traffic_features"]
     assert "predictions is skipped" in caplog.text and "quality_gates is skipped" in caplog.text
 
-    assert publishing.write_exports(built, "csv", target=warehouse).collect() == sizes
+    assert publishing.write_exports(built, Outlet("csv", options={"sep": ";"}), target=warehouse).collect() == sizes
     for name, expected in as_parquet.items():
         assert_same_rows(warehouse.read(name), expected, tolerance=0)
 
 
+def test_a_dataset_that_becomes_empty_is_withdrawn(spark, built):
+    built.publish("reports.station_monthly_values", spark.range(1))
+    publishing.write_historical_report(built)
+    assert "reports.station_monthly_values" not in built.names()
+    assert not spark.catalog.tableExists("reports.station_monthly_values")
+
+
+def test_single_export_needs_only_the_stored_table(spark, built, tmp_path):
+    assert jobs.export_stations(spark, str(tmp_path), built.root).count() == built.row_count(tables.STATIONS)
+
+
+def test_export_through_a_connector(spark, built, tmp_path):
+    class Table(DataSourceReader, DataSourceArrowWriter):
+        def __init__(self, path: str):
+            self.path = path
+
+        def write(self, batches):
+            pq.write_table(pa.Table.from_batches(batches), self.path)
+            return WriterCommitMessage()
+
+        def read(self, partition):
+            return iter(pq.read_table(self.path).to_batches())
+
+    class MadeUpConnector(DataSource):
+        def schema(self):
+            return from_arrow_schema(pq.read_schema(self.options["table"]))
+
+        def reader(self, schema):
+            return Table(self.options["table"])
+
+        def writer(self, schema, overwrite):
+            return Table(self.options["table"])
+
+    spark.dataSource.register(MadeUpConnector)
+    outlet = Outlet("MadeUpConnector", "traffic", {"table": f"{tmp_path}/{{dataset}}.{{table}}"})
+    (size,) = publishing.write_exports(built, outlet, ["romandy_summary"]).collect()
+    assert size[1:] == pq.read_table(tmp_path / "traffic.romandy_summary").shape == (6, 24)
+    with pytest.raises(ValueError, match="no path"):
+        publishing.write_exports(built, Outlet("MadeUpConnector", options={"path": str(tmp_path)}), ["stations"])
+
+
 def test_export_of_absent_predictions_is_empty(spark, small_dir, warehouse):
     exported = jobs.export_predictions(spark, small_dir, warehouse.root)
     assert (exported.count(), len(exported.columns), warehouse.names()) == (0, 14, [])

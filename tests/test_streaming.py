@@ -1,5 +1,6 @@
 """Streams end with the same tables however their input is ordered, batched and interrupted."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -10,14 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadtally.definitions import defined_jobs, sql_definition
+from roadtally.ingest import jobs as ingest
+from roadtally.marts import tables
 from roadtally.marts.features import feature_matrix
 from roadtally.ml.bundle import BEST_MODELS, PREDICTION_COLUMNS
 from roadtally.ml.training import prepare_baseline
 from roadtally.sources.warehouse import Warehouse
-from roadtally.streaming import jobs, monitors
+from roadtally.streaming import jobs, monitors, values
 from roadtally.streaming.runner import Pace
 from tests.brute_force import least_squares
-from tests.samples import HEADER, TITLES, message, station, table
+from tests.samples import HEADER, NOTES_TOP, TITLES, message, station, table
 from tests.support import assert_same_rows, by_key, run_sql
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -48,7 +51,8 @@ def run_with_a_crash(spark, job, inbox: Inbox, warehouse: Warehouse, monkeypatch
 
     def commit_and_die(*arguments, **details):
         publish_view(*arguments, **details)
-        raise OSError("made-up crash")
+        if "parts" in details:
+            raise OSError("made-up crash")
 
     *early, late = inbox.shuffled_pieces(3)
     for piece in early:
@@ -125,3 +129,53 @@ def test_plain_csv_files_are_picked_up_as_they_arrive(spark, tmp_path, warehouse
         (tmp_path / f"in/office/annual_{edition}.csv").write_bytes(text.encode("latin-1"))
         result = jobs.stream_bulletin_ingest(spark, str(tmp_path / "in"), warehouse.root)
         assert result.select("station_name", "n_files").collect() == [(name, edition + 1)]
+
+
+@pytest.mark.parametrize(
+    "steps",
+    [
+        (ingest.load_raw_layer, jobs.stream_bulletin_ingest, ingest.merge_bulletin_deliveries),
+        (ingest.merge_bulletin_deliveries, jobs.stream_bulletin_ingest, ingest.load_raw_layer),
+    ],
+)
+def test_load_merge_and_stream_share_the_raw_tables(spark, tmp_path, warehouse, steps):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "classes.csv").write_text("\n".join([*TITLES, HEADER]))
+    (folder / "notes.csv").write_text("\n".join(NOTES_TOP))
+    for edition, step in enumerate([ingest.load_raw_layer, *steps], start=1):
+        rows = [f"{number},EDITION {edition},,GE,A 1,ADT,5" for number in (0, edition)]
+        (folder / f"annual_{edition}.csv").write_text("\n".join([*TITLES, HEADER, *rows]))
+        os.utime(folder / f"annual_{edition}.csv", (edition, edition))
+        step(spark, str(folder), warehouse.root)
+        as_table, as_view = tables.build_stations(warehouse), tables.build_stations(warehouse, as_view=True)
+        assert_same_rows(as_view, as_table)
+        expected = {(number, f"EDITION {number or edition}") for number in range(edition + 1)}
+        assert set(as_table.select("station_id", "station_name").collect()) == expected
+
+
+@pytest.mark.parametrize(
+    ("job", "derived", "key"),
+    [
+        (jobs.stream_silent_stations, monitors.STATION_SILENCES, ["station_id"]),
+        (jobs.stream_canton_monthly, values.BUCKET_MONTHS, ["bucket", "month_num"]),
+    ],
+)
+def test_a_batch_of_one_station_recomputes_one_key(spark, small_dir, tmp_path, warehouse, features, job, derived, key):
+    inbox = Inbox(small_dir, tmp_path / "in", "monthly_feed")
+    assert job(spark, inbox.folder, warehouse.root).count() == 0
+    inbox.deliver(inbox.rows)
+    job(spark, inbox.folder, warehouse.root)
+    inbox.deliver([message(-1, features.first().station_id, 1.0, day=100)])
+    job(spark, inbox.folder, warehouse.root)
+    parts = [f"{warehouse.folder(derived).path}/{part}" for part in warehouse.current(derived).details["parts"]]
+    of_all, of_one = (spark.read.parquet(part).select(key).distinct().count() for part in parts[-2:])
+    assert of_all > 20 and of_one == 1
+
+
+def test_streams_without_input_return_empty_tables(spark, small_dir, tmp_path, warehouse):
+    inbox = Inbox(small_dir, tmp_path / "in", "monthly_feed")
+    (tmp_path / "no files").mkdir()
+    assert jobs.stream_bulletin_ingest(spark, str(tmp_path / "no files"), warehouse.root).count() == 0
+    for job in (jobs.stream_feed_upsert, jobs.stream_feed_validation, jobs.stream_projection_monitor):
+        assert job(spark, inbox.folder, warehouse.root).count() == 0
