@@ -13,8 +13,14 @@ def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
     """Map each item to ``action(item)``. The actions inherit the caller's job group; a failure is raised."""
+
+    def in_session(item: Item) -> Result:
+        # Spark looks up registered data sources in the session that is active in the calling thread.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action(item)
+
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        futures = {item: pool.submit(inheritable_thread_target(spark)(in_session), item) for item in items}
         return {item: future.result() for item, future in futures.items()}
 
 
