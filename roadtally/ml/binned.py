@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.marts.features import INPUTS
-from roadtally.ml.preparation import Medians, Sample, input_values
+from roadtally.ml.preparation import Sample, input_values
 from roadtally.ml.splitting import BINS, NODE, descend
 from roadtally.ml.trees import DEEPEST
 from roadtally.operators.limits import BROADCAST_BYTES
@@ -30,7 +30,7 @@ PARTS = "part long, roots array<int>, nodes binary, gains array<double>"
 class Coding:
     """How a sample's inputs become bin numbers, and its target a whole number of ``step`` from ``origin``."""
 
-    medians: Medians
+    medians: dict[str, float]
     edges: dict[str, list[float]]
     origin: float
     step: float

@@ -6,12 +6,13 @@ from datetime import date
 import numpy as np
 import pytest
 
-from roadtally.domain import LINEAR, MODEL_TYPES
+from roadtally.domain import BOOSTING, LINEAR, MODEL_TYPES
 from roadtally.evaluation.runs import best_runs
 from roadtally.marts import tables
 from roadtally.marts.features import INPUTS, TARGETS
 from roadtally.ml import approval, jobs, prediction, training
 from roadtally.ml.bundle import BEST_MODELS, PREDICTION_COLUMNS, Bundle
+from roadtally.ml.search import SEARCH_SPACE
 from roadtally.reports import jobs as report_jobs
 from roadtally.settings import Thresholds
 from roadtally.sources.warehouse import MissingTableError, Warehouse
@@ -27,6 +28,12 @@ def trained(spark, small_dir, tmp_path_factory):
     return warehouse, by_key(jobs.train_models(spark, small_dir, warehouse.root, draws=2), "target", "model_type")
 
 
+@pytest.fixture
+def few_rounds(monkeypatch):
+    """Boosting takes a pass per round, and whether to train again does not depend on their number."""
+    monkeypatch.setitem(SEARCH_SPACE[BOOSTING], "n_estimators", (10, 15, 20))
+
+
 @pytest.mark.parametrize(
     ("job", "missing"),
     [(jobs.train_models, tables.FEATURES), (jobs.evaluate_models, BEST_MODELS), (jobs.predict_traffic, BEST_MODELS)],
@@ -100,11 +107,13 @@ def test_predictions_are_published_for_all_stations_and_exported(spark, small_di
     np.testing.assert_allclose(exported.pct_error_vs_annual[rows.index], share)
 
 
+@pytest.mark.usefixtures("few_rounds")
 def test_approved_models_are_not_retrained(spark, small_dir):
     result = jobs.retrain_on_gate_failure(spark, small_dir, draws=1, thresholds=Thresholds(0, 1e9, 1e9, 1e9))
     assert result.select("attempt", "draws", "outcome").collect() == [(1, 1, "approved")] * 3
 
 
+@pytest.mark.usefixtures("few_rounds")
 def test_failed_models_are_retrained_once_with_twice_the_draws(spark, small_dir, features, warehouse, caplog):
     warehouse.publish(tables.FEATURES, features)
     result = jobs.retrain_on_gate_failure(spark, small_dir, warehouse.root, draws=1, thresholds=Thresholds(min_r2=2))
