@@ -20,14 +20,11 @@ class DeploymentBlockedError(RuntimeError):
 def decisions(reports: DataFrame) -> DataFrame:
     """Per report: ``deploy``, ``block`` or, without a boolean verdict and a real time, ``unreadable``."""
     report = parse_json("report_json", "overall_pass boolean, generated_at string")
+    decision = "CASE WHEN generated_at IS NULL THEN 'unreadable' WHEN overall_pass THEN 'deploy' ELSE 'block' END"
     return (
         reports.select("report_id", F.inline_outer(F.array(report)))
         .withColumn("generated_at", F.when(F.col("overall_pass").isNotNull(), parse_instant("generated_at")))
-        .selectExpr(
-            "report_id",
-            "CASE WHEN generated_at IS NULL THEN 'unreadable' WHEN overall_pass THEN 'deploy' ELSE 'block' END decision",
-            "generated_at",
-        )
+        .selectExpr("report_id", f"{decision} AS decision", "generated_at")
     )
 
 

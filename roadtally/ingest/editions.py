@@ -36,11 +36,12 @@ def as_stored(rows: DataFrame, merge_action: str) -> DataFrame:
     """
     defaults = {"delivered_at": "timestamp(NULL)", "file_id": "bigint(NULL)", "line_no": "bigint(NULL)"}
     defaults["merge_action"] = sql_literal(merge_action)
-    return rows.selectExpr(*BULLETIN, *(name if name in rows.columns else f"{defaults[name]} {name}" for name in defaults))
+    about = (name if name in rows.columns else f"{default} AS {name}" for name, default in defaults.items())
+    return rows.selectExpr(*BULLETIN, *about)
 
 
 def merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """A raw table with parsed rows upserted into it. The order of files does not matter, nor does applying one twice."""
+    """A raw table with parsed rows upserted into it. Neither the order nor a repeat of files matters."""
     candidates = as_stored(stored, "kept").union(as_stored(incoming, "inserted"))
     return latest_rows(candidates, ROW_KEY, PROVENANCE, merge_action=F.expr(MERGE_ACTION)).select(candidates.columns)
 

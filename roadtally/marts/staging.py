@@ -97,7 +97,7 @@ def monthly_traffic(annual: DataFrame) -> DataFrame:
 
 
 def as_bulletin(monthly: DataFrame) -> DataFrame:
-    """The fact table with its months side by side again. A row's months lie together, so they merge before the shuffle."""
+    """The fact table with its months side by side again. They lie together, so they merge before the shuffle."""
     months = (f"max(adt_value) FILTER (WHERE month_num = {n}) AS {name}" for n, name in enumerate(MONTH_COLUMNS, 1))
     return monthly.groupBy(*_FACT_ROW).agg(*map(F.expr, months))
 

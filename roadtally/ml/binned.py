@@ -8,7 +8,7 @@ from typing import Any, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.marts.features import INPUTS
@@ -96,7 +96,8 @@ def chunks(stations: DataFrame, samples: Sequence[Sample], coded_by: Sequence[Co
     spark = stations.sparkSession
     count = max(MIN_CHUNKS, math.ceil(max(sample.n_rows for sample in samples) / ROWS_PER_CHUNK))
     members = (f"({sample.condition}) IS TRUE AS in_{number}" for number, sample in enumerate(samples))
-    packed = stations.selectExpr("*", *members).repartition(count).mapInArrow(encode, "sample long, fields array<binary>")
+    dealt = stations.selectExpr("*", *members).repartition(count)
+    packed = dealt.mapInArrow(encode, "sample long, fields array<binary>")
     shared_folder(spark)
     return kept(packed.repartition(max(count, spark.sparkContext.defaultParallelism)).rdd.map(decode))
 
@@ -157,7 +158,7 @@ class BinnedModel:
             held += size
         yield self.parts.where(F.col("part") >= first)
 
-    def _leaf_sum(self, load: DataFrame):
+    def _leaf_sum(self, load: DataFrame) -> Column:
         trees = [(np.array(row.roots), np.frombuffer(row.nodes, NODE)) for row in load.collect()]
         coding, shipped = self.coding, load.sparkSession.sparkContext.broadcast(trees)
 

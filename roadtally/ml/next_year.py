@@ -35,7 +35,7 @@ def live_features(feed: DataFrame, annual: DataFrame) -> DataFrame:
 
 
 def backtest(warehouse: Warehouse, feed: DataFrame, growth_rate: float, thresholds: Thresholds) -> DataFrame:
-    """Write the scored rows of the saved models and of plain growth; return both methods' errors and gates by target."""
+    """Write the scored rows of the saved models and of plain growth; return their errors and gates by target."""
     rows = backtest_rows(feed, current_bulletin(warehouse), Bundle.load(warehouse), growth_rate)
     checked = verdicts(warehouse.publish(BACKTEST_ROWS, rows), thresholds).withColumnRenamed("model_version", "method")
     winner = F.min_by("method", F.struct("mae", F.col("method") != "growth")).over(Window.partitionBy("target"))
@@ -52,7 +52,8 @@ def backtest_rows(feed: DataFrame, annual: DataFrame, bundle: Bundle, growth_rat
         .agg(F.expr(current_value_sql()).alias("actual"))
     )
     forecasts = (F.when(F.col("month_num") == n, F.col(PREDICTION_COLUMNS[name])) for n, name in _TARGET_MONTHS.items())
-    methods = {"model": F.coalesce(*forecasts), "growth": F.expr("element_at(last_year, month_num)") * (1 + growth_rate)}
+    grown = F.expr("element_at(last_year, month_num)") * (1 + growth_rate)
+    methods = {"model": F.coalesce(*forecasts), "growth": grown}
     return (
         bundle.score(live_features(feed, annual))
         .join(actuals, "station_id")

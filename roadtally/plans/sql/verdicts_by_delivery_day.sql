@@ -10,7 +10,8 @@ WITH days AS (
            json_array(station_name, canton, road, annual_avg, months)::VARCHAR AS content
     FROM days JOIN parsed_lines ON delivered_at::DATE <= run_date
     WHERE kind = 'annual' AND metric_type = 'ADT'
-    QUALIFY row_number() OVER (PARTITION BY run_date, station_id ORDER BY delivered_at DESC, file_id DESC, line_no DESC) = 1
+    WINDOW newest_first AS (PARTITION BY run_date, station_id ORDER BY delivered_at DESC, file_id DESC, line_no DESC)
+    QUALIFY row_number() OVER newest_first = 1
 ), compared AS (
     SELECT *, lag(content) OVER (PARTITION BY station_id ORDER BY run_date) AS earlier FROM states
 )

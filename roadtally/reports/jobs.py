@@ -41,7 +41,7 @@ def _gate_archive(spark: SparkSession, data_dir: str) -> DataFrame | None:
 
 
 def _single_export(warehouse: Warehouse, name: str) -> DataFrame:
-    """Replace one export from its stored source, corrections included, or from the raw tables if that was never built."""
+    """Replace one export from its stored source, corrections included, or else from the raw tables."""
     source, _ = publishing.EXPORTS[name]
     return publishing.export(warehouse, name, tables.stored_or_derived(warehouse, source))
 

@@ -49,4 +49,5 @@ def _numbered(records: DataFrame) -> DataFrame:
     last_position = F.sum("n_records").over(Window.partitionBy("list_name").orderBy("file_name"))
     sizes = records.groupBy(*file).agg(F.count("*").alias("n_records"), F.max("id").alias("last_id"))
     offsets = materialize(sizes.select(*file, (last_position - F.col("last_id")).alias("offset")))
-    return join_lookup(records, offsets, file, ["id"]).selectExpr("list_name", "id + offset AS list_position", "row_key")
+    placed = join_lookup(records, offsets, file, spread_by=["id"])
+    return placed.selectExpr("list_name", "id + offset AS list_position", "row_key")

@@ -122,8 +122,8 @@ def watch_silence(feed: DataFrame, warehouse: Warehouse, pace: Pace) -> None:
     """Keep the list of silences: spans of more than 45 days in which a station issued no message.
 
     No silence fits inside a 45-day slot of the calendar, so a station's first and last message of each slot are all
-    that has to be remembered, however many it sends and however late they come. A batch recomputes only the stations that
-    it has messages of.
+    that has to be remembered, however many it sends and however late they come. A batch recomputes only the stations
+    that it has messages of.
     """
     key = ["station_id", "slot"]
     slots = feed.groupBy("station_id", time_slot("issued_at", SILENT_AFTER).alias("slot")).agg(

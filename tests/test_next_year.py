@@ -51,8 +51,8 @@ def test_backtest_judges_both_methods_on_the_same_stations(spark, small_dir, fea
             row, errors = found[target, method], (100 * (1 - rows[method] / rows[target].replace(0, np.nan))).abs()
             assert (row.mae, row.rmse, row.r2) == pytest.approx(scores(rows[target], rows[method]))
             worst = errors.groupby(rows.canton).mean().max(), errors.max()
-            assert (row.n_stations, row.worst_canton_mape, row.worst_station_error) == pytest.approx((len(rows), *worst))
-            assert row.is_better == (row.mae < found[target, other].mae)
+            assert (row.worst_canton_mape, row.worst_station_error) == pytest.approx(worst)
+            assert row.n_stations == len(rows) and row.is_better == (row.mae < found[target, other].mae)
 
 
 def test_drift_equals_a_comparison_at_every_value(spark, small_dir, features, live, either_plan):
@@ -67,6 +67,7 @@ def test_drift_equals_a_comparison_at_every_value(spark, small_dir, features, li
 
 
 def test_drift_without_values_on_one_side(features):
-    assert {row[1:] for row in next_year.drift(features.limit(0), features.limit(0)).collect()} == {(0,) * 4 + (None,) * 4}
+    of_nothing = next_year.drift(features.limit(0), features.limit(0)).collect()
+    assert len(of_nothing) == 17 and {row[1:] for row in of_nothing} == {(0,) * 4 + (None,) * 4}
     found = by_key(next_year.drift(features, features.withColumn("adt_jan", F.lit(None))), "feature")
     assert (found["adt_jan"][-2:], found["adt_feb"][-2:]) == ((None, None), (0, 0.0))

@@ -55,7 +55,8 @@ def test_readers_of_the_fact_table_open_only_their_metrics(spark, small_dir):
     warehouse = Warehouse.open(spark, raw_dir=small_dir)
     stored = tables.build_monthly(warehouse)
     assert spark.table(f"scratch_{tables.MONTHLY}").columns == stored.columns
-    assert re.search(r"PartitionFilters: \[[^]]*metric_type#\d+ = ADT\)", physical_plan(tables.stored_readings(warehouse)))
+    plan = physical_plan(tables.stored_readings(warehouse))
+    assert re.search(r"PartitionFilters: \[[^]]*metric_type#\d+ = ADT\)", plan)
     plan = physical_plan(features.feature_matrix(tables.staged_bulletin(warehouse)))
     assert re.search(r"PartitionFilters: \[metric_type#\d+ IN \(ADT,ADT HGV,AWT\)", plan)
 

@@ -82,7 +82,8 @@ def test_edition_changes_skip_files_without_rows_and_copies(run):
 def test_revision_history_ignores_repeats_and_the_loser_of_a_tie(run):
     sent = [(1, 5.0, 0), (1, 5.0, 0), (2, 9.0, 1), (3, 5.0, 1), (4, None, 2), (5, None, 3), (6, 5.0, 4)]
     history = run("feed_revision_history", monthly_feed=[message(number, 1, value, day) for number, value, day in sent])
-    versions = history.selectExpr("version_no", "adt_value", "reading_id", "datediff(valid_until, valid_from)", "is_current")
+    days = "datediff(valid_until, valid_from)"
+    versions = history.selectExpr("version_no", "adt_value", "reading_id", days, "is_current")
     assert rows_of(versions) == {(1, 5.0, 1, 2, False), (2, None, 4, 2, False), (3, 5.0, 6, None, True)}
 
 
@@ -114,12 +115,13 @@ def test_only_wholly_valid_gate_reports_are_exported(run):
     valid = json.dumps({"gates": {"adt_oct": {"r2": {"value": 0.9, "pass": "True"}}}})
     tails = [" \n", ',"x":1', ',"complete":true} junk', "}", f",{valid}", ',"x"] junk', valid]
     reports = [{"report_id": number, "report_json": valid + tail} for number, tail in enumerate(tails)]
-    assert rows_of(run("export_quality_gates", gate_reports=reports)) == {(0, "adt_oct", "r2", "PASS", None, 0.9, "", None)}
+    exported = run("export_quality_gates", gate_reports=reports)
+    assert rows_of(exported) == {(0, "adt_oct", "r2", "PASS", None, 0.9, "", None)}
 
 
 def test_audit_trail_and_deployment_check(run, tmp_path, either_plan):
-    days = {1: (False, "01T00:00:00"), 5: (True, "02T00:00:00.5"), 6: (False, "02T00:00:00.5"), 2: (False, "03T00:00:00")}
-    days |= {7: ("True", "04T00:00:00"), 8: (True, "30T00:00:00"), 9: (True, "04T00:00:00Z")}
+    days = {1: (False, "01T00:00:00"), 5: (True, "02T00:00:00.5"), 6: (False, "02T00:00:00.5")}
+    days |= {2: (False, "03T00:00:00"), 7: ("True", "04T00:00:00"), 8: (True, "30T00:00:00"), 9: (True, "04T00:00:00Z")}
     texts = {key: json.dumps({"overall_pass": ok, "generated_at": f"2025-02-{day}"}) for key, (ok, day) in days.items()}
     texts |= {10: None, 11: f"[{texts[5]}]", 12: texts[5] + "x"}
     reports = [{"report_id": key, "report_json": text} for key, text in texts.items()]
@@ -140,7 +142,8 @@ def test_audit_trail_and_deployment_check(run, tmp_path, either_plan):
 
 def test_backfill_replaces_only_its_dates(run, warehouse):
     def deliver(name: str, **dates) -> set[tuple]:
-        first, later = [HEADER, f"1,{name},,VD,A 1,ADT,5", "2,B,,GE,A 1,ADT,5"], [HEADER, "2,B,,GE,A 1,ADT,6", "3,,,,,ADT"]
+        first = [HEADER, f"1,{name},,VD,A 1,ADT,5", "2,B,,GE,A 1,ADT,5"]
+        later = [HEADER, "2,B,,GE,A 1,ADT,6", "3,,,,,ADT"]
         tables = bulletins(first, [HEADER], later, later, later, days=[0, 2, 5, 5, 9])
         run("backfill_daily_loads", **tables, destination=warehouse.root, **dates)
         figures = "day(run_date)", "n_files", "stations_added", "stations_revised", "total_stations"
