@@ -27,7 +27,7 @@ class Merged(NamedTuple):
 
 
 def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> Merged:
-    """Merge the transforms of up to 256 cyclic texts, each sorted by ``depth`` bytes; prefixes count up to ``depth``."""
+    """Merge the transforms of up to 256 cyclic texts, each sorted by ``depth`` bytes; prefixes count that far."""
     stacked = np.concatenate(transforms)
     interleave = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(own) for own in transforms])
     byte_counts = np.bincount(stacked)

@@ -22,9 +22,9 @@ FURNITURE_ROLES = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disclaimer discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply respond share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "cookies disclaimer discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo recommended related replies reply respond share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar widget".split()
 )
 # Words of class names and ids that mark an article, and those that describe a page's state rather than an element.
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())

@@ -48,7 +48,7 @@ def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_and_verify(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files to ``path`` and describe what they hold. The tokenizer lies in ``$TOKENIZER_DIR`` by default."""
+    """Write token files to ``path`` and describe them. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
     write_tokens(docs, path, str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
     return read_tokens(docs.sparkSession, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -38,8 +38,9 @@ class SecretRule:
         return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    SecretRule("assign", _ASSIGNMENT, secret_group=2, min_length=6),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}"),
 )
@@ -110,7 +111,7 @@ def _address() -> Column:
 
 
 def _scan(pending: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """Spark has no function for the positions of all matches, so they are summed from the lengths of matches and gaps."""
+    """No function gives the positions of all matches, so they are summed from the lengths of matches and gaps."""
 
     def matches(rule: SecretRule, group: int) -> Column:
         return F.regexp_extract_all("text", F.lit(rule.pattern), group)
@@ -129,6 +130,7 @@ def _scan(pending: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
 
     due = {f"matches_{rule.version}": F.when(F.array_contains("due", rule.version), matches(rule, 0)) for rule in rules}
     end = F.expr("sum(step.gap + step.match)").over(Window.partitionBy("blob", "rule_version").orderBy("number"))
+    span = F.expr("if(step.secret >= min_length, struct(end - step.match AS start, end), NULL)")
     return (
         pending.withColumns(due)
         .select("blob", "due", F.inline(F.array(*map(steps, rules))))
@@ -136,5 +138,5 @@ def _scan(pending: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         .select("blob", "rule_version", "min_length", F.posexplode_outer("steps").alias("number", "step"))
         .withColumn("end", end)
         .groupBy("blob", "rule_version")
-        .agg(F.expr("collect_list(struct(end - step.match AS start, end)) FILTER (WHERE step.secret >= min_length) spans"))
+        .agg(F.collect_list(span).alias("spans"))
     )

@@ -65,8 +65,8 @@ def write_warc(
             written = {"file": name, "n_records": count, "n_bytes": stream.tell()}
         yield pa.RecordBatch.from_pylist([written], schema)
 
-    rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), utf8("html").alias("text"))
-    rows = rows.withColumn("digest", F.sha2("text", 256))
+    about = F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url")
+    rows = pages.select(*about, utf8("html").alias("text")).withColumn("digest", F.sha2("text", 256))
     groups = rows.where(F.length("text") >= min_revisit_bytes).groupBy("digest")
     originals = groups.agg(F.min("page_id").alias("original"), F.count("*").alias("rows")).where("rows > 1")
     planned = join_lookup(rows, materialize(originals.drop("rows")), ["digest"], spread_by=["page_id"], how="left")

@@ -42,8 +42,8 @@ class _Damage(Exception):
 
 def encode_record(headers: Mapping[str, object], block: bytes, level: int | None) -> bytes:
     """A record with its length and block digest, as a gzip member unless ``level`` is None. None omits a header."""
-    sealed = {**headers, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
-    fields = "".join(f"{name}: {value}\r\n" for name, value in sealed.items() if value is not None)
+    seal = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    fields = "".join(f"{name}: {value}\r\n" for name, value in {**headers, **seal}.items() if value is not None)
     record = b"".join([_VERSION_LINES[-1], fields.encode(), b"\r\n", block, _BLANK_LINE])
     return record if level is None else zlib.compress(record, level, _GZIP_FORMAT)
 

@@ -20,7 +20,7 @@ def targets(sizes: dict, weights: dict, total: float, max_epochs: float) -> dict
     unfilled = {source for source in sizes if weights.get(source)}
     while unfilled:
         shares = {source: wanted * weights[source] / sum(map(weights.get, unfilled)) for source in unfilled}
-        full = {source: max_epochs * sizes[source] for source in unfilled if shares[source] > max_epochs * sizes[source]}
+        full = {source: most for source in unfilled if shares[source] > (most := max_epochs * sizes[source])}
         if not full:
             return result | shares
         result, wanted, unfilled = result | full, wanted - sum(full.values()), unfilled - set(full)
@@ -106,9 +106,9 @@ def components(nodes, pairs) -> dict[int, int]:
 
 
 def secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    found = [("assign", *at.span()) for at in re.finditer(assignment, text, re.IGNORECASE | re.ASCII) if len(at[2]) >= 6]
+    found = [("assign", *at.span()) for at in re.finditer(assignment, text) if len(at[2]) >= 6]
     found += [("access", *at.span()) for at in re.finditer("AKIA[A-Z0-9]+", text) if len(at[0]) >= 20]
     found += [("hex", *at.span()) for at in re.finditer("[0-9a-f]+", text) if len(at[0]) >= 24]
     return sorted(found, key=lambda finding: finding[1])

@@ -62,7 +62,7 @@ def test_very_deep_and_very_long_pages():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(["<", ">", "</", "p", "div", "a href", "li", "=", '"', "'", "!--", " ", "&", "x,", "/"])))
+@given(st.lists(st.sampled_from([*"<>=\"' &/", "</", "p", "div", "a href", "li", "!--", "x,"])))
 def test_any_markup_gives_trimmed_blocks(fragments):
     text = main_text("".join(fragments))
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))

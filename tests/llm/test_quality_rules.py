@@ -42,7 +42,8 @@ def test_generated_corpus(spark, medium_dir, texts):
 def test_rules_hold_on_unseen_labels(spark, medium_dir):
     docs, labels = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
     rules = learn_quality_rules(docs, labels.where("doc_id % 3 != 0"))
-    unseen = judge_quality(docs, rules).join(labels.where("doc_id % 3 = 0"), "doc_id").where("NOT base_failed").collect()
+    judged = judge_quality(docs, rules).where("NOT base_failed")
+    unseen = judged.join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
     assert sum(row.quality == 0 and not row.kept for row in unseen) >= 3
     assert np.mean([row.kept == bool(row.quality) for row in unseen]) > 0.97
 

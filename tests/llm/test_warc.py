@@ -35,7 +35,8 @@ def test_records_around_random_damage_survive(level, seed):
     records[victim] = records[victim][:start] + b"\n" + draw.randbytes(draw.choice([8, 20_000])) + remainder
 
     pieces = read(b"".join(records))
-    assert [piece.payload for piece in pieces if isinstance(piece, Record)] == payloads[:victim] + payloads[victim + 1 :]
+    survivors = [piece.payload for piece in pieces if isinstance(piece, Record)]
+    assert survivors == payloads[:victim] + payloads[victim + 1 :]
     gaps = [piece[:2] for piece in pieces if isinstance(piece, Gap)]
     assert gaps == [(sum(map(len, records[:victim])), len(records[victim]))]
 
@@ -61,7 +62,8 @@ def test_records_of_other_writers():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     record = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <urn:made-up>\r\nWARC-Date: 2026\r\nNote: a\r\n b\r\n"
     record += b"WARC-Payload-Digest: sha1:%b\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n" % digest
-    assert [(piece.headers["note"], piece.payload) for piece in read(gzip.compress(record * 2))] == [("a b", b"body")] * 2
+    in_one_member = read(gzip.compress(record * 2))
+    assert [(piece.headers["note"], piece.payload) for piece in in_one_member] == [("a b", b"body")] * 2
     assert [piece.payload for piece in read(encode_record(HEADERS, record, None))] == [record]
     assert read(b"") == []
 
