@@ -32,7 +32,9 @@ STATE_WORDS = frozenset("has no with without is category tag".split())
 
 # The share of a paragraph's points for its parent, its grandparent and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+# Factors on the points of an element that is marked as content, and of the article with the page's headline.
 CONTENT_BONUS = 1.5
+HEADLINE_BONUS = 10
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 3
 PROSE_LENGTH = 80
@@ -154,6 +156,8 @@ class _ScoredTree:
         for number in range(len(elements) - 1, 0, -1):
             self.length[elements[number].parent] += self.length[number]
             self.link_length[elements[number].parent] += self.link_length[number]
+        headline = next((paragraph.element for paragraph in paragraphs if elements[paragraph.element].tag == "h1"), 0)
+        self.headlined = self._enclosing_article(headline)
         self.score = {number: earned * self._weight(number) for number, earned in sorted(points.items())}
         self.top = max(self.score, key=self.score.get)
 
@@ -171,7 +175,13 @@ class _ScoredTree:
     def _weight(self, number: int) -> float:
         element = self.elements[number]
         is_content = _is_article(element) or bool(element.attributes and _name_words(element) & CONTENT_WORDS)
-        return (CONTENT_BONUS if is_content else 1) * (1 - self.link_density(number))
+        bonus = HEADLINE_BONUS if number == self.headlined else CONTENT_BONUS if is_content else 1
+        return bonus * (1 - self.link_density(number))
+
+    def _enclosing_article(self, number: int) -> int | None:
+        while number and self.elements[number].tag != "article":
+            number = self.elements[number].parent
+        return number or None
 
     def link_density(self, number: int) -> float:
         return self.link_length[number] / max(self.length[number], 1)
@@ -183,10 +193,7 @@ class _ScoredTree:
 
     def best_container(self) -> int:
         """The element with the highest score, widened to its ``article`` and to wrappers that add no text."""
-        best = above = self.top
-        while above and self.elements[above].tag != "article":
-            above = self.elements[above].parent
-        best = above or best
+        best = self._enclosing_article(self.top) or self.top
         while best and (
             self.elements[best].tag in _FRAGMENT_TAGS or self.length[self.elements[best].parent] == self.length[best]
         ):

@@ -55,6 +55,11 @@ def test_siblings_of_the_best_container():
     assert main_text(page).split("\n\n") == ["Title", "A short lead.", *[FIRST, SECOND] * 3]
 
 
+def test_a_short_article_with_the_headline_beats_longer_unmarked_text():
+    page = f"<article><h1>Title</h1><p>{FIRST}</p></article><div><p>{CHATTER}</p><p>{CHATTER}</p></div>"
+    assert main_text(page) == f"Title\n\n{FIRST}"
+
+
 def test_very_deep_and_very_long_pages():
     assert main_text("<div>" * 30_000 + STORY) == f"{FIRST}\n\n{SECOND}"
     assert main_text(f"<article>{STORY * 10_000}</article>").count(SECOND) == 10_000
