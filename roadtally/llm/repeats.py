@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roadtally.llm import arrays
 from roadtally.llm.arrays import GOLDEN, Texts
-from roadtally.llm.batches import Columns, annotate, arrow_schema, map_texts, record_batch, spread, unused_name, utf8
+from roadtally.llm.batches import Columns, annotate, arrow_schema, map_texts, record_batch, spread, utf8
 from roadtally.llm.bwt_merge import first_occurrences
 from roadtally.llm.documents import later_copies, one_row_per_id
 from roadtally.llm.shared_keys import Entries, shared_keys
@@ -35,6 +35,7 @@ _STRETCH = 1 << 15
 _OVERLOAD = 16
 # Runs of windows, by the positions at which they start; the end is exclusive.
 _RUNS = "doc_id long, start long, end long"
+_SPANS = "doc_id long, spans array<struct<start: long, end: long>>"
 _PASSAGES = "route long, text binary, doc_id long, starts array<long>"
 
 
@@ -63,20 +64,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 128
     passages = _balanced(_passages(texts, suspects, min_bytes), min_bytes, _OVERLOAD * bucket_bytes)
     firsts = _first_runs(passages, min_bytes, bucket_bytes)
 
-    # First occurrences lie inside the suspect runs, so a window repeats if an odd number of edges precede it.
-    edges = unused_name()
     runs = copies.unionByName(suspects.drop("route")).unionByName(firsts)
-    by_document = runs.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias(edges))
-    marked = docs.join(broadcast_if_small(as_table(by_document)), "doc_id", "left")
-    cut = annotate(
-        marked,
-        partial(_remove, width=min_bytes),
-        "n_removed long, spans array<struct<start: long, end: long>>, kept binary",
-        text=F.when(F.col(edges).isNotNull(), utf8("text")).otherwise(F.lit(b"")),
-        edges=F.coalesce(edges, F.array().cast("array<long>")),
-    )
-    whole = {"n_bytes": F.length(utf8("text")).cast("long"), "kept": F.coalesce("kept", utf8("text"))}
-    return cut.withColumns(whole).drop(edges)
+    marked = docs.drop("spans").join(broadcast_if_small(_removed_spans(runs, min_bytes)), "doc_id", "left")
+    marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
+    affected = F.when(F.size("spans") > 0, utf8("text")).otherwise(F.lit(b""))
+    cut = annotate(marked, _remove, "kept binary", text=affected, spans=F.col("spans"))
+    n_bytes, kept = F.length(utf8("text")).cast("long"), F.coalesce("kept", utf8("text"))
+    return cut.withColumns({"n_bytes": n_bytes, "n_removed": n_bytes - F.length(kept), "kept": kept})
 
 
 def _anchor_bytes(width: int) -> int:
@@ -107,7 +101,7 @@ def _suspect_runs(texts: DataFrame, total_bytes: int, width: int) -> DataFrame:
 
 
 def _anchors(batch: pa.RecordBatch, width: int) -> Iterator[Entries]:
-    """An entry for each run of windows with equal anchors. A window's anchor starts at its eight bytes of least hash."""
+    """An entry for each run of windows with equal anchors. An anchor starts at the eight bytes of least hash."""
     texts, doc_ids = Texts.of(batch["text"]), batch["doc_id"].to_numpy()
     eights, choices = texts.eights(), width - _anchor_bytes(width) + 1
     # Windows that start between an even fence and the next one lie within one text.
@@ -209,17 +203,29 @@ def _first_runs(passages: DataFrame, width: int, bucket_bytes: int) -> DataFrame
     return dealt.groupBy("bucket").applyInArrow(examine, _RUNS)
 
 
-def _remove(batch: pa.RecordBatch, width: int) -> Columns:
-    texts = Texts.of(batch["text"])
-    # One spare position after each text keeps the spans of neighbouring texts from touching.
-    bases = texts.bounds + np.arange(len(texts.bounds))
-    edges = np.sort(batch["edges"].flatten().to_numpy() + np.repeat(bases[:-1], batch["edges"].value_lengths()))
-    repeats = edges[::2] < edges[1::2]
-    starts, ends = arrays.merge_spans(edges[::2][repeats], edges[1::2][repeats] + width - 1)
-    bounds = np.searchsorted(starts, bases)
-    doc = arrays.owners(bounds)
-    return {
-        "n_removed": arrays.sums(ends - starts, bounds),
-        "spans": arrays.span_lists(starts - bases[doc], ends - bases[doc], bounds),
-        "kept": texts.without(starts - doc, ends - doc, bounds),
-    }
+def _removed_spans(runs: DataFrame, width: int) -> DataFrame:
+    """The merged byte spans of the documents that lose anything.
+
+    First occurrences lie inside the suspect runs, so a window repeats if an odd number of the runs' edges precede it.
+    """
+    schema = arrow_schema(_SPANS)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Each document gets a range of positions of its own, far from the next one's.
+            bases = np.arange(len(batch) + 1) << 32
+            edges = np.sort(batch["edges"].flatten().to_numpy() + np.repeat(bases[:-1], batch["edges"].value_lengths()))
+            repeats = edges[::2] < edges[1::2]
+            starts, ends = arrays.merge_spans(edges[::2][repeats], edges[1::2][repeats] + width - 1)
+            spans = arrays.span_lists(starts % bases[1], ends % bases[1], np.searchsorted(starts, bases))
+            yield record_batch({"doc_id": batch["doc_id"], "spans": spans}, schema)
+
+    edges = runs.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("edges"))
+    return as_table(edges.mapInArrow(merge, _SPANS).where("size(spans) > 0"))
+
+
+def _remove(batch: pa.RecordBatch) -> Columns:
+    texts, bounds = Texts.of(batch["text"]), arrays.offsets(batch["spans"].value_lengths())
+    spans, bases = batch["spans"].flatten(), texts.bounds[arrays.owners(bounds)]
+    starts, ends = (bases + spans.field(edge).to_numpy() for edge in ("start", "end"))
+    return {"kept": texts.without(starts, ends, bounds)}
