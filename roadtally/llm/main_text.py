@@ -34,7 +34,7 @@ STATE_WORDS = frozenset("has no with without is category tag".split())
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # Factors on the points of an element that is marked as content, and of the article with the page's headline.
 CONTENT_BONUS = 1.5
-HEADLINE_BONUS = 10
+HEADLINE_BONUS = 25
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 3
 PROSE_LENGTH = 80
