@@ -1,10 +1,10 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 Documents with equal sets are represented by their first. Representatives that share enough signatures
-(:mod:`roadtally.llm.shingles`) to have a partner are partitioned into groups by their most widely held signature, and
-the groups form the token-group matrix (:mod:`roadtally.llm.token_groups`). Signatures send each batch of queries to
-the few groups that can hold a partner, the group's token union bounds the overlap, and only qualifying groups are
-opened and counted exactly. Shingles are compared by 64-bit hashes.
+(:mod:`roadtally.llm.shingles`) to have a partner are partitioned into groups by their *anchor*, the first document
+that they share one with. The groups form the token-group matrix (:mod:`roadtally.llm.token_groups`). Signatures send
+each batch of queries to the few groups that can hold a partner, the group's token union bounds the overlap, and only
+qualifying groups are opened and counted exactly. Shingles are compared by 64-bit hashes.
 
 Odd rows, for both functions: a null, empty or blank text has an empty set and links with nothing; a text of fewer
 words than a shingle has its whole sequence as one. Rows that share an id are one document, the one whose text sorts
@@ -101,7 +101,7 @@ def _build_index(docs: DataFrame, similarity: Similarity) -> _Index:
 
     originals = texts.where("doc_id IS NOT NULL").join(copies, "doc_id", "anti")
     probes = _probes(originals, similarity, sizes.agg(F.sum("n_shingles")).first()[0] or 0)
-    anchors = probes.where("is_top").groupBy("doc_id").agg(F.expr("max(struct(holders, key)).key AS anchor"))
+    anchors = probes.groupBy("doc_id").agg(F.min("first_doc").alias("anchor"))
     candidates = texts.join(broadcast_if_small(materialize(anchors)), "doc_id")
     sets = as_table(annotate(candidates, tokenize, "n_shingles long, tokens binary", text=F.col("text")).drop("text"))
     members = assign_groups(sets)
@@ -113,15 +113,14 @@ def _probes(texts: DataFrame, similarity: Similarity, total_shingles: int) -> Da
     """Each set's shared signatures without the most frequent, which it can spare. Sets that link share one of these."""
     expected = 2 * similarity.max_difference(total_shingles)
     shared = shared_keys(texts, partial(signatures, similarity=similarity), expected)
-    shared = as_table(shared.selectExpr("doc_id", "key", "CAST(note AS int) AS level", "holders"))
-    crowded = shared.where("holders IS NULL").drop("holders")
-    counts = materialize(crowded.groupBy("key").agg(F.count("*").alias("holders")))
+    shared = as_table(shared.selectExpr("doc_id", "key", "CAST(note AS int) AS level", "holders", "first_doc"))
+    crowded = shared.where("holders IS NULL").drop("holders", "first_doc")
+    counts = materialize(crowded.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_doc")))
     counted = shared.where("holders IS NOT NULL").unionByName(join_lookup(crowded, counts, ["key"], ["doc_id"]))
 
     by_frequency = Window.partitionBy("doc_id", "level").orderBy(F.desc("holders"), F.desc("key"))
     place = F.row_number().over(by_frequency) - F.lit([spare_parts(2**level) for level in LEVELS])[F.col("level")]
-    kept = counted.withColumn("place", place).where("place > 0")
-    return as_table(kept.selectExpr("doc_id", "key", "holders", "place = 1 AS is_top"))
+    return as_table(counted.withColumn("place", place).where("place > 0").select("doc_id", "key", "first_doc"))
 
 
 def _nearby_visits(probes: DataFrame, places: DataFrame) -> DataFrame:
@@ -130,8 +129,8 @@ def _nearby_visits(probes: DataFrame, places: DataFrame) -> DataFrame:
     Every group visits itself and its parent in a binary tree over the blocks of its anchor. An anchor's first block
     also visits that of the lowest anchor with which it shares a signature.
     """
-    parent = group_id("anchor", F.expr("block DIV 2"))
-    within = places.select(F.col("group_id").alias("query_id"), F.explode(F.array("group_id", parent)).alias("group_id"))
+    relatives = F.explode(F.array("group_id", group_id("anchor", F.expr("block DIV 2"))))
+    within = places.select(F.col("group_id").alias("query_id"), relatives.alias("group_id"))
     holders = probes.join(broadcast_if_small(places.where("block = 0").select("doc_id", "group_id")), "doc_id")
     spans = holders.groupBy("key").agg(F.min("group_id").alias("lowest"), F.max("group_id").alias("highest"))
     bridges = join_lookup(holders, materialize(spans.where("lowest < highest")), ["key"], spread_by=["doc_id"])
@@ -139,10 +138,13 @@ def _nearby_visits(probes: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _contested(labelled: DataFrame) -> DataFrame:
-    """The probes whose key is held by several classes, with the ``leader``: the class that holds it most often."""
-    tallies = labelled.groupBy("key", "label").agg(F.count("*").alias("held"))
-    leaders = tallies.groupBy("key").agg(F.max_by("label", "held").alias("leader"), F.count("*").alias("classes"))
-    return materialize(join_lookup(labelled, materialize(leaders.where("classes > 1")), ["key"], spread_by=["doc_id"]))
+    """The probes whose key is held by several classes and groups, with the ``leader``: its most frequent class."""
+    tallies = labelled.groupBy("key", "label").agg(
+        F.count("*").alias("held"), F.min("group_id").alias("lowest"), F.max("group_id").alias("highest")
+    )
+    is_open = F.expr("count(*) > 1 AND min(lowest) < max(highest) AS is_open")
+    leaders = tallies.groupBy("key").agg(F.max_by("label", "held").alias("leader"), is_open).where("is_open")
+    return materialize(join_lookup(labelled, materialize(leaders), ["key"], spread_by=["doc_id"]))
 
 
 def _visits(asking: DataFrame, holding: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.llm import arrays
-from roadtally.llm.batches import Columns, arrow_schema, record_batch, spread
+from roadtally.llm.batches import Columns, arrow_schema, record_batch
 from roadtally.llm.shingles import Sets
 from roadtally.operators.joins import join_lookup
 from roadtally.sources.scratch import materialize
@@ -69,9 +69,9 @@ def search(visits: DataFrame, queries: DataFrame, matrix: DataFrame, percent: in
         for batch in batches:
             yield from _in_batches(_visit_all(batch, percent, thin), schema)
 
-    # A group that many batches visit is copied to them inside its join; the comparisons are then dealt out anew.
+    # Nothing after the joins needs their partitioning, so adaptive execution can split a much-visited group.
     batches = queries.selectExpr("group_id AS query_id", "members AS queries")
-    loaded = spread(visits.join(batches, "query_id").join(matrix, "group_id"), "query_id", "group_id")
+    loaded = visits.join(batches, "query_id").join(matrix, "group_id")
     return loaded.select("queries", "token_union", "members").mapInArrow(visit, ddl)
 
 
