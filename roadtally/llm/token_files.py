@@ -28,7 +28,7 @@ from roadtally.sources import files
 from roadtally.sources.scratch import as_table
 
 MAX_TOKENIZER_BYTES = 64 << 20
-# Larger batches repeat more of their words, which are encoded once.
+# Larger batches repeat more of their words, which are looked up once.
 _ENCODING_BYTES = 12 << 20
 _CHUNKS_PER_READ = 8
 _CHUNKS = (
@@ -64,13 +64,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         raise FileExistsError(path)
     if Path(tokenizer_file).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{tokenizer_file} is too large to send to every executor")
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker keeps its copy of a broadcast from task to task, and so the encoder and the words that it remembers.
+    tools = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     folder, schema = files.qualified(spark, path), arrow_schema(_CHUNKS)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        encoder, shard = BatchEncoder(definition.value), TaskContext.get().partitionId()
+        if "encoder" not in tools.value:
+            tools.value["encoder"] = BatchEncoder(tools.value["definition"])
+        encoder, shard = tools.value["encoder"], TaskContext.get().partitionId()
         with task_files.create_file(_shard_path(folder, shard)) as stream:
             writer = _ShardWriter(stream, shard, layout)
             for batch in chain([first], batches):

@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from roadtally.llm import arrays
@@ -13,14 +14,16 @@ from roadtally.llm.arrays import Texts, byte_class
 _GRAPHIC = byte_class(rb"[!-~]")
 _ALPHANUMERIC = byte_class(rb"[0-9A-Za-z]")
 _PIECES_PER_CALL = 256
+# Once the remembered pieces and their ids take this much memory, no more are added.
+MEMORY_BYTES = 48 << 20
 
 
 class BatchEncoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives, never truncated or padded.
 
     A byte-level pre-tokenizer ends a token before every space that has no white space on one of its sides. Texts
-    are cut there, and only the distinct pieces of a batch go through the tokenizer: about a quarter of the bytes.
-    Any other kind of tokenizer gets the whole texts.
+    are cut there, and only the distinct pieces that no earlier batch had go through the tokenizer. Any other kind of
+    tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -28,6 +31,7 @@ class BatchEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.token_bytes = _token_lengths(json.loads(definition))
+        self.known_pieces, self.known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the binary UTF-8 texts in one array, and each text's bounds in it."""
@@ -39,10 +43,22 @@ class BatchEncoder:
         is_cut[flat.bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = arrays.binary_array(flat.raw, cuts).dictionary_encode()
-        encoded = arrays.list_array(*self._encode_pieces(pieces.dictionary)).take(pieces.indices)
+        encoded = self._ids_of(pieces.dictionary).take(pieces.indices)
         bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, flat.bounds)]
         return encoded.values.to_numpy(), bounds.astype(np.int64)
 
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """A list of ids for each of the distinct pieces."""
+        positions = pc.index_in(self.known_pieces, pieces)
+        rows = np.full(len(pieces), -1)
+        rows[positions.drop_null().to_numpy()] = np.flatnonzero(positions.is_valid())
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self.known_ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self.known_ids, arrays.list_array(*self._encode_pieces(pieces.take(new)))])
+        if self.known_pieces.nbytes + self.known_ids.nbytes < MEMORY_BYTES:
+            self.known_pieces, self.known_ids = pa.concat_arrays([self.known_pieces, pieces.take(new)]), ids
+        return ids.take(rows)
+
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
         ids = [np.array(encode([text.decode()])[0].ids, np.uint32) for text in texts.to_pylist()]
