@@ -65,7 +65,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 128
     firsts = _first_runs(passages, min_bytes, bucket_bytes)
 
     runs = copies.unionByName(suspects.drop("route")).unionByName(firsts)
-    marked = docs.drop("spans").join(broadcast_if_small(_removed_spans(runs, min_bytes)), "doc_id", "left")
+    # Most documents lose something, so the spans grow with the corpus and are not worth measuring for a broadcast.
+    marked = docs.drop("spans").join(_removed_spans(runs, min_bytes), "doc_id", "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     affected = F.when(F.size("spans") > 0, utf8("text")).otherwise(F.lit(b""))
     cut = annotate(marked, _remove, "kept binary", text=affected, spans=F.col("spans"))
