@@ -3,7 +3,7 @@
 The interleave says from which shard each row of the merged suffix order comes. Once it is right for the first ``h``
 bytes of the suffixes, one stable pass by their preceding bytes makes it right for ``h + 1``. The pass in which two
 neighbouring rows part is their longest common prefix (Egidi and Manzini, 2017). Suffixes of different shards are
-never compared or sorted together.
+never compared. To need fewer passes, a symbol of a transform may stand for several preceding bytes.
 """
 
 from collections.abc import Sequence
@@ -26,20 +26,29 @@ class Merged(NamedTuple):
     common_prefix: np.ndarray
 
 
+def transform(text: np.ndarray, suffixes: np.ndarray, stride: int = 1) -> np.ndarray:
+    """The Burrows-Wheeler transform of a cyclic text, with the ``stride`` bytes before each suffix as its symbol."""
+    symbols = np.zeros(len(text), np.uint64)
+    for distance in range(stride, 0, -1):
+        symbols = symbols << np.uint64(8) | np.roll(text, distance)
+    return symbols[suffixes]
+
+
 def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> Merged:
-    """Merge the transforms of up to 256 cyclic texts, each sorted by ``depth`` bytes; prefixes count that far."""
+    """Merge up to 256 transforms, each sorted by ``depth`` symbols. Common prefixes are counted in symbols that far."""
     stacked = np.concatenate(transforms)
     interleave = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(own) for own in transforms])
-    byte_counts = np.bincount(stacked)
-    first_rows = arrays.offsets(byte_counts[byte_counts > 0])[:-1]
+    # A row's number in the low bits of its symbol makes each pass stable.
+    row_bits, rows = np.uint64(len(stacked).bit_length()), np.arange(len(stacked), dtype=np.uint64)
     merged, parted = np.empty_like(stacked), np.zeros(len(stacked), bool)
     common_prefix = np.full(len(stacked), depth, np.min_scalar_type(depth))
     for _ in range(depth):
         merged[np.argsort(interleave, kind="stable")] = stacked
-        source = np.argsort(merged, kind="stable")
+        moved = np.sort(merged << row_bits | rows)
+        symbols = moved >> row_bits
+        source = (moved - (symbols << row_bits)).view(np.int64)
         interleave = interleave.take(source)
-        parted = arrays.changes(np.cumsum(parted, dtype=np.int32).take(source))
-        parted[first_rows] = True
+        parted = arrays.changes(symbols, np.cumsum(parted, dtype=np.int32).take(source))
         common_prefix -= parted
     return Merged(np.argsort(interleave, kind="stable"), common_prefix)
 
@@ -50,12 +59,13 @@ def first_occurrences(passages: Texts, ranks: np.ndarray, width: int) -> np.ndar
     cuts = np.unique(passages.bounds[np.searchsorted(passages.bounds, np.linspace(0, size, SHARDS_PER_MERGE + 1))])
     shards = np.split(data, cuts[1:-1])
     suffixes = [sort_rotations(shard, width) for shard in shards]
-    merged = merge_transforms([shard[order - 1] for shard, order in zip(shards, suffixes)], width)
+    stride = max(count for count in range(1, (64 - size.bit_length()) // 8 + 1) if width % count == 0)
+    merged = merge_transforms([transform(*shard, stride) for shard in zip(shards, suffixes)], width // stride)
 
     # Rows that share `width` bytes form an interval of the merged order.
     interval = np.empty(size, np.int64)
     positions = np.concatenate([order + start for order, start in zip(suffixes, cuts)])
-    interval[positions] = np.cumsum(merged.common_prefix < width)[merged.rows]
+    interval[positions] = np.cumsum(merged.common_prefix < width // stride)[merged.rows]
 
     counts = np.maximum(np.diff(passages.bounds) - width + 1, 0)
     windows, rank = arrays.ranges(passages.bounds[:-1], counts), np.repeat(ranks, counts)

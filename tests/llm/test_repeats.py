@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roadtally.llm import queries
-from roadtally.llm.bwt_merge import merge_transforms
+from roadtally.llm.bwt_merge import merge_transforms, transform
 from roadtally.llm.repeats import remove_repeats
 from roadtally.llm.suffixes import sort_rotations
 from tests.llm import brute_force
@@ -26,16 +26,19 @@ def assert_like_brute_force(spark, texts: list, width: int = 50, **options) -> N
     assert all(row.n_bytes - row.n_removed == len(row.kept) for row in rows)
 
 
+@pytest.mark.parametrize("stride", [1, 5])
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.lists(st.text("ab\x00", min_size=1, max_size=40), min_size=1, max_size=4), st.integers(1, 20))
-def test_merged_transforms_give_the_order_and_common_prefixes_of_a_full_sort(texts, depth):
+def test_merged_transforms_give_the_order_and_common_prefixes_of_a_full_sort(stride, texts, symbols):
+    depth = stride * symbols
     shards = [np.frombuffer(text.encode(), np.uint8) for text in texts]
     orders = [sort_rotations(shard, depth) for shard in shards]
-    merged = merge_transforms([shard[order - 1] for shard, order in zip(shards, orders)], depth)
+    merged = merge_transforms([transform(shard, order, stride) for shard, order in zip(shards, orders)], symbols)
     contexts = [(text * (depth + 1))[start : start + depth] for text, order in zip(texts, orders) for start in order]
     in_order = [contexts[row] for row in np.argsort(merged.rows)]
     assert in_order == sorted(contexts)
-    assert merged.common_prefix.tolist() == [len(os.path.commonprefix(pair)) for pair in zip(["", *in_order], in_order)]
+    neighbours = zip(["", *in_order], in_order)
+    assert merged.common_prefix.tolist() == [len(os.path.commonprefix(pair)) // stride for pair in neighbours]
 
 
 def test_lengths_at_the_threshold_and_odd_texts(spark, either_plan):
