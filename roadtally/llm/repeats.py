@@ -93,7 +93,7 @@ def _suspect_runs(texts: DataFrame, total_bytes: int, width: int) -> DataFrame:
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_id, start, end, route = (column.to_numpy() for column in batch.columns)
-            is_first = arrays.changes(doc_id, route)
+            is_first = arrays.changes(doc_id, route, start // _STRETCH)
             is_first[1:] |= start[1:] != end[:-1]
             joined = {"doc_id": doc_id[is_first], "start": start[is_first], "route": route[is_first]}
             yield record_batch(joined | {"end": end[arrays.run_bounds(is_first)[1:] - 1]}, schema)
