@@ -85,8 +85,8 @@ def best_splits(counts: np.ndarray, sums: np.ndarray, min_leaf: int) -> Splits:
     gains = np.square(left_excess - node_excess * left / node_size) * node_size / np.maximum(left * right, 1)
     gains *= np.minimum(left, right) >= min_leaf
 
-    gain = np.zeros(len(size))
-    np.maximum.at(gain, node, gains)
+    gain, occupied = np.zeros(len(size)), np.flatnonzero(size)
+    gain[occupied] = np.maximum.reduceat(gains, node.searchsorted(occupied))
     tied = np.flatnonzero((gains == gain.take(node)) & (gains > 0.5))
     best = tied[np.diff(node[tied], prepend=-1) != 0]
     split = node[best]
