@@ -1,5 +1,6 @@
 """Binary files that tasks write to and read from shared storage."""
 
+import io
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -23,6 +24,11 @@ def open_file(path: str) -> pa.NativeFile:
     return system.open_input_file(located)
 
 
+def open_buffered(path: str) -> io.BufferedReader:
+    """Open a file for many small reads."""
+    return io.BufferedReader(open_file(path), 1 << 20)
+
+
 @contextmanager
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all. An attempt that is lost leaves only a hidden file."""

@@ -1,6 +1,5 @@
 """Web archives: write pages as WARC files with revisit records, and read back whatever damage has left of them."""
 
-import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadtally.llm import task_files
 from roadtally.llm.batches import BATCH_BYTES, arrow_schema, bounded, utf8
+from roadtally.llm.warc_ranges import aligned_ranges
 from roadtally.llm.warc_records import Gap, Record, encode_record, salvage
 from roadtally.operators.joins import join_lookup
 from roadtally.sources import files
@@ -74,22 +74,27 @@ def write_warc(
     return spark.read.schema(_FILES).parquet(f"{path}/manifest")
 
 
-def scan_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 30) -> DataFrame:
+def scan_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 30, split_bytes: int = 2 << 30) -> DataFrame:
     """A row for every valid record and every gap of the ``.warc`` and ``.warc.gz`` files below ``path``.
 
     All rows have ``file``, ``offset`` and ``length``. A record has ``record_type``, ``url``, its ``headers`` by
     lower-case name and its ``payload``; a gap has only a ``gap_reason``. A record is valid if its gzip member inflates
     with the right checksum, its header is complete, it ends at its stated length and its digest holds. A record or
-    member above ``max_record_bytes`` is reported as a gap. Each file is streamed by one task, a record at a time.
+    member above ``max_record_bytes`` is reported as a gap, and an empty file gives no rows.
+
+    Tasks stream a record at a time. A file above ``split_bytes`` is shared among several of them, with the same result,
+    at the price of being read twice; archives of the customary gigabyte are read once.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
     schema = arrow_schema(_SCAN)
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for name in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            with io.BufferedReader(task_files.open_file(name), 1 << 20) as stream:
-                for piece in salvage(stream, max_record_bytes):
-                    rows.append(_row(name, piece))
+        for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with task_files.open_buffered(part["path"]) as stream:
+                for piece in salvage(stream, max_record_bytes, part["start"], part["end"]):
+                    rows.append(_row(part["path"], piece))
                     held += len(rows[-1].get("payload", b"")) + 1024
                     if held >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -97,12 +102,16 @@ def scan_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 30) -
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return reader.load(path).select("path").mapInArrow(read_files, _SCAN)
+    archives, is_large = reader.load(path).select("path", "length"), F.col("length") > split_bytes
+    ranges = archives.where(~is_large).selectExpr("path", "0L AS start", "length AS end")
+    if not archives.where(is_large).isEmpty():
+        ranges = ranges.unionByName(aligned_ranges(archives.where(is_large), split_bytes, max_record_bytes))
+    return ranges.mapInArrow(read_ranges, _SCAN)
 
 
-def salvage_warc(spark: SparkSession, path: str, destination: str) -> tuple[DataFrame, DataFrame]:
-    """Read the archives once into a new table, and return its records and its log of quarantined byte ranges."""
-    scan = scan_warc(spark, path).withColumn("status", F.expr("if(gap_reason IS NULL, 'valid', 'quarantined')"))
+def salvage_warc(spark: SparkSession, path: str, destination: str, **sizes: int) -> tuple[DataFrame, DataFrame]:
+    """Store :func:`scan_warc`, which takes the ``sizes``, as a new table; return its records and quarantined gaps."""
+    scan = scan_warc(spark, path, **sizes).withColumn("status", F.expr("if(gap_reason IS NULL, 'valid', 'quarantined')"))
     scan.write.partitionBy("status").parquet(destination)
     stored = spark.read.schema(scan.schema).parquet(destination)
     gaps = stored.where("status = 'quarantined'").select("file", "offset", "length", "gap_reason")

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -48,13 +49,14 @@ def encode_record(headers: Mapping[str, object], block: bytes, level: int | None
     return record if level is None else zlib.compress(record, level, _GZIP_FORMAT)
 
 
-def salvage(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
+def salvage(stream: BinaryIO, max_record_bytes: int, start: int = 0, stop: float = math.inf) -> Iterator[Record | Gap]:
     """The records and gaps of a seekable file, in order. Together they account for every byte.
 
     After a failed check, reading resumes at the next gzip magic or version line from which a record passes all
     checks. The search starts one byte after the failed start, so a wrong length cannot swallow later records.
+    A part of the file is read from ``start`` up to the first valid record at or after ``stop``.
     """
-    size, position, gap = stream.seek(0, io.SEEK_END), 0, None
+    size, position, gap = stream.seek(0, io.SEEK_END), start, None
     while position < size:
         try:
             records, end = _read_at(stream, position, max_record_bytes)
@@ -64,12 +66,26 @@ def salvage(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
             continue
         if gap:
             yield gap._replace(length=position - gap.offset)
+        if position >= stop:
+            return
         yield from (Record(position, end - position, *record) for record in records)
         position, gap = end, None
     if gap:
         yield gap._replace(length=size - gap.offset)
 
 
+def first_record(stream: BinaryIO, max_record_bytes: int, start: int, stop: int) -> int | None:
+    """The first position from ``start`` and before ``stop`` at which a record passes all checks, if there is one."""
+    stop = min(stop, stream.seek(0, io.SEEK_END))
+    while (start := _next_start(stream, start, stop)) < stop:
+        try:
+            _read_at(stream, start, max_record_bytes)
+            return start
+        except _Damage:
+            start += 1
+    return None
+
+
 def _next_start(stream: BinaryIO, position: int, size: int) -> int:
     for start in range(position, size, _READ_BYTES):
         stream.seek(start)

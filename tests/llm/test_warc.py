@@ -100,6 +100,30 @@ def test_gaps_are_logged_and_later_records_recovered(spark, tmp_path):
     assert (last.offset + last.length, last.gap_reason) == (len(data) - 15, "truncated gzip member")
 
 
+def test_a_split_archive_reads_like_a_whole_one(spark, tmp_path):
+    def record(payload: bytes, level: int | None = None) -> bytes:
+        return encode_record(HEADERS, payload, level)
+
+    ordinary = [record(prose(key, 150).encode(), (None, 6)[key % 2]) for key in range(12)]
+    quoting, noise = record(b"".join(ordinary)), random.Random(0).randbytes(9000)
+    archives = {
+        "quoting.warc": b"".join([ordinary[0], quoting, *ordinary[:6]]),
+        "damaged.warc": b"".join([noise[:5000], *ordinary[:4], noise, *ordinary[4:], ordinary[0][:-9]]),
+        "noise.warc": noise,
+        "small.warc.gz": ordinary[1],
+        "empty.warc": b"",
+    }
+    expected = []
+    for name, data in archives.items():
+        (tmp_path / name).write_bytes(data)
+        expected += [(name, piece.offset, piece.length, piece[-1]) for piece in read(data)]
+
+    rows = scan_warc(spark, str(tmp_path), split_bytes=4000).withColumn("task", F.spark_partition_id()).collect()
+    found = [(row.file.rpartition("/")[2], row.offset, row.length, row.gap_reason or row.payload) for row in rows]
+    assert sorted(found) == sorted(expected)
+    assert len({row.task for row in rows if row.file.endswith("damaged.warc")}) > 1
+
+
 def test_generated_pages(spark, medium_dir):
     pages = pq.read_table(f"{medium_dir}/pages.parquet").to_pylist()
     expected = {page["page_id"]: hashlib.sha256(page["html"].encode()).hexdigest() for page in pages}
