@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.documents import parse_json
-from roadtally.functions.times import minute, parse_instant
+from roadtally.functions.times import parse_instant
 from roadtally.operators.running import OrderedGroups, Running
 from roadtally.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def audit_trail(reports: DataFrame) -> DataFrame:
     """Each decision with the approval that was live after it and the failures since. Unreadable reports have nulls."""
     decided = materialize(decisions(reports))
     readable = decided.where("decision != 'unreadable'")
-    history = OrderedGroups.measure(readable, [], _ORDER, minute("generated_at"))
+    history = OrderedGroups.measure(readable, [], _ORDER)
     counted = history.with_running(readable, blocked=Running("sum", F.expr("int(decision = 'block')")))
     counted = counted.withColumn("blocked", F.expr("coalesce(blocked, 0) + int(decision = 'block')"))
     approval = F.when(F.col("decision") == "deploy", F.struct("report_id", "generated_at", "blocked"))

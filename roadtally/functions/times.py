@@ -22,11 +22,6 @@ def time_slot(instant: str, length: timedelta) -> Column:
     return F.expr(f"(unix_micros({instant}) - pmod(unix_micros({instant}), {size})) div {size}")
 
 
-def minute(instant: str) -> Column:
-    """The number of an instant's minute since the epoch."""
-    return time_slot(instant, timedelta(minutes=1))
-
-
 def utc_date(instant: str) -> Column:
     """The UTC day of an instant."""
     return F.date_from_unix_date(time_slot(instant, timedelta(days=1)).cast("int"))

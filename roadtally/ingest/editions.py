@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.literals import sql_literal
 from roadtally.functions.months import month_values
-from roadtally.functions.times import minute
 from roadtally.ingest.parsing import PROVENANCE
 from roadtally.operators.joins import join_lookup
 from roadtally.operators.latest import latest_rows
@@ -54,7 +53,7 @@ def changes(files: DataFrame, rows: DataFrame) -> DataFrame:
     series = rows.select("file_id", *ROW_KEY, "line_no", month_values().alias("months"))
     series = materialize(latest_rows(series, ["file_id", *ROW_KEY], ["line_no"]))
     editions = files.select("file_id", "office", "delivered_at").join(series.select("file_id").distinct(), "file_id")
-    offices = OrderedGroups.measure(files, ["office"], ["delivered_at", "file_id"], minute("delivered_at"))
+    offices = OrderedGroups.measure(files, ["office"], ["delivered_at", "file_id"])
     editions = offices.with_running(
         editions, before=Running("nearest", F.col("file_id")), after=Running("nearest", F.col("file_id"), ahead=True)
     )

@@ -52,19 +52,25 @@ class OrderedGroups:
     Attributes:
         keys: The group's columns; may be empty, and null is a key like any other.
         order: Columns that order a group's rows without ties.
-        segment: A whole number that never decreases along ``order``, such as the minute of a timestamp. Of a large
-            group, no task sorts more than one segment's rows, or one row for each segment.
+        segment: A whole number that never decreases along ``order``, such as a line's page. Of a large group, no task
+            sorts more than one segment's rows, or one row for each segment. Without it the large groups are
+            range-sorted first, which costs them a shuffle but cuts them evenly however their rows crowd together.
         large: The hashed keys of the large groups, ``HOT_KEYS`` at most.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    segment: Column
+    segment: Column | None
     large: Sequence[int]
 
     @classmethod
     def measure(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column, weight: str = "1"
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        segment: Column | None = None,
+        weight: str = "1",
     ) -> Self:
         """Find the large groups, reading only the keys. A row counts ``weight`` times, so totals will do as well."""
         sizes = rows.groupBy(F.expr(_hashed(keys))).agg(F.expr(f"sum({weight}) AS size"))
@@ -72,7 +78,7 @@ class OrderedGroups:
         return cls(keys, order, segment, [group for group, _ in large.collect()])
 
     def with_running(self, rows: DataFrame, **outputs: Running) -> DataFrame:
-        """Add or replace the named columns with running aggregates. With large groups, ``rows`` is read twice."""
+        """Add or replace the named columns with running aggregates. With large groups, ``rows`` is read again."""
 
         def running(group: WindowSpec, order: Sequence[str], *leading: Column) -> dict[str, Column]:
             return {name: output.over(name, group, order, *leading) for name, output in outputs.items()}
@@ -83,7 +89,7 @@ class OrderedGroups:
             return rows.withColumns(values).withColumns(running(group, self.order))
 
         is_large = F.expr(f"{_hashed(self.keys)} IN ({sql_list(self.large)})")
-        rows = rows.withColumns({"_segment": F.when(is_large, self.segment)} | values)
+        rows = self._segmented(rows, is_large).withColumns(values)
         carried_in = (
             rows.where(is_large)
             .groupBy(*self.keys, "_segment")
@@ -101,6 +107,15 @@ class OrderedGroups:
         """Costly rows, materialised if :meth:`with_running` would otherwise compute them a second time."""
         return materialize(rows) if self.large else rows
 
+    def _segmented(self, rows: DataFrame, is_large: Column) -> DataFrame:
+        """Add ``_segment`` to the rows of large groups. Ranges are stored, so that a retried task sees the same."""
+        if self.segment is not None:
+            return rows.withColumn("_segment", F.when(is_large, self.segment))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = rows.where(is_large).repartitionByRange(tasks, *self.keys, *self.order)
+        ranged = materialize(ranged.withColumn("_segment", F.spark_partition_id()))
+        return rows.where(~is_large).unionByName(ranged, allowMissingColumns=True)
+
 
 def _hashed(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys) or 0})"

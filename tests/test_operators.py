@@ -45,6 +45,18 @@ def test_running_aggregates_match_a_loop(spark, either_plan):
         assert found[row["at"]] == (*row.values(), *behind, after[0] if after else None)
 
 
+def test_a_burst_within_one_instant_is_spread_over_tasks(spark, as_if_large, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(2002).selectExpr("id", "if(id < 2000, NULL, 'quiet') AS name", "timestamp_seconds(0) AS at")
+    running = {"before": Running("sum", F.lit(1)), "next": Running("nearest", F.col("id"), ahead=True)}
+    counted = OrderedGroups.measure(rows, ["name"], ["at", "id"]).with_running(rows, **running)
+    found = counted.withColumn("task", F.spark_partition_id()).collect()
+    expected = {n: (n or None, n + 1) for n in range(1999)} | {1999: (1999, None), 2000: (None, 2001), 2001: (1, None)}
+    assert {row.id: (row.before, row.next) for row in found} == expected
+    tasks = [row.task for row in found]
+    assert max(map(tasks.count, set(tasks))) < 0.6 * len(found)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_equals_a_plain_join(spark, either_plan, how):
     facts = spark.range(300).selectExpr("id", "CASE WHEN id < 200 THEN 7 WHEN id < 290 THEN id % 30 END AS key")
