@@ -31,8 +31,9 @@ from roadtally.sources.scratch import as_table, materialize
 
 # Texts are scanned this many windows at a time. An anchor's note is its first window times this, plus the further ones.
 _STRETCH = 1 << 15
-# A route may exceed a bucket by this factor before its passages are taken apart into single windows.
-_OVERLOAD = 16
+# A route's passages are taken apart into single windows above so many buckets, or so many even shares of a task.
+_MAX_BUCKETS = 16
+_MAX_SHARES = 2
 # Runs of windows, by the positions at which they start; the end is exclusive.
 _RUNS = "doc_id long, start long, end long"
 _SPANS = "doc_id long, spans array<struct<start: long, end: long>>"
@@ -61,7 +62,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 128
     total_bytes = sizes.agg(F.sum("n_bytes")).first()[0] or 0
     originals = texts.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "anti")
     suspects = _suspect_runs(originals, total_bytes, min_bytes)
-    passages = _balanced(_passages(texts, suspects, min_bytes), min_bytes, _OVERLOAD * bucket_bytes)
+    passages = _balanced(_passages(texts, suspects, min_bytes), min_bytes, bucket_bytes)
     firsts = _first_runs(passages, min_bytes, bucket_bytes)
 
     runs = copies.unionByName(suspects.drop("route")).unionByName(firsts)
@@ -160,8 +161,8 @@ def _first_holders(passages: DataFrame) -> DataFrame:
     return passages.groupBy("route", "text").agg(first).select("route", "text", "first.*")
 
 
-def _balanced(passages: DataFrame, width: int, max_route_bytes: int) -> DataFrame:
-    """Take apart the routes that are too large for a task: each of their windows is routed by its own hash."""
+def _balanced(passages: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
+    """Take apart the routes that would overfill or hold up a task: each of their windows is routed by its own hash."""
 
     def take_apart(batch: pa.RecordBatch) -> Columns:
         places = defaultdict(list)
@@ -171,6 +172,9 @@ def _balanced(passages: DataFrame, width: int, max_route_bytes: int) -> DataFram
                 places[0, window, row["doc_id"]] += [start + offset for start in row["starts"]]
         return _as_passages(places)
 
+    tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(bucket_bytes, _text_bytes(passages) // tasks)
+    max_route_bytes = min(_MAX_BUCKETS * bucket_bytes, _MAX_SHARES * share)
     loads = passages.groupBy("route").agg(F.sum(F.length("text")).alias("load"))
     overloaded = materialize(loads.where(F.col("load") > max_route_bytes))
     if overloaded.isEmpty():
@@ -185,6 +189,10 @@ def _balanced(passages: DataFrame, width: int, max_route_bytes: int) -> DataFram
     return marked.where("load IS NULL").drop("load").unionByName(as_table(_first_holders(windows)))
 
 
+def _text_bytes(passages: DataFrame) -> int:
+    return passages.agg(F.sum(F.length("text"))).first()[0] or 0
+
+
 def _first_runs(passages: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     """The runs of windows in the passages that no earlier document has."""
     schema = arrow_schema(_RUNS)
@@ -199,7 +207,7 @@ def _first_runs(passages: DataFrame, width: int, bucket_bytes: int) -> DataFrame
         runs = {"doc_id": doc_ids[passage[run]], "start": edges[::2][run] + shift, "end": edges[1::2][run] + shift}
         return pa.table(record_batch(runs, schema))
 
-    buckets = (passages.agg(F.sum(F.length("text"))).first()[0] or 0) // bucket_bytes + 1
+    buckets = _text_bytes(passages) // bucket_bytes + 1
     dealt = spread(passages.withColumn("bucket", F.pmod("route", F.lit(buckets))).drop("route"), "bucket")
     return dealt.groupBy("bucket").applyInArrow(examine, _RUNS)
 
