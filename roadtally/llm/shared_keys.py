@@ -1,10 +1,11 @@
 """Find the hashes that several documents have, among billions of which most occur once.
 
-Entries cross the shuffle in packed parcels, one per bucket of keys, at about twelve bytes each. A key that is
-already frequent among one task's entries is known to be shared: one of its entries carries that news to the key's
-bucket and the rest are scattered. No key therefore sends more than :data:`CROWD` entries per million to one task.
+Entries cross the shuffle in packed parcels, one per bucket of keys, without their unused bytes. A key that is
+already frequent in one load of entries is known to be shared: one of its entries carries that news to the key's
+bucket and the rest are scattered. No key therefore sends more than :data:`CROWD` entries of a load to one task.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,10 +16,11 @@ from roadtally.llm import arrays
 from roadtally.llm.batches import arrow_schema, bounded, record_batch
 
 CROWD = 16
-ENTRIES_PER_LOAD = 1 << 20
+ENTRIES_PER_LOAD = 1 << 18
 ENTRIES_PER_BUCKET = 1 << 18
 
 _ENTRY = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("note", "<i8"), ("crowded", "?")])
+_MASK_BYTES = -(-_ENTRY.itemsize // 8)
 _PARCELS = "bucket long, parcel binary"
 _SHARED = "key long, doc_id long, note long, holders long, first_doc long, least_note long"
 
@@ -61,7 +63,7 @@ def _loads(pieces: Iterator[Entries]) -> Iterator[np.ndarray]:
 
 
 def _parcels(entries: np.ndarray, buckets: int) -> dict:
-    """A parcel holds its entries byte plane by byte plane, which lets the shuffle compress the small numbers."""
+    """A parcel is a mask of the byte planes that are not all zero, followed by those planes of its entries."""
     order = np.argsort(entries["key"])
     addresses = entries["key"][order]
     is_first = arrays.changes(addresses)
@@ -74,13 +76,23 @@ def _parcels(entries: np.ndarray, buckets: int) -> dict:
     bucket = (addresses % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     by_bucket = np.argsort(bucket, kind="stable")
     bucket, rows = bucket[by_bucket], entries.view(np.uint8).reshape(len(entries), -1).take(order[by_bucket], axis=0)
-    starts = np.flatnonzero(arrays.changes(bucket))
-    return {"bucket": bucket[starts], "parcel": [own.T.tobytes() for own in np.split(rows, starts[1:])]}
+    planes, starts = np.ascontiguousarray(rows.T), np.flatnonzero(arrays.changes(bucket))
+    # The first plane always travels, so that even entries of nothing but zeros can be counted.
+    used = np.append(True, planes[1:].any(axis=1))
+    mask, contents = np.packbits(used).tobytes(), np.split(planes[used], starts[1:], axis=1)
+    return {"bucket": bucket[starts], "parcel": [mask + own.tobytes() for own in contents]}
 
 
 def _unpack(parcels: list[bytes]) -> np.ndarray:
-    planes = np.hstack([np.frombuffer(parcel, np.uint8).reshape(_ENTRY.itemsize, -1) for parcel in parcels])
-    return np.frombuffer(planes.T.tobytes(), _ENTRY)
+    by_mask, rows = defaultdict(list), []
+    for parcel in parcels:
+        by_mask[parcel[:_MASK_BYTES]].append(np.frombuffer(parcel, np.uint8, offset=_MASK_BYTES))
+    for mask, contents in by_mask.items():
+        used = np.flatnonzero(np.unpackbits(np.frombuffer(mask, np.uint8)))
+        planes = np.hstack([own.reshape(len(used), -1) for own in contents])
+        rows.append(np.zeros((planes.shape[1], _ENTRY.itemsize), np.uint8))
+        rows[-1][:, used] = planes.T
+    return np.concatenate(rows).view(_ENTRY).ravel()
 
 
 def _shared(entries: np.ndarray) -> dict:
