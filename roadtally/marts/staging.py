@@ -84,16 +84,14 @@ def monthly_traffic(annual: DataFrame) -> DataFrame:
     """The fact table: a row per station, published metric and month, missing readings included.
 
     Rows are classified by their station's ``ADT`` row. That happens while they are still wide, in a window of at
-    most nine rows, so the twelve times longer result is never shuffled. They are also sorted by metric while wide,
-    because the stored table is partitioned by it.
+    most nine rows, so the twelve times longer result is never shuffled or sorted.
     """
     rows = _fact_rows(annual.where(F.col("metric_type").isin(*METRICS)).select(*_FACT_ROW, *MONTH_COLUMNS).distinct())
     from_station = {
         name: F.expr(f"max(if(metric_type = 'ADT', {name}, NULL)) OVER (PARTITION BY station_id)")
         for name in _CLASSIFICATION
     }
-    of_stations = rows.withColumns(from_station).where("months_with_data IS NOT NULL")
-    return _by_month(of_stations.sortWithinPartitions("metric_type"))
+    return _by_month(rows.withColumns(from_station).where("months_with_data IS NOT NULL"))
 
 
 def as_bulletin(monthly: DataFrame) -> DataFrame:

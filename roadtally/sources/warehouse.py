@@ -3,7 +3,8 @@
 import logging
 import threading
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
@@ -25,7 +26,12 @@ _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ig
 _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": "false"}}
 _READ_OPTIONS = {"csv": _CSV | {"multiLine": "true", "nullValue": "\uffff"}}
 
+# A task keeps a file open for this many partitions of a table; Spark sorts its rows only if it meets more.
+OPEN_PARTITIONS = 16
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 _CATALOG_LOCK = threading.Lock()
+_WRITERS_LOCK = threading.Lock()
 
 
 class MissingTableError(LookupError):
@@ -114,7 +120,8 @@ class Warehouse:
         check_schema(name, frame)
         path, options = self.folder(name).next_path(), dict(options or {})
         writer = frame.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {}) | options)
-        writer.partitionBy(*partition_by).save(path)
+        with _without_sorting(frame.sparkSession) if partition_by else nullcontext():
+            writer.partitionBy(*partition_by).save(path)
         details |= {"format": file_format, "options": options, "schema": frame.schema.jsonValue()}
         rows = self._load(Version(path, details)).count()
         return Version(path, details | {"rows": rows, "partitioned": bool(partition_by and rows)})
@@ -229,5 +236,17 @@ class Warehouse:
         return False
 
 
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Let tasks stream rows into their partitions' files. By default each would first sort all that it writes."""
+    with _WRITERS_LOCK:
+        before = spark.conf.get(_OPEN_WRITERS)
+        spark.conf.set(_OPEN_WRITERS, max(int(before), OPEN_PARTITIONS))
+        try:
+            yield
+        finally:
+            spark.conf.set(_OPEN_WRITERS, before)
+
+
 def _read_options(details: Mapping[str, Any]) -> dict[str, str]:
     return _READ_OPTIONS.get(details["format"], {}) | details.get("options", {})
