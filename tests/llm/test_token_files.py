@@ -94,3 +94,14 @@ def test_generated_corpus(spark, medium_dir, texts, encode):
 
 def test_empty_table(spark, tmp_path):
     assert queries.tokenize_and_verify(frame(spark, []), str(tmp_path / "tokens")).count() == 0
+
+
+def test_a_word_is_encoded_once_whatever_stands_around_it(encode):
+    words = [f"word{number}" for number in range(30)]
+    foreign = [chr(0x430 + number) * 3 for number in range(30)]
+    texts = [f"{first}{mark}\n{second}" for first in words for second in words for mark in ".,?"]
+    texts += [f"{first} {second}" for first in foreign for second in foreign]
+    encoder = BatchEncoder(Path(tokenizer_path()).read_text())
+    ids, bounds = encoder.encode(pa.array([text.encode() for text in texts]))
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(encode, texts))
+    assert len(encoder.known_pieces) == len(words) + len(".,?\n") + 2 * len(foreign)
