@@ -1,12 +1,15 @@
 """What fitting and scoring hold in working storage. All stations are made up for the tests."""
 
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from roadtally.domain import FOREST
-from roadtally.ml import binned, boosting
+from roadtally.domain import BOOSTING, FOREST
+from roadtally.ml import baselines, binned, boosting
 from roadtally.ml.preparation import Sample
 from roadtally.ml.splitting import leaves
 from roadtally.ml.trees import TreeSettings
@@ -62,3 +65,25 @@ def test_the_checkpoint_of_another_step_is_never_taken_over(spark, new_folders):
         latest.keep(theirs)
     latest.close()
     assert len(new_folders()) == 1 and theirs.count() == 3
+
+
+def test_the_families_of_a_target_share_its_stored_rows(stations, new_folders, monkeypatch):
+    for estimator in (RandomForestRegressor, GBTRegressor):
+        monkeypatch.setattr(estimator, "fit", lambda self, rows: rows)
+    bundles = baselines.fit_samples(stations, [FOREST, BOOSTING], {"adt_oct": SAMPLE})
+    assert [bundle.models["adt_oct"].ensemble.count() for bundle in bundles.values()] == [40, 40]
+    assert len(new_folders()) == 1
+
+
+def test_forests_that_fill_the_cores_take_turns(stations, monkeypatch):
+    events = []
+
+    def grow(self, rows):
+        events.append("begun")
+        time.sleep(0.5)
+        events.append("done")
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", grow)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    baselines.fit_samples(stations, [FOREST], dict.fromkeys(["first", "second", "third"], SAMPLE))
+    assert events == ["begun", "done"] * 3
