@@ -8,8 +8,9 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from roadtally.domain import BOOSTING, FOREST
-from roadtally.ml import baselines, binned, boosting
+from roadtally.domain import BOOSTING, FOREST, MONTH_COLUMNS
+from roadtally.marts.features import INPUTS
+from roadtally.ml import baselines, binned, boosting, jobs
 from roadtally.ml.preparation import Sample
 from roadtally.ml.splitting import leaves
 from roadtally.ml.trees import TreeSettings
@@ -87,3 +88,13 @@ def test_forests_that_fill_the_cores_take_turns(stations, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
     baselines.fit_samples(stations, [FOREST], dict.fromkeys(["first", "second", "third"], SAMPLE))
     assert events == ["begun", "done"] * 3
+
+
+def test_the_held_out_comparison_stores_its_features_compressed(spark, new_folders, monkeypatch, tmp_path):
+    about = ["id AS station_id", "'Made up' AS station_name", "'VD' AS canton", "'A 1' AS road", "'ADT' AS metric_type"]
+    months = (f"double(1 + pmod(hash(id, '{name}'), 50000)) AS {name}" for name in MONTH_COLUMNS)
+    spark.range(5_000).selectExpr(*about, *months).write.parquet(str(tmp_path / "annual_results.parquet"))
+    monkeypatch.setattr(baselines, "holdout_comparison", lambda features: features)
+    features = jobs.holdout_model_comparison(spark, str(tmp_path))
+    stored = sum(file.stat().st_size for folder in new_folders() for file in folder.iterdir())
+    assert features.count() == 5_000 and stored < 5_000 * len(INPUTS) * 8
