@@ -8,6 +8,7 @@ from roadtally.concurrency import concurrently
 from roadtally.ingest.loading import ANNUAL_TABLE, NOTES_TABLE, current_bulletin
 from roadtally.ingest.parsing import PROVENANCE
 from roadtally.marts import deep_dive, features, health, region, staging
+from roadtally.operators.layout import in_bounded_tasks
 from roadtally.settings import DEFAULTS
 from roadtally.sources.warehouse import Warehouse
 
@@ -20,17 +21,21 @@ STATION_HEALTH = "mart.station_health"
 PREDICTIONS = "mart.predictions"
 
 
+def _raw_by_station(warehouse: Warehouse) -> DataFrame:
+    return in_bounded_tasks(current_bulletin(warehouse), "station_id", warehouse.read(ANNUAL_TABLE).count())
+
+
 def build_stations(warehouse: Warehouse, *, as_view: bool = False) -> DataFrame:
     """Replace the station dimension, as a table or as a view of the raw tables."""
     if as_view:
         query = staging.stations_view([name for name in PROVENANCE if name in warehouse.read(ANNUAL_TABLE).columns])
         return warehouse.publish_view(STATIONS, query, {"annual": ANNUAL_TABLE, "notes": NOTES_TABLE})
-    return warehouse.publish(STATIONS, staging.stations(current_bulletin(warehouse), warehouse.read(NOTES_TABLE)))
+    return warehouse.publish(STATIONS, staging.stations(_raw_by_station(warehouse), warehouse.read(NOTES_TABLE)))
 
 
 def build_monthly(warehouse: Warehouse) -> DataFrame:
     """Replace the monthly fact table from the raw layer."""
-    return publish_monthly(warehouse, staging.monthly_traffic(current_bulletin(warehouse)))
+    return publish_monthly(warehouse, staging.monthly_traffic(_raw_by_station(warehouse)))
 
 
 def publish_monthly(warehouse: Warehouse, facts: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-"""A reproducible physical layout for seeded algorithms."""
+"""Physical layouts: a reproducible one for seeded algorithms, and one that bounds the memory of a task."""
 
 import math
 
 from pyspark.sql import DataFrame
 
+from roadtally.operators.limits import HELD_ROWS
 from roadtally.sources.scratch import materialize
 
 MIN_PARTITIONS = 3
@@ -25,3 +26,13 @@ def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
     small = min(math.ceil(count / ROWS_PER_SMALL_PARTITION), SMALL_PARTITIONS)
     partitions = min(max(MIN_PARTITIONS, small, math.ceil(count / ROWS_PER_PARTITION)), MAX_PARTITIONS)
     return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))
+
+
+def in_bounded_tasks(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """At most ``count`` rows, dealt by ``key`` so that more rows make more tasks instead of larger ones.
+
+    Groupings, windows and joins on the key reuse this shuffle. Their own would have no more partitions than the
+    session's setting, because adaptive execution only merges those.
+    """
+    tasks, cores = math.ceil(count / HELD_ROWS.of(rows)), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(tasks / cores), key) if tasks > 1 else rows

@@ -21,6 +21,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.roadtally.broadcastBytes", 32 * 1024 * 1024)
 # The most rows of one key that go to one task before the key is split.
 ROWS_PER_TASK = Limit("spark.roadtally.rowsPerTask", 500_000)
+# About the most rows of all keys together that one task groups or sorts.
+HELD_ROWS = Limit("spark.roadtally.heldRows", 250_000)
 
 # How many keys are split at most. Any other holds under a ten-thousandth of the rows and is processed in one piece.
 HOT_KEYS = 10_000
