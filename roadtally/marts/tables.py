@@ -48,6 +48,10 @@ def staged_bulletin(warehouse: Warehouse) -> DataFrame:
     return staging.as_bulletin(warehouse.read(MONTHLY)) if warehouse.exists(MONTHLY) else current_bulletin(warehouse)
 
 
+def _staged_by_station(warehouse: Warehouse) -> DataFrame:
+    return staged_bulletin(warehouse) if warehouse.exists(MONTHLY) else _raw_by_station(warehouse)
+
+
 def stored_or_derived(warehouse: Warehouse, name: str) -> DataFrame:
     """A staging or mart table as stored or, if it was never built, as it would be. Derived stations lack note flags."""
     if warehouse.exists(name):
@@ -70,7 +74,7 @@ def build_features(warehouse: Warehouse, *, with_classes: bool = False) -> DataF
 
 def build_deep_dive(warehouse: Warehouse, canton: str = DEFAULTS.focus_canton) -> DataFrame:
     """Replace the deep dive into one canton."""
-    return warehouse.publish(DEEP_DIVE, deep_dive.station_months(staged_bulletin(warehouse), canton))
+    return warehouse.publish(DEEP_DIVE, deep_dive.station_months(_staged_by_station(warehouse), canton))
 
 
 def build_region_summary(warehouse: Warehouse, *, with_classes: bool = False) -> DataFrame:

@@ -41,3 +41,7 @@ def assert_spread(network, configure):
 @pytest.mark.parametrize("build", [tables.build_stations, tables.build_monthly])
 def test_staging_tasks_hold_a_bounded_share(assert_spread, build):
     assert_spread(build)
+
+
+def test_deep_dive_tasks_hold_a_bounded_share(assert_spread):
+    assert_spread(tables.build_deep_dive)
