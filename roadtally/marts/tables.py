@@ -80,7 +80,7 @@ def build_deep_dive(warehouse: Warehouse, canton: str = DEFAULTS.focus_canton) -
 def build_region_summary(warehouse: Warehouse, *, with_classes: bool = False) -> DataFrame:
     """Replace the region summary."""
     classes = current_bulletin(warehouse, "classes") if with_classes else None
-    return warehouse.publish(REGION_SUMMARY, region.summary_of_bulletin(staged_bulletin(warehouse), classes))
+    return warehouse.publish(REGION_SUMMARY, region.summary_of_bulletin(_staged_by_station(warehouse), classes))
 
 
 def build_station_health(warehouse: Warehouse) -> DataFrame:

@@ -1,11 +1,13 @@
 """More stations make more tasks, not larger ones, however few shuffle partitions the session has."""
 
+import re
+
 import pytest
 
 from roadtally.domain import MONTH_COLUMNS
 from roadtally.marts import tables
 from roadtally.sources.warehouse import Warehouse
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 STATIONS, METRICS = 120, ("ADT", "AWT", "ADT Su")
 HELD_ROWS = "spark.roadtally.heldRows"
@@ -45,3 +47,13 @@ def test_staging_tasks_hold_a_bounded_share(assert_spread, build):
 
 def test_deep_dive_tasks_hold_a_bounded_share(assert_spread):
     assert_spread(tables.build_deep_dive)
+
+
+def test_the_region_summary_groups_its_stations_in_bounded_tasks(network, configure, monkeypatch):
+    expected = tables.build_region_summary(network)
+    configure(HELD_ROWS, STATIONS)
+    monkeypatch.setattr(Warehouse, "publish", lambda self, name, frame: frame)
+    summary = tables.build_region_summary(network)
+    (tasks,) = re.findall(r"hashpartitioning\(station_id#\w+, (\d+)\)", physical_plan(summary))
+    assert int(tasks) >= 2 * len(METRICS)
+    assert_same_rows(summary, expected)
