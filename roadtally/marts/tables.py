@@ -69,7 +69,7 @@ def stored_or_derived(warehouse: Warehouse, name: str) -> DataFrame:
 def build_features(warehouse: Warehouse, *, with_classes: bool = False) -> DataFrame:
     """Replace the feature matrix."""
     classes = current_bulletin(warehouse, "classes") if with_classes else None
-    return warehouse.publish(FEATURES, features.feature_matrix(staged_bulletin(warehouse), classes))
+    return warehouse.publish(FEATURES, features.feature_matrix(_staged_by_station(warehouse), classes))
 
 
 def build_deep_dive(warehouse: Warehouse, canton: str = DEFAULTS.focus_canton) -> DataFrame:

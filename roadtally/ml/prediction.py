@@ -9,6 +9,7 @@ from roadtally.functions.numbers import mean_present
 from roadtally.marts import tables
 from roadtally.marts.features import INPUTS, TARGETS
 from roadtally.ml.bundle import PREDICTION_COLUMNS, Bundle
+from roadtally.operators.layout import in_bounded_tasks
 from roadtally.settings import DEFAULTS
 from roadtally.sources.warehouse import Warehouse
 
@@ -47,9 +48,10 @@ def write_predictions(
     warehouse: Warehouse, growth_rate: float = DEFAULTS.growth_rate, model_version: str = DEFAULTS.model_version
 ) -> DataFrame:
     """Score with the saved bundle, replace the predictions table and write the region's rows as CSV."""
-    bundle = Bundle.load(warehouse)
-    stations = tables.stored_or_derived(warehouse, tables.STATIONS)
-    scored = predictions(warehouse.read(tables.FEATURES), stations, bundle, growth_rate, model_version)
+    bundle, count = Bundle.load(warehouse), warehouse.row_count(tables.FEATURES)
+    stations = in_bounded_tasks(tables.stored_or_derived(warehouse, tables.STATIONS), "station_id", count)
+    features = in_bounded_tasks(warehouse.read(tables.FEATURES), "station_id", count)
+    scored = predictions(features, stations, bundle, growth_rate, model_version)
     stored = warehouse.publish(tables.PREDICTIONS, scored)
     warehouse.publish(REGION_PREDICTIONS, stored.where("is_romandy"), "csv")
     return stored

@@ -6,6 +6,8 @@ import pytest
 
 from roadtally.domain import MONTH_COLUMNS
 from roadtally.marts import tables
+from roadtally.ml import prediction
+from roadtally.ml.bundle import Bundle
 from roadtally.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, physical_plan
 
@@ -57,3 +59,13 @@ def test_the_region_summary_groups_its_stations_in_bounded_tasks(network, config
     (tasks,) = re.findall(r"hashpartitioning\(station_id#\w+, (\d+)\)", physical_plan(summary))
     assert int(tasks) >= 2 * len(METRICS)
     assert_same_rows(summary, expected)
+
+
+def test_feature_tasks_hold_a_bounded_share(assert_spread):
+    assert_spread(tables.build_features)
+
+
+def test_prediction_tasks_hold_a_bounded_share(network, assert_spread):
+    tables.build_features(network)
+    Bundle({}).save(network)
+    assert_spread(lambda warehouse: prediction.write_predictions(warehouse).drop("prediction_date"))
