@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.concurrency import concurrently
+from roadtally.domain import MONTH_COLUMNS
 from roadtally.ingest.loading import ANNUAL_TABLE, NOTES_TABLE, current_bulletin
 from roadtally.ingest.parsing import PROVENANCE
 from roadtally.marts import deep_dive, features, health, region, staging
@@ -49,7 +50,10 @@ def staged_bulletin(warehouse: Warehouse) -> DataFrame:
 
 
 def _staged_by_station(warehouse: Warehouse) -> DataFrame:
-    return staged_bulletin(warehouse) if warehouse.exists(MONTHLY) else _raw_by_station(warehouse)
+    if not warehouse.exists(MONTHLY):
+        return _raw_by_station(warehouse)
+    series = warehouse.row_count(MONTHLY) // len(MONTH_COLUMNS)
+    return in_bounded_tasks(staged_bulletin(warehouse), "station_id", series)
 
 
 def stored_or_derived(warehouse: Warehouse, name: str) -> DataFrame:

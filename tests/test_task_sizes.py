@@ -69,3 +69,8 @@ def test_prediction_tasks_hold_a_bounded_share(network, assert_spread):
     tables.build_features(network)
     Bundle({}).save(network)
     assert_spread(lambda warehouse: prediction.write_predictions(warehouse).drop("prediction_date"))
+
+
+def test_marts_built_from_stored_facts_hold_a_bounded_share(network, assert_spread):
+    tables.build_monthly(network)
+    assert_spread(tables.build_deep_dive)
