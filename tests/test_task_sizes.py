@@ -31,9 +31,9 @@ def network(spark, tmp_path, configure):
 def assert_spread(network, configure):
     """Checks that with room for a sixth of the rows no task writes a third of the stations, and no row changes."""
 
-    def check(build) -> None:
+    def check(build, rows: int = 2 * STATIONS * len(METRICS)) -> None:
         expected = build(network)
-        configure(HELD_ROWS, STATIONS)
+        configure(HELD_ROWS, rows // 6)
         stored = build(network)
         per_file = stored.selectExpr("input_file_name() AS file", "station_id").distinct().groupBy("file").count()
         assert max(count for _, count in per_file.collect()) < STATIONS / 3
@@ -68,7 +68,7 @@ def test_feature_tasks_hold_a_bounded_share(assert_spread):
 def test_prediction_tasks_hold_a_bounded_share(network, assert_spread):
     tables.build_features(network)
     Bundle({}).save(network)
-    assert_spread(lambda warehouse: prediction.write_predictions(warehouse).drop("prediction_date"))
+    assert_spread(lambda warehouse: prediction.write_predictions(warehouse).drop("prediction_date"), rows=STATIONS)
 
 
 def test_marts_built_from_stored_facts_hold_a_bounded_share(network, assert_spread):
