@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.llm import task_files
-from roadtally.llm.batches import arrow_schema, bounded, record_batch, spread, utf8
+from roadtally.llm.batches import (
+    arrow_schema,
+    bounded,
+    bounded_transfers,
+    record_batch,
+    release_freed_memory,
+    spread,
+    utf8,
+)
 from roadtally.llm.planes import PLANE_BITS, pack_chunk, read_chunk
 from roadtally.llm.prefix_sums import with_preceding_sum
 from roadtally.llm.tokenizing import BatchEncoder
@@ -28,8 +36,8 @@ from roadtally.sources import files
 from roadtally.sources.scratch import as_table
 
 MAX_TOKENIZER_BYTES = 64 << 20
-# Larger batches repeat more of their words, which are looked up once.
-_ENCODING_BYTES = 12 << 20
+# Encoding takes some fifteen times the size of its text. A transfer, which ends a row past its bound, fits in one go.
+_ENCODING_BYTES = 3 << 20
 _CHUNKS_PER_READ = 8
 _CHUNKS = (
     "shard int, chunk int, offset long, n_ids long, "
@@ -72,6 +80,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         if (first := next(batches, None)) is None:
             return
         if "encoder" not in tools.value:
+            release_freed_memory()
             tools.value["encoder"] = BatchEncoder(tools.value["definition"])
         encoder, shard = tools.value["encoder"], TaskContext.get().partitionId()
         with task_files.create_file(_shard_path(folder, shard)) as stream:
@@ -81,12 +90,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                     ids, bounds = encoder.encode(part["text"])
                     writer.add(part["doc_id"].to_pylist(), np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id))
                     yield pa.RecordBatch.from_pylist(writer.write_blocks(layout.block_ids), schema)
+                    release_freed_memory()
             yield pa.RecordBatch.from_pylist(writer.write_blocks(1), schema)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     # Rows without an id or with the same one are spread by their text, which only their order needs.
     ranged = texts.select("doc_id", utf8("text").alias("text")).repartitionByRange("doc_id", F.substring("text", 1, 16))
-    chunks = as_table(ranged.sortWithinPartitions("doc_id", "text").mapInArrow(write_shard, _CHUNKS))
+    with bounded_transfers(spark):
+        chunks = as_table(ranged.sortWithinPartitions("doc_id", "text").mapInArrow(write_shard, _CHUNKS))
     with_preceding_sum(chunks, [], ["shard", "chunk"], F.col("n_ids"), "start").write.parquet(f"{path}/index")
 
 
@@ -102,6 +113,8 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: tuple[int, int] | None
         index = index.withColumn("documents", F.filter("documents", lambda entry: entry["doc_id"].between(*doc_ids)))
 
     def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that wrote shards has dropped its encoder by now.
+        release_freed_memory()
         entries = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
         for shard, own in groupby(entries, lambda entry: entry["shard"]):
             with task_files.open_file(_shard_path(folder, shard)) as stream:

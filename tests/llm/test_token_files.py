@@ -105,3 +105,40 @@ def test_a_word_is_encoded_once_whatever_stands_around_it(encode):
     ids, bounds = encoder.encode(pa.array([text.encode() for text in texts]))
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(encode, texts))
     assert len(encoder.known_pieces) == len(words) + len(".,?\n") + 2 * len(foreign)
+
+
+def test_learning_a_word_does_not_copy_the_remembered_ones(encode):
+    texts = [" ".join(f"w{batch}x{number}" for number in range(20_000)) for batch in range(9)]
+    encoder = BatchEncoder(Path(tokenizer_path()).read_text())
+    for text in texts:
+        encoder.encode(pa.array([text.encode()]))
+    remembered, allocated = (encoder.known_pieces, encoder.known_ids), pa.total_allocated_bytes()
+    mixed = " ".join(f"w{batch}x{7 * batch + 1} new{batch}" for batch in reversed(range(9)))
+    assert encoder.encode(pa.array([mixed.encode()]))[0].tolist() == encode(mixed)
+    assert pa.total_allocated_bytes() - allocated < sum(values.nbytes for values in remembered) / 4
+
+
+def test_a_large_shard_arrives_in_small_parts_whose_memory_goes_back(spark, configure, monkeypatch, tmp_path):
+    log = tmp_path / "calls"
+
+    def note(call: object) -> None:
+        with log.open("a") as stream:
+            print(call, file=stream)
+
+    class WatchedEncoder(BatchEncoder):
+        def encode(self, texts):
+            note(texts.get_total_buffer_size())
+            return super().encode(texts)
+
+    monkeypatch.setattr("roadtally.llm.token_files.BatchEncoder", WatchedEncoder)
+    monkeypatch.setattr("roadtally.llm.token_files.release_freed_memory", lambda: note("release"), raising=False)
+    configure("spark.sql.shuffle.partitions", 1)
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(prose(0, 1500)).alias("text"))
+    write_tokens(docs, str(tmp_path / "tokens"), tokenizer_path())
+
+    calls = log.read_text().split()
+    sizes = [int(call) for call in calls if call != "release"]
+    assert sum(sizes) > 8 << 20 and max(sizes) < 3 << 20
+    assert calls[::2] == ["release"] * (len(sizes) + 1)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "32m"
