@@ -8,7 +8,8 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtally.functions.literals import sql_literal
@@ -90,7 +91,7 @@ class Warehouse:
         return version
 
     def row_count(self, name: str) -> int:
-        """The number of rows that were read back when a table was published."""
+        """The number of rows that were written when a table was published."""
         details = self.current(name).details
         return details["rows"] if "rows" in details else self.read(name).count()
 
@@ -113,17 +114,18 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         **details: Any,
     ) -> Version:
-        """Check the schema, write the files of a new version and count its rows. Readers do not see it yet.
+        """Check the schema and write a new version, counting its rows on their way out. Readers do not see it yet.
 
         ``options`` go to the format's writer and reader. They and the ``details`` are kept with the version.
         """
         check_schema(name, frame)
-        path, options = self.folder(name).next_path(), dict(options or {})
-        writer = frame.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {}) | options)
+        path, options, written = self.folder(name).next_path(), dict(options or {}), Observation()
+        counted = frame.observe(written, F.count("*").alias("rows"))
+        writer = counted.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {}) | options)
         with _without_sorting(frame.sparkSession) if partition_by else nullcontext():
             writer.partitionBy(*partition_by).save(path)
         details |= {"format": file_format, "options": options, "schema": frame.schema.jsonValue()}
-        rows = self._load(Version(path, details)).count()
+        rows = written.get["rows"]
         return Version(path, details | {"rows": rows, "partitioned": bool(partition_by and rows)})
 
     def commit(self, name: str, version: Version) -> DataFrame:

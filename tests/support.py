@@ -1,6 +1,8 @@
 """Comparing results with each other and with DuckDB."""
 
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -8,7 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.sources.schemas import INPUT_TABLES
 
@@ -69,3 +71,16 @@ def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: how many rows its tasks have ``read`` from files, and how many they ``shuffled``."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())

@@ -11,7 +11,7 @@ from roadtally.reports import jobs, publishing
 from roadtally.settings import Outlet
 from roadtally.sources.warehouse import MissingTableError, Warehouse
 from tests.brute_force import least_squares
-from tests.support import assert_same_rows, by_key, run_sql
+from tests.support import assert_same_rows, by_key, rows_moved, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,12 @@ def test_exports_replace_each_other_survive_csv_and_skip_what_is_missing(spark,
         assert_same_rows(warehouse.read(name), expected, tolerance=0)
 
 
+def test_an_export_reads_its_source_once_and_is_read_back_once(spark, built, warehouse):
+    with rows_moved(spark) as moved:
+        sizes = publishing.write_exports(built, target=warehouse)
+    assert moved["read"] == 2 * sum(size.row_count for size in sizes.collect())
+
+
 def test_a_dataset_that_becomes_empty_is_withdrawn(spark, built):
     built.publish("reports.station_monthly_values", spark.range(1))
     publishing.write_historical_report(built)

@@ -9,7 +9,7 @@ from roadtally.sources.schemas import SchemaError
 from roadtally.sources.scratch import scratch_folder
 from roadtally.sources.warehouse import MissingTableError, Warehouse
 from tests.samples import note, table
-from tests.support import assert_same_rows, by_key, physical_plan
+from tests.support import assert_same_rows, by_key, physical_plan, rows_moved
 
 
 def test_replacing_leaves_earlier_readers_alone(spark, warehouse):
@@ -21,6 +21,17 @@ def test_replacing_leaves_earlier_readers_alone(spark, warehouse):
     assert warehouse.superseded_paths() == [first_path]
 
 
+@pytest.mark.parametrize("layout", [{}, {"partition_by": ["kind"]}, {"file_format": "csv"}, {"file_format": "json"}])
+@pytest.mark.parametrize(("kept", "count"), [("true", 12), ("id % 20 = 19", 0), ("false", 0)])
+def test_null_repeated_and_no_rows_are_counted_without_reading_them_back(spark, warehouse, layout, kept, count):
+    numbers = small_frame(spark, ({"id": number} for number in range(12)), "id int").where(kept).repartition(3)
+    rows = numbers.selectExpr("if(id % 2 = 0, 'even', NULL) AS kind", "nullif(id % 3, 0) AS value")
+    with rows_moved(spark) as moved:
+        stored = warehouse.publish("demo.counted", rows, **layout)
+    assert warehouse.row_count("demo.counted") == stored.count() == count
+    assert moved["read"] == 0
+
+
 def test_write_that_dies_midway_leaves_the_previous_table(spark, warehouse):
     warehouse.publish("demo.numbers", spark.range(3))
     doomed = spark.range(9).selectExpr("if(id = 8, raise_error('made-up failure'), id) AS id")
