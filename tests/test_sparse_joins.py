@@ -5,7 +5,8 @@ import pytest
 from roadtally.operators import key_filter
 from roadtally.operators.joins import join_sparse
 from roadtally.operators.key_filter import KeyFilter
-from tests.support import assert_same_rows
+from roadtally.operators.limits import BROADCAST_BYTES
+from tests.support import assert_same_rows, physical_plan
 
 
 def test_the_filter_keeps_all_wanted_rows_and_hardly_any_other(spark):
@@ -21,3 +22,15 @@ def test_sparse_join_equals_a_plain_join(spark, as_if_large, monkeypatch, how, w
     facts = spark.range(2_000).selectExpr("nullif(id % 900, 7) AS key", "id")
     lookup = spark.range(120).selectExpr("int(nullif(id % 100, 3) * 11) AS key", "id AS label")
     assert_same_rows(join_sparse(facts, lookup, ["key"], ["id"], how), facts.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize(("limit", "method"), [(2_000, "ShuffledHashJoin"), (200, "SortMergeJoin")])
+def test_facts_without_frequent_keys_are_sorted_only_if_a_share_of_the_lookup_is_large(
+    spark, as_if_large, configure, limit, method
+):
+    configure(BROADCAST_BYTES.key, limit)
+    facts = spark.range(2_000).selectExpr("nullif(id % 900, 7) AS key", "id")
+    lookup = spark.range(120).selectExpr("nullif(id % 100, 3) * 11 AS key", "id AS label")
+    joined = join_sparse(facts, lookup, ["key"], [], "left")
+    assert method in physical_plan(joined)
+    assert_same_rows(joined, facts.join(lookup, "key", "left"))
