stream_feed_validation: shuffle messages only once

Symptom: with too many stations to broadcast, stream_feed_validation shuffled 1,066 MB for 7.3 million messages, of which deduplication needs 245 MB.
Evidence: the accepted table, the quarantine and the daily counts each shuffled and sorted the whole batch again to look up its stations (276, 276 and 241 MB).
Fix: match the batch's distinct stations once and let the messages look up the unknown ones, which are broadcast only if measured to be under the limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 877 -> 710 s, shuffle 3.97 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 118 -> 102 MB; at 6 GB of input CPU 3346 -> 2731 s, shuffle 23.90 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 203 -> 104 MB; with hot keys, at 1 GB of input CPU 923 -> 717 s, shuffle 3.87 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.47 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 118 -> 102 MB.

@@ -61,6 +61,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if _size_in_bytes(frame) <= BROADCAST_BYTES.of(frame) else frame
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a frame once and tell whether these joins would broadcast it."""
+    return _size_in_bytes(frame) <= BROADCAST_BYTES.of(frame)
+
+
 def _size_in_bytes(frame: DataFrame) -> int:
     """An upper estimate of the frame's size in a hash table. A frame that is joined again is not measured again."""
     if frame not in _SIZES:

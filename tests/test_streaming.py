@@ -16,12 +16,13 @@ from roadtally.marts import tables
 from roadtally.marts.features import feature_matrix
 from roadtally.ml.bundle import BEST_MODELS, PREDICTION_COLUMNS
 from roadtally.ml.training import prepare_baseline
+from roadtally.operators.limits import BROADCAST_BYTES
 from roadtally.sources.warehouse import Warehouse
 from roadtally.streaming import jobs, monitors, values
 from roadtally.streaming.runner import Pace
 from tests.brute_force import least_squares
 from tests.samples import HEADER, NOTES_TOP, TITLES, message, station, table
-from tests.support import assert_same_rows, by_key, run_sql
+from tests.support import assert_same_rows, by_key, rows_moved, run_sql
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -92,6 +93,39 @@ def test_validation_writes_each_message_once_despite_a_crash(
     assert {row.verdict for row in quarantined.collect()} == {"bad_month", "unknown_metric", "unknown_station"}
 
 
+def write_inputs(spark, folder: Path, **inputs: list[dict]) -> str:
+    for name, rows in inputs.items():
+        table(spark, name, rows).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def test_validation_shuffles_messages_once_however_many_stations_there_are(spark, tmp_path, warehouse, configure):
+    configure(BROADCAST_BYTES.key, 1_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    feed = [message(number, number % 32, 1.0, day=1) for number in range(3_200)]
+    folder = write_inputs(spark, tmp_path, annual_results=list(map(station, range(30))), monthly_feed=feed)
+    with rows_moved(spark) as moved:
+        counts = jobs.stream_feed_validation(spark, folder, warehouse.root)
+    assert dict(counts.select("verdict", "n_messages").collect()) == {"accepted": 3_000, "unknown_station": 200}
+    assert len(feed) <= moved["shuffled"] < 1.5 * len(feed)
+
+
+@pytest.mark.parametrize("limit", [100_000, 1_000, -1], ids=["known broadcast", "unknown broadcast", "no broadcast"])
+def test_validation_of_null_keys_copies_and_an_empty_batch(spark, tmp_path, warehouse, configure, limit):
+    configure(BROADCAST_BYTES.key, limit)
+    annual = [*map(station, [1, None, *range(30)]), station(40, metric="AWT")]
+    folder = write_inputs(spark, tmp_path, annual_results=annual, monthly_feed=[])
+    assert jobs.stream_feed_validation(spark, folder, warehouse.root).isEmpty()
+
+    feed = [message(number, sender, None, day=1) for number, sender in enumerate([1, None, 40, 41])] * 2
+    feed += [message(4, 41, 1.0, day=1, month_num=13), message(5, 1, 1.0, day=1, month_num=None, metric_type=None)]
+    table(spark, "monthly_feed", feed).write.parquet(f"{folder}/monthly_feed.parquet", mode="append")
+    jobs.stream_feed_validation(spark, folder, warehouse.root)
+    assert set(by_key(warehouse.read(monitors.ACCEPTED), "reading_id")) == {0, 5}
+    verdicts = {key: row.verdict for key, row in by_key(warehouse.read(monitors.QUARANTINE), "reading_id").items()}
+    assert verdicts == dict.fromkeys([1, 2, 3], "unknown_station") | {4: "bad_month"}
+
+
 def test_forecasts_follow_the_feed_and_are_withdrawn(spark, small_dir, tmp_path, features):
     inbox = Inbox(small_dir, tmp_path / "in", "monthly_feed")
     warehouse = Warehouse.open(spark, str(tmp_path / "out"), inbox.folder)
